@@ -18,6 +18,8 @@ from answerscape.errors import SizeLimitError
 
 SMALL_TABLE_ROWS = 1_000_000
 
+_ROWS_PER_PARTITION = 100_000
+
 
 def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
     """Fetch all of a table that must be small. A larger one raises; it is never cut short."""
@@ -28,12 +30,24 @@ def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn Python tuples into a table. Going through Arrow, reading it needs no Python worker."""
+    """Turn Python tuples into a table of one partition, which can be grouped without a shuffle.
+
+    The rows go through Arrow, so reading them needs no Python worker.
+    """
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
     columns = list(zip(*rows)) or [()] * len(fields)
     arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
-    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), struct)
+    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), struct).coalesce(1)
+
+
+def fitted_partitions(stored: DataFrame, row_count: int) -> DataFrame:
+    """Read a stored summary in no more partitions than its rows fill.
+
+    A summary is often far smaller than the data whose partitioning it inherits. Where it fills a
+    single partition, grouping it again needs no shuffle.
+    """
+    return stored.coalesce(row_count // _ROWS_PER_PARTITION + 1)
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:

@@ -39,6 +39,11 @@ def squared_length(dx: Column | str, dy: Column | str) -> Column:
     return dx * dx + dy * dy
 
 
+def truncated_mean(name: str) -> Column:
+    """Aggregate: the mean of an integer column by ``weight``, truncated toward zero."""
+    return F.expr(f"sum(CAST({name} AS DECIMAL(38, 0)) * weight) DIV sum(weight)")
+
+
 def weighted_mean(value: Column, weight: Column | str = "weight") -> Column:
     """Aggregate: the mean of doubles below a million, to twelve decimals.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from answerscape.functions.arithmetic import as_column
+from answerscape.functions.constants import constant
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -34,4 +35,4 @@ def likely_language(languages: Sequence[str], tag: Column | str = "tag") -> Colu
 
 
 def _names(languages: Sequence[str]) -> Column:
-    return F.lit(list(languages)).cast("array<string>")
+    return constant(list(languages), "array<string>")

@@ -1,30 +1,28 @@
-"""Nearest-centre assignment as an equi-join.
+"""Nearest-centre assignment by looking up a band of scores.
 
 All points of a language lie on one vertical line, and on a line each centre is the nearest for one
-unbroken band of scores, or for none. A model is therefore a small table of
-``(language, lowest score, highest score, slot)``, and labelling is a broadcast join on the language
-with a range condition. It needs no shuffle and no distance to any other centre, yet it is exact:
-all centres compete for every band, and the lowest slot wins a tie.
+unbroken band of scores, or for none. A model therefore comes down to a short list of bands per
+language, whose size does not depend on the data. It travels with the query as a constant, and a row
+finds its band in the task that holds it: there is no join, no shuffle and no distance to any other
+centre. Yet the result is exact: all centres compete for every band, and the lowest slot wins a tie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.bounded import lookup_table
 from answerscape.functions.arithmetic import exact, squared_length
+from answerscape.functions.constants import constant
 from answerscape.model import Model
-from answerscape.operators.points import Histogram, language_key
+from answerscape.operators.points import Histogram
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
-_BANDS = (
-    "model_name string, lang_index int, x bigint, "
-    "band_start bigint, band_stop bigint, cy bigint, slot bigint, dx bigint"
-)
+_BAND = "band_start bigint, band_stop bigint, slot bigint, x bigint, dx bigint, cy bigint"
+_BANDS_BY_LANGUAGE = f"array<array<struct<{_BAND}>>>"
 
 
 class _Candidate(NamedTuple):
@@ -36,33 +34,38 @@ class _Candidate(NamedTuple):
     dx: int
 
 
-def label(rows: DataFrame, models: Sequence[Model], lang_indexes: Iterable[int]) -> DataFrame:
-    """Join points or cells to their nearest centre in each model.
+def label(rows: DataFrame, models: Sequence[Model], language_count: int) -> DataFrame:
+    """Give points or cells their nearest centre in each model. Works on streams too.
 
     Args:
-        rows: Any rows with ``lang_index`` and ``y``.
+        rows: Any rows with ``y`` and a ``lang_index`` below ``language_count``. Rows that have a
+            ``model_name`` are labelled by that model alone.
         models: Each gives every row one label.
-        lang_indexes: The values that ``lang_index`` can take.
 
     Returns:
         ``rows`` with ``model_name``, ``slot``, ``x``, and the offsets ``dx``, ``dy`` from the centre.
     """
-    bands = lookup_table(
-        rows.sparkSession,
-        [band for index in lang_indexes for model in models for band in _bands(model, index)],
-        _BANDS,
-    )
+    bands = {model.name: _bands_by_language(model, language_count) for model in models}
+    if "model_name" not in rows.columns:
+        rows = rows.withColumn("model_name", F.explode(constant(list(bands), "array<string>")))
+    of_model = F.try_element_at(constant(bands, f"map<string, {_BANDS_BY_LANGUAGE}>"), "model_name")
     return (
-        rows.join(bands, language_key(rows))
-        .where((F.col("y") >= F.col("band_start")) & (F.col("y") < F.col("band_stop")))
-        .withColumn("dy", F.col("y") - F.col("cy"))
-        .drop("band_start", "band_stop", "cy")
+        rows.select("*", F.inline(F.get(of_model, "lang_index")))
+        .where("band_start <= y AND y < band_stop")
+        .selectExpr("* EXCEPT (band_start, band_stop, cy)", "y - cy AS dy")
     )
 
 
 def label_cells(histogram: Histogram, models: Sequence[Model]) -> DataFrame:
     """``label`` for the cells of a histogram."""
-    return label(histogram.cells, models, histogram.sizes)
+    return label(histogram.cells, models, histogram.language_count)
+
+
+def nearest_slot(model: Model, language_count: int, lang_index: str, y: str) -> Column:
+    """The slot that ``label`` gives the point in the named columns; null if they are null."""
+    bands = constant(_bands_by_language(model, language_count), _BANDS_BY_LANGUAGE)
+    reaching = F.filter(F.get(bands, lang_index), lambda band: F.col(y) < band["band_stop"])
+    return F.get(reaching, 0)["slot"]
 
 
 def dist2() -> Column:
@@ -75,7 +78,11 @@ def cell_error() -> Column:
     return (exact("dx") * F.col("dx") + exact("dy") * F.col("dy")) * F.col("weight")
 
 
-def _bands(model: Model, lang_index: int) -> Iterator[tuple]:
+def _bands_by_language(model: Model, language_count: int) -> list[list[dict[str, int]]]:
+    return [_bands(model, lang_index) for lang_index in range(language_count)]
+
+
+def _bands(model: Model, lang_index: int) -> list[dict[str, int]]:
     """Sweep a language's line upward, keeping the centres that are nearest somewhere on it."""
     x = lang_index * model.settings.spread
     takeover = _manhattan_takeover if model.settings.medians else _squared_takeover
@@ -95,8 +102,10 @@ def _bands(model: Model, lang_index: int) -> Iterator[tuple]:
         if start < _HIGHEST:
             winners.append(candidate)
             starts.append(start)
-    for winner, start, stop in zip(winners, starts, [*starts[1:], _HIGHEST]):
-        yield model.name, lang_index, x, start, stop, winner.cy, winner.slot, winner.dx
+    return [
+        {"band_start": start, "band_stop": stop, "slot": slot, "x": x, "dx": dx, "cy": cy}
+        for (cy, _, slot, dx), start, stop in zip(winners, starts, [*starts[1:], _HIGHEST])
+    ]
 
 
 def _squared_takeover(lower: _Candidate, upper: _Candidate) -> int:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerscape.functions.posts import in_thread, thread_id
 from answerscape.model import Model
-from answerscape.operators.assignment import label
-from answerscape.operators.skew import KeySet, salted_join
+from answerscape.operators.assignment import nearest_slot
+from answerscape.operators.skew import MAX_BROADCAST_KEYS, KeySet
 from answerscape.schemas import POST_COLUMNS
 from answerscape.session import checkpoint
 
@@ -38,49 +36,44 @@ def live_posts(latest: DataFrame) -> DataFrame:
     return latest.where(~F.col("deleted")).select(*POST_COLUMNS)
 
 
-def apply_changes(postings: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace or delete all rows of each changed id; other ids keep their rows, repeats too."""
-    unchanged = salted_join(postings, latest.select("id"), ["id"], "left_anti")
-    return unchanged.unionByName(live_posts(latest))
+class ThreadFilter:
+    """Skips the threads that none of ``posts`` is in, where that can be done in the scan.
 
+    Use it to spare work whose result is known not to change. When the threads are too many to
+    broadcast, filtering would cost more than it saves, and every row passes.
+    """
 
-@dataclass(frozen=True)
-class TouchedThreads:
-    """The threads that a set of changes can affect. Nothing else needs to be recomputed.
+    def __init__(self, posts: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
+        threads = posts.where(in_thread()).select(thread_id().alias("thread")).distinct()
+        self._threads = KeySet(checkpoint(threads), max_broadcast_keys)
 
-    A change touches the thread that the post is in afterwards, and any it was in before.
+    def narrow(self, rows: DataFrame, qid: Column) -> DataFrame:
+        """At least the rows whose ``qid`` is one of the threads, and only whole threads."""
+        if not self._threads.is_small:
+            return rows
+        return self._threads.keep(rows.withColumn("thread", qid)).drop("thread")
 
-    Attributes:
-        ids: The threads' question ids.
-        before: All posts of those threads before the changes.
-        after: The same afterwards.
-    """
 
-    ids: KeySet
-    before: DataFrame
-    after: DataFrame
-
-    @classmethod
-    def of(
-        cls, postings: DataFrame, latest: DataFrame, applied: DataFrame | None = None
-    ) -> TouchedThreads:
-        """Find the threads that ``latest`` touches.
-
-        Args:
-            postings: Stored posts. Unless the changes are many, they are scanned but not shuffled.
-            latest: New changes, as given by ``latest_changes``.
-            applied: Earlier changes in the same form, which count as part of the stored posts.
-        """
-        changed = KeySet(latest.select("id"))
-        known = postings if applied is None else postings.unionByName(live_posts(applied))
-        versions = changed.keep(known, F.col("id")).unionByName(live_posts(latest))
-        ids = KeySet(versions.where(in_thread()).select(thread_id()).distinct())
-
-        before = checkpoint(ids.keep(postings.where(in_thread()), thread_id()))
-        if applied is not None:
-            before = checkpoint(ids.keep(apply_changes(before, applied), thread_id()))
-        after = changed.drop(before, F.col("id")).unionByName(live_posts(latest))
-        return cls(ids, before, after)
+class ChangeSet:
+    """Rows of ``latest_changes``, stored and counted so that they can be applied to stored posts."""
+
+    def __init__(self, latest: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
+        latest = checkpoint(latest)
+        self._ids = KeySet(latest.select("id"), max_broadcast_keys)
+        self.live_posts = live_posts(latest)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the changed posts can be found without shuffling the stored ones."""
+        return self._ids.is_small
+
+    def replaced(self, postings: DataFrame) -> DataFrame:
+        """The stored rows that the changes replace or delete."""
+        return self._ids.keep(postings)
+
+    def apply(self, postings: DataFrame) -> DataFrame:
+        """The posts after the changes. Ids without a change keep all their rows, repeats too."""
+        return self._ids.drop(postings).unionByName(self.live_posts)
 
 
 def vector_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -104,45 +97,35 @@ def vector_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def adjust_cells(cells: DataFrame, old_points: DataFrame, new_points: DataFrame) -> DataFrame:
-    """Take ``old_points`` out of the cells and put ``new_points`` in."""
-    leaving = old_points.select("lang_index", "y", F.lit(-1).alias("weight"))
-    arriving = new_points.select("lang_index", "y", F.lit(1).alias("weight"))
+def cell_moves(old_points: DataFrame, new_points: DataFrame) -> DataFrame:
+    """Count the questions by the cell that they were in and the cell that they are in now.
+
+    Returns:
+        ``old, new, weight``. Each cell is a struct of ``lang_index, y``, or null for no point.
+    """
+    cell = F.struct("lang_index", "y")
+    return (
+        old_points.select("qid", cell.alias("old"))
+        .join(new_points.select("qid", cell.alias("new")), "qid", "full")
+        .groupBy("old", "new")
+        .agg(F.count("*").alias("weight"))
+    )
+
+
+def cells_before(moves: DataFrame) -> DataFrame:
+    """The cells of the old points in ``cell_moves``."""
     return (
-        cells.unionByName(leaving)
-        .unionByName(arriving)
-        .groupBy("lang_index", "y")
+        moves.where(F.col("old").isNotNull())
+        .groupBy("old.lang_index", "old.y")
         .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") > 0)
     )
 
 
-def cluster_migration(
-    cells: DataFrame, old_points: DataFrame, new_points: DataFrame, model: Model, languages: int
-) -> DataFrame:
-    """``old_slot, new_slot, questions`` for all questions, with ``NO_SLOT`` for no point.
-
-    ``cells`` are those before the changes; the points need to cover the touched threads only. All
-    other questions stay where they are and are counted from the cells.
-    """
+def cluster_migration(moves: DataFrame, model: Model, language_count: int) -> DataFrame:
+    """Sum ``cell_moves`` up to ``old_slot, new_slot, questions``, with ``NO_SLOT`` for no point."""
 
-    def slots(rows: DataFrame, name: str) -> DataFrame:
-        return label(rows, [model], range(languages)).select("qid", F.col("slot").alias(name))
+    def slot(cell: str) -> Column:
+        nearest = nearest_slot(model, language_count, f"{cell}.lang_index", f"{cell}.y")
+        return F.coalesce(nearest, F.lit(NO_SLOT)).alias(f"{cell}_slot")
 
-    touched = (
-        slots(old_points, "old_slot")
-        .join(slots(new_points, "new_slot"), "qid", "full")
-        .fillna(NO_SLOT, ["old_slot", "new_slot"])
-    )
-    # Every old point is first booked as staying; a touched one is then booked over to its new slot.
-    staying = label(cells, [model], range(languages)).select("slot", "slot", "weight")
-    rebooked = touched.select(
-        "old_slot", F.stack(F.lit(2), "old_slot", F.lit(-1), "new_slot", F.lit(1))
-    )
-    return (
-        staying.union(rebooked)
-        .toDF("old_slot", "new_slot", "questions")
-        .groupBy("old_slot", "new_slot")
-        .agg(F.sum("questions").alias("questions"))
-        .where(F.col("questions") > 0)
-    )
+    return moves.groupBy(slot("old"), slot("new")).agg(F.sum("weight").alias("questions"))

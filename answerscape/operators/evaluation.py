@@ -15,6 +15,7 @@ from answerscape.operators.assignment import cell_error, label, label_cells
 from answerscape.operators.kmeans import CLUSTER
 from answerscape.operators.model_tables import model_table
 from answerscape.operators.points import Histogram
+from answerscape.session import shuffle_partitions
 
 
 def silhouettes(histogram: Histogram, models: Sequence[Model]) -> DataFrame:
@@ -49,7 +50,8 @@ def silhouettes(histogram: Histogram, models: Sequence[Model]) -> DataFrame:
     others = F.transform("moments", lambda c: F.when(c.slot != F.col("slot"), mean_distance(c)))
     silhouette = F.coalesce(ratio(b - a, F.greatest(a, b)), F.lit(0.0))
     scores = (
-        labelled.join(broadcast_if_small(moments, sum(len(m.slots) for m in models)), "model_name")
+        labelled.repartition(shuffle_partitions(histogram.spark), "lang_index", "y")
+        .join(broadcast_if_small(moments, sum(len(model.slots) for model in models)), "model_name")
         .withColumn("own", F.filter("moments", lambda c: c.slot == F.col("slot"))[0])
         .withColumn("a", ratio(mean_distance(own) * own["size"], own["size"] - 1))
         .withColumn("b", F.array_min(others))
@@ -72,7 +74,7 @@ def overlaps(histogram: Histogram, first: Sequence[Model], second: Sequence[Mode
         *histogram.cells.columns,
     )
     return (
-        label(once, second, histogram.sizes)
+        label(once, second, histogram.language_count)
         .withColumnsRenamed({"model_name": "model_b", "slot": "slot_b"})
         .groupBy("model_a", "slot_a", "model_b", "slot_b")
         .agg(F.sum("weight").alias("shared"))
@@ -123,7 +125,7 @@ def holdout_errors(
         holdout_cells.withColumn("part", F.lit("holdout"))
     )
     errors = (
-        label(cells, models, range(language_count))
+        label(cells, models, language_count)
         .groupBy("model_name")
         .pivot("part", ["train", "holdout"])
         .agg(

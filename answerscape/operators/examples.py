@@ -14,7 +14,7 @@ from answerscape.operators.ranking import top_per_group
 
 def exemplars(points: DataFrame, histogram: Histogram, model: Model, count: int = 3) -> DataFrame:
     """The labelled points nearest to each centre, with ``dist2`` and ``exemplar_rank``."""
-    labelled = label(points, [model], histogram.sizes).withColumn("dist2", dist2())
+    labelled = label(points, [model], histogram.language_count).withColumn("dist2", dist2())
     return top_per_group(labelled, ["slot"], ["dist2", "qid"], count, "exemplar_rank")
 
 
@@ -28,7 +28,7 @@ def outliers(points: DataFrame, histogram: Histogram, model: Model, count: int =
     order = (F.desc("dist2"), "qid")
     rank = F.row_number().over(Window.partitionBy("model_name").orderBy(*order))
     return (
-        label(points, [model], histogram.sizes)
+        label(points, [model], histogram.language_count)
         .withColumn("dist2", dist2())
         .orderBy(*order)
         .limit(count)

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.functions.posts import is_answer, is_parentless_answer, is_question
-from answerscape.operators.skew import salted_join
-from answerscape.operators.threads import select_answers, select_questions
+from answerscape.functions.posts import (
+    in_thread,
+    is_answer,
+    is_parentless_answer,
+    is_question,
+    thread_id,
+)
+from answerscape.operators.skew import KeySet
+from answerscape.operators.threads import select_answers
+from answerscape.session import checkpoint
 
 
 def posting_faults(postings: DataFrame) -> DataFrame:
@@ -44,21 +51,27 @@ def _own_faults(postings: DataFrame) -> DataFrame:
 
 
 def _orphans(postings: DataFrame) -> DataFrame:
-    question_ids = select_questions(postings).select("qid").distinct()
-    orphans = salted_join(select_answers(postings), question_ids, ["qid"], "left_anti")
+    """Threads without a question are found first, so that the answers need not be shuffled."""
+    headless = (
+        postings.where(in_thread())
+        .groupBy(thread_id().alias("qid"))
+        .agg(F.bool_or(is_question()).alias("asked"))
+        .where(~F.col("asked"))
+    )
+    orphans = KeySet(checkpoint(headless.select("qid"))).keep(select_answers(postings))
     return _tally(orphans, "answer_id", "orphan", F.count("*"))
 
 
 def _bad_accepted(postings: DataFrame) -> DataFrame:
-    link = ["qid", "answer_id"]
-    claims = (
-        select_questions(postings)
-        .where(F.col("accepted_answer").isNotNull())
-        .groupBy("qid", F.col("accepted_answer").alias("answer_id"))
-        .count()
+    """A question meets the answer that it accepts under both their ids, a key that is never hot."""
+    answer_id = F.when(is_question(), F.col("accepted_answer")).otherwise(F.col("id"))
+    broken = (
+        postings.where(in_thread() & answer_id.isNotNull())
+        .groupBy(thread_id().alias("qid"), answer_id)
+        .agg(F.count("*").alias("claims"), F.bool_or(is_answer()).alias("answered"))
+        .where(~F.col("answered"))
     )
-    broken = claims.join(select_answers(postings).select(*link).distinct(), link, "left_anti")
-    return _tally(broken, "qid", "bad_accepted", F.sum("count"))
+    return _tally(broken, "qid", "bad_accepted", F.sum("claims"))
 
 
 def _tally(rows: DataFrame, id_column: str, fault: str, row_count: Column) -> DataFrame:

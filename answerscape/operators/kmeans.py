@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from answerscape.bounded import collect_small, local_table
-from answerscape.functions.arithmetic import exact, truncated_div
+from answerscape.functions.arithmetic import truncated_mean
 from answerscape.model import Model
 from answerscape.operators.assignment import label, label_cells
 from answerscape.operators.language_steps import advance_by_language, lies_on_language_lines
@@ -72,18 +72,14 @@ def cluster_centres(labelled: DataFrame, medians: bool = False) -> DataFrame:
     Returns ``model_name, slot, members, new_cx, new_cy`` and ``reach``, the greatest Manhattan
     distance from the cluster's present centre to one of its points.
     """
-    members = F.sum("weight")
     if medians:
         labelled = with_running_weight(labelled, CLUSTER, "x", "y")
-        new_cx, new_cy = median("x"), median("y")
-    else:
-        new_cx = truncated_div(F.sum(exact("x") * F.col("weight")), members)
-        new_cy = truncated_div(F.sum(exact("y") * F.col("weight")), members)
+    middle = median if medians else truncated_mean
     return labelled.groupBy(*CLUSTER).agg(
-        members.alias("members"),
-        new_cx.alias("new_cx"),
-        new_cy.alias("new_cy"),
-        F.max(F.abs("dx") + F.abs("dy")).alias("reach"),
+        F.sum("weight").alias("members"),
+        middle("x").alias("new_cx"),
+        middle("y").alias("new_cy"),
+        F.expr("max(abs(dx) + abs(dy)) AS reach"),
     )
 
 
@@ -98,7 +94,7 @@ def update_centroids(cells: DataFrame, models: Sequence[Model], language_count:
         ],
         "model_name string, slot bigint, cluster bigint, cx bigint, cy bigint",
     )
-    moved = cluster_centres(label(cells, models, range(language_count)))
+    moved = cluster_centres(label(cells, models, language_count))
     return slots.join(
         moved.withColumnRenamed("slot", "cluster"), ["model_name", "cluster"], "left"
     ).select(
@@ -114,7 +110,7 @@ def update_centroids(cells: DataFrame, models: Sequence[Model], language_count:
 
 def step(cells: DataFrame, model: Model, language_count: int) -> tuple[Model, int]:
     """Make exactly one step, reading the cells once. Returns the model and the number of points."""
-    labelled = label(cells, [model], range(language_count))
+    labelled = label(cells, [model], language_count)
     clusters = collect_small(cluster_centres(labelled, model.settings.medians), "centres")
     return _move(model, clusters), sum(cluster.members for cluster in clusters)
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Row
 
 from answerscape.bounded import collect_small
 from answerscape.model import Model
-from answerscape.operators.points import language_key
 
 _PATHS = "model_name string, lang_index int, proven_steps int, heights binary"
 _ARROW_PATHS = pa.schema(
@@ -42,8 +41,9 @@ def advance_by_language(
     """Advance each model until it stops or its languages might interact, which may be at once.
 
     The caller checks that the models lie on language lines and that a language's cells fit a task.
+    Cells that have a ``model_name`` are meant for that model alone.
     """
-    key = language_key(cells)
+    key = [name for name in ("model_name", "lang_index") if name in cells.columns]
     work = {
         m.name: (m.centres, m.settings.spread, m.settings.medians, m.steps_left(pause_after))
         for m in models

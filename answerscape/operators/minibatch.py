@@ -49,7 +49,7 @@ def fit_minibatch(
     sums = [F.sum("weight"), *(F.sum(exact(axis) * F.col("weight")) for axis in ("x", "y"))]
     totals = np.zeros((len(model.slots), len(sums)), dtype=object)
     for batch in range(batches):
-        labelled = label(cells.where(F.col("batch") == batch), [model], range(len(languages)))
+        labelled = label(cells.where(F.col("batch") == batch), [model], len(languages))
         clusters = collect_small(labelled.groupBy("slot").agg(*sums), "centres")
         won = {slot: [int(value) for value in values] for slot, *values in clusters}
         centres = model.centres.copy()

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerscape.bounded import broadcast_if_small, lookup_table
+from answerscape.bounded import broadcast_if_small
 from answerscape.functions.arithmetic import truncated_div
-from answerscape.operators.skew import MIN_PIECE_ROWS, hot_keys, key_hash
+from answerscape.operators.skew import MIN_HOT_ROWS, hot_keys, split_hot
 from answerscape.operators.threads import distinct_questions, select_answers
-from answerscape.session import checkpoint
+from answerscape.session import checkpoint, shuffle_partitions
 
 PAGE_SIZE = 1000
-_PAGES_PER_CHUNK = 64
+_PAGES_PER_CHUNK = 16
+_PIECES_PER_PARTITION = 2
 _ORDER = ("answer_id", "answer_score")
 
 
 def group_threads(
-    postings: DataFrame, page_size: int = PAGE_SIZE, min_piece_rows: int = MIN_PIECE_ROWS
+    postings: DataFrame, page_size: int = PAGE_SIZE, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """One row per answered question and page of its answers.
 
@@ -26,17 +27,16 @@ def group_threads(
     """
     answers = select_answers(postings)
     questions = distinct_questions(postings)
-    hot = hot_keys(answers, ["qid"], min_piece_rows)
+    hot = hot_keys(answers, "qid", min_hot_rows)
     if not hot:
         return _records(_page_ordinary(answers, page_size), questions)
 
-    hashes = lookup_table(postings.sparkSession, [(hashed,) for hashed in hot], "key_hash bigint")
-    is_hot = key_hash(["qid"]) == F.col("key_hash")
-    ordinary = _page_ordinary(answers.join(hashes, is_hot, "left_anti"), page_size)
-    huge = _page_huge(answers.join(hashes, is_hot, "left_semi"), page_size, sum(hot.values()))
-    hot_posts = postings.join(hashes, key_hash(["id"]) == F.col("key_hash"), "left_semi")
+    hot_answers, other_answers = split_hot(answers, "qid", hot)
+    hot_posts, _ = split_hot(postings, "id", hot)
     hot_questions = broadcast_if_small(distinct_questions(hot_posts), len(hot))
-    return _records(ordinary, questions).unionByName(_records(huge, hot_questions))
+    ordinary = _records(_page_ordinary(other_answers, page_size), questions)
+    huge = _records(_page_huge(hot_answers, page_size, len(hot)), hot_questions)
+    return ordinary.unionByName(huge)
 
 
 def _records(pages: DataFrame, questions: DataFrame) -> DataFrame:
@@ -67,14 +67,14 @@ def _page_ordinary(answers: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def _page_huge(answers: DataFrame, page_size: int, pieces: int) -> DataFrame:
+def _page_huge(answers: DataFrame, page_size: int, thread_count: int) -> DataFrame:
     """Page threads that have to be spread over many tasks.
 
     Copies of an answer travel as one run of positions. A run is cut into chunks of pages before
     the shuffle and into pages after it, so even a single answer repeated a billion times is
     written out by many tasks.
     """
-    runs = _numbered_runs(answers, pieces)
+    runs = _numbered_runs(answers, thread_count)
     chunks = _cut(runs, "chunk", page_size * _PAGES_PER_CHUNK).repartition("qid", "chunk")
     copies = F.array_repeat(F.struct(*_ORDER), (F.col("stop") - F.col("start")).cast("int"))
     return (
@@ -84,13 +84,14 @@ def _page_huge(answers: DataFrame, page_size: int, pieces: int) -> DataFrame:
     )
 
 
-def _numbered_runs(answers: DataFrame, pieces: int) -> DataFrame:
+def _numbered_runs(answers: DataFrame, thread_count: int) -> DataFrame:
     """Give each distinct answer the positions ``start`` to ``stop - 1`` within its thread.
 
     The sorted answers are cut into ranges. A position is the number of answers in the thread's
     earlier ranges plus a running count within the range. The checkpoint pins the ranges, whose
     borders come from a sample, so that both counts see the same ones.
     """
+    pieces = shuffle_partitions(answers.sparkSession) * _PIECES_PER_PARTITION
     ranged = checkpoint(
         answers.groupBy("qid", *_ORDER)
         .agg(F.count("*").alias("copies"))
@@ -109,9 +110,9 @@ def _numbered_runs(answers: DataFrame, pieces: int) -> DataFrame:
         )
     )
     running = F.sum("copies").over(Window.partitionBy("qid", "piece").orderBy(*_ORDER))
-    # Ranges are contiguous and there are fewer threads than pieces, which bounds the offsets.
+    # Ranges are contiguous, so each offset marks the start of a range or of a thread.
     return (
-        ranged.join(broadcast_if_small(offsets, 2 * pieces), ["qid", "piece"])
+        ranged.join(broadcast_if_small(offsets, pieces + thread_count), ["qid", "piece"])
         .withColumn("stop", F.col("offset") + running)
         .withColumn("start", F.col("stop") - F.col("copies"))
     )

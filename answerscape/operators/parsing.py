@@ -31,6 +31,8 @@ _LINE_START = (
     + ",".join(f"(?:{_INTEGER})?" if optional else _INTEGER for _, _, optional in _NUMBERS)
     + r"(?:,|\z)"
 )
+# A question or an answer with a parent, whose numbers are too short to overflow: nearly any line.
+_SURELY_GOOD = r"^(?:1,\d{1,18}+,\d{0,18}+,\d{0,18}+|2,\d{1,18}+,,\d{1,18}+),-?\d{1,9}+(?:,|\z)"
 
 POST = "post"
 MALFORMED = "malformed"
@@ -67,6 +69,11 @@ def _tag(fields: Column) -> Column:
     return F.when((tag != "") | F.get(fields, _REST).rlike("[^,]"), tag)
 
 
+def parse_posts(lines: DataFrame) -> DataFrame:
+    """The posts of the well-formed lines."""
+    return parse_lines(lines).where(F.col("well_formed")).select(*POST_COLUMNS)
+
+
 def route_lines(parsed: DataFrame) -> DataFrame:
     """Prepare parsed lines for a table partitioned by ``status``, written in a single pass.
 
@@ -96,9 +103,13 @@ def line_fault() -> Column:
     return F.when(~F.col("well_formed"), MALFORMED).when(is_parentless_answer(), PARENTLESS_ANSWER)
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """``file_name, line_text, fault`` of the malformed lines and parentless answers."""
-    faults = parsed.select("file_name", "line_text", line_fault().alias("fault"))
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_text, fault`` of the malformed lines and parentless answers.
+
+    Only the few lines that are not plainly good get parsed.
+    """
+    doubtful = parse_lines(lines.where(~F.col("line_text").rlike(_SURELY_GOOD)))
+    faults = doubtful.select("file_name", "line_text", line_fault().alias("fault"))
     return faults.where(F.col("fault").isNotNull())
 
 

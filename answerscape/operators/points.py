@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerscape.bounded import collect_small, local_table
+from answerscape.bounded import collect_small, fitted_partitions, local_table
 from answerscape.errors import DataQualityError
 from answerscape.functions.languages import language_index, language_name
-from answerscape.operators.threads import high_scores, summarise_threads
+from answerscape.operators.threads import answered, summarise_threads
 from answerscape.session import checkpoint
 from answerscape.settings import FitSettings
 
@@ -23,10 +23,15 @@ def encode_language(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
     return rows.withColumn("lang_index", language_index(languages)).where(F.col("lang_index") >= 0)
 
 
-def question_points(postings: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """``qid, lang_index, y`` of each answered question of a listed language."""
-    return encode_language(high_scores(postings), languages).select(
-        "qid", "lang_index", F.col("high_score").cast("bigint").alias("y")
+def question_points(
+    postings: DataFrame, languages: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """``qid, lang_index, y`` of each answered question of a listed language.
+
+    Columns named in ``by`` divide the posts into separate sets, and are kept.
+    """
+    return encode_language(answered(summarise_threads(postings, by)), languages).select(
+        *by, "qid", "lang_index", F.col("high_score").cast("bigint").alias("y")
     )
 
 
@@ -51,15 +56,6 @@ def count_cells(points: DataFrame, *by: str) -> DataFrame:
     return points.groupBy(*by, "lang_index", "y").agg(F.count("*").alias("weight"))
 
 
-def language_key(rows: DataFrame) -> list[str]:
-    """The columns that identify one language's rows.
-
-    Rows that carry a ``model_name`` are meant for that model alone, as when each model is fitted to
-    its own resample.
-    """
-    return ["model_name", "lang_index"] if "model_name" in rows.columns else ["lang_index"]
-
-
 @dataclass(frozen=True)
 class Histogram:
     """Stored cells, ready to be read many times.
@@ -96,7 +92,7 @@ class Histogram:
         )
         languages = collect_small(totals, "language totals")
         return cls(
-            cells,
+            fitted_partitions(cells, sum(row.cells for row in languages)),
             sizes={row.lang_index: row.points for row in languages},
             widest=max((row.cells for row in languages), default=0),
         )
@@ -106,6 +102,11 @@ class Histogram:
         """The session that holds the cells."""
         return self.cells.sparkSession
 
+    @property
+    def language_count(self) -> int:
+        """A number that every ``lang_index`` of the cells is below."""
+        return max(self.sizes, default=-1) + 1
+
     @property
     def points(self) -> int:
         """The number of points."""

@@ -9,14 +9,17 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerscape.bounded import collect_small, local_table
+from answerscape.bounded import collect_small, fitted_partitions, local_table
 from answerscape.functions.arithmetic import weighted_mean
+from answerscape.functions.constants import constant
 from answerscape.operators.threads import answered, summarise_threads_with_counts
 from answerscape.session import checkpoint
 
 SHAPE = ("question_score", "high_score", "answers")
 SHAPE_MODEL = "cluster_no int, centre array<double>, means array<double>, scales array<double>"
 
+_FEATURES = tuple(f"log_{name}" for name in SHAPE)
+
 Vector = tuple[float, ...]
 
 
@@ -27,25 +30,13 @@ class ShapeModel:
     A scaled feature is ``(feature - mean) * scale``; the scale of a constant feature is 0.
     """
 
-    means: Vector
-    scales: Vector
+    means: Vector = (0.0,) * len(SHAPE)
+    scales: Vector = (0.0,) * len(SHAPE)
     centres: Mapping[int, Vector] = field(default_factory=dict)
 
-    def cluster_no(self) -> Column:
-        """The number of the centre nearest to a row that has the ``SHAPE`` columns."""
-        if not self.centres:
-            return F.lit(None).cast("int")
-        features = _features()
-
-        def distance(centre: Vector) -> Column:
-            offsets = [(f - at) * scale for f, at, scale in zip(features, centre, self.scales)]
-            return sum(offset * offset for offset in offsets)
-
-        candidates = [
-            F.struct(distance(centre).alias("distance"), F.lit(number).alias("number"))
-            for number, centre in self.centres.items()
-        ]
-        return F.array_min(F.array(*candidates))["number"]
+    def label(self, shapes: DataFrame) -> DataFrame:
+        """Add the ``cluster_no`` of the nearest centre to rows that have the ``SHAPE`` columns."""
+        return _with_features(shapes).withColumn("cluster_no", _nearest(self)).drop(*_FEATURES)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as rows of ``SHAPE_MODEL``."""
@@ -57,7 +48,7 @@ class ShapeModel:
         """The inverse of ``to_table``."""
         rows = collect_small(table, "shape centres")
         if not rows:
-            return cls((), ())
+            return cls()
         centres = {row.cluster_no: tuple(row.centre) for row in rows}
         return cls(tuple(rows[0].means), tuple(rows[0].scales), centres)
 
@@ -74,32 +65,43 @@ def fit_shapes(shapes: DataFrame, settled_share: float = 0.005, max_iter: int =
     draw and can only improve on that grouping. It ends when a further step would move at most
     ``settled_share`` of the questions to another cluster.
     """
-    cells = checkpoint(shapes.groupBy(*SHAPE).agg(F.count("*").alias("weight")))
-    model = _scaling(cells)
-    means = F.array(*map(weighted_mean, _features())).alias("centre")
-    labels = previous = _octant(model)
-    settled = None
+    cells = checkpoint(_with_features(shapes.groupBy(*SHAPE).agg(F.count("*").alias("weight"))))
+    cells = fitted_partitions(cells, cells.count())
+    scaling = _scaling(cells)
+    totals = (
+        F.sum("weight").alias("size"),
+        F.sum(F.when(F.col("no") != F.col("previous"), F.col("weight"))).alias("arrivals"),
+        F.array(*(weighted_mean(F.col(feature)) for feature in _FEATURES)).alias("centre"),
+    )
+
+    def regroup(previous: Column, labels: Column) -> tuple[ShapeModel, bool]:
+        """The means of the groups that ``labels`` makes, and whether few questions changed group."""
+        labelled = cells.withColumns({"previous": previous, "no": labels})
+        groups = collect_small(labelled.groupBy("no").agg(*totals), "shape centres")
+        moved = sum(group.arrivals or 0 for group in groups)
+        model = replace(scaling, centres={group.no: tuple(group.centre) for group in sorted(groups)})
+        return model, moved <= settled_share * sum(group.size for group in groups)
+
+    octant = _octant(scaling)
+    model, _ = regroup(octant, octant)
+    following, _ = regroup(octant, _nearest(model))
     for _ in range(max_iter):
-        moved = F.sum(F.when(labels != previous, F.col("weight")).otherwise(0)).alias("moved")
-        step = cells.groupBy(labels.alias("no")).agg(F.sum("weight").alias("size"), moved, means)
-        clusters = collect_small(step, "shape centres")
-        allowed = settled_share * sum(cluster.size for cluster in clusters)
-        if not clusters or (settled and sum(cluster.moved for cluster in clusters) <= allowed):
-            return settled or model
-        settled = model if model.centres else None
-        model = replace(model, centres={row.no: tuple(row.centre) for row in sorted(clusters)})
-        previous, labels = labels, model.cluster_no()
+        after, settled = regroup(_nearest(model), _nearest(following))
+        if settled:
+            break
+        model, following = following, after
     return model
 
 
-def _features() -> list[Column]:
-    return [F.signum(name) * F.log1p(F.abs(F.col(name).cast("double"))) for name in SHAPE]
+def _with_features(shapes: DataFrame) -> DataFrame:
+    signed_logs = (F.signum(name) * F.log1p(F.abs(F.col(name).cast("double"))) for name in SHAPE)
+    return shapes.withColumns(dict(zip(_FEATURES, signed_logs)))
 
 
 def _scaling(cells: DataFrame) -> ShapeModel:
     moments = [
-        F.struct(weighted_mean(feature), weighted_mean(feature * feature), F.min(name) < F.max(name))
-        for name, feature in zip(SHAPE, _features())
+        F.struct(weighted_mean(value), weighted_mean(value * value), F.min(value) < F.max(value))
+        for value in map(F.col, _FEATURES)
     ]
     means, scales = [], []
     for mean, mean_square, varies in cells.agg(*moments).first():
@@ -110,8 +112,19 @@ def _scaling(cells: DataFrame) -> ShapeModel:
 
 
 def _octant(model: ShapeModel) -> Column:
-    scaled = zip(_features(), model.means, model.scales)
+    scaled = zip(_FEATURES, model.means, model.scales)
     return sum(
-        ((feature - mean) * scale > 0).cast("int") * 2**position
+        ((F.col(feature) - mean) * scale > 0).cast("int") * 2**position
         for position, (feature, mean, scale) in enumerate(scaled)
     )
+
+
+def _nearest(model: ShapeModel) -> Column:
+    def candidate(centre: Column) -> Column:
+        axes = enumerate(zip(_FEATURES, model.scales))
+        offsets = [(F.col(feature) - centre["at"][axis]) * scale for axis, (feature, scale) in axes]
+        return F.struct(sum(offset * offset for offset in offsets), centre["no"].alias("no"))
+
+    centres = [{"no": no, "at": centre} for no, centre in model.centres.items()]
+    listed = constant(centres, "array<struct<no int, at array<double>>>")
+    return F.array_min(F.transform(listed, candidate))["no"]

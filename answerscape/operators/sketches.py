@@ -100,7 +100,7 @@ def sampled_cluster_sizes(
 ) -> DataFrame:
     """``slot, sampled, estimated_size`` for every slot, from a sample of whole threads."""
     points = question_points(sample_threads(postings, 1 / one_in, seed), languages)
-    counts = label(points, [model], range(len(languages))).groupBy("slot").count()
+    counts = label(points, [model], len(languages)).groupBy("slot").count()
     sampled = F.coalesce("count", F.lit(0))
     return (
         centre_table(postings.sparkSession, [model])

@@ -1,123 +1,128 @@
-"""Joins on keys of which a few may hold a large share of all rows."""
+"""Joins on keys of which a few may hold a large share of all rows.
+
+A shuffle would send all rows of such a key to one task. Here they are not shuffled at all: they stay
+in the tasks that read them and meet their few partners by broadcast. Unlike a salt made from the
+row, this also works when the rows are exact copies of each other.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.bounded import SMALL_TABLE_ROWS, collect_small, lookup_table
-from answerscape.functions.draws import random_below
-from answerscape.session import checkpoint
+from answerscape.bounded import broadcast_if_small, collect_small
+from answerscape.session import checkpoint, shuffle_partitions
 from answerscape.settings import SEED
 
-# Below this many rows a key is not worth splitting, however large its share.
-MIN_PIECE_ROWS = 50_000
-_SAMPLED_ROWS_PER_PIECE = 100
-_PIECES_PER_PARTITION = 4
-
+# Below this many rows a key is no burden to a task, however large its share.
+MIN_HOT_ROWS = 200_000
+# The most ids that are broadcast as a filter: some 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
 
-def key_hash(key: Sequence[str]) -> Column:
-    """One bigint for a key of any type. Keys that collide are merely split alike."""
-    return F.xxhash64(*key)
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+_HOT_KEYS_PER_PARTITION = 4
 
 
-def hot_keys(
-    rows: DataFrame, key: Sequence[str], min_piece_rows: int = MIN_PIECE_ROWS
-) -> dict[int, int]:
-    """Map the ``key_hash`` of each oversized key to the number of pieces to cut it into.
+def hot_keys(rows: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS) -> dict[object, int]:
+    """The values of ``key`` that would overload a shuffle task, each with its estimated rows.
 
-    A piece is about a quarter of a shuffle partition's fair share, so there can be at most four hot
-    keys per partition, whatever the size of the data. Sizes are estimated from a sample; the
+    A key is hot from a quarter of a shuffle partition's fair share on, so there are at most four
+    hot keys per partition, whatever the size of the data. Sizes are estimated from a sample; the
     estimate decides only how work is spread, never a result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_pieces = partitions * _PIECES_PER_PARTITION
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / min_piece_rows)
+    most_keys = shuffle_partitions(rows.sparkSession) * _HOT_KEYS_PER_PARTITION
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_hot_rows)
     largest = (
-        rows.select(key_hash(key).alias("key_hash"))
+        rows.select(key)
+        .where(F.col(key).isNotNull())
         .sample(fraction=fraction, seed=SEED)
-        .rollup("key_hash")
+        .rollup(key)
         .count()
         .orderBy(F.desc("count"))
-        .limit(most_pieces + 1)
+        .limit(most_keys + 1)
     )
-    sampled = dict(collect_small(largest, "hot keys"))
-    total = sampled.pop(None, 0)
-    piece = max(total / most_pieces, min_piece_rows * fraction)
-    return {hashed: math.ceil(count / piece) for hashed, count in sampled.items() if count > piece}
+    sizes = {value: round(count / fraction) for value, count in collect_small(largest, "hot keys")}
+    least = max(sizes.pop(None, 0) / most_keys, min_hot_rows)
+    return {value: size for value, size in sizes.items() if size > least}
+
 
+def split_hot(rows: DataFrame, key: str, hot: Collection) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is among ``hot``, and all others. Both filters reach a file scan."""
+    is_hot = F.col(key).isin(list(hot))
+    return rows.where(is_hot), rows.where(F.col(key).isNull() | ~is_hot)
 
-def salted_join(
+
+def skew_join(
     left: DataFrame,
     right: DataFrame,
-    key: Sequence[str],
+    on: Sequence[str],
     how: str = "inner",
-    min_piece_rows: int = MIN_PIECE_ROWS,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
-    """An equi-join with the same rows as ``left.join(right, key, how)`` and no oversized task.
-
-    A hot key's rows are cut into pieces on either side, and each left piece meets each right piece
-    under a salt of its own. All other keys join as usual and are not replicated.
+    """The rows of ``left.join(right, on, how)``, though values of ``on[0]`` may be hot.
 
-    In a ``left``, ``left_semi`` or ``left_anti`` join a left row has to see all its partners at
-    once, so only the left side is cut; pass a right side with one row per key.
+    An ``inner`` join looks for hot keys on both sides. The other kinds look on the left only, and
+    expect a right side that is stored and has one row per key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"cannot salt a {how!r} join")
-    hot_left = hot_keys(left, key, min_piece_rows)
-    hot_right = hot_keys(right, key, min_piece_rows) if how == "inner" else {}
-    if not hot_left and not hot_right:
-        return left.join(right, list(key), how)
-
-    grid = lookup_table(
-        left.sparkSession,
-        [(hot, hot_left.get(hot, 1), hot_right.get(hot, 1)) for hot in {*hot_left, *hot_right}],
-        "key_hash bigint, left_pieces int, right_pieces int",
-    )
-    salt = ["left_piece", "right_piece"]
-    salted_left = _salt(left, key, grid, own="left", other="right")
-    salted_right = _salt(right, key, grid, own="right", other="left")
-    return salted_left.join(salted_right, [*key, *salt], how).drop(*salt)
-
-
-def _salt(rows: DataFrame, key: Sequence[str], grid: DataFrame, own: str, other: str) -> DataFrame:
-    own_pieces = F.coalesce(f"{own}_pieces", F.lit(1))
-    other_pieces = F.coalesce(f"{other}_pieces", F.lit(1))
-    # The input partition takes part in the draw so that exact copies of a row are spread as well.
-    piece = random_below(own_pieces, SEED, *rows.columns, F.spark_partition_id()).cast("int")
-    return (
-        rows.join(grid, key_hash(key) == F.col("key_hash"), "left")
-        .withColumn(f"{own}_piece", piece)
-        .withColumn(f"{other}_piece", F.explode(F.sequence(F.lit(0), other_pieces - 1)))
-        .drop(*grid.columns)
-    )
+        raise ValueError(f"a {how!r} join cannot be split by key")
+    key, on = on[0], list(on)
+    left_sizes = hot_keys(left, key, min_hot_rows)
+    right_sizes = hot_keys(right, key, min_hot_rows) if how == "inner" else {}
+    hot = left_sizes.keys() | right_sizes.keys()
+    if not hot:
+        return left.join(right, on, how)
+
+    joined = split_hot(left, key, hot)[1].join(split_hot(right, key, hot)[1], on, how)
+    larger_left = {value for value in hot if left_sizes.get(value, 0) >= right_sizes.get(value, 0)}
+    for many, few, values in ((left, right, larger_left), (right, left, hot - larger_left)):
+        if values:
+            many, few = split_hot(many, key, values)[0], split_hot(few, key, values)[0]
+            joined = joined.unionByName(_join_in_place(many, few, on, how, len(values)))
+    return joined
+
+
+def _join_in_place(
+    many: DataFrame, few: DataFrame, on: list[str], how: str, key_count: int
+) -> DataFrame:
+    """Join the rows of hot keys to their partners, which are counted before they are broadcast.
+
+    Should even the partners be too many, Spark's adaptive skew join cuts up both sides.
+    """
+    partners = checkpoint(few)
+    partner_count = partners.count()
+    partitions = shuffle_partitions(many.sparkSession)
+    if partner_count > key_count * partitions:
+        # Each row yields so many pairs that it pays to deal the rows out evenly first.
+        many = many.repartition(partitions)
+    return many.join(broadcast_if_small(partners, partner_count), on, how)
 
 
 class KeySet:
-    """A stored set of keys by which much larger tables are filtered.
+    """A counted set of keys by which much larger tables are filtered.
+
+    A small set is broadcast, so that the large table is only scanned. A large one goes through
+    ``skew_join``.
 
-    The set is counted. A small one is broadcast, so that the large table is only scanned; a large
-    one goes through a salted join.
+    Args:
+        keys: Stored rows without repeats. The filtered tables have columns of the same names.
     """
 
-    def __init__(self, keys: DataFrame, broadcast_rows: int = SMALL_TABLE_ROWS) -> None:
-        """``keys`` has a single column without repeats."""
-        self._keys = checkpoint(keys.toDF("set_key"))
-        self._small = self._keys.count() <= broadcast_rows
+    def __init__(self, keys: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
+        self._keys = keys
+        self.is_small = keys.count() <= max_broadcast_keys
 
-    def keep(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows whose ``key`` is in the set."""
-        return self._filter(rows, key, "left_semi")
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._filter(rows, "left_semi")
 
-    def drop(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows whose ``key`` is not in the set."""
-        return self._filter(rows, key, "left_anti")
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return self._filter(rows, "left_anti")
 
-    def _filter(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        keyed = rows.withColumn("set_key", key)
-        if self._small:
-            return keyed.join(F.broadcast(self._keys), "set_key", how).drop("set_key")
-        return salted_join(keyed, self._keys, ["set_key"], how).drop("set_key")
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self._keys), self._keys.columns, how)
+        return skew_join(rows, self._keys, self._keys.columns, how)

@@ -20,7 +20,7 @@ from answerscape.functions.posts import (
     thread_id,
 )
 from answerscape.operators.parsing import PARENTLESS_ANSWER
-from answerscape.operators.skew import MIN_PIECE_ROWS, salted_join
+from answerscape.operators.skew import MIN_HOT_ROWS, skew_join
 
 
 def select_questions(postings: DataFrame) -> DataFrame:
@@ -53,16 +53,17 @@ def key_by_question(postings: DataFrame) -> DataFrame:
     )
 
 
-def join_question_answers(postings: DataFrame, min_piece_rows: int = MIN_PIECE_ROWS) -> DataFrame:
-    """Pair every question row with each of its answer rows, spreading huge threads over tasks."""
+def join_question_answers(postings: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Pair every question row with each of its answer rows. Huge threads are not shuffled."""
     questions, answers = select_questions(postings), select_answers(postings)
-    return salted_join(questions, answers, ["qid"], min_piece_rows=min_piece_rows)
+    return skew_join(questions, answers, ["qid"], min_hot_rows=min_hot_rows)
 
 
-def summarise_threads(postings: DataFrame) -> DataFrame:
+def summarise_threads(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per question id: ``qid, accepted_answer, question_score, tag, best_score``.
 
-    ``best_score`` is the highest answer score, null for an unanswered question.
+    ``best_score`` is the highest answer score, null for an unanswered question. Columns named in
+    ``by`` divide the posts into separate sets, and are kept.
 
     Questions and answers meet in one aggregation instead of a self-join. The input is read once,
     and each task reduces its part of a thread to one row before the only shuffle, so the size of a
@@ -70,10 +71,10 @@ def summarise_threads(postings: DataFrame) -> DataFrame:
     """
     return (
         postings.where(in_thread())
-        .groupBy(thread_id().alias("qid"))
+        .groupBy(thread_id().alias("qid"), *by)
         .agg(_least_question(), _best_score())
         .where(F.col("question").isNotNull())
-        .select("qid", *_question_columns(), "best_score")
+        .select(*by, "qid", *_question_columns(), "best_score")
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerscape.bounded import collect_small, lookup_table
+from answerscape.bounded import collect_small, fitted_partitions, lookup_table
 from answerscape.model import Model
 from answerscape.operators.kmeans import fit_all
 from answerscape.operators.model_tables import trace_table
@@ -116,7 +116,8 @@ class Analysis:
 
     def _fit(self, histogram: Histogram, starts: Sequence[Model]) -> tuple[list[Model], DataFrame]:
         models = fit_all(histogram, starts)
-        return models, checkpoint(slot_profiles(histogram, models, self._settings.languages))
+        slots = checkpoint(slot_profiles(histogram, models, self._settings.languages))
+        return models, fitted_partitions(slots, sum(len(model.slots) for model in models))
 
     def _write_errors(self, slots: DataFrame) -> DataFrame:
         errors = _summarise(slots).select("model_name", "k", "iterations", "converged", "sse")

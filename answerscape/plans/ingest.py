@@ -10,6 +10,7 @@ from answerscape.operators.parsing import (
     PARENTLESS_ANSWER,
     bad_lines,
     parse_lines,
+    parse_posts,
     require_no_bad_lines,
     route_lines,
     routed_posts,
@@ -29,10 +30,11 @@ def ingest_dump(spark: SparkSession, dump: str, output: str, strict: bool = Fals
     One pass writes both ``ingested/status=post`` and the quarantine ``ingested/status=malformed``.
     A ``strict`` run fails on a malformed line before it writes anything.
     """
-    parsed = _parse_dump(spark, dump, output)
+    lines = _read_dump(spark, dump, output)
     if strict:
-        require_no_bad_lines(bad_lines(parsed).where(F.col("fault") == MALFORMED))
-    return routed_posts(write_table(route_lines(parsed), output, "ingested", ["status"]))
+        require_no_bad_lines(bad_lines(lines).where(F.col("fault") == MALFORMED))
+    routed = route_lines(parse_lines(lines))
+    return routed_posts(write_table(routed, output, "ingested", ["status"]))
 
 
 def split_postings(postings: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -51,13 +53,13 @@ def dump_points(
     spark: SparkSession, dump: str, output: str, settings: AnalysisSettings
 ) -> DataFrame:
     """The points of a dump. Lines of no use go to the table ``quarantine``, or fail a strict run."""
-    parsed = _parse_dump(spark, dump, output)
-    bad = bad_lines(parsed)
+    lines = _read_dump(spark, dump, output)
+    bad = bad_lines(lines)
     if settings.strict:
         require_no_bad_lines(bad)
         bad = bad.limit(0)
     write_table(bad, output, "quarantine")
-    return question_points(parsed.where(F.col("well_formed")), settings.languages)
+    return question_points(parse_posts(lines), settings.languages)
 
 
 def prepare_points(
@@ -71,7 +73,7 @@ def prepare_points(
     return write_table(vectorize(points, settings.languages, settings.fit.spread), output, "points")
 
 
-def _parse_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
+def _read_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     if Folder(spark, output).holds(Folder(spark, dump)):
         raise ValueError("the dump must not lie in the output folder, whose tables get replaced")
-    return parse_lines(read_lines(spark, dump))
+    return read_lines(spark, dump)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscape import schemas
-from answerscape.operators.changes import TouchedThreads, latest_changes, vector_changes
+from answerscape.functions.posts import thread_id
+from answerscape.operators.changes import ChangeSet, ThreadFilter, latest_changes, vector_changes
 from answerscape.operators.points import question_points, vectorize
 from answerscape.session import checkpoint
 from answerscape.settings import FitSettings
@@ -47,9 +48,13 @@ def refresh_points(
     Returns:
         ``qid, change_kind, old_x, old_y, new_x, new_y`` of the points that changed in the table.
     """
-    touched = TouchedThreads.of(postings, checkpoint(latest_changes(changes)))
-    old = touched.ids.keep(points.read(), F.col("qid"))
-    new = vectorize(question_points(touched.after, languages), languages, spread)
+    change_set = ChangeSet(latest_changes(changes))
+    old, current = points.read(), change_set.apply(postings)
+    if change_set.is_small:
+        # A change touches the thread that the post is in now, and any that it was in before.
+        touched = ThreadFilter(change_set.replaced(postings).unionByName(change_set.live_posts))
+        old, current = touched.narrow(old, F.col("qid")), touched.narrow(current, thread_id())
+    new = vectorize(question_points(current, languages), languages, spread)
     moves = checkpoint(vector_changes(old, new))
     points.upsert(
         moves.withColumnsRenamed({"new_language": "language", "new_x": "x", "new_y": "y"}),

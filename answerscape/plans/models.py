@@ -107,7 +107,7 @@ def label_dump(
     saved = store.load()
     points = dump_points(spark, dump, output, AnalysisSettings(saved.languages, strict=strict))
     labels = (
-        label(points, saved.models, range(len(saved.languages)))
+        label(points, saved.models, len(saved.languages))
         .join(saved.profiles, list(CLUSTER))
         .select(
             "model_name",
@@ -127,8 +127,8 @@ def cluster_thread_shapes(postings: DataFrame, output: str) -> DataFrame:
     """Give each answered question the ``cluster_no`` of its shape, and save the ``shape_model``."""
     shapes = checkpoint(thread_shapes(postings))
     model = fit_shapes(shapes)
-    write_table(model.to_table(postings.sparkSession).coalesce(1), output, "shape_model")
-    return shapes.withColumn("cluster_no", model.cluster_no())
+    write_table(model.to_table(postings.sparkSession), output, "shape_model")
+    return model.label(shapes)
 
 
 def _save_profiled(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from answerscape.model import Model
 from answerscape.operators.assignment import label
+from answerscape.operators.changes import ChangeSet, latest_changes
 from answerscape.operators.kmeans import fit, fit_all
 from answerscape.operators.points import Histogram, count_cells, question_points
 from answerscape.session import scratch_folder
@@ -34,9 +35,14 @@ class Inputs(Tables):
         """Their cells, stored for a query that reads them often."""
         return Histogram.of_points(self.points())
 
+    def changed_points(self) -> DataFrame:
+        """The points after ``posting_changes`` is applied to ``postings``."""
+        changes = ChangeSet(latest_changes(self.posting_changes))
+        return question_points(changes.apply(self.postings), self.languages)
+
     def label(self, rows: DataFrame, models: Sequence[Model]) -> DataFrame:
         """Points or cells with their nearest centres."""
-        return label(rows, models, range(len(self.languages)))
+        return label(rows, models, len(self.languages))
 
     def default_start(self) -> Model:
         """The stored starting centres of the default model."""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from answerscape.functions.arithmetic import squared_length
 from answerscape.operators import changes
+from answerscape.operators.kmeans import fit
 from answerscape.operators.model_tables import centre_table
-from answerscape.operators.points import Histogram, question_points, vectorize
+from answerscape.operators.points import Histogram, vectorize
 from answerscape.plans import maintenance, models
 from answerscape.queries.inputs import K_SWEEP, Inputs
 from answerscape.session import checkpoint
@@ -38,11 +39,10 @@ def refit_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Save the default fit, refit it to the changed posts, and show how far its centres drift."""
     inputs = Inputs(spark, folder)
     store = ModelStore(spark, inputs.scratch("model"))
-    histogram = inputs.histogram()
-    models.train(histogram, inputs.default_start(), inputs.languages, store)
-    cells = changes.adjust_cells(histogram.cells, *_touched_points(inputs))
+    models.train(inputs.histogram(), inputs.default_start(), inputs.languages, store)
+    refitted = models.refit(Histogram.of_points(inputs.changed_points()), store)
     drift = squared_length(F.col("cx") - F.col("start_x"), F.col("cy") - F.col("start_y"))
-    return centre_table(spark, models.refit(Histogram.of_cells(cells), store)).select(
+    return centre_table(spark, refitted).select(
         "slot",
         F.col("start_x").alias("old_cx"),
         F.col("start_y").alias("old_cy"),
@@ -56,9 +56,9 @@ def refit_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Count how the changes move questions between the clusters of the default fit."""
     inputs = Inputs(spark, folder)
-    histogram, model = inputs.default_fit()
-    old, new = _touched_points(inputs)
-    return changes.cluster_migration(histogram.cells, old, new, model, len(inputs.languages))
+    moves = checkpoint(changes.cell_moves(inputs.points(), inputs.changed_points()))
+    model = fit(Histogram.of_cells(changes.cells_before(moves)), inputs.default_start())
+    return changes.cluster_migration(moves, model, len(inputs.languages))
 
 
 def resume_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +86,3 @@ def label_new_dump(spark: SparkSession, folder: str) -> DataFrame:
     models.train(inputs.histogram(), inputs.default_start(), inputs.languages, store)
     labels = models.label_dump(spark, inputs.dump(), inputs.scratch("labels"), store)
     return labels.drop("model_name")
-
-
-def _touched_points(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The points of the threads that the feed touches, before and after it."""
-    latest = checkpoint(changes.latest_changes(inputs.posting_changes))
-    touched = changes.TouchedThreads.of(inputs.postings, latest)
-    return (
-        question_points(touched.before, inputs.languages),
-        question_points(touched.after, inputs.languages),
-    )

@@ -45,7 +45,7 @@ def write_reports(ranked: DataFrame, folder: str, report: Sequence[str] = ()) ->
         The lines of the text, as ``report_lines`` gives them.
     """
     clusters = _one_file_each(ranked.select(*report, *REPORT_COLUMNS), report, "report_rank")
-    lines = report_lines(write_table(clusters, folder, "report", report), report)
+    lines = report_lines(write_table(clusters, folder, "report", report).coalesce(1), report)
     text = _one_file_each(lines, report, "line_no").drop("line_no")
     _replacing(text, report).text(f"{folder}/report_text")
     return lines
@@ -68,8 +68,7 @@ def report_lines(ranked: DataFrame, report: Sequence[str] = ()) -> DataFrame:
 
 
 def _one_file_each(rows: DataFrame, report: Sequence[str], order: str) -> DataFrame:
-    together = rows.repartition(*report) if report else rows.repartition(1)
-    return together.sortWithinPartitions(*report, order)
+    return rows.coalesce(1).sortWithinPartitions(*report, order)
 
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

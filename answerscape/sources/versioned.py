@@ -1,9 +1,9 @@
-"""A Parquet table that can be replaced or upserted without ever being seen half-written.
+"""A Parquet table that can be replaced, added to or upserted without being seen half-written.
 
 Each write goes to a new subfolder and counts only once a marker of the same name exists in
-``_commits``. A version is either the full table or a delta of changed rows, so an upsert costs as
-much as its rows, not as much as the table. Reading lays the deltas over the last full version.
-Nothing is changed in place or deleted. There must be one writer at a time.
+``_commits``. A version is either the full table or a delta of new rows, so an upsert costs as much
+as its rows, not as much as the table. Reading lays the deltas over the last full version. Nothing
+is changed in place or deleted. There must be one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerscape.bounded import local_table
-from answerscape.operators.skew import salted_join
+from answerscape.operators.skew import KeySet
 from answerscape.sources.folders import Folder
 
 _DELTA, _FULL = "delta", "full"
@@ -41,7 +41,7 @@ class VersionedTable:
 
     Args:
         schema: The table's columns in DDL form.
-        key: The columns by which ``upsert`` matches rows.
+        key: The columns by which ``upsert`` matches rows. A table without any takes ``append``.
         max_deltas: Once this many deltas have piled up, they are folded into a full version.
     """
 
@@ -71,14 +71,16 @@ class VersionedTable:
         base = self._read(full) if full else local_table(self.spark, [], self._schema)
         if not deltas:
             return base
+        if not self._key:
+            return base.unionByName(self._read(*deltas).select(*self._columns))
         newest = self._newest(deltas)
         rows = newest.where(~F.col("_deleted")).select(*self._columns)
         if not full:
             return rows
-        return rows.unionByName(salted_join(base, newest.select(*self._key), self._key, "left_anti"))
+        return rows.unionByName(KeySet(newest.select(*self._key)).drop(base))
 
-    def upserted(self, number: int) -> DataFrame:
-        """The rows that were given to the upsert with this number."""
+    def delta(self, number: int) -> DataFrame:
+        """The rows that were given to the append or upsert with this number."""
         (delta,) = (v for v in self._versions() if (v.number, v.kind) == (number, _DELTA))
         return self._read(delta).select(*self._columns)
 
@@ -90,6 +92,12 @@ class VersionedTable:
         """
         return self._write_once(rows.select(*self._columns), _FULL, number)
 
+    def append(self, rows: DataFrame, number: int | None = None) -> bool:
+        """Add ``rows`` to the table. ``number`` works as in ``replace``."""
+        if self._key:
+            raise ValueError("a table with a key takes upserts, not appends")
+        return self._write_delta(rows, number, deleted=F.lit(False))
+
     def upsert(
         self, rows: DataFrame, number: int | None = None, deleted: Column | None = None
     ) -> bool:
@@ -99,11 +107,7 @@ class VersionedTable:
         """
         if not self._key:
             raise ValueError("a table without a key cannot be upserted")
-        flag = F.lit(False) if deleted is None else deleted
-        written = self._write_once(rows.select(*self._columns, flag.alias("_deleted")), _DELTA, number)
-        if len(self._layers()[1]) >= self._max_deltas:
-            self.compact()
-        return written
+        return self._write_delta(rows, number, F.lit(False) if deleted is None else deleted)
 
     def compact(self) -> None:
         """Fold the deltas into a full version, so that reading is a plain scan again."""
@@ -138,9 +142,16 @@ class VersionedTable:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_number")))
         return reduce(DataFrame.union, numbered).withColumn("_age", age).where(F.col("_age") == 1)
 
-    def _read(self, version: _Version) -> DataFrame:
-        schema = self._schema if version.kind == _FULL else f"{self._schema}, _deleted boolean"
-        return self.spark.read.schema(schema).parquet(f"{self._folder}/{version.name}")
+    def _read(self, *alike: _Version) -> DataFrame:
+        schema = self._schema if alike[0].kind == _FULL else f"{self._schema}, _deleted boolean"
+        return self.spark.read.schema(schema).parquet(*(f"{self._folder}/{v.name}" for v in alike))
+
+    def _write_delta(self, rows: DataFrame, number: int | None, deleted: Column) -> bool:
+        flagged = rows.select(*self._columns, deleted.alias("_deleted"))
+        written = self._write_once(flagged, _DELTA, number)
+        if len(self._layers()[1]) >= self._max_deltas:
+            self.compact()
+        return written
 
     def _write_once(self, rows: DataFrame, kind: str, number: int | None) -> bool:
         latest = self.latest()

@@ -15,7 +15,8 @@ from answerscape.bounded import collect_small
 from answerscape.functions.dates import utc_month
 from answerscape.model import Model
 from answerscape.operators.assignment import label
-from answerscape.operators.changes import TouchedThreads, adjust_cells, latest_changes, live_posts
+from answerscape.operators.changes import ChangeSet, latest_changes, live_posts
+from answerscape.operators.corrections import as_entries, corrected_cells, corrections
 from answerscape.operators.kmeans import step
 from answerscape.operators.model_tables import centre_table
 from answerscape.operators.points import count_cells, question_points
@@ -23,20 +24,20 @@ from answerscape.operators.profiles import cluster_profiles
 from answerscape.sources.folders import Folder
 from answerscape.sources.versioned import VersionedTable
 from answerscape.streaming.job import StreamJob
-from answerscape.streaming.posts import MergePostings
 
 _REPORT = "slot bigint, size bigint, language string, language_pct double, median_score bigint"
 _MONTHLY_CENTRES = "month_start date, slot bigint, cx bigint, cy bigint, points bigint"
 
 
-class ClusterReport(MergePostings):
+class ClusterReport(StreamJob):
     """Keep the report of fixed centres current while ``postings`` are changed by the feed.
 
-    Besides each id's latest change, the job stores the score histogram. A batch recomputes only the
-    threads that it touches, moves their points between cells, and profiles the cells anew. The
-    stored posts are aggregated once, before the first batch, and never rewritten.
+    The stream's state holds each id's latest change. The job stores the score histogram and a
+    ledger of corrections to ``postings``, which are never rewritten. A batch recomputes only the
+    threads that it touches, moves their points between cells, and profiles the cells anew.
 
-    Version ``n + 1`` of the cells and the report is their state after batch ``n``.
+    Version ``n`` of each table is its state after ``n`` batches, so a repeated batch starts from
+    the same state and skips what it has written already.
     """
 
     def __init__(
@@ -51,6 +52,7 @@ class ClusterReport(MergePostings):
         self._postings = postings
         self._languages = languages
         self._model = model
+        self._ledger = VersionedTable(spark, f"{folder}/ledger", schemas.LEDGER_ENTRIES)
         self._cells = VersionedTable(spark, f"{folder}/cells", schemas.CELLS)
         self._report = VersionedTable(spark, f"{folder}/report", _REPORT)
 
@@ -58,24 +60,19 @@ class ClusterReport(MergePostings):
         return self._report.read()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        if self._report.latest() is None:
-            self._publish(count_cells(question_points(self._postings, self._languages)), 0)
-        return super()._writer(source)
-
-    def _on_batch(self, updates: DataFrame, batch_id: int) -> None:
-        super()._on_batch(updates, batch_id)
-        applied = self.table.read(as_of=batch_id - 1) if batch_id else None
-        touched = TouchedThreads.of(self._postings, self.table.upserted(batch_id), applied)
-        cells = adjust_cells(
-            self._cells.read(as_of=batch_id),
-            question_points(touched.before, self._languages),
-            question_points(touched.after, self._languages),
-        )
-        self._publish(cells, batch_id + 1)
+        self._publish(count_cells(question_points(self._postings, self._languages)), 0)
+        return latest_changes(source).writeStream.outputMode("update").foreachBatch(self._on_batch)
+
+    def _on_batch(self, latest: DataFrame, batch_id: int) -> None:
+        before, after = batch_id, batch_id + 1
+        entries = as_entries(self._postings).unionByName(self._ledger.read(as_of=before))
+        self._ledger.append(corrections(entries, ChangeSet(latest)), after)
+        cells, new_entries = self._cells.read(as_of=before), self._ledger.delta(after)
+        self._publish(corrected_cells(cells, entries, new_entries, self._languages), after)
 
     def _publish(self, cells: DataFrame, version: int) -> None:
         self._cells.replace(cells, version)
-        labelled = label(self._cells.read(as_of=version), [self._model], range(len(self._languages)))
+        labelled = label(self._cells.read(as_of=version), [self._model], len(self._languages))
         self._report.replace(cluster_profiles(labelled, self._languages), version)
 
 
@@ -130,7 +127,7 @@ class MonthlyKMeans(StreamJob):
         posts = live_posts(latest_changes(log.where(F.col("log_month") <= month)))
         cells = count_cells(question_points(posts, self._languages))
         model, points = step(cells, model, len(self._languages))
-        centres = centre_table(self.spark, [model]).coalesce(1)
+        centres = centre_table(self.spark, [model])
         self._centres.upsert(
             centres.withColumns({"month_start": F.lit(month), "points": F.lit(points).cast("bigint")})
         )
