@@ -19,6 +19,7 @@ from answerscape.errors import SizeLimitError
 SMALL_TABLE_ROWS = 1_000_000
 
 _ROWS_PER_PARTITION = 100_000
+_BYTES_PER_TASK = 500_000
 
 
 def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
@@ -30,7 +31,7 @@ def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) ->
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn Python tuples into a table of one partition, which can be grouped without a shuffle.
+    """Turn Python tuples into a table, in as few partitions as can be sent along with a task.
 
     The rows go through Arrow, so reading them needs no Python worker.
     """
@@ -38,7 +39,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = to_arrow_schema(struct)
     columns = list(zip(*rows)) or [()] * len(fields)
     arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
-    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), struct).coalesce(1)
+    table = pa.Table.from_arrays(arrays, schema=fields)
+    return spark.createDataFrame(table, struct).coalesce(table.nbytes // _BYTES_PER_TASK + 1)
 
 
 def fitted_partitions(stored: DataFrame, row_count: int) -> DataFrame:

@@ -20,17 +20,19 @@ from answerscape.operators.profiles import rank_clusters, slot_profiles
 from answerscape.operators.seeding import Draw, draw_starts, require_every_language
 from answerscape.operators.selection import elbow, require_curve
 from answerscape.plans.ingest import dump_points
+from answerscape.plans.models import train
 from answerscape.session import checkpoint
 from answerscape.settings import AnalysisSettings
+from answerscape.sources.model_store import ModelStore
 from answerscape.sources.outputs import write_reports, write_table
 
 
 class Analysis:
     """The jobs that read the text files in ``dump`` and write to subfolders of ``output``.
 
-    Each job replaces the tables that it writes. All write ``quarantine``, ``report`` and
-    ``report_text``. Unless stated otherwise they return ``slot_profiles``: every slot of the
-    reported models with its start, its fitted centre and its profile.
+    Each job replaces the tables that it writes. Unless stated otherwise it writes ``quarantine``,
+    ``report`` and ``report_text``, and returns ``slot_profiles``: every slot of the reported models
+    with its start, its fitted centre and its profile.
     """
 
     def __init__(
@@ -47,7 +49,7 @@ class Analysis:
 
     def cluster(self) -> DataFrame:
         """Report the clusters of one fit from drawn starting centres."""
-        _, slots = self._fit_drawn([self._settings.per_language])
+        _, slots = self._fit(*self._draw([self._settings.per_language]))
         write_reports(rank_clusters(slots), self._output)
         return slots
 
@@ -58,9 +60,14 @@ class Analysis:
         write_reports(ranked, self._output)
         return ranked
 
+    def train(self, store: ModelStore) -> Model:
+        """Make the fit of ``cluster``, and save it to label later dumps with. Writes no report."""
+        histogram, (start,) = self._draw([self._settings.per_language])
+        return train(histogram, start, self._settings.languages, store)
+
     def sweep(self) -> DataFrame:
         """Report the clusters for each k, and write their squared ``errors``."""
-        _, slots = self._fit_drawn(self._settings.ks)
+        _, slots = self._fit(*self._draw(self._settings.ks))
         self._write_errors(slots)
         write_reports(rank_clusters(slots), self._output, ["k"])
         return slots
@@ -71,7 +78,7 @@ class Analysis:
         The result has the whole error curve in ``sse_by_k``.
         """
         require_curve(len(self._settings.ks))
-        _, slots = self._fit_drawn(self._settings.ks)
+        _, slots = self._fit(*self._draw(self._settings.ks))
         errors = self._write_errors(slots)
         best = slots.where(F.col("k") == self._choose_k(errors))
         write_reports(rank_clusters(best), self._output)
@@ -89,7 +96,7 @@ class Analysis:
         """
         default_k, ks = self._settings.per_language, self._settings.ks
         require_curve(len(ks))
-        models, slots = self._fit_drawn({default_k, *ks})
+        models, slots = self._fit(*self._draw({default_k, *ks}))
         write_table(trace_table(self._spark, models), self._output, "trace")
         best_k = self._choose_k(self._write_errors(slots.where(F.col("k").isin(*ks))))
         sections = lookup_table(
@@ -107,12 +114,12 @@ class Analysis:
         require_point_count(histogram.points, self._settings.expected_points)
         return histogram
 
-    def _fit_drawn(self, ks: Iterable[int]) -> tuple[list[Model], DataFrame]:
+    def _draw(self, ks: Iterable[int]) -> tuple[Histogram, list[Model]]:
         settings, histogram = self._settings, self._histogram()
         if not settings.skip_empty_languages:
             require_every_language(settings.languages, histogram.sizes)
         draws = [Draw(f"k{k}", k, settings.seed) for k in sorted(ks)]
-        return self._fit(histogram, draw_starts(histogram, draws, settings.fit))
+        return histogram, draw_starts(histogram, draws, settings.fit)
 
     def _fit(self, histogram: Histogram, starts: Sequence[Model]) -> tuple[list[Model], DataFrame]:
         models = fit_all(histogram, starts)

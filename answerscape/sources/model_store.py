@@ -42,6 +42,12 @@ class SavedModels:
     languages: tuple[str, ...]
     profiles: DataFrame
 
+    def only_model(self) -> Model:
+        """The saved model, for a job that cannot choose between several."""
+        if len(self.models) != 1:
+            raise ValueError(f"expected one saved model, found {len(self.models)}")
+        return self.models[0]
+
 
 class ModelStore:
     """A folder with one row per model and slot. A save that stops midway changes nothing."""

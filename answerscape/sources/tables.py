@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from answerscape import schemas
 from answerscape.bounded import collect_small
@@ -19,6 +20,14 @@ from answerscape.settings import FitSettings
 MAX_LANGUAGES = 10_000
 
 
+def stream_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that land in or below ``folder``, as a stream.
+
+    A batch takes all files that are new, since files that were written together have no order.
+    """
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
 class Tables:
     """The tables ``<folder>/<name>.parquet``. Each is opened only when it is asked for."""
 

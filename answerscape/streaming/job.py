@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from answerscape.bounded import local_table
+from answerscape.session import temporary_setting
 from answerscape.sources.folders import Folder
 from answerscape.sources.versioned import VersionedTable
 
@@ -27,7 +28,11 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, **trigger) -> StreamingQuery:
         """Run on the stream ``source``; ``trigger`` goes to ``DataStreamWriter.trigger``."""
         writer = self._writer(source).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        if trigger:
+            writer = writer.trigger(**trigger)
+        # No job holds rows back until a watermark passes, so batches without data would be wasted.
+        with temporary_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""

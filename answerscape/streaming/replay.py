@@ -7,6 +7,7 @@ saved progress, catches up and stops, just as it does when a scheduler runs it n
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from answerscape.session import scratch_folder
 from answerscape.settings import SEED
 from answerscape.sources.dump import stream_lines, write_lines
 from answerscape.sources.folders import Folder
+from answerscape.sources.tables import stream_table
 from answerscape.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -28,7 +30,7 @@ def replay_dump(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES)
     write_lines(lines, staging.path)
     files = _partitions(staging)
     batches = [files[number::deliveries] for number in range(min(deliveries, len(files)))]
-    _deliver(batches, job, lambda landing: stream_lines(job.spark, landing))
+    _deliver(batches, job, partial(stream_lines, job.spark))
 
 
 def replay_feed(changes: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
@@ -49,8 +51,8 @@ def replay(rows: DataFrame, job: StreamJob, delivery: Column) -> None:
     staging = Folder(job.spark, scratch_folder(job.spark, "staging"))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging.path)
     parts = sorted(_partitions(staging), key=lambda part: int(part.path.rpartition("=")[2]))
-    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver([[part] for part in parts], job, reader.parquet)
+    source = partial(stream_table, job.spark, schema=rows.schema)
+    _deliver([[part] for part in parts], job, source)
 
 
 def _partitions(staging: Folder) -> list[Folder]:

@@ -5,16 +5,17 @@ import os
 import pytest
 
 from answerscape.session import build_session
-from tests import made_up
+from tests import brute_force, made_up
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """As on a cluster, a failed task gets a second attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, and with daylight saving time: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -46,3 +47,8 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_tables", "awkward_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def truth(tables):
+    return brute_force.Truth(tables)

@@ -1,15 +1,17 @@
 """Building tables from tuples, and comparing tables as multisets of rows."""
 
+import io
 import math
 from collections import defaultdict
+from contextlib import redirect_stdout
 
 import duckdb
+from pyspark import TaskContext
 
 from answerscape import schemas
 from answerscape.bounded import local_table
 from answerscape.model import Model
 from answerscape.operators.points import Histogram
-from answerscape.queries import shared_sql
 from answerscape.settings import FitSettings
 
 TABLE_NAMES = (
@@ -41,6 +43,36 @@ def model_of(centres, name="model", **settings):
     return Model.of(name, numbered, settings=FitSettings(**settings))
 
 
+def changes_of(spark, changes):
+    return local_table(spark, changes, schemas.POSTING_CHANGES)
+
+
+def write_dump(folder, files):
+    """Write ``{file name: lines}`` as text files, and return the folder's path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def failing(frame, attempts):
+    """The same rows, from tasks whose first ``attempts`` attempts fail after they have emitted."""
+
+    def emit_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() < attempts:
+            raise OSError("this task is made to fail")
+
+    return frame.mapInArrow(emit_then_fail, frame.schema)
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def in_order(tuples):
     """Sort rows that may hold nulls. Doubles decide last, since they may differ slightly."""
 
@@ -71,10 +103,6 @@ def run_sql(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
-def sql_rows(folder, *parts):
-    return run_sql(folder, shared_sql.statement(*parts)).to_pylist()
-
-
 def assert_same_table(actual, expected):
     """Compare two Arrow tables by column names, types and rows, in any order."""
     names = sorted(actual.column_names)

@@ -103,6 +103,21 @@ def answer(post_id, parent, score=0):
     return post_id, 2, None, parent, score, None
 
 
+def change(change_id, op, post, day=0, delay=timedelta()):
+    changed_at = datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(days=day)
+    return change_id, op, changed_at, changed_at + delay, *post
+
+
+def threads_scoring(scores_by_tag):
+    """A question with a single answer for each score of each tag."""
+    scored = [(tag, score) for tag, scores in scores_by_tag.items() for score in scores]
+    return [
+        post
+        for number, (tag, score) in enumerate(scored)
+        for post in (question(2 * number, tag), answer(2 * number + 1, 2 * number, score))
+    ]
+
+
 def as_line(post):
     post_id, posting_type, *rest = post
     return ",".join("" if value is None else str(value) for value in (posting_type, post_id, *rest))
