@@ -1,4 +1,4 @@
-"""Mini-batch k-means (Sculley, 2010).
+"""Nested mini-batch k-means (Newling and Fleuret, 2016).
 
 The cost of a full fit is not its steps but bringing every question together with its answers. The
 batches here are therefore samples of whole threads, chosen in the scan: posts outside them are
@@ -9,15 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.bounded import collect_small
-from answerscape.functions.arithmetic import exact
+from answerscape.bounded import fitted_partitions
 from answerscape.functions.draws import random_below
 from answerscape.model import Model
-from answerscape.operators.assignment import label
+from answerscape.operators.kmeans import step
 from answerscape.operators.points import count_cells, question_points
 from answerscape.operators.sampling import sample_threads
 from answerscape.session import checkpoint
@@ -28,34 +26,30 @@ def fit_minibatch(
     postings: DataFrame,
     languages: Sequence[str],
     model: Model,
-    batches: int = 10,
-    batch_share: float = 0.02,
+    batches: int = 20,
+    batch_share: float = 0.01,
+    batch_posts: int = 100_000,
     seed: int = SEED,
-) -> tuple[Model, list[int]]:
-    """Make one step per batch; each batch is a different ``batch_share`` of the threads.
+) -> tuple[Model, DataFrame]:
+    """Make one step per batch of threads.
 
-    After a step, a centre is the truncated mean of all points that it has won in any batch so far,
-    so it settles as its evidence grows.
+    Each step adds a new batch and also assigns the earlier ones afresh. A running mean would keep
+    the points that a centre won from a poor start, and so never get clear of that start.
+
+    Args:
+        batch_share: A batch's share of all threads.
+        batch_posts: On large inputs the share is lowered until a batch has about this many posts.
 
     Returns:
-        The model, and for each slot the number of points that its centre rests on.
+        The model, and the cells of the questions that it has seen, by ``batch``.
     """
-    if batches <= 0 or not 0 < batches * batch_share <= 1:
+    if batches <= 0 or batch_posts <= 0 or not 0 < batches * batch_share <= 1:
         raise ValueError("the batches must add up to a share of the threads above 0 and up to 1")
-    points = question_points(sample_threads(postings, batches * batch_share, seed), languages)
+    share = batches * min(batch_share, batch_posts / max(postings.count(), 1))
+    points = question_points(sample_threads(postings, share, seed), languages)
     batched = points.withColumn("batch", random_below(F.lit(batches), seed + 1, "qid"))
     cells = checkpoint(count_cells(batched, "batch"))
-
-    sums = [F.sum("weight"), *(F.sum(exact(axis) * F.col("weight")) for axis in ("x", "y"))]
-    totals = np.zeros((len(model.slots), len(sums)), dtype=object)
+    cells = fitted_partitions(cells, cells.count())
     for batch in range(batches):
-        labelled = label(cells.where(F.col("batch") == batch), [model], len(languages))
-        clusters = collect_small(labelled.groupBy("slot").agg(*sums), "centres")
-        won = {slot: [int(value) for value in values] for slot, *values in clusters}
-        centres = model.centres.copy()
-        for position, (cx, cy) in enumerate(model.centres.tolist()):
-            if (cluster := model.clusters[cx, cy]) in won:
-                totals[position] += won[cluster]
-                centres[position] = totals[position, 1:] // totals[position, 0]
-        model = model.stepped(centres)
-    return model, totals[:, 0].tolist()
+        model, _ = step(cells.where(F.col("batch") <= batch), model, len(languages))
+    return model, cells

@@ -47,21 +47,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text, fields = F.col("line_text"), F.col("fields")
     split = F.when(text.rlike(_LINE_START), F.split(text, ",", _REST + 1))
 
-    values, well_formed = [], fields.isNotNull()
-    for position, (name, data_type, _) in enumerate(_NUMBERS):
+    values, well_formed = {"tag": _tag(fields)}, fields.isNotNull()
+    for position, (name, data_type, optional) in enumerate(_NUMBERS):
         field = F.get(fields, position)
-        values.append(F.when(field != "", field.try_cast(data_type)).alias(name))
-        well_formed &= F.col(name).isNotNull() | (field == "")
+        values[name] = F.when(field != "", field.try_cast(data_type))
+        in_range = F.col(name).isNotNull()
+        well_formed &= in_range | (field == "") if optional else in_range
 
     # Filters are not pushed through a generator. Under a plain projection, each later condition on
-    # a post column would split and cast the line again.
-    post = F.inline(F.array(F.struct(*values, _tag(fields).alias("tag"))))
-    return (
-        lines.withColumn("fields", split)
-        .select("*", post)
-        .withColumn("well_formed", well_formed)
-        .drop("fields")
-    )
+    # one of these columns would split and cast the line again.
+    post = F.struct(*POST_COLUMNS, well_formed.alias("well_formed"))
+    typed = lines.withColumn("fields", split).withColumns(values)
+    return typed.select(*lines.columns, F.inline(F.array(post)))
 
 
 def _tag(fields: Column) -> Column:

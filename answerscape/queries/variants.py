@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerscape.bounded import lookup_table
 from answerscape.functions.arithmetic import truncated_div
 from answerscape.functions.languages import language_name
 from answerscape.operators.kmeans import fit, fit_all
@@ -13,7 +12,7 @@ from answerscape.operators.minibatch import fit_minibatch
 from answerscape.operators.mixture import score_mixtures
 from answerscape.operators.model_tables import centre_table
 from answerscape.operators.points import Histogram, encode_language
-from answerscape.operators.profiles import slot_profiles
+from answerscape.operators.profiles import cluster_sizes, slot_profiles
 from answerscape.operators.seeding import Draw, draw_starts, well_spread_start
 from answerscape.operators.statistics import commonest_tags, tag_cells
 from answerscape.operators.threads import high_scores
@@ -66,13 +65,17 @@ def kmedians_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minibatch_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the default model from ten random batches, each a fiftieth of the threads."""
+    """Fit the default model from twenty small random batches of threads."""
     inputs = Inputs(spark, folder)
-    model, seen = fit_minibatch(inputs.postings, inputs.languages, inputs.default_start())
-    evidence = lookup_table(spark, zip(model.slots, seen), "slot bigint, questions_seen bigint")
-    slots = centre_table(spark, [model]).join(evidence, "slot")
-    batches = F.col("iterations").alias("batches")
-    return slots.select("slot", *_START_AND_END, "questions_seen", batches)
+    model, cells = fit_minibatch(inputs.postings, inputs.languages, inputs.default_start())
+    seen = cluster_sizes(inputs.label(cells, [model]))
+    slots = centre_table(spark, [model]).join(seen, "slot", "left")
+    return slots.select(
+        "slot",
+        *_START_AND_END,
+        F.coalesce("size", F.lit(0)).alias("questions_seen"),
+        F.col("iterations").alias("batches"),
+    )
 
 
 def bisecting_score_tiers(spark: SparkSession, folder: str) -> DataFrame:
