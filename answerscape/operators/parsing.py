@@ -101,12 +101,12 @@ def line_fault() -> Column:
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """``file_name, line_text, fault`` of the malformed lines and parentless answers.
+    """Keep the malformed lines and parentless answers, and add their ``fault``.
 
     Only the few lines that are not plainly good get parsed.
     """
     doubtful = parse_lines(lines.where(~F.col("line_text").rlike(_SURELY_GOOD)))
-    faults = doubtful.select("file_name", "line_text", line_fault().alias("fault"))
+    faults = doubtful.select(*lines.columns, line_fault().alias("fault"))
     return faults.where(F.col("fault").isNotNull())
 
 
@@ -136,3 +136,22 @@ def validate_files(lines: DataFrame) -> DataFrame:
         )
         .withColumn("accepted", F.col("first_bad_line").isNull())
     )
+
+
+def bad_line_reasons(lines: DataFrame) -> DataFrame:
+    """``file_name, reason, line_count, first_line``: what is wrong with each file's bad lines.
+
+    A line counts under its first fault: ``too_few_fields``, ``bad_<name>`` for a field that is no
+    integer of its size, or ``parentless_answer``. ``lines`` has ``line_id, file_name, line_text``.
+    """
+    fields = F.split(F.rtrim("line_text", F.lit(",")), ",", _TAG + 1)
+    reason = F.when(F.size(fields) < len(_NUMBERS), "too_few_fields")
+    for position, (name, data_type, optional) in enumerate(_NUMBERS):
+        field = F.get(fields, position)
+        is_number = field.rlike(rf"^{_INTEGER}\z") & field.try_cast(data_type).isNotNull()
+        reason = reason.when(~(is_number | (F.lit(optional) & (field == ""))), f"bad_{name}")
+    return (
+        bad_lines(lines)
+        .groupBy("file_name", reason.otherwise(F.col("fault")).alias("reason"))
+        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line"))
+    )

@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscape.bounded import collect_small, fitted_partitions, local_table
 from answerscape.functions.arithmetic import weighted_mean
-from answerscape.functions.constants import constant
 from answerscape.operators.threads import answered, summarise_threads_with_counts
 from answerscape.session import checkpoint
 
@@ -120,11 +120,13 @@ def _octant(model: ShapeModel) -> Column:
 
 
 def _nearest(model: ShapeModel) -> Column:
-    def candidate(centre: Column) -> Column:
-        axes = enumerate(zip(_FEATURES, model.scales))
-        offsets = [(F.col(feature) - centre["at"][axis]) * scale for axis, (feature, scale) in axes]
-        return F.struct(sum(offset * offset for offset in offsets), centre["no"].alias("no"))
-
-    centres = [{"no": no, "at": centre} for no, centre in model.centres.items()]
-    listed = constant(centres, "array<struct<no int, at array<double>>>")
-    return F.array_min(F.transform(listed, candidate))["no"]
+    """Every distance is spelled out, since a lambda over the centres would not be compiled."""
+
+    def candidate(no: int, centre: Vector) -> str:
+        axes = zip(_FEATURES, centre, model.scales)
+        distance = " + ".join(f"pow(({feature} - {at}D) * {scale}D, 2)" for feature, at, scale in axes)
+        return f"struct({distance} AS distance, {no} AS no)"
+
+    if not model.centres:
+        return F.lit(None).cast("int")
+    return F.expr(f"array_min(array({', '.join(starmap(candidate, model.centres.items()))})).no")

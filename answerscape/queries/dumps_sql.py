@@ -23,3 +23,18 @@ PARSE_POSTINGS_SQL = sql.statement(sql.PARSED, "SELECT * FROM dump_posts")
 PREPARE_POINTS_SQL = sql.statement(
     sql.PARSED, sql.points("dump_posts"), "SELECT qid, language, x, y FROM points"
 )
+
+BAD_LINE_REASONS_SQL = sql.statement(
+    sql.PARSED,
+    """reasons AS (
+        SELECT *, CASE WHEN len(f) < 5 THEN 'too_few_fields'
+                       WHEN try_cast(n[1] AS INT) IS NULL THEN 'bad_posting_type'
+                       WHEN n[2] IS NULL THEN 'bad_id'
+                       WHEN f[3] <> '' AND n[3] IS NULL THEN 'bad_accepted_answer'
+                       WHEN f[4] <> '' AND n[4] IS NULL THEN 'bad_parent_id'
+                       WHEN try_cast(n[5] AS INT) IS NULL THEN 'bad_score'
+                       WHEN n[1] = 2 AND f[4] = '' THEN 'parentless_answer' END AS reason
+        FROM numbers)""",
+    """SELECT file_name, reason, count(*) AS line_count, min(line_id) AS first_line
+    FROM reasons WHERE reason IS NOT NULL GROUP BY ALL""",
+)

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from answerscape.functions.languages import language_name
 from answerscape.model import Model
 from answerscape.operators.assignment import label
 from answerscape.operators.changes import ChangeSet, latest_changes
 from answerscape.operators.kmeans import fit, fit_all
+from answerscape.operators.parsing import parse_posts
 from answerscape.operators.points import Histogram, count_cells, question_points
 from answerscape.session import scratch_folder
 from answerscape.sources.dump import write_lines
@@ -35,6 +37,10 @@ class Inputs(Tables):
         """Their cells, stored for a query that reads them often."""
         return Histogram.of_points(self.points())
 
+    def dump_cells(self) -> DataFrame:
+        """The cells of the raw dump, whose posts are not those of ``postings``."""
+        return count_cells(question_points(parse_posts(self.posting_lines), self.languages))
+
     def changed_points(self) -> DataFrame:
         """The points after ``posting_changes`` is applied to ``postings``."""
         changes = ChangeSet(latest_changes(self.posting_changes))
@@ -44,6 +50,10 @@ class Inputs(Tables):
         """Points or cells with their nearest centres."""
         return label(rows, models, len(self.languages))
 
+    def by_language(self, rows: DataFrame) -> DataFrame:
+        """The rows with a leading ``language`` in place of ``lang_index``."""
+        return rows.select(language_name(self.languages).alias("language"), "*").drop("lang_index")
+
     def default_start(self) -> Model:
         """The stored starting centres of the default model."""
         return self.start_model(DEFAULT_MODEL)

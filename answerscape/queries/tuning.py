@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from answerscape.operators import evaluation, selection
 from answerscape.operators.assignment import label_cells
 from answerscape.operators.kmeans import fit_all
-from answerscape.operators.parsing import parse_posts
-from answerscape.operators.points import count_cells, question_points
 from answerscape.operators.profiles import model_errors, model_purity
 from answerscape.operators.stability import cluster_stability
 from answerscape.queries.inputs import K_SWEEP, TUNING, Inputs
@@ -51,7 +49,7 @@ def holdout_sse(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each k's error on the posts it was fitted to with its error on the raw dump."""
     inputs = Inputs(spark, folder)
     histogram, models = inputs.study_fits(K_SWEEP)
-    holdout = count_cells(question_points(parse_posts(inputs.posting_lines), inputs.languages))
+    holdout = inputs.dump_cells()
     errors = evaluation.holdout_errors(histogram.cells, holdout, models, len(inputs.languages))
     return errors.select(
         "model_name", "k", "train_points", "holdout_points", "train_mse", "holdout_mse"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscape.functions.arithmetic import squared_length
-from answerscape.operators import changes
+from answerscape.operators import changes, drift
 from answerscape.operators.kmeans import fit
 from answerscape.operators.model_tables import centre_table
 from answerscape.operators.points import Histogram, vectorize
@@ -86,3 +86,9 @@ def label_new_dump(spark: SparkSession, folder: str) -> DataFrame:
     models.train(inputs.histogram(), inputs.default_start(), inputs.languages, store)
     labels = models.label_dump(spark, inputs.dump(), inputs.scratch("labels"), store)
     return labels.drop("model_name")
+
+
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Test whether the dump's questions score like the stored ones, before a model is reused."""
+    inputs = Inputs(spark, folder)
+    return inputs.by_language(drift.score_drift(inputs.cells(), inputs.dump_cells()))

@@ -53,3 +53,21 @@ LABEL_NEW_DUMP_SQL = sql.statement(
            p.language AS cluster_language, median_score AS cluster_median
     FROM new_labelled LEFT JOIN profiles p USING (slot)""",
 )
+
+SCORE_DRIFT_SQL = sql.statement(
+    sql.points(),
+    sql.PARSED,
+    sql.points("dump_posts", "new_"),
+    """both_sets AS (
+        SELECT language, y, true AS old FROM points
+        UNION ALL
+        SELECT language, y, false FROM new_points)""",
+    """gaps AS (
+        SELECT language, count(*) FILTER (old) AS old_points, count(*) FILTER (NOT old) AS new_points,
+               abs(avg((y <= cut)::INT) FILTER (old) - avg((y <= cut)::INT) FILTER (NOT old)) AS gap
+        FROM both_sets JOIN (SELECT DISTINCT language, y AS cut FROM both_sets) USING (language)
+        GROUP BY language, cut)""",
+    """SELECT language, old_points, new_points, max(gap) AS distance,
+           distance > 1.628 * sqrt(1 / old_points + 1 / new_points) AS drifted
+    FROM gaps GROUP BY language, old_points, new_points""",
+)

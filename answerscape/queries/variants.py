@@ -81,20 +81,16 @@ def minibatch_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def bisecting_score_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Split each language's scores into a hierarchy of up to sixteen tiers."""
     inputs = Inputs(spark, folder)
-    return _by_language(score_tiers(inputs.cells()), inputs)
+    return inputs.by_language(score_tiers(inputs.cells()))
 
 
 def score_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Learn soft low, middle and high score groups for each language, on the log scale."""
     inputs = Inputs(spark, folder)
-    return _by_language(score_mixtures(inputs.histogram()), inputs)
+    return inputs.by_language(score_mixtures(inputs.histogram()))
 
 
 def thread_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group questions of any tag by their score, best answer score and number of answers."""
     inputs = Inputs(spark, folder)
     return models.cluster_thread_shapes(inputs.postings, inputs.scratch("shapes"))
-
-
-def _by_language(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    return rows.select(language_name(inputs.languages).alias("language"), "*").drop("lang_index")

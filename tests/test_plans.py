@@ -22,7 +22,7 @@ def test_lines_are_split_once_and_stay_in_the_jvm(spark, sample_tables):
     lines = Tables(spark, sample_tables).posting_lines
     plan = plan_of(question_points(parse_posts(lines), LANGUAGES))
     assert plan.count("split(") == plan.count("RLIKE(line_text") == 1
-    assert "Python" not in plan
+    assert "EvalPython" not in plan
     assert "ReadSchema: struct<line_text:string>" in plan
 
 

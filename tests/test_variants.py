@@ -159,17 +159,31 @@ def test_minibatches_fit_held_out_questions_nearly_as_well_as_a_full_fit(spark):
     start = [(x, y) for x in (0, 50_000) for y in (0, 120, 900)]
     model, seen = fit_minibatch(postings_of(spark, training), languages, model_of(start))
     full = brute_force.fit(list(brute_force.points(training, languages).values()), start)
-    assert sum(seen) == pytest.approx(0.2 * 6000, rel=0.1)
+    assert sum(cell.weight for cell in seen.collect()) == pytest.approx(0.2 * 6000, rel=0.1)
     assert brute_force.sse(held_out, model.centres) < 1.05 * brute_force.sse(held_out, full.centres)
     assert brute_force.sse(held_out, model.centres) < 0.05 * brute_force.sse(held_out, start)
 
 
-def test_minibatches_move_only_the_centres_that_saw_questions(spark, truth):
-    slots = variants.minibatch_kmeans(spark, truth.folder).collect()
-    assert {row.slot: (row.start_x, row.start_y) for row in slots} == truth.default_start
-    moved = [row for row in slots if (row.cx, row.cy) != (row.start_x, row.start_y)]
-    assert moved
-    assert all(row.questions_seen > 0 for row in moved)
+def test_each_minibatch_step_is_a_plain_step_on_the_batches_so_far(spark, truth):
+    postings, centres = postings_of(spark, truth.posts), list(truth.default_start.values())
+    _, cells = fit_minibatch(postings, truth.languages, model_of(centres))
+    batches, seen = grouped(cells.collect(), "batch"), []
+    for batch in range(20):
+        for cell in batches.get(batch, []):
+            seen += [(cell.lang_index * brute_force.SPREAD, cell.y)] * cell.weight
+        centres = brute_force.fit(seen, centres, max_iter=1).centres
+    assert Counter(seen) <= Counter(truth.values)
+    members = brute_force.clusters(seen, centres)
+    assert rows(variants.minibatch_kmeans(spark, truth.folder)) == [
+        (slot, *start, *centres[position], len(members.get(position, [])), 20)
+        for position, (slot, start) in enumerate(truth.default_start.items())
+    ]
+
+
+def test_minibatches_stop_growing_with_the_input(spark):
+    postings = postings_of(spark, threads_scoring({"Go": range(20_000)}))
+    _, cells = fit_minibatch(postings, ["Go"], model_of([(0, 0)]), batches=4, batch_posts=100)
+    assert cells.count() == pytest.approx(4 * 100 / 2, rel=0.25)
 
 
 def test_a_resample_varies_as_a_bootstrap_of_the_points_would(spark):
