@@ -38,17 +38,16 @@ def build_session(
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, apply those ``settings`` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        if before is None:
+        for key in unset:
             spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,9 +7,11 @@ wrongly dated change cannot push the watermark ahead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ def is_late() -> Column:
 def first_deliveries(changes: DataFrame) -> DataFrame:
     """Drop redelivered changes. A copy that comes after its id was forgotten is dropped as old."""
     delay = (LATE_AFTER + DISORDER).total_seconds()
-    watermarked = changes.withWatermark("logged_at", f"{delay:.0f} seconds")
+    thinned = changes.mapInArrow(_drop_nearby_copies, changes.schema)
+    watermarked = thinned.withWatermark("logged_at", f"{delay:.0f} seconds")
     return watermarked.dropDuplicates(["change_id", "logged_at"])
 
 
@@ -143,5 +146,12 @@ def _in_event_time(on_time: DataFrame) -> DataFrame:
     return delivered.withMetadata("changed_at", event_time).drop("logged_at")
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's streaming deduplication shuffles every copy, so a flood of them is thinned first."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["change_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)
+
+
 def _micros_between(earlier: str, later: str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -23,7 +23,7 @@ from answerscape.operators.points import count_cells, question_points
 from answerscape.operators.profiles import cluster_profiles
 from answerscape.sources.folders import Folder
 from answerscape.sources.versioned import VersionedTable
-from answerscape.streaming.job import StreamJob
+from answerscape.streaming.job import GROWING_STATE_SETTINGS, StreamJob
 
 _REPORT = "slot bigint, size bigint, language string, language_pct double, median_score bigint"
 _MONTHLY_CENTRES = "month_start date, slot bigint, cx bigint, cy bigint, points bigint"
@@ -40,6 +40,8 @@ class ClusterReport(StreamJob):
     the same state and skips what it has written already.
     """
 
+    settings = GROWING_STATE_SETTINGS
+
     def __init__(
         self,
         spark: SparkSession,

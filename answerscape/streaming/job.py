@@ -3,24 +3,41 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from answerscape.bounded import local_table
-from answerscape.session import temporary_setting
+from answerscape.session import default_settings
 from answerscape.sources.folders import Folder
 from answerscape.sources.versioned import VersionedTable
 
+# No job holds rows back until a watermark passes, so a batch without data would be wasted.
+STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# State that is never dropped grows with the data, so it is kept on disk and not on the heap.
+GROWING_STATE_SETTINGS = {
+    **STREAM_SETTINGS,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in ``folder``.
 
     It may be stopped or lost at any moment. A new job on the same folder and source carries on with
     nothing lost or counted twice.
+
+    Attributes:
+        settings: Spark settings for the stream. Any that the session has set take precedence.
     """
 
+    settings: Mapping[str, str] = STREAM_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -30,8 +47,7 @@ class StreamJob(ABC):
         writer = self._writer(source).option("checkpointLocation", f"{self.folder}/progress")
         if trigger:
             writer = writer.trigger(**trigger)
-        # No job holds rows back until a watermark passes, so batches without data would be wasted.
-        with temporary_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        with default_settings(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:

@@ -8,7 +8,7 @@ from answerscape import schemas
 from answerscape.operators.changes import latest_changes
 from answerscape.operators.parsing import parse_lines, route_lines, routed_posts, routed_quarantine
 from answerscape.operators.threads import high_scores
-from answerscape.streaming.job import AppendJob, UpsertJob
+from answerscape.streaming.job import GROWING_STATE_SETTINGS, AppendJob, UpsertJob
 
 
 class IngestPostings(AppendJob):
@@ -40,6 +40,7 @@ class MergePostings(UpsertJob):
 
     schema = schemas.LATEST_CHANGES
     key = ("id",)
+    settings = GROWING_STATE_SETTINGS
 
     def transform(self, source: DataFrame) -> DataFrame:
         return latest_changes(source)
@@ -54,6 +55,7 @@ class HighScores(UpsertJob):
 
     schema = "qid bigint, tag string, high_score int"
     key = ("qid",)
+    settings = GROWING_STATE_SETTINGS
 
     def transform(self, source: DataFrame) -> DataFrame:
         return high_scores(source)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from answerscape.bounded import local_table
 from answerscape.operators.ranking import top_per_group
 from answerscape.operators.skew import KeySet, hot_keys, skew_join
-from answerscape.session import temporary_setting
+from answerscape.session import default_settings
 from tests.helpers import rows
 
 
@@ -44,10 +44,8 @@ def test_a_full_join_is_refused(skewed):
 def test_copies_of_one_row_stay_spread_over_the_tasks(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
     many, partners = spark.range(0, 90_000, numPartitions=8).select(key), spark.range(90_000)
-    with (
-        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
-    ):
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with default_settings(spark, unaided):
         joined = skew_join(many, partners, ["id"], min_hot_rows=1000)
         task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 90_000
