@@ -13,7 +13,7 @@ from answerscape import schemas
 from answerscape.errors import DataQualityError
 from answerscape.model import Model
 from answerscape.plans.analysis import Analysis
-from answerscape.plans.ingest import ingest_dump, prepare_points
+from answerscape.plans.ingest import ingest_dump, prepare_points, validate_dump
 from answerscape.plans.models import label_dump
 from answerscape.queries.catalog import all_queries
 from answerscape.session import build_session
@@ -83,6 +83,15 @@ def _label(spark: SparkSession, args: Namespace) -> None:
     label_dump(spark, args.dump, args.output, ModelStore(spark, args.model), args.strict)
 
 
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Tell for each file of a dump whether it has bad lines, where and why."""
+    files = validate_dump(spark, args.dump, args.output)
+    rejected = files.where("NOT accepted")
+    rejected.orderBy("file_name").show(truncate=False)
+    if args.strict and (count := rejected.count()):
+        raise DataQualityError(f"{count} of {files.count()} files have bad lines")
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Store a dump as typed posts, with malformed lines in quarantine."""
     ingest_dump(spark, args.dump, args.output, args.strict)
@@ -179,6 +188,7 @@ def _parser() -> ArgumentParser:
         "replay": (_replay, *analysis, _add_stored_start),
         "train": (_train, *analysis, _add_model),
         "label": (_label, _add_dump, _add_model),
+        "validate": (_validate, _add_dump),
         "ingest": (_ingest, _add_dump),
         "points": (_points, *analysis),
         "query": (_query, _add_query),

@@ -43,7 +43,7 @@ def label(rows: DataFrame, models: Sequence[Model], language_count: int) -> Data
         models: Each gives every row one label.
 
     Returns:
-        ``rows`` with ``model_name``, ``slot``, ``x``, and the offsets ``dx``, ``dy`` from the centre.
+        ``rows`` with ``model_name``, ``slot``, ``x`` and the offset ``dx, dy`` from the centre.
     """
     bands = {model.name: _bands_by_language(model, language_count) for model in models}
     if "model_name" not in rows.columns:

@@ -55,7 +55,7 @@ class ThreadFilter:
 
 
 class ChangeSet:
-    """Rows of ``latest_changes``, stored and counted so that they can be applied to stored posts."""
+    """Rows of ``latest_changes``, computed once and counted, ready to be applied to posts."""
 
     def __init__(self, latest: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
         latest = checkpoint(latest)

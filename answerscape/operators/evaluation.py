@@ -92,8 +92,8 @@ def adjusted_rand(histogram: Histogram, models: Sequence[Model]) -> DataFrame:
         level = (F.col("slot_a").isNotNull() == slot_a) & (F.col("slot_b").isNotNull() == slot_b)
         return F.sum(F.when(level, exact("size") * (F.col("size") - 1)))
 
-    both, in_a, in_b = pairs_within(True, True), pairs_within(True, False), pairs_within(False, True)
-    everywhere = pairs_within(False, False)
+    in_a, in_b = pairs_within(True, False), pairs_within(False, True)
+    both, everywhere = pairs_within(True, True), pairs_within(False, False)
     # Exact differences come first: the products only fit doubles, which would lose them.
     together, only_a, only_b, apart = (
         count.cast("double")
@@ -112,8 +112,8 @@ def adjusted_rand(histogram: Histogram, models: Sequence[Model]) -> DataFrame:
         .groupBy(*pair)
         .agg(index.alias("adjusted_rand"))
     )
-    names = sorted(model.name for model in models)
-    compared = local_table(histogram.spark, combinations(names, 2), "model_a string, model_b string")
+    names = combinations(sorted(model.name for model in models), 2)
+    compared = local_table(histogram.spark, names, "model_a string, model_b string")
     return compared.join(scores, pair, "left").fillna(1.0, ["adjusted_rand"])
 
 

@@ -29,7 +29,8 @@ def posting_faults(postings: DataFrame) -> DataFrame:
     ``bad_accepted``
         A question that accepts something other than one of its own answers.
     """
-    return _own_faults(postings).unionByName(_orphans(postings)).unionByName(_bad_accepted(postings))
+    bad_links = _orphans(postings).unionByName(_bad_accepted(postings))
+    return _own_faults(postings).unionByName(bad_links)
 
 
 def _own_faults(postings: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def _log_density(value: Column, part: Column) -> Column:
 
 def _log_sum_exp(terms: Column) -> Column:
     top = F.array_max(terms)
-    return top + F.log(F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.exp(term - top)))
+    scaled_sum = F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.exp(term - top))
+    return top + F.log(scaled_sum)
 
 
 def _fit_mixture(

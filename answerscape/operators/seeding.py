@@ -45,7 +45,7 @@ def require_every_language(languages: Sequence[str], present: Collection[int]) -
 def seed_centroids(
     points: DataFrame, languages: Sequence[str], total: int, seed: int = SEED
 ) -> DataFrame:
-    """Draw ``total`` starting centres as ``slot, lang_index, qid, y``, naming the drawn questions."""
+    """Draw ``total`` questions as starting centres: ``slot, lang_index, qid, y``."""
     per_language, left_over = divmod(total, len(languages))
     if left_over or per_language <= 0:
         raise ValueError(f"{total} centres are no positive multiple of {len(languages)} languages")
@@ -147,7 +147,7 @@ def well_spread_start(
 def _greedy_picks(
     scores: np.ndarray, weights: np.ndarray, count: int, spread: int
 ) -> tuple[list[int], np.ndarray]:
-    """Positions in the sorted ``scores`` in the order picked, and by how much each lowers the error."""
+    """Positions in the sorted ``scores`` in the order picked, and the error that each saves."""
 
     def running(values: np.ndarray) -> np.ndarray:
         return np.concatenate(([0.0], np.cumsum(values * weights)))

@@ -26,8 +26,8 @@ def elbow(curve: DataFrame, rules: Sequence[str] = ELBOW_RULES) -> DataFrame:
     greatest change, or else the first model with the greatest error.
 
     ``signed`` takes the change as it is. A fall in error is negative and nearly always passes, so
-    on a falling curve this rule picks the second k. ``gain`` counts a fall as positive, and so picks
-    the k at which more centres have stopped paying off.
+    on a falling curve this rule picks the second k. ``gain`` counts a fall as positive, and so
+    picks the k at which more centres have stopped paying off.
     """
     along = Window.partitionBy("rule").orderBy("k", "model_name")
     rise = F.col("sse") - F.lag("sse").over(along)

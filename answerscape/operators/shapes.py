@@ -75,12 +75,13 @@ def fit_shapes(shapes: DataFrame, settled_share: float = 0.005, max_iter: int =
     )
 
     def regroup(previous: Column, labels: Column) -> tuple[ShapeModel, bool]:
-        """The means of the groups that ``labels`` makes, and whether few questions changed group."""
+        """The means of the groups that ``labels`` makes, and whether few questions moved."""
         labelled = cells.withColumns({"previous": previous, "no": labels})
         groups = collect_small(labelled.groupBy("no").agg(*totals), "shape centres")
         moved = sum(group.arrivals or 0 for group in groups)
-        model = replace(scaling, centres={group.no: tuple(group.centre) for group in sorted(groups)})
-        return model, moved <= settled_share * sum(group.size for group in groups)
+        settled = moved <= settled_share * sum(group.size for group in groups)
+        centres = {group.no: tuple(group.centre) for group in sorted(groups)}
+        return replace(scaling, centres=centres), settled
 
     octant = _octant(scaling)
     model, _ = regroup(octant, octant)
@@ -124,7 +125,7 @@ def _nearest(model: ShapeModel) -> Column:
 
     def candidate(no: int, centre: Vector) -> str:
         axes = zip(_FEATURES, centre, model.scales)
-        distance = " + ".join(f"pow(({feature} - {at}D) * {scale}D, 2)" for feature, at, scale in axes)
+        distance = " + ".join(f"pow(({name} - {at}D) * {scale}D, 2)" for name, at, scale in axes)
         return f"struct({distance} AS distance, {no} AS no)"
 
     if not model.centres:

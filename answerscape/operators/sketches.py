@@ -53,8 +53,8 @@ def hot_threads(postings: DataFrame, share: float = 0.001, error: float = 0.0004
     """``qid, estimated_answers`` of the questions that hold at least ``share`` of all answers.
 
     In the manner of lossy counting (Manku and Motwani, 2002), a batch of rows reports only the
-    questions that hold more than ``error`` of it. An estimate is thus never too high, and too low by
-    at most ``error`` of all answers. No question at ``share`` is missed, and none below
+    questions that hold more than ``error`` of it. An estimate is thus never too high, and too low
+    by at most ``error`` of all answers. No question at ``share`` is missed, and none below
     ``share - error`` is returned.
     """
     if not 0 < error < share:

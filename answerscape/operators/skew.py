@@ -1,15 +1,15 @@
 """Joins on keys of which a few may hold a large share of all rows.
 
-A shuffle would send all rows of such a key to one task. Here they are not shuffled at all: they stay
-in the tasks that read them and meet their few partners by broadcast. Unlike a salt made from the
-row, this also works when the rows are exact copies of each other.
+A shuffle would send all rows of such a key to one task. Here they are not shuffled at all: they
+stay in the tasks that read them and meet their few partners by broadcast. Unlike a salt made from
+the row, this also works when the rows are exact copies of each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerscape.bounded import broadcast_if_small, collect_small

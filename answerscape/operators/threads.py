@@ -7,6 +7,8 @@ of row order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def require_parents(postings: DataFrame) -> None:
 
 
 def key_by_question(postings: DataFrame) -> DataFrame:
-    """Give questions and answers their ``qid`` and ``kind``; parentless answers are a third kind."""
+    """Give questions and answers a ``qid`` and a ``kind``; parentless answers are a third kind."""
     kind = F.when(is_parentless_answer(), PARENTLESS_ANSWER).otherwise(post_kind())
     return postings.where(is_question() | is_answer()).select(
         kind.alias("kind"), thread_id().alias("qid"), "id", "accepted_answer", "score", "tag"

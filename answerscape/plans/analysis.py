@@ -1,7 +1,7 @@
 """The analysis: from raw post files to reports of question clusters.
 
-Every job here shuffles the posts once, to build the score histogram. Seeding, all fits, their errors
-and their profiles are then computed from that histogram, for all values of k together.
+Every job here shuffles the posts once, to build the score histogram. Seeding, all fits, their
+errors and their profiles are then computed from that histogram, for all values of k together.
 """
 
 from __future__ import annotations

@@ -8,29 +8,43 @@ from pyspark.sql import functions as F
 from answerscape.operators.parsing import (
     MALFORMED,
     PARENTLESS_ANSWER,
+    bad_line_reasons,
     bad_lines,
     parse_lines,
     parse_posts,
     require_no_bad_lines,
     route_lines,
     routed_posts,
+    validate_files,
 )
 from answerscape.operators.points import question_points, require_point_count, vectorize
 from answerscape.operators.threads import key_by_question, require_parents
 from answerscape.session import checkpoint
 from answerscape.settings import AnalysisSettings
-from answerscape.sources.dump import read_lines
+from answerscape.sources.dump import read_lines, read_numbered_lines
 from answerscape.sources.folders import Folder
 from answerscape.sources.outputs import write_table
 
 
+def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
+    """Check a dump without running the analysis, and return the verdict on each file.
+
+    Writes that as the table ``files``, next to the table ``bad_line_reasons``.
+    """
+    _require_apart(spark, dump, output)
+    lines = read_numbered_lines(spark, dump)
+    write_table(bad_line_reasons(lines), output, "bad_line_reasons")
+    return write_table(validate_files(lines), output, "files")
+
+
 def ingest_dump(spark: SparkSession, dump: str, output: str, strict: bool = False) -> DataFrame:
     """Store a dump's lines as typed posts, and return those with their ``file_name``.
 
     One pass writes both ``ingested/status=post`` and the quarantine ``ingested/status=malformed``.
     A ``strict`` run fails on a malformed line before it writes anything.
     """
-    lines = _read_dump(spark, dump, output)
+    _require_apart(spark, dump, output)
+    lines = read_lines(spark, dump)
     if strict:
         require_no_bad_lines(bad_lines(lines).where(F.col("fault") == MALFORMED))
     routed = route_lines(parse_lines(lines))
@@ -52,8 +66,9 @@ def split_postings(postings: DataFrame, output: str, strict: bool = False) -> Da
 def dump_points(
     spark: SparkSession, dump: str, output: str, settings: AnalysisSettings
 ) -> DataFrame:
-    """The points of a dump. Lines of no use go to the table ``quarantine``, or fail a strict run."""
-    lines = _read_dump(spark, dump, output)
+    """The points of a dump. Bad lines go to the table ``quarantine``, or fail a strict run."""
+    _require_apart(spark, dump, output)
+    lines = read_lines(spark, dump)
     bad = bad_lines(lines)
     if settings.strict:
         require_no_bad_lines(bad)
@@ -73,7 +88,6 @@ def prepare_points(
     return write_table(vectorize(points, settings.languages, settings.fit.spread), output, "points")
 
 
-def _read_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
+def _require_apart(spark: SparkSession, dump: str, output: str) -> None:
     if Folder(spark, output).holds(Folder(spark, dump)):
         raise ValueError("the dump must not lie in the output folder, whose tables get replaced")
-    return read_lines(spark, dump)

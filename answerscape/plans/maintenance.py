@@ -1,4 +1,4 @@
-"""Keeping stored posts and points up to date. Both jobs write only what changed and can be rerun."""
+"""Keeping stored posts and points current. Both jobs write only what changed and can be rerun."""
 
 from __future__ import annotations
 

@@ -76,7 +76,8 @@ starts AS (SELECT * FROM start_centres SEMI JOIN models USING (model_name))"""
 
 
 SQUARED = (
-    "(lang_index * spread - cx)::HUGEINT * (lang_index * spread - cx) + (y - cy)::HUGEINT * (y - cy)"
+    "(lang_index * spread - cx)::HUGEINT * (lang_index * spread - cx)"
+    " + (y - cy)::HUGEINT * (y - cy)"
 )
 MANHATTAN = "abs(lang_index * spread - cx) + abs(y - cy)"
 MEAN = "sum({0}::HUGEINT * weight) // sum(weight)"

@@ -19,7 +19,8 @@ STREAM_HIGH_SCORES_SQL = sql.statement(sql.points(), "SELECT qid, tag, high_scor
 STREAM_QUESTION_ANSWERS_SQL = sql.statement(
     _DELIVERED,
     """inserts AS (
-        SELECT *, epoch_us(changed_at) AS micros FROM delivered WHERE op = 'insert' AND NOT late)""",
+        SELECT *, epoch_us(changed_at) AS micros
+        FROM delivered WHERE op = 'insert' AND NOT late)""",
     """SELECT q.change_id AS question_change, a.change_id AS answer_change, q.id AS qid, q.tag,
            a.id AS answer_id, a.score AS answer_score,
            (a.micros - q.micros) // 1000000 AS wait_seconds
@@ -70,8 +71,9 @@ STREAM_KMEANS_SQL = sql.statement(
         SELECT n + 1, slot, coalesce(nx, cx)::BIGINT, coalesce(ny, cy)::BIGINT
         FROM steps LEFT JOIN (
             SELECT c.cx, c.cy, sum(x) // count(*) AS nx, sum(y) // count(*) AS ny
-            FROM (SELECT x, y, min({'d': (x - cx)::HUGEINT * (x - cx) + (y - cy)::HUGEINT * (y - cy),
-                                    'slot': slot, 'cx': cx, 'cy': cy}) AS c
+            FROM (SELECT x, y,
+                         min({'d': (x - cx)::HUGEINT * (x - cx) + (y - cy)::HUGEINT * (y - cy),
+                              'slot': slot, 'cx': cx, 'cy': cy}) AS c
                   FROM points p JOIN steps s ON p.n = s.n + 1 GROUP BY id, x, y)
             GROUP BY c.cx, c.cy
         ) USING (cx, cy)

@@ -63,7 +63,8 @@ SCORE_DRIFT_SQL = sql.statement(
         UNION ALL
         SELECT language, y, false FROM new_points)""",
     """gaps AS (
-        SELECT language, count(*) FILTER (old) AS old_points, count(*) FILTER (NOT old) AS new_points,
+        SELECT language,
+               count(*) FILTER (old) AS old_points, count(*) FILTER (NOT old) AS new_points,
                abs(avg((y <= cut)::INT) FILTER (old) - avg((y <= cut)::INT) FILTER (NOT old)) AS gap
         FROM both_sets JOIN (SELECT DISTINCT language, y AS cut FROM both_sets) USING (language)
         GROUP BY language, cut)""",

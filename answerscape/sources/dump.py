@@ -7,10 +7,12 @@ read as Spark reads them anywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from answerscape.bounded import broadcast_if_small
+from answerscape.session import checkpoint
 from answerscape.sources.folders import Folder
 
 
@@ -19,6 +21,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark, spark.read, folder)
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` with ``line_id``, each line's number in its file from 1. Takes a second scan.
+
+    A scan reads each block of a file in order, also when it is retried. So a line's number is its
+    place in its block plus the lines of the file's earlier blocks, and no file needs to be sorted.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    placed = read_lines(spark, folder).withColumns(
+        {"block": block, "place": F.monotonically_increasing_id()}
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = checkpoint(
+        placed.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select("block", (lines_so_far - F.col("last_place")).alias("shift"))
+    )
+    return placed.join(broadcast_if_small(shifts, shifts.count()), "block").select(
+        (F.col("place") + F.col("shift")).alias("line_id"), "file_name", "line_text"
+    )
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """``read_lines`` as a stream, which takes each new file once."""
     return _lines(spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)

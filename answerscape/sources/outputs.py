@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerscape.sources.folders import Folder
+
 # The layout of the text report: its heading, and a line of median score, language and size.
 REPORT_HEADING = ("CLUSTER INFORMATION:", "  Score  Language Questions", "=" * 48)
 REPORT_LINE = "%7d  %-17s %7d"
@@ -28,7 +30,7 @@ def write_table(
 ) -> DataFrame:
     """Write ``<folder>/<name>`` as Parquet in place of an earlier one, and return it as stored."""
     path = f"{folder}/{name}"
-    _replacing(rows, partition_by).parquet(path)
+    _replace(rows, path, "parquet", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -47,7 +49,7 @@ def write_reports(ranked: DataFrame, folder: str, report: Sequence[str] = ()) ->
     clusters = _one_file_each(ranked.select(*report, *REPORT_COLUMNS), report, "report_rank")
     lines = report_lines(write_table(clusters, folder, "report", report).coalesce(1), report)
     text = _one_file_each(lines, report, "line_no").drop("line_no")
-    _replacing(text, report).text(f"{folder}/report_text")
+    _replace(text, f"{folder}/report_text", "text", report)
     return lines
 
 
@@ -71,7 +73,10 @@ def _one_file_each(rows: DataFrame, report: Sequence[str], order: str) -> DataFr
     return rows.coalesce(1).sortWithinPartitions(*report, order)
 
 
-def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _replace(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:
+    earlier = Folder(rows.sparkSession, path)
+    if earlier.has("*") and not earlier.has("{_SUCCESS,_temporary,part-*,*=*}"):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
     # Static mode, or partitions that only an earlier run had would survive.
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by)
+    writer.partitionBy(*partition_by).save(path, file_format)

@@ -25,7 +25,7 @@ _DELTA, _FULL = "delta", "full"
 
 
 class _Version(NamedTuple):
-    """Sorts by number. The full version that a compaction writes follows the delta of its number."""
+    """Sorts by number. A compaction's full version follows the delta of the same number."""
 
     number: int
     kind: str

@@ -80,9 +80,9 @@ class QuestionAnswers(AppendJob):
     """Match new questions with the answers they get within ``ANSWER_WINDOW``, late ones left out.
 
     This is an interval join of two streams. A row leaves the state once both have moved so far on
-    that no partner can come any more. Each question waits under ``salts`` keys and each answer picks
-    one, which spreads a question that draws a large share of all answers over that many tasks. The
-    number must stay the same for the life of the folder.
+    that no partner can come any more. Each question waits under ``salts`` keys and each answer
+    picks one, which spreads a question that draws a large share of all answers over that many
+    tasks. The number must stay the same for the life of the folder.
     """
 
     schema = (

@@ -82,9 +82,9 @@ class MonthlyKMeans(StreamJob):
     """Make one k-means step over all current posts at the end of each UTC month of the feed.
 
     A batch only appends its changes to a log, partitioned by the month in which they were logged.
-    Appending twice does no harm, as only each id's latest change counts. A month's step is made when
-    a later month shows up, or by ``close_month``. Should a change arrive for a month whose step has
-    been made, the steps from there on are made again.
+    Appending twice does no harm, as only each id's latest change counts. A month's step is made
+    when a later month shows up, or by ``close_month``. Should a change arrive for a month whose
+    step has been made, the steps from there on are made again.
     """
 
     def __init__(
@@ -129,10 +129,8 @@ class MonthlyKMeans(StreamJob):
         posts = live_posts(latest_changes(log.where(F.col("log_month") <= month)))
         cells = count_cells(question_points(posts, self._languages))
         model, points = step(cells, model, len(self._languages))
-        centres = centre_table(self.spark, [model])
-        self._centres.upsert(
-            centres.withColumns({"month_start": F.lit(month), "points": F.lit(points).cast("bigint")})
-        )
+        of_month = {"month_start": F.lit(month), "points": F.lit(points).cast("bigint")}
+        self._centres.upsert(centre_table(self.spark, [model]).withColumns(of_month))
         return model
 
     def _logged_months(self) -> list[date]:

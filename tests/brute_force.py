@@ -21,10 +21,10 @@ def parse(line):
     """The post that a line stands for, or None if the line is malformed."""
     fields = line.rstrip(",").split(",")
     numbers = []
-    for text, bits, optional in zip(fields, (32, 64, 64, 64, 32), (False, False, True, True, False)):
+    for position, (text, bits) in enumerate(zip(fields, (32, 64, 64, 64, 32))):
         if re.fullmatch("[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
             numbers.append(int(text))
-        elif optional and not text:
+        elif position in (2, 3) and not text:
             numbers.append(None)
     if len(numbers) < 5:
         return None

@@ -92,7 +92,7 @@ _MODELS = (
     ("vast", "tuning", 2, INT_MAX, 2000.0, 120),
 )
 _FILE_NAMES = ("posts 1+1=2%.csv", "007", "_hidden.csv", "bücher[1].csv")
-_DELAYS = tuple(timedelta(seconds=s) for s in (0, 1, 2, 60, 86_400, 86_400.001, 900_000, -3_000_000))
+_DELAY_SECONDS = (0, 1, 2, 60, 86_400, 86_400.001, 900_000, -3_000_000)
 
 
 def question(post_id, tag="Java", score=0, accepted=None):
@@ -178,7 +178,8 @@ def _changes(rng):
         day = rng.choice((*range(45), *range(100, 110)))
         changed_at = datetime(2025, 2, 20, 2, tzinfo=timezone.utc) + timedelta(days=day)
         op = rng.choices(("insert", "update", "delete"), (65, 25, 10))[0]
-        changes.append((change_id, op, changed_at, changed_at + rng.choice(_DELAYS), *_post(rng)))
+        logged_at = changed_at + timedelta(seconds=rng.choice(_DELAY_SECONDS))
+        changes.append((change_id, op, changed_at, logged_at, *_post(rng)))
     return changes + rng.sample(changes, 60)
 
 

@@ -50,7 +50,8 @@ def k_by_signed_rule(errors):
 
 
 def test_the_main_job(spark, truth):
-    assert_follows_from_its_start(truth, analysis.language_clusters(spark, truth.folder).collect(), 45)
+    slots = analysis.language_clusters(spark, truth.folder).collect()
+    assert_follows_from_its_start(truth, slots, 45)
 
 
 def test_the_sweep_and_the_report_at_its_best_k(spark, truth):

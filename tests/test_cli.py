@@ -14,7 +14,8 @@ LANGUAGES = ("--languages", "Java", "Go")
 def run(spark, tmp_path):
     """Run a command on a small dump."""
     dump = write_dump(tmp_path / "dump", {"posts.csv": map(as_line, POSTS)})
-    return lambda command, *options: main([command, dump, str(tmp_path / "out"), *map(str, options)])
+    output = str(tmp_path / "out")
+    return lambda command, *options: main([command, dump, output, *map(str, options)])
 
 
 @pytest.mark.parametrize(
@@ -47,6 +48,14 @@ def test_a_failed_check_is_reported_in_one_line(run, capsys):
     assert capsys.readouterr().err == "answerscape: expected 5 points, found 4\n"
 
 
+def test_validation_fails_only_when_it_is_strict(run, tmp_path, capsys):
+    write_dump(tmp_path / "dump", {"blank.csv": [""]})
+    assert run("validate") == 0
+    assert "blank.csv" in capsys.readouterr().out
+    assert run("validate", "--strict") == 1
+    assert "1 of 2 files have bad lines" in capsys.readouterr().err
+
+
 def test_impossible_settings_are_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("cluster", "--spread", 0)

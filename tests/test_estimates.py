@@ -30,14 +30,15 @@ def assert_hot_threads(estimates, counts):
 def test_distinct_counts_are_within_five_percent(spark, truth):
     kinds = {"all": truth.posts}
     for post in truth.posts:
-        kinds.setdefault({1: "question", 2: "answer"}.get(post.posting_type, "other"), []).append(post)
-    estimates = {row.kind: row for row in samples.approx_distinct_counts(spark, truth.folder).collect()}
-    assert estimates.keys() == kinds.keys()
-    for kind, posts in kinds.items():
-        _, row_count, *distinct = estimates[kind]
-        columns = zip(*((post.id, post.parent_id, post.tag) for post in posts))
-        assert row_count == len(posts)
-        assert distinct == pytest.approx([len(set(values) - {None}) for values in columns], rel=0.05)
+        kind = {1: "question", 2: "answer"}.get(post.posting_type, "other")
+        kinds.setdefault(kind, []).append(post)
+    estimates = samples.approx_distinct_counts(spark, truth.folder).collect()
+    assert sorted(row.kind for row in estimates) == sorted(kinds)
+    for kind, row_count, *distinct in estimates:
+        columns = zip(*((post.id, post.parent_id, post.tag) for post in kinds[kind]))
+        exact = [len(set(values) - {None}) for values in columns]
+        assert row_count == len(kinds[kind])
+        assert distinct == pytest.approx(exact, rel=0.05)
 
 
 def test_the_empty_tag_is_a_value_and_null_is_none(spark):

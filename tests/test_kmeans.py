@@ -54,13 +54,15 @@ def random_values(rng):
 def test_bands_give_the_label_that_trying_every_centre_gives(spark):
     models = list(random_models(random.Random(1), 300))
     values = [(index, y) for index in range(4) for y in (-5000, *range(-12, 40), 700_000)]
-    labelled = grouped(label(points_of(spark, values), models, 4).toArrow().to_pylist(), "model_name")
+    labels = label(points_of(spark, values), models, 4).toArrow().to_pylist()
+    labelled = grouped(labels, "model_name")
     for model in models:
         power = 1 if model.settings.medians else 2
         found = sorted(labelled[model.name], key=lambda row: row["qid"])
         slots = [row["slot"] for row in found]
         distances = [abs(row["dx"]) ** power + abs(row["dy"]) ** power for row in found]
-        assert (slots, distances) == brute_force.nearest(on_axis(values, model), model.centres, power)
+        expected = brute_force.nearest(on_axis(values, model), model.centres, power)
+        assert (slots, distances) == expected
 
 
 def test_the_lowest_slot_wins_a_tie(spark):
@@ -82,7 +84,8 @@ def test_the_lowest_slot_wins_a_tie(spark):
     ],
 )
 def test_fits_worked_out_by_hand(spark, max_cells_per_task, scores, start, end, movements):
-    histogram, model = histogram_of(spark, in_one_language(scores)), model_of(in_one_language(start))
+    histogram = histogram_of(spark, in_one_language(scores))
+    model = model_of(in_one_language(start))
     (fitted,) = fit_all(histogram, [model], max_cells_per_task=max_cells_per_task)
     assert (centres_of(fitted), fitted.converged) == (in_one_language(end), True)
     steps = trace_table(spark, [fitted]).where("slot = 0")
@@ -115,14 +118,15 @@ def test_a_paused_fit_ends_like_an_unbroken_one(spark):
     paused = fit_all(histogram, starts, pause_after=2)
     assert max(model.iterations for model in paused) == 2
     for resumed, unbroken in zip(fit_all(histogram, paused), fit_all(histogram, starts)):
-        assert (centres_of(resumed), resumed.iterations) == (centres_of(unbroken), unbroken.iterations)
+        assert centres_of(resumed) == centres_of(unbroken)
+        assert resumed.iterations == unbroken.iterations
 
 
 @either_way
 def test_sums_may_outgrow_64_bits(spark, max_cells_per_task):
     weight = 10**12
-    histogram = Histogram.of_cells(local_table(spark, [(0, 1, weight), (0, INT_MAX, weight)], CELLS))
-    start = model_of([(0, 5)], spread=INT_MAX)
+    cells = local_table(spark, [(0, 1, weight), (0, INT_MAX, weight)], CELLS)
+    histogram, start = Histogram.of_cells(cells), model_of([(0, 5)], spread=INT_MAX)
     fits = fit_all(histogram, [start], max_cells_per_task=max_cells_per_task)
     assert centres_of(fits[0]) == [(0, 2**30)]
     errors = model_errors(label_cells(histogram, fits), fits)

@@ -8,10 +8,11 @@ import pytest
 from answerscape.bounded import local_table
 from answerscape.errors import DataQualityError
 from answerscape.operators.parsing import bad_lines, parse_lines, routed_quarantine
-from answerscape.plans.ingest import ingest_dump, prepare_points, split_postings
+from answerscape.plans.ingest import ingest_dump, prepare_points, split_postings, validate_dump
 from answerscape.schemas import POST_COLUMNS
+from answerscape.session import default_settings
 from answerscape.settings import AnalysisSettings
-from answerscape.sources.dump import read_lines
+from answerscape.sources.dump import read_lines, read_numbered_lines
 from tests import brute_force
 from tests.helpers import in_order, postings_of, rows, write_dump
 from tests.made_up import MALFORMED_LINES, UNUSUAL_LINES, answer, question
@@ -76,6 +77,28 @@ def test_files_are_read_with_their_names_whatever_their_line_ends_or_compression
     ]
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
+    files = {name: range(1, length + 1) for name, length in {"a": 5000, "b": 1, "c": 700}.items()}
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        lines = read_numbered_lines(spark, write_dump(tmp_path, files))
+        assert lines.rdd.getNumPartitions() > 10
+        assert rows(lines) == sorted((n, name, str(n)) for name in files for n in files[name])
+
+
+def test_validation_says_where_and_why_each_file_goes_wrong(spark, tmp_path):
+    files = {"a": THREAD, "b": [*THREAD, PARENTLESS, MALFORMED, "1,5,,,high,Java", MALFORMED]}
+    verdicts = validate_dump(spark, write_dump(tmp_path / "dump", files), str(tmp_path / "output"))
+    assert sorted(verdicts.select("file_name", "first_bad_line", "accepted").collect()) == [
+        ("a", None, True),
+        ("b", 3, False),
+    ]
+    assert rows(spark.read.parquet(str(tmp_path / "output" / "bad_line_reasons"))) == [
+        ("b", "bad_score", 1, 5),
+        ("b", "parentless_answer", 1, 3),
+        ("b", "too_few_fields", 2, 4),
+    ]
+
+
 def test_ingest_quarantines_malformed_lines_and_replaces_earlier_output(spark, tmp_path):
     output = str(tmp_path / "output")
 
@@ -106,6 +129,14 @@ def test_a_dump_inside_the_output_folder_is_refused(spark, tmp_path):
     assert (tmp_path / "ingested" / "a").exists()
 
 
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path):
+    dump = write_dump(tmp_path / "dump", {"a": THREAD})
+    write_dump(tmp_path / "output" / "ingested", {"notes.txt": ["keep me"]})
+    with pytest.raises(FileExistsError, match="something other than an earlier output"):
+        ingest_dump(spark, dump, str(tmp_path / "output"))
+    assert (tmp_path / "output" / "ingested" / "notes.txt").exists()
+
+
 def test_points_are_prepared_from_threads_that_span_files(spark, tmp_path):
     files = {"a": [THREAD[0], MALFORMED], "b": [THREAD[1], PARENTLESS]}
     points = prepare_points(spark, write_dump(tmp_path / "dump", files), str(tmp_path / "output"))
@@ -124,7 +155,7 @@ def test_points_are_prepared_from_threads_that_span_files(spark, tmp_path):
         ("2,4,,1,9,", AnalysisSettings(expected_points=2), "expected 2 points, found 1"),
     ],
 )
-def test_a_failed_check_leaves_earlier_points_alone(spark, tmp_path, extra_line, settings, complaint):
+def test_a_failed_check_keeps_earlier_points(spark, tmp_path, extra_line, settings, complaint):
     output = str(tmp_path / "output")
     passing = AnalysisSettings(strict=True, expected_points=1)
     prepare_points(spark, write_dump(tmp_path / "first", {"a": THREAD}), output, passing)

@@ -10,7 +10,9 @@ from answerscape.sources.tables import Tables
 from tests.helpers import plan_of
 
 
-@pytest.mark.parametrize("query", [posts.high_score, posts.question_points, clusters.assign_clusters])
+@pytest.mark.parametrize(
+    "query", [posts.high_score, posts.question_points, clusters.assign_clusters]
+)
 def test_posts_are_scanned_once_and_combined_before_their_only_shuffle(spark, sample_tables, query):
     plan = plan_of(query(spark, sample_tables))
     assert plan.count("FileScan") == plan.count("Exchange") == 1

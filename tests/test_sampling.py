@@ -1,6 +1,7 @@
 """Random draws: their counts, their fairness, and that they can be repeated."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def assert_even(counts, outcomes):
 def test_every_large_enough_language_gives_45_different_questions(spark, truth):
     sample = samples.stratified_sample(spark, truth.folder).collect()
     large = [language for language, size in language_sizes(truth).items() if size >= 45]
-    assert {(row.language, row.draw) for row in sample} == {(n, d) for n in large for d in range(45)}
+    assert {(row.language, row.draw) for row in sample} == set(product(large, range(45)))
     assert len({row.qid for row in sample}) == len(sample) == 45 * len(large)
     assert_real_points(truth, [(row.language, row.qid, row.x, row.y) for row in sample])
 
@@ -43,7 +44,7 @@ def test_every_rare_language_is_redrawn_up_to_the_average(spark, truth):
     sample = samples.stratified_oversample(spark, truth.folder).collect()
     average = len(truth.values) // len(truth.languages)
     rare = sorted(language for language, size in language_sizes(truth).items() if size < average)
-    assert sorted(row[:2] for row in sample) == [(n, draw) for n in rare for draw in range(average)]
+    assert sorted(row[:2] for row in sample) == list(product(rare, range(average)))
     assert_real_points(truth, [(row.language, row.qid, row.x, row.y) for row in sample])
 
 
@@ -98,7 +99,7 @@ def test_starts_from_the_histogram_draw_points_not_values(spark, k):
 
 def test_draws_depend_on_the_seed_but_not_on_the_order_of_the_rows(spark):
     def draws(points, seed):
-        (start,) = seeding.draw_starts(Histogram.of_points(points), [seeding.Draw("start", 9, seed)])
+        (start,) = seeding.draw_starts(Histogram.of_points(points), [seeding.Draw("a", 9, seed)])
         return (
             rows(sampling.stratified_sample(points, 9, seed)),
             rows(sampling.stratified_oversample(points, 2, seed)),

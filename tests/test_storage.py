@@ -78,7 +78,8 @@ def test_saved_models_come_back_as_they_were(spark, tmp_path):
 
 
 def test_settings_tables_are_checked(spark, tmp_path):
-    folder = made_up.write_tables(tmp_path, {"languages": [(0, "C"), (2, "D")], "start_centres": []})
+    faulty = {"languages": [(0, "C"), (2, "D")], "start_centres": []}
+    folder = made_up.write_tables(tmp_path, faulty)
     with pytest.raises(DataQualityError, match="without gaps"):
         list(Tables(spark, folder).languages)
     with pytest.raises(DataQualityError, match="no starting centres for model: k45"):
@@ -95,7 +96,7 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "anything")
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -61,8 +61,8 @@ def crash(monkeypatch):
 
 def test_each_file_is_ingested_once_even_if_its_batch_is_repeated(spark, tmp_path, folder):
     def deliver(files):
-        job = IngestPostings(spark, folder)
-        job.catch_up(stream_lines(spark, write_dump(tmp_path / "landing", files), files_per_batch=1))
+        job, landing = IngestPostings(spark, folder), write_dump(tmp_path / "landing", files)
+        job.catch_up(stream_lines(spark, landing, files_per_batch=1))
         return job
 
     # The corrupt line is made up for the test.

@@ -31,7 +31,11 @@ def test_the_high_score_is_the_best_answer_score_but_never_negative(spark):
 
 def test_only_answered_questions_of_listed_languages_become_points(spark):
     points = vectorize(question_points(postings_of(spark, POSTS), LANGUAGES), LANGUAGES)
-    assert rows(points) == [(10, "Java", 50_000, 8), (20, "Java", 50_000, 0), (70, "JavaScript", 0, 1)]
+    assert rows(points) == [
+        (10, "Java", 50_000, 8),
+        (20, "Java", 50_000, 0),
+        (70, "JavaScript", 0, 1),
+    ]
 
 
 def test_a_repeated_question_counts_by_its_least_row_even_if_that_is_unlisted(spark):
@@ -70,9 +74,10 @@ def test_pairs_are_whole_when_questions_answers_or_both_are_hot(spark):
 def paged(posts, page_size):
     for qid, (asked, answers) in brute_force.threads(posts).items():
         ordered = sorted((post.id, post.score) for post in answers)
+        heading = (asked.accepted_answer, asked.score, asked.tag, len(answers))
         for page, start in enumerate(range(0, len(ordered), page_size)):
             ids, scores = map(list, zip(*ordered[start : start + page_size]))
-            yield qid, page, asked.accepted_answer, asked.score, asked.tag, len(answers), ids, scores
+            yield qid, page, *heading, ids, scores
 
 
 @pytest.mark.parametrize("min_hot_rows", [50, 1_000_000], ids=["split", "in one task"])

@@ -54,7 +54,8 @@ def test_a_refresh_leaves_the_new_points_in_the_table_and_can_be_rerun(spark, tm
 
 
 def test_corrections_bring_the_cells_up_to_date_and_are_needed_once(spark):
-    postings, changes = postings_of(spark, POSTS), ChangeSet(latest_changes(changes_of(spark, FEED)))
+    postings = postings_of(spark, POSTS)
+    changes = ChangeSet(latest_changes(changes_of(spark, FEED)))
     entries, cells = as_entries(postings), count_cells(question_points(postings, LANGUAGES))
     new_entries = checkpoint(corrections(entries, changes))
     expected = Counter(brute_force.points(MERGED, LANGUAGES, spread=1).values())
@@ -65,7 +66,8 @@ def test_corrections_bring_the_cells_up_to_date_and_are_needed_once(spark):
 
 
 def test_moving_the_best_answer_away_changes_both_threads(spark, tmp_path):
-    postings = postings_of(spark, [question(1), answer(2, 1, 9), answer(3, 1, 4), question(5, "C#")])
+    posts = [question(1), answer(2, 1, 9), answer(3, 1, 4), question(5, "C#")]
+    postings = postings_of(spark, posts)
     table = maintenance.points_table(spark, str(tmp_path))
     table.replace(vectorize(question_points(postings, LANGUAGES), LANGUAGES))
     feed = changes_of(spark, [change(1, "update", answer(2, 5, 9))])
@@ -76,8 +78,8 @@ def test_moving_the_best_answer_away_changes_both_threads(spark, tmp_path):
 
 
 def test_a_refit_starts_from_the_saved_model_and_takes_its_place(spark, tmp_path):
-    store = ModelStore(spark, str(tmp_path))
-    models.train(histogram_of(spark, [(0, 10), (0, 90)]), model_of([(0, 0), (0, 70)]), ["Go"], store)
+    store, start = ModelStore(spark, str(tmp_path)), model_of([(0, 0), (0, 70)])
+    models.train(histogram_of(spark, [(0, 10), (0, 90)]), start, ["Go"], store)
     (refitted,) = models.refit(histogram_of(spark, [(0, 40), (0, 44), (0, 60)]), store)
     assert refitted.start.tolist() == [[0, 10], [0, 90]]
     saved = store.load()
@@ -86,15 +88,16 @@ def test_a_refit_starts_from_the_saved_model_and_takes_its_place(spark, tmp_path
 
 
 def test_the_best_restart_is_the_one_saved(spark, tmp_path):
-    store, histogram = ModelStore(spark, str(tmp_path)), histogram_of(spark, [(0, n**3) for n in range(30)])
+    store = ModelStore(spark, str(tmp_path))
+    histogram = histogram_of(spark, [(0, n**3) for n in range(30)])
     runs = models.best_of_restarts(histogram, store, AnalysisSettings(("Go",), per_language=6))
     best = rows(runs.where("is_best"), "slot", "cx", "cy")
     assert [list(row[1:]) for row in best] == store.load().only_model().centres.tolist()
 
 
 def test_a_resumed_fit_repeats_neither_the_scan_nor_any_step(spark, tmp_path):
-    scores = [n**2 for n in range(150)]
-    postings, start = postings_of(spark, threads_scoring({"Go": scores})), [(0, y) for y in range(6)]
+    scores, start = [n**2 for n in range(150)], [(0, y) for y in range(6)]
+    postings = postings_of(spark, threads_scoring({"Go": scores}))
     unbroken = brute_force.fit([(0, y) for y in scores], start)
     assert len(unbroken.movements) > 10
 

@@ -112,12 +112,16 @@ def test_mixtures_have_settled_and_beat_three_equal_runs(spark, truth):
         assert likelihood >= log_likelihood(values, mixture_of(values, runs)) - 0.001
 
 
+def shape_of(thread):
+    answer_ids = {answer.id for answer in thread.answers}
+    return thread.question.score, brute_force.high_score(thread), len(answer_ids)
+
+
 def test_thread_shapes_form_settled_clusters(spark, truth):
     labelled = variants.thread_shape_clusters(spark, truth.folder).collect()
-    assert sorted(row[:4] for row in labelled) == sorted(
-        (qid, thread.question.score, brute_force.high_score(thread), len(grouped(thread.answers, 0)))
-        for qid, thread in brute_force.threads(truth.posts).items()
-    )
+    threads = brute_force.threads(truth.posts)
+    assert sorted(row.qid for row in labelled) == sorted(threads)
+    assert all(row[1:4] == shape_of(threads[row.qid]) for row in labelled)
     assert len({row[1:] for row in labelled}) == len({row[1:4] for row in labelled})
     shapes = np.array([row[1:4] for row in labelled], dtype=float)
     features = np.sign(shapes) * np.log1p(np.abs(shapes))
