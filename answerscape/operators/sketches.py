@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -80,9 +81,9 @@ def hot_threads(postings: DataFrame, share: float = 0.001, error: float = 0.0004
         .agg(F.sum("answers").alias("estimated_answers"))
     )
     total = estimates.where(F.col("qid").isNull()).select("estimated_answers").scalar()
-    return estimates.where(
-        F.col("qid").isNotNull() & (F.col("estimated_answers") >= F.floor(total * (share - error)))
-    )
+    # In decimals, so that no rounding drops a question that is right on the limit.
+    least = total * (Decimal(str(share)) - Decimal(str(error)))
+    return estimates.where(F.col("qid").isNotNull() & (F.col("estimated_answers") >= least))
 
 
 def cluster_quantiles(labelled_points: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscape.functions.arithmetic import exact, ratio, truncated_div
+from answerscape.session import shuffle_partitions
 
 
 def score_tiers(cells: DataFrame, depth: int = 4) -> DataFrame:
@@ -18,7 +19,8 @@ def score_tiers(cells: DataFrame, depth: int = 4) -> DataFrame:
     Returns:
         ``lang_index, node, size, min_score, max_score, mean_score, is_leaf`` for every node.
     """
-    placed = cells.repartition("lang_index").withColumn("node", F.lit(1))
+    by_language = cells.repartition(shuffle_partitions(cells.sparkSession), "lang_index")
+    placed = by_language.withColumn("node", F.lit(1))
     for _ in range(depth):
         placed = _split_level(placed)
     ancestors = F.array(*(F.shiftright("leaf", up) for up in range(depth + 1)))

@@ -73,7 +73,8 @@ def dump_points(
     if settings.strict:
         require_no_bad_lines(bad)
         bad = bad.limit(0)
-    write_table(bad, output, "quarantine")
+    # Rebalanced, or every block of the dump would leave a tiny file of its own.
+    write_table(bad.hint("rebalance"), output, "quarantine")
     return question_points(parse_posts(lines), settings.languages)
 
 

@@ -58,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or _single_machine_folder(context.master))
+        context.setCheckpointDir(configured or _single_machine_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -78,8 +78,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
+def on_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on the machine that started it."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not on_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="answerscape-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from answerscape.bounded import local_table
-from answerscape.session import default_settings
+from answerscape.session import default_settings, on_single_machine
 from answerscape.sources.folders import Folder
 from answerscape.sources.versioned import VersionedTable
 
@@ -47,7 +47,12 @@ class StreamJob(ABC):
         writer = self._writer(source).option("checkpointLocation", f"{self.folder}/progress")
         if trigger:
             writer = writer.trigger(**trigger)
-        with default_settings(self.spark, self.settings):
+        settings = dict(self.settings)
+        if on_single_machine(self.spark):
+            # Partitions of state are never merged, and each of Spark's 200 would commit files.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with default_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:

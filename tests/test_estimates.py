@@ -53,13 +53,15 @@ def test_hot_threads_are_all_found(spark, truth):
     assert_hot_threads(dict(samples.approx_hot_threads(spark, truth.folder).collect()), counts)
 
 
+@pytest.mark.parametrize("tasks", [1, 8])
 @pytest.mark.parametrize("total", [3000, 200_000])
-def test_hot_threads_are_found_when_spread_thinly_over_all_batches(spark, total):
+def test_hot_threads_are_found_when_spread_thinly_over_all_batches(spark, total, tasks):
     parents = list(range(total))
     for qid, every in ((-1, 1000), (-2, 1500), (-3, 2100), (-4, 9000)):
         parents[-qid::every] = [qid] * len(parents[-qid::every])
     postings = postings_of(spark, [answer(number, qid) for number, qid in enumerate(parents)])
-    assert_hot_threads(dict(hot_threads(postings).collect()), Counter(parents))
+    estimates = hot_threads(postings.repartition(tasks))
+    assert_hot_threads(dict(estimates.collect()), Counter(parents))
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, truth):
