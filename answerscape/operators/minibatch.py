@@ -3,53 +3,74 @@
 The cost of a full fit is not its steps but bringing every question together with its answers. The
 batches here are therefore samples of whole threads, chosen in the scan: posts outside them are
 never shuffled.
+
+A few outstanding scores cause most of the squared error, and a small random batch would miss them.
+Their threads belong to every batch and count once, while a sampled thread counts for all those that
+it stands in for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.bounded import fitted_partitions
+from answerscape.bounded import broadcast_if_small, collect_small
 from answerscape.functions.draws import random_below
+from answerscape.functions.posts import thread_id
 from answerscape.model import Model
-from answerscape.operators.kmeans import step
-from answerscape.operators.points import count_cells, question_points
-from answerscape.operators.sampling import sample_threads
+from answerscape.operators.kmeans import fit
+from answerscape.operators.points import Histogram, count_cells, question_points
+from answerscape.operators.threads import select_answers
 from answerscape.session import checkpoint
 from answerscape.settings import SEED
 
+# Threads are dealt at random into at least this many lots. A batch is the first so many of them.
+_MIN_LOTS = 128
+_LOTS_PER_BATCH = (1, 4, 16)
+_OUTSTANDING = -1
 
-def fit_minibatch(
-    postings: DataFrame,
-    languages: Sequence[str],
-    model: Model,
-    batches: int = 20,
-    batch_share: float = 0.01,
-    batch_posts: int = 100_000,
-    seed: int = SEED,
-) -> tuple[Model, DataFrame]:
-    """Make one step per batch of threads.
-
-    Each step adds a new batch and also assigns the earlier ones afresh. A running mean would keep
-    the points that a centre won from a poor start, and so never get clear of that start.
 
-    Args:
-        batch_share: A batch's share of all threads.
-        batch_posts: On large inputs the share is lowered until a batch has about this many posts.
+def nested_batches(
+    postings: DataFrame, languages: Sequence[str], lot_posts: int = 100_000, seed: int = SEED
+) -> Iterator[Histogram]:
+    """Ever better estimates of the histogram, from random batches of which each holds the last.
 
-    Returns:
-        The model, and the cells of the questions that it has seen, by ``batch``.
+    The largest batch has an eighth of the threads, or about 16 times ``lot_posts`` posts if that is
+    less. So the work after the scan stops growing with the input.
     """
-    if batches <= 0 or batch_posts <= 0 or not 0 < batches * batch_share <= 1:
-        raise ValueError("the batches must add up to a share of the threads above 0 and up to 1")
-    share = batches * min(batch_share, batch_posts / max(postings.count(), 1))
-    points = question_points(sample_threads(postings, share, seed), languages)
-    batched = points.withColumn("batch", random_below(F.lit(batches), seed + 1, "qid"))
-    cells = checkpoint(count_cells(batched, "batch"))
-    cells = fitted_partitions(cells, cells.count())
-    for batch in range(batches):
-        model, _ = step(cells.where(F.col("batch") <= batch), model, len(languages))
-    return model, cells
+    post_count = postings.count()
+    lots = _MIN_LOTS * (post_count // (_MIN_LOTS * lot_posts) + 1)
+    outstanding = _outstanding_threads(postings, post_count // lots)
+    dealt = F.coalesce("lot", random_below(F.lit(lots), seed, thread_id()))
+    sampled = (
+        postings.join(outstanding, thread_id() == F.col("qid"), "left")
+        .select(*postings.columns, dealt.alias("lot"))
+        .where(F.col("lot") < max(_LOTS_PER_BATCH))
+    )
+    cells = checkpoint(count_cells(question_points(sampled, languages, by=["lot"]), "lot"))
+    for size in _LOTS_PER_BATCH:
+        stands_for = F.when(F.col("lot") == _OUTSTANDING, 1).otherwise(lots // size)
+        batch = cells.where(F.col("lot") < size).groupBy("lang_index", "y")
+        yield Histogram.of_cells(batch.agg(F.sum(F.col("weight") * stands_for).alias("weight")))
+
+
+def fit_minibatch(batches: Iterable[Histogram], model: Model) -> Model:
+    """Let the centres settle on each batch in turn."""
+    for batch in batches:
+        model = fit(batch, model.restarted())
+    return model
+
+
+def _outstanding_threads(postings: DataFrame, most_answers: int) -> DataFrame:
+    """``qid, lot`` of the threads with a score that at most ``most_answers`` answers reach."""
+    answers = select_answers(postings)
+    by_score = answers.groupBy("answer_score").agg(F.count("*").alias("answers"))
+    highest = collect_small(by_score.orderBy(F.desc("answer_score")).limit(most_answers), "scores")
+    reaching = accumulate(row.answers for row in highest)
+    rare = [row.answer_score for row, count in zip(highest, reaching) if count <= most_answers]
+    is_rare = F.col("answer_score") >= min(rare) if rare else F.lit(False)
+    threads = answers.where(is_rare).select("qid", F.lit(_OUTSTANDING).alias("lot")).distinct()
+    return broadcast_if_small(threads, most_answers)

@@ -16,10 +16,10 @@ SELECT_K_SQL = sql.statement(
     """differences AS (
         SELECT *, sign * (sse - lag(sse) OVER (PARTITION BY rule ORDER BY k, model_name)) AS d
         FROM curve, (VALUES ('signed', 1), ('gain', -1)) rules(rule, sign))""",
-    """judged AS (
+    """flagged AS (
         SELECT *, coalesce(d < 0.1 * max(d) OVER (PARTITION BY rule), false) AS flat
         FROM differences)""",
-    """SELECT rule, k, sse FROM judged
+    """SELECT rule, k, sse FROM flagged
     QUALIFY row_number() OVER (
         PARTITION BY rule ORDER BY flat DESC, if(flat, 0, sse) DESC, k, model_name) = 1""",
 )

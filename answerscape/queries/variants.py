@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from answerscape.functions.arithmetic import truncated_div
 from answerscape.functions.languages import language_name
 from answerscape.operators.kmeans import fit, fit_all
-from answerscape.operators.minibatch import fit_minibatch
+from answerscape.operators.minibatch import fit_minibatch, nested_batches
 from answerscape.operators.mixture import score_mixtures
 from answerscape.operators.model_tables import centre_table
 from answerscape.operators.points import Histogram, encode_language
-from answerscape.operators.profiles import cluster_sizes, slot_profiles
+from answerscape.operators.profiles import slot_profiles
 from answerscape.operators.seeding import Draw, draw_starts, well_spread_start
 from answerscape.operators.statistics import commonest_tags, tag_cells
 from answerscape.operators.threads import high_scores
@@ -65,17 +65,13 @@ def kmedians_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minibatch_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the default model from twenty small random batches of threads."""
+    """Fit the default model from small random batches of threads, and estimate its clusters."""
     inputs = Inputs(spark, folder)
-    model, cells = fit_minibatch(inputs.postings, inputs.languages, inputs.default_start())
-    seen = cluster_sizes(inputs.label(cells, [model]))
-    slots = centre_table(spark, [model]).join(seen, "slot", "left")
-    return slots.select(
-        "slot",
-        *_START_AND_END,
-        F.coalesce("size", F.lit(0)).alias("questions_seen"),
-        F.col("iterations").alias("batches"),
-    )
+    batches = list(nested_batches(inputs.postings, inputs.languages))
+    model = fit_minibatch(batches, inputs.default_start())
+    slots = slot_profiles(batches[-1], [model], inputs.languages)
+    estimates = {"size": "estimated_size", "error": "estimated_sse"}
+    return slots.select("slot", "cx", "cy", *estimates).withColumnsRenamed(estimates)
 
 
 def bisecting_score_tiers(spark: SparkSession, folder: str) -> DataFrame:

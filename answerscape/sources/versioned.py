@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -115,10 +116,11 @@ class VersionedTable:
             self._write(self.read(), _FULL, deltas[-1].number)
 
     def superseded(self) -> list[str]:
-        """The data folders that the last two versions don't need, for a retention job to remove."""
+        """The markers and folders that the last two versions don't need, for a retention job."""
         versions = self._versions()
         full = self._layers(versions[-1].number - 1)[0] if versions else None
-        return [f"{self._folder}/{version.name}" for version in versions if full and version < full]
+        names = [version.name for version in versions if full and version < full]
+        return ["/".join(path) for path in product((self._commits.path, self._folder), names)]
 
     def _versions(self) -> list[_Version]:
         parts = (name.split("-") for name in self._commits.names())

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.functions.arithmetic import truncated_div
 from answerscape.functions.draws import random_below
 from answerscape.session import scratch_folder
 from answerscape.settings import SEED
@@ -23,6 +22,9 @@ from answerscape.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+# Deliveries of the feed differ in size by about a hundredth of its rows at most.
+_BORDER_ACCURACY = 100
+
 
 def replay_dump(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
     """Deliver rows of ``file_name, line_text`` as text files, each file in one piece."""
@@ -34,11 +36,11 @@ def replay_dump(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES)
 
 
 def replay_feed(changes: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Deliver the change feed in the order of ``logged_at``, in equal spans of time."""
+    """Deliver the change feed in the order of ``logged_at``, in parts of about equal size."""
     logged = F.unix_micros("logged_at")
-    first, last = (micros or 0 for micros in changes.agg(F.min(logged), F.max(logged)).first())
-    span = (last - first) // deliveries + 1
-    replay(changes, job, truncated_div(logged - first, F.lit(span)))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    (ends,) = changes.agg(F.percentile_approx(logged, shares, _BORDER_ACCURACY)).first()
+    replay(changes, job, sum(((logged > end).cast("int") for end in ends or []), F.lit(0)))
 
 
 def replay_shuffled(rows: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:

@@ -1,5 +1,6 @@
 """Tables and models that are written again and again, and the folder for what is in between."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -32,10 +33,12 @@ def test_an_upsert_replaces_or_deletes_all_rows_of_a_key(spark, tmp_path):
         assert rows(table.read()) == history[-1]
     assert [rows(table.read(as_of=version)) for version in range(len(history))] == history
 
-    needed = {Path(file).parent.name for v in (4, 5) for file in table.read(as_of=v).inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded()}
-    assert len(superseded) == 4
-    assert not superseded & needed
+    superseded = [Path(path.removeprefix("file:")) for path in table.superseded()]
+    assert len(superseded) == 2 * 4
+    for path in superseded:
+        remove = shutil.rmtree if path.is_dir() else Path.unlink
+        remove(path)
+    assert [rows(table.read(as_of=4)), rows(table.read())] == history[-2:]
 
 
 def test_a_numbered_write_takes_effect_once(spark, tmp_path):

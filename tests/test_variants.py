@@ -1,11 +1,12 @@
 """Fits whose exact outcome is open, checked by what must hold for any good outcome."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from answerscape.operators.minibatch import fit_minibatch
+from answerscape.operators.minibatch import fit_minibatch, nested_batches
 from answerscape.operators.seeding import well_spread_start
 from answerscape.operators.shapes import ShapeModel, thread_shapes
 from answerscape.operators.stability import cluster_stability, resample_cells
@@ -161,33 +162,34 @@ def test_minibatches_fit_held_out_questions_nearly_as_well_as_a_full_fit(spark):
 
     training, held_out = posts(), brute_force.points(posts(), languages).values()
     start = [(x, y) for x in (0, 50_000) for y in (0, 120, 900)]
-    model, seen = fit_minibatch(postings_of(spark, training), languages, model_of(start))
+    model = fit_minibatch(nested_batches(postings_of(spark, training), languages), model_of(start))
     full = brute_force.fit(list(brute_force.points(training, languages).values()), start)
-    assert sum(cell.weight for cell in seen.collect()) == pytest.approx(0.2 * 6000, rel=0.1)
     assert brute_force.sse(held_out, model.centres) < 1.05 * brute_force.sse(held_out, full.centres)
     assert brute_force.sse(held_out, model.centres) < 0.05 * brute_force.sse(held_out, start)
 
 
-def test_each_minibatch_step_is_a_plain_step_on_the_batches_so_far(spark, truth):
-    postings, centres = postings_of(spark, truth.posts), list(truth.default_start.values())
-    _, cells = fit_minibatch(postings, truth.languages, model_of(centres))
-    batches, seen = grouped(cells.collect(), "batch"), []
-    for batch in range(20):
-        for cell in batches.get(batch, []):
-            seen += [(cell.lang_index * brute_force.SPREAD, cell.y)] * cell.weight
-        centres = brute_force.fit(seen, centres, max_iter=1).centres
-    assert Counter(seen) <= Counter(truth.values)
-    members = brute_force.clusters(seen, centres)
+def test_the_minibatch_fit_is_a_plain_fit_to_each_batch_in_turn(spark, truth):
+    centres = truth.default_start.values()
+    for batch in nested_batches(postings_of(spark, truth.posts), truth.languages):
+        cells = batch.cells.collect()
+        values = [(index * 50_000, y) for index, y, weight in cells for _ in range(weight)]
+        centres = brute_force.fit(values, centres).centres
+    members = defaultdict(list, brute_force.clusters(values, centres))
     assert rows(variants.minibatch_kmeans(spark, truth.folder)) == [
-        (slot, *start, *centres[position], len(members.get(position, [])), 20)
-        for position, (slot, start) in enumerate(truth.default_start.items())
+        (slot, *centres[n], len(members[n]), brute_force.sse(members[n], centres))
+        for n, slot in enumerate(truth.default_start)
     ]
 
 
-def test_minibatches_stop_growing_with_the_input(spark):
+@pytest.mark.parametrize(("lot_posts", "one_in"), [(100_000, 8), (100, 32)])
+def test_batches_hold_all_outstanding_threads_and_stand_in_for_the_rest(spark, lot_posts, one_in):
     postings = postings_of(spark, threads_scoring({"Go": range(20_000)}))
-    _, cells = fit_minibatch(postings, ["Go"], model_of([(0, 0)]), batches=4, batch_posts=100)
-    assert cells.count() == pytest.approx(4 * 100 / 2, rel=0.25)
+    batches = list(nested_batches(postings, ["Go"], lot_posts))
+    weights = [dict(rows(batch.cells, "y", "weight")) for batch in batches]
+    assert all(smaller.keys() < larger.keys() for smaller, larger in pairwise(weights))
+    assert all(of_batch[y] == 1 for of_batch in weights for y in range(19_950, 20_000))
+    assert set(weights[-1].values()) == {1, one_in}
+    assert batches[-1].points == pytest.approx(20_000, rel=0.1)
 
 
 def test_a_resample_varies_as_a_bootstrap_of_the_points_would(spark):
