@@ -34,17 +34,25 @@ def posting_faults(postings: DataFrame) -> DataFrame:
 
 
 def _own_faults(postings: DataFrame) -> DataFrame:
-    """The faults that an id's own rows show, from a single aggregation."""
+    """The faults that an id's own rows show. Whole rows are compared only for suspect ids."""
+    other_type = ~is_question() & ~is_answer()
+    suspects = (
+        postings.groupBy("id")
+        .agg(((F.count("*") > 1) | F.bool_or(other_type | is_parentless_answer())).alias("suspect"))
+        .where(F.col("suspect"))
+    )
     row = F.struct("posting_type", "accepted_answer", "parent_id", "score", "tag")
     rows, identical = F.count("*"), F.min(row) == F.max(row)
     counts = {
         "repeated": F.when((rows > 1) & identical, rows),
         "conflicting": F.when(~identical, rows),
-        "other_type": F.count_if(~is_question() & ~is_answer()),
+        "other_type": F.count_if(other_type),
         "no_parent": F.count_if(is_parentless_answer()),
     }
     return (
-        postings.groupBy("id")
+        KeySet(checkpoint(suspects.select("id")))
+        .keep(postings)
+        .groupBy("id")
         .agg(*(count.alias(fault) for fault, count in counts.items()))
         .unpivot("id", list(counts), "fault", "row_count")
         .where(F.col("row_count") > 0)

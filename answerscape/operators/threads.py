@@ -71,31 +71,39 @@ def summarise_threads(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     and each task reduces its part of a thread to one row before the only shuffle, so the size of a
     thread doesn't matter. Works on streams too.
     """
+    question = F.when(is_question(), F.struct("accepted_answer", "parent_id", "score", "tag"))
+    answer_score = F.when(is_answer(), F.col("score"))
     return (
         postings.where(in_thread())
         .groupBy(thread_id().alias("qid"), *by)
-        .agg(_least_question(), _best_score())
+        .agg(F.min(question).alias("question"), F.max(answer_score).alias("best_score"))
         .where(F.col("question").isNotNull())
-        .select(*by, "qid", *_question_columns(), "best_score")
+        .select(
+            *by,
+            "qid",
+            "question.accepted_answer",
+            F.col("question.score").alias("question_score"),
+            "question.tag",
+            "best_score",
+        )
     )
 
 
 def summarise_threads_with_counts(postings: DataFrame) -> DataFrame:
-    """``summarise_threads`` and ``answers``, the distinct answer ids, for one more shuffle."""
-    answer_id = F.when(is_answer(), F.col("id"))
-    return (
-        postings.where(in_thread())
-        .groupBy(thread_id().alias("qid"), answer_id.alias("answer_id"))
-        .agg(_least_question(), _best_score())
+    """``summarise_threads`` and ``answers``, the number of distinct answer ids.
+
+    Spark tells the ids apart in a shuffle by question and answer id, which spreads a huge thread
+    evenly. The join then has one row per question on each side.
+    """
+    answers = (
+        select_answers(postings)
         .groupBy("qid")
         .agg(
-            F.min("question").alias("question"),
-            F.max("best_score").alias("best_score"),
-            F.count("answer_id").alias("answers"),
+            F.max("answer_score").alias("best_score"),
+            F.count_distinct("answer_id").alias("answers"),
         )
-        .where(F.col("question").isNotNull())
-        .select("qid", *_question_columns(), "best_score", "answers")
     )
+    return distinct_questions(postings).join(answers, "qid", "left").fillna(0, ["answers"])
 
 
 def distinct_questions(postings: DataFrame) -> DataFrame:
@@ -116,20 +124,3 @@ def answered(threads: DataFrame) -> DataFrame:
 def high_scores(postings: DataFrame) -> DataFrame:
     """``qid, accepted_answer, question_score, tag, high_score`` of each answered question."""
     return answered(summarise_threads(postings)).drop("best_score")
-
-
-def _least_question() -> Column:
-    row = F.struct("accepted_answer", "parent_id", "score", "tag")
-    return F.min(F.when(is_question(), row)).alias("question")
-
-
-def _best_score() -> Column:
-    return F.max(F.when(is_answer(), F.col("score"))).alias("best_score")
-
-
-def _question_columns() -> list[Column]:
-    return [
-        F.col("question.accepted_answer"),
-        F.col("question.score").alias("question_score"),
-        F.col("question.tag"),
-    ]
