@@ -10,6 +10,7 @@ instead. Both ways give the same centres.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -25,6 +26,8 @@ from answerscape.operators.language_steps import advance_by_language, lies_on_la
 from answerscape.operators.points import Histogram
 from answerscape.operators.quantiles import median, with_running_weight
 
+_log = logging.getLogger(__name__)
+
 # The most cells of one language that a task may hold in memory: about 100 MB.
 MAX_CELLS_PER_TASK = 1_000_000
 
@@ -63,6 +66,9 @@ def fit_all(
             alike = [m for m in pending if m.settings.medians == pending[0].settings.medians]
             advanced, apart = _step_together(label_cells(histogram, alike), alike)
         current.update((model.name, model) for model in advanced)
+    for model in current.values():
+        outcome = "converged" if model.converged else "stopped"
+        _log.info("model %s %s after %d steps", model.name, outcome, model.iterations)
     return list(current.values())
 
 

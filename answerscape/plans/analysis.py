@@ -6,6 +6,7 @@ errors and their profiles are then computed from that histogram, for all values
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from answerscape.settings import AnalysisSettings
 from answerscape.sources.model_store import ModelStore
 from answerscape.sources.outputs import write_reports, write_table
 
+_log = logging.getLogger(__name__)
+
 
 class Analysis:
     """The jobs that read the text files in ``dump`` and write to subfolders of ``output``.
@@ -111,6 +114,7 @@ class Analysis:
     def _histogram(self) -> Histogram:
         points = dump_points(self._spark, self._dump, self._output, self._settings)
         histogram = Histogram.of_points(points)
+        _log.info("found %d points in %d languages", histogram.points, len(histogram.sizes))
         require_point_count(histogram.points, self._settings.expected_points)
         return histogram
 
@@ -132,7 +136,9 @@ class Analysis:
 
     def _choose_k(self, errors: DataFrame) -> int:
         chosen = elbow(errors, [self._settings.elbow_rule])
-        return write_table(chosen, self._output, "chosen_k").first().k
+        best = write_table(chosen, self._output, "chosen_k").first()
+        _log.info("the %s rule picks k = %d", best.rule, best.k)
+        return best.k
 
 
 def _summarise(slots: DataFrame) -> DataFrame:

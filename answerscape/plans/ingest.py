@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from answerscape.sources.dump import read_lines, read_numbered_lines
 from answerscape.sources.folders import Folder
 from answerscape.sources.outputs import write_table
 
+_log = logging.getLogger(__name__)
+
 
 def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     """Check a dump without running the analysis, and return the verdict on each file.
@@ -74,7 +78,9 @@ def dump_points(
         require_no_bad_lines(bad)
         bad = bad.limit(0)
     # Rebalanced, or every block of the dump would leave a tiny file of its own.
-    write_table(bad.hint("rebalance"), output, "quarantine")
+    quarantine = write_table(bad.hint("rebalance"), output, "quarantine")
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("set %d bad lines aside", quarantine.count())
     return question_points(parse_posts(lines), settings.languages)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from answerscape.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 # The layout of the text report: its heading, and a line of median score, language and size.
 REPORT_HEADING = ("CLUSTER INFORMATION:", "  Score  Language Questions", "=" * 48)
 REPORT_LINE = "%7d  %-17s %7d"
@@ -80,3 +83,4 @@ def _replace(rows: DataFrame, path: str, file_format: str, partition_by: Sequenc
     # Static mode, or partitions that only an earlier run had would survive.
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).save(path, file_format)
+    _log.info("wrote %s", path)

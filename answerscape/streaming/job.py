@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
@@ -13,6 +14,8 @@ from answerscape.session import default_settings, on_single_machine
 from answerscape.sources.folders import Folder
 from answerscape.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 # No job holds rows back until a watermark passes, so a batch without data would be wasted.
 STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -57,7 +60,11 @@ class StreamJob(ABC):
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(source, availableNow=True).awaitTermination()
+        query = self.start(source, availableNow=True)
+        query.awaitTermination()
+        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+            _log.warning("dropped %d rows that came too far out of order, or again", dropped)
 
     @abstractmethod
     def result(self) -> DataFrame:

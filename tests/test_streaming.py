@@ -110,6 +110,17 @@ def test_activity_counts_each_change_once_and_late_ones_apart(spark, folder, del
     ]
 
 
+def test_rows_that_come_too_far_out_of_order_are_not_dropped_in_silence(
+    spark, tmp_path, folder, deliver, caplog
+):
+    job, landing = LanguageActivity(spark, folder, LANGUAGES), str(tmp_path / "landing")
+    for day in (60, 61):
+        deliver(job, change(day, "insert", question(day), day))
+    changes_of(spark, [change(1, "insert", question(1))]).write.mode("append").parquet(landing)
+    job.catch_up(stream_table(spark, landing, schemas.POSTING_CHANGES))
+    assert "dropped 1 rows" in caplog.text
+
+
 def test_answers_are_matched_for_seven_days_and_then_forgotten(spark, folder, deliver):
     early, on_the_last_day = change(2, "insert", answer(2, 1)), change(3, "insert", answer(3, 1), 7)
     job = QuestionAnswers(spark, folder, salts=2)
