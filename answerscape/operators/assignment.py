@@ -10,6 +10,8 @@ centre. Yet the result is exact: all centres compete for every band, and the low
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -91,11 +93,9 @@ def _bands(model: Model, lang_index: int) -> list[dict[str, int]]:
     )
     winners: list[_Candidate] = []
     starts: list[int] = []
-    height = None
-    for candidate in candidates:
-        if candidate.cy == height:
-            continue
-        height = candidate.cy
+    for _, equally_high in groupby(candidates, key=attrgetter("cy")):
+        candidate = next(equally_high)
+        # A winner that is overtaken before its own band starts is nearest nowhere.
         while winners and takeover(winners[-1], candidate) <= starts[-1]:
             del winners[-1], starts[-1]
         start = takeover(winners[-1], candidate) if winners else _LOWEST
@@ -109,9 +109,12 @@ def _bands(model: Model, lang_index: int) -> list[dict[str, int]]:
 
 
 def _squared_takeover(lower: _Candidate, upper: _Candidate) -> int:
-    """The least score at which ``upper`` beats ``lower`` by squared distance."""
+    """The least score at which ``upper`` beats ``lower`` by squared distance.
+
+    The difference of the two distances is linear in the score. The higher slot has to win by 1.
+    """
     margin = upper.gap**2 + upper.cy**2 - lower.gap**2 - lower.cy**2 + (upper.slot > lower.slot)
-    return -(-margin // (2 * (upper.cy - lower.cy)))
+    return _ceiling_div(margin, 2 * (upper.cy - lower.cy))
 
 
 def _manhattan_takeover(lower: _Candidate, upper: _Candidate) -> int:
@@ -122,4 +125,8 @@ def _manhattan_takeover(lower: _Candidate, upper: _Candidate) -> int:
         return _LOWEST
     if margin > rise:
         return _HIGHEST
-    return -(-(margin + lower.cy + upper.cy) // 2)
+    return _ceiling_div(margin + lower.cy + upper.cy, 2)
+
+
+def _ceiling_div(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)

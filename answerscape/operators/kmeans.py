@@ -57,11 +57,14 @@ def fit_all(
     if len(current) != len(models):
         raise ValueError("models that are fitted together need different names")
     languages_fit_tasks = histogram.widest <= max_cells_per_task
+    # The models whose languages may be apart: at first all, later those that the last step saw so.
     apart = set(current)
     while pending := [model for model in current.values() if model.steps_left(pause_after)]:
         separable = [m for m in pending if m.name in apart and lies_on_language_lines(m)]
         if separable and languages_fit_tasks:
-            advanced, apart = advance_by_language(histogram.cells, separable, pause_after), set()
+            advanced = advance_by_language(histogram.cells, separable, pause_after)
+            # Whichever model is still unfinished has come to a step that needs all languages.
+            apart = set()
         else:
             alike = [m for m in pending if m.settings.medians == pending[0].settings.medians]
             advanced, apart = _step_together(label_cells(histogram, alike), alike)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerscape.errors import DataQualityError
-from answerscape.functions.posts import is_answer, is_parentless_answer, is_question
+from answerscape.functions.posts import is_parentless_answer
 from answerscape.schemas import POST_COLUMNS
 
 # The numeric fields in line order: name, type, and whether the field may be empty.
@@ -52,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         field = F.get(fields, position)
         values[name] = F.when(field != "", field.try_cast(data_type))
         in_range = F.col(name).isNotNull()
-        well_formed &= in_range | (field == "") if optional else in_range
+        well_formed &= (in_range | (field == "")) if optional else in_range
 
     # Filters are not pushed through a generator. Under a plain projection, each later condition on
     # one of these columns would split and cast the line again.
@@ -100,6 +100,22 @@ def line_fault() -> Column:
     return F.when(~F.col("well_formed"), MALFORMED).when(is_parentless_answer(), PARENTLESS_ANSWER)
 
 
+def fault_reason() -> Column:
+    """``line_fault``, but naming the first thing that is wrong with a malformed line.
+
+    That is ``too_few_fields``, or ``bad_<name>`` for a field that is no integer of its size.
+    """
+    fields = F.split(F.rtrim("line_text", F.lit(",")), ",", _TAG + 1)
+    reason = F.when(F.col("well_formed"), line_fault())
+    reason = reason.when(F.size(fields) < len(_NUMBERS), "too_few_fields")
+    for position, (name, data_type, optional) in enumerate(_NUMBERS):
+        field = F.get(fields, position)
+        is_number = field.rlike(rf"^{_INTEGER}\z") & field.try_cast(data_type).isNotNull()
+        is_sound = (is_number | (field == "")) if optional else is_number
+        reason = reason.when(~is_sound, f"bad_{name}")
+    return reason
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Keep the malformed lines and parentless answers, and add their ``fault``.
 
@@ -114,44 +130,3 @@ def require_no_bad_lines(bad: DataFrame) -> None:
     """Fail with an example if ``bad``, rows of ``bad_lines``, has any."""
     if (line := bad.first()) is not None:
         raise DataQualityError(f"{line.fault} line in {line.file_name}: {line.line_text!r}")
-
-
-def validate_files(lines: DataFrame) -> DataFrame:
-    """Count each file's kinds of line, and find the first that a strict run would fail on.
-
-    ``lines`` has ``line_id, file_name, line_text``.
-    """
-    sound = F.col("well_formed")
-    return (
-        parse_lines(lines)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(~sound).alias("malformed"),
-            F.count_if(sound & is_question()).alias("questions"),
-            F.count_if(sound & is_answer()).alias("answers"),
-            F.count_if(sound & ~is_question() & ~is_answer()).alias("other_posts"),
-            F.count_if(sound & is_parentless_answer()).alias("parentless_answers"),
-            F.min(F.when(line_fault().isNotNull(), F.col("line_id"))).alias("first_bad_line"),
-        )
-        .withColumn("accepted", F.col("first_bad_line").isNull())
-    )
-
-
-def bad_line_reasons(lines: DataFrame) -> DataFrame:
-    """``file_name, reason, line_count, first_line``: what is wrong with each file's bad lines.
-
-    A line counts under its first fault: ``too_few_fields``, ``bad_<name>`` for a field that is no
-    integer of its size, or ``parentless_answer``. ``lines`` has ``line_id, file_name, line_text``.
-    """
-    fields = F.split(F.rtrim("line_text", F.lit(",")), ",", _TAG + 1)
-    reason = F.when(F.size(fields) < len(_NUMBERS), "too_few_fields")
-    for position, (name, data_type, optional) in enumerate(_NUMBERS):
-        field = F.get(fields, position)
-        is_number = field.rlike(rf"^{_INTEGER}\z") & field.try_cast(data_type).isNotNull()
-        reason = reason.when(~(is_number | (F.lit(optional) & (field == ""))), f"bad_{name}")
-    return (
-        bad_lines(lines)
-        .groupBy("file_name", reason.otherwise(F.col("fault")).alias("reason"))
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line"))
-    )

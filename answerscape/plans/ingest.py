@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from answerscape.operators.parsing import (
     MALFORMED,
     PARENTLESS_ANSWER,
-    bad_line_reasons,
     bad_lines,
     parse_lines,
     parse_posts,
     require_no_bad_lines,
     route_lines,
     routed_posts,
-    validate_files,
 )
 from answerscape.operators.points import question_points, require_point_count, vectorize
 from answerscape.operators.threads import key_by_question, require_parents
+from answerscape.operators.validation import bad_line_reasons, count_file_lines, file_verdicts
 from answerscape.session import checkpoint
 from answerscape.settings import AnalysisSettings
-from answerscape.sources.dump import read_lines, read_numbered_lines
+from answerscape.sources.dump import read_lines
 from answerscape.sources.folders import Folder
 from answerscape.sources.outputs import write_table
 
@@ -36,9 +35,9 @@ def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     Writes that as the table ``files``, next to the table ``bad_line_reasons``.
     """
     _require_apart(spark, dump, output)
-    lines = read_numbered_lines(spark, dump)
-    write_table(bad_line_reasons(lines), output, "bad_line_reasons")
-    return write_table(validate_files(lines), output, "files")
+    counts = checkpoint(count_file_lines(read_lines(spark, dump)))
+    write_table(bad_line_reasons(counts), output, "bad_line_reasons")
+    return write_table(file_verdicts(counts), output, "files")
 
 
 def ingest_dump(spark: SparkSession, dump: str, output: str, strict: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answerscape.operators import parsing
+from answerscape.operators import validation
 from answerscape.plans import ingest
 from answerscape.queries.inputs import Inputs
 from answerscape.settings import AnalysisSettings
@@ -18,12 +18,12 @@ def scan_posting_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each file whether a strict run would accept it, and where it first goes wrong."""
-    return parsing.validate_files(Inputs(spark, folder).posting_lines)
+    return validation.file_verdicts(validation.count_lines(Inputs(spark, folder).posting_lines))
 
 
 def bad_line_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Count each file's bad lines by what is wrong with them, to help mend the export."""
-    return parsing.bad_line_reasons(Inputs(spark, folder).posting_lines)
+    return validation.bad_line_reasons(validation.count_lines(Inputs(spark, folder).posting_lines))
 
 
 def parse_postings(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answerscape.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -56,9 +58,11 @@ def shared_folder(spark: SparkSession) -> str:
     lasts as long as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use is None:
         context.setCheckpointDir(configured or _single_machine_folder(spark))
+    elif configured and not Folder(spark, configured).holds(Folder(spark, in_use)):
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 

@@ -12,7 +12,7 @@ from answerscape.plans.ingest import ingest_dump, prepare_points, split_postings
 from answerscape.schemas import POST_COLUMNS
 from answerscape.session import default_settings
 from answerscape.settings import AnalysisSettings
-from answerscape.sources.dump import read_lines, read_numbered_lines
+from answerscape.sources.dump import read_lines
 from tests import brute_force
 from tests.helpers import in_order, postings_of, rows, write_dump
 from tests.made_up import MALFORMED_LINES, UNUSUAL_LINES, answer, question
@@ -78,11 +78,17 @@ def test_files_are_read_with_their_names_whatever_their_line_ends_or_compression
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
-    files = {name: range(1, length + 1) for name, length in {"a": 5000, "b": 1, "c": 700}.items()}
+    numbers = (1, 2, 115, 116, 117, 999, 1000)
+    files = {
+        f"{bad}.csv": [MALFORMED if number == bad else THREAD[0] for number in range(1, 1001)]
+        for bad in numbers
+    }
+    dump = write_dump(tmp_path / "dump", files)
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        lines = read_numbered_lines(spark, write_dump(tmp_path, files))
-        assert lines.rdd.getNumPartitions() > 10
-        assert rows(lines) == sorted((n, name, str(n)) for name in files for n in files[name])
+        assert read_lines(spark, dump).rdd.getNumPartitions() > 5 * len(files)
+        verdicts = validate_dump(spark, dump, str(tmp_path / "output"))
+    expected = [(bad, f"{bad}.csv", 1000) for bad in numbers]
+    assert rows(verdicts, "first_bad_line", "file_name", "line_count") == expected
 
 
 def test_validation_says_where_and_why_each_file_goes_wrong(spark, tmp_path):

@@ -95,8 +95,12 @@ def test_a_table_that_should_be_small_is_never_cut_short(spark):
         collect_small(spark.range(6), "numbers", limit=5)
 
 
-def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
-    assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "anything")
+def test_scratch_folders_lie_in_the_shared_folder_that_the_session_names(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    other.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    for session in (other, spark):
+        assert session.conf.get(CHECKPOINT_SETTING) in scratch_folder(session, "anything")
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
