@@ -37,7 +37,7 @@ class _Candidate(NamedTuple):
 
 
 def label(rows: DataFrame, models: Sequence[Model], language_count: int) -> DataFrame:
-    """Give points or cells their nearest centre in each model. Works on streams too.
+    """Give points or cells their nearest centre in each model.
 
     Args:
         rows: Any rows with ``y`` and a ``lang_index`` below ``language_count``. Rows that have a

@@ -14,28 +14,47 @@ _SLOT_COLUMNS = ("slot", "start_x", "start_y", "cx", "cy", *PROFILE_COLUMNS)
 
 
 def language_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the dump's questions by language and best answer score, 45 centres per language."""
+    """Cluster the dump's questions by language and best answer score, 45 centres per language.
+
+    One row per slot, with the centre that was drawn, where the fit left it, and the size, dominant
+    language, share and median score of its cluster. Slots that repeat a lower one have size 0.
+    """
     return _analysis(Inputs(spark, folder)).cluster().select(*_SLOT_COLUMNS)
 
 
 def replay_language_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the dump from the stored starting centres, which reproduces a report exactly."""
+    """Cluster the dump from the stored starting centres, which reproduces a report exactly.
+
+    One row per cluster that has questions, with its centre, its profile and its place in the
+    report.
+    """
     inputs = Inputs(spark, folder)
     return _analysis(inputs).replay(inputs.default_start()).select(*REPORT_COLUMNS)
 
 
 def sweep_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the dump for each k from 25 to 55, and give each fit's clusters and error."""
+    """Cluster the dump for each k from 25 to 55, and give each fit's clusters and error.
+
+    The rows of ``language_clusters`` for every ``k``, each with that fit's total ``sse``.
+    """
     return _analysis(Inputs(spark, folder)).sweep().select("k", *_SLOT_COLUMNS, "sse")
 
 
 def best_k_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose k for the dump by the elbow rule, and give the clusters at that k."""
+    """Choose k for the dump by the elbow rule, and give the clusters at that k.
+
+    The rows of ``language_clusters`` for the chosen ``k``. ``sse_by_k`` is the curve that it was
+    read from.
+    """
     return _analysis(Inputs(spark, folder)).best_k().select("k", *_SLOT_COLUMNS, "sse_by_k")
 
 
 def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the default, sweep and best-k reports in one run, and summarise each."""
+    """Write the default, sweep and best-k reports in one run, and summarise each.
+
+    One row per written report. ``start_ys`` holds the drawn starting scores by slot, from which the
+    fit can be repeated.
+    """
     return _analysis(Inputs(spark, folder)).full()
 
 

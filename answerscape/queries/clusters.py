@@ -18,32 +18,50 @@ from answerscape.sources.outputs import write_reports
 
 
 def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Label every question with the nearest of the default model's stored centres."""
+    """Label every question with the nearest of the default model's stored centres.
+
+    One row per point, with the ``slot`` that wins it and ``dist2``, its squared distance to that
+    centre.
+    """
     inputs = Inputs(spark, folder)
     labelled = inputs.label(inputs.points(), [inputs.default_start()])
     return labelled.select("qid", "x", "y", "slot", dist2().alias("dist2"))
 
 
 def update_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    """Make one k-means step for every stored model."""
+    """Make one k-means step for every stored model.
+
+    One row per model and slot: the stored centre, the ``members`` of its cluster, and their
+    truncated mean.
+    """
     inputs = Inputs(spark, folder)
     return kmeans.update_centroids(inputs.cells(), inputs.start_models(), len(inputs.languages))
 
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the default model from its stored starting centres."""
+    """Fit the default model from its stored starting centres.
+
+    One row per slot with its final centre. ``converged`` is false if the fit ran out of steps.
+    """
     _, model = Inputs(spark, folder).default_fit()
     return centre_table(spark, [model]).select("slot", "cx", "cy", "iterations", "converged")
 
 
 def kmeans_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how every centre moves at every step of the default fit."""
+    """Show how every centre moves at every step of the default fit.
+
+    One row per ``iteration`` and slot. ``total_shift`` is the figure that the stopping rule looks
+    at.
+    """
     _, model = Inputs(spark, folder).default_fit()
     return trace_table(spark, [model]).drop("model_name")
 
 
 def clustering_sse(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum the squared errors of every stored set of centres."""
+    """Sum the squared errors of every stored set of centres.
+
+    One row per model, taken as it is stored and under its own spread.
+    """
     inputs = Inputs(spark, folder)
     models = inputs.start_models()
     errors = profiles.model_errors(inputs.label(inputs.cells(), models), models)
@@ -51,34 +69,54 @@ def clustering_sse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile and rank the clusters of every stored set of centres."""
+    """Profile and rank the clusters of every stored set of centres.
+
+    One row per model and cluster that has questions: size, dominant language, its share and the
+    median score, by which the clusters are ranked.
+    """
     ranked = profiles.rank_clusters(_stored_profiles(Inputs(spark, folder)))
     return ranked.select(*CLUSTER, "report_rank", *profiles.PROFILE_COLUMNS)
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the questions in each cluster of every stored set of centres."""
+    """Count the questions in each cluster of every stored set of centres.
+
+    Gives ``model_name, slot, size`` of the clusters that have any.
+    """
     inputs = Inputs(spark, folder)
     return profiles.cluster_sizes(inputs.label(inputs.cells(), inputs.start_models()))
 
 
 def cluster_dominant_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Name the most frequent language in each of those clusters."""
+    """Name the most frequent language in each cluster of every stored set of centres.
+
+    Gives ``model_name, slot, language``. Of equally frequent languages the first listed wins.
+    """
     return _stored_profiles(Inputs(spark, folder)).select(*CLUSTER, "language")
 
 
 def cluster_language_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the most frequent language's share of each of those clusters, in whole percent."""
+    """Give the dominant language's share of each cluster of every stored set of centres.
+
+    Gives ``model_name, slot, language_pct``, truncated so that 2 of 3 is 66.
+    """
     return _stored_profiles(Inputs(spark, folder)).select(*CLUSTER, "language_pct")
 
 
 def cluster_median_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the exact median score of each of those clusters."""
+    """Give the exact median score of each cluster of every stored set of centres.
+
+    Gives ``model_name, slot, median_score``. Between two middle scores it is their truncated mean.
+    """
     return _stored_profiles(Inputs(spark, folder)).select(*CLUSTER, "median_score")
 
 
 def cluster_language_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which languages share a cluster when a spread of 10 lets them mix."""
+    """Show which languages share a cluster when a spread of 10 lets them mix.
+
+    One row per fitted cluster and language in it, with that language's questions and share, and
+    whether it is ``dominant``.
+    """
     inputs = Inputs(spark, folder)
     histogram = inputs.histogram()
     model = kmeans.fit(histogram, inputs.start_model("spread10", FitSettings(spread=10)))
@@ -87,7 +125,11 @@ def cluster_language_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the default fit's report as a table and as text, and return the text's lines."""
+    """Publish the default fit's report as a table and as text, and return the text's lines.
+
+    Three lines of heading, then one per cluster, highest median first. Only the table has the
+    percentage.
+    """
     inputs = Inputs(spark, folder)
     histogram, model = inputs.default_fit()
     slots = profiles.slot_profiles(histogram, [model], inputs.languages)
@@ -95,20 +137,31 @@ def write_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_score_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe each cluster of the default fit by its range and quartiles of scores."""
+    """Describe each cluster of the default fit by its range and quartiles of scores.
+
+    One row per cluster. ``sse_share`` shows which clusters the model's error comes from.
+    """
     histogram, model = Inputs(spark, folder).default_fit()
     return profiles.score_bands(label_cells(histogram, [model])).drop("model_name")
 
 
 def cluster_exemplars(spark: SparkSession, folder: str) -> DataFrame:
-    """Pick the three questions nearest to each centre of the default fit."""
+    """Pick the three questions nearest to each centre of the default fit.
+
+    They are the ones to read to see what a cluster is about. Among equally near questions the
+    lowest ids win.
+    """
     inputs = Inputs(spark, folder)
     picked = with_axis(exemplars(*_points_and_fit(inputs)), inputs.languages)
     return picked.select("slot", "exemplar_rank", "qid", "language", "y", "dist2")
 
 
 def cluster_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the 100 questions that the default fit explains worst."""
+    """Find the 100 questions that the default fit explains worst.
+
+    Ranked by squared distance to their centre. ``error_share`` is a question's part of the whole
+    error.
+    """
     inputs = Inputs(spark, folder)
     picked = with_axis(outliers(*_points_and_fit(inputs)), inputs.languages)
     return picked.select("outlier_rank", "qid", "language", "y", "slot", "dist2", "error_share")

@@ -12,28 +12,44 @@ from answerscape.sources.dump import read_lines
 
 
 def scan_posting_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the dump's text files in parallel, one row per line."""
+    """Read the dump's text files in parallel, one row per line.
+
+    Gives ``file_name, line_text``; nothing is parsed or left out.
+    """
     return read_lines(spark, Inputs(spark, folder).dump())
 
 
 def validate_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for each file whether a strict run would accept it, and where it first goes wrong."""
+    """Tell for each file whether a strict run would accept it, and where it first goes wrong.
+
+    One row per file, with its lines counted by kind. Malformed lines and answers without a parent
+    are the bad ones.
+    """
     return validation.file_verdicts(validation.count_lines(Inputs(spark, folder).posting_lines))
 
 
 def bad_line_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each file's bad lines by what is wrong with them, to help mend the export."""
+    """Count each file's bad lines by what is wrong with them, to help mend the export.
+
+    One row per file and ``reason``, with the ``first_line`` to look at.
+    """
     return validation.bad_line_reasons(validation.count_lines(Inputs(spark, folder).posting_lines))
 
 
 def parse_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the dump as typed posts, with malformed lines in quarantine."""
+    """Ingest the dump as typed posts, with malformed lines in quarantine.
+
+    One row per well-formed line, with its ``file_name``. Posts are not checked against each other.
+    """
     inputs = Inputs(spark, folder)
     return ingest.ingest_dump(spark, inputs.dump(), inputs.scratch("ingest"))
 
 
 def prepare_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Store one point for each of the dump's answered questions in a listed language."""
+    """Store one point for each of the dump's answered questions in a listed language.
+
+    Gives ``qid, language, x, y`` as stored. A thread may be spread over any number of files.
+    """
     inputs = Inputs(spark, folder)
     settings = AnalysisSettings(inputs.languages)
     return ingest.prepare_points(spark, inputs.dump(), inputs.scratch("points"), settings)

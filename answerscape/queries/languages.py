@@ -10,36 +10,58 @@ from answerscape.queries.inputs import Inputs
 
 
 def language_answer_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare languages by their questions, how often those are answered, and how well."""
+    """Compare languages by their questions, how often those are answered, and how well.
+
+    One row per listed language, even if nobody asks about it. Repeated rows count once.
+    """
     inputs = Inputs(spark, folder)
     return statistics.answer_stats(inputs.postings, inputs.languages)
 
 
 def language_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each language's exact distribution of best answer scores."""
+    """Give each language's exact distribution of best answer scores.
+
+    One row per language and score that occurs. Any percentile can be read off ``cumulative_share``.
+    """
     inputs = Inputs(spark, folder)
     return statistics.score_distribution(inputs.cells(), inputs.languages)
 
 
 def top_questions_per_language(spark: SparkSession, folder: str) -> DataFrame:
-    """List each language's ten best-answered questions, with the answer that earned the score."""
+    """List each language's ten best-answered questions, with the answer that earned the score.
+
+    One row per language and ``question_rank``. Ties go to the lowest id, among questions and among
+    answers.
+    """
     inputs = Inputs(spark, folder)
     return statistics.top_questions(inputs.postings, inputs.languages)
 
 
 def accepted_versus_best(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell per language how often the accepted answer is also the highest-scored one."""
+    """Tell per language how often the accepted answer is also the highest-scored one.
+
+    An accepted id counts only if it is one of the question's own answers. ``mean_gap`` is how far
+    its score falls short on average.
+    """
     inputs = Inputs(spark, folder)
     return statistics.accepted_versus_best(inputs.postings, inputs.languages)
 
 
 def language_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Track each language's share of new questions and its rank month by month."""
+    """Track each language's share of new questions and its rank month by month.
+
+    One row per UTC month and listed language, from the feed's inserts. ``growth`` compares with the
+    month before.
+    """
     inputs = Inputs(spark, folder)
     return statistics.monthly_trends(inputs.posting_changes, inputs.languages)
 
 
 def unlisted_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the tags that the language list misses, and tell misspelt languages from new topics."""
+    """Find the tags that the language list misses, and tell misspelt languages from new topics.
+
+    One row per such tag of an answered question. ``likely_language`` is set where only case or
+    outer spaces differ.
+    """
     inputs = Inputs(spark, folder)
     return statistics.unlisted_tags(high_scores(inputs.postings), inputs.languages)

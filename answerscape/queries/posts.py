@@ -11,55 +11,91 @@ from answerscape.queries.inputs import Inputs
 
 
 def select_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """List the question rows under their own id."""
+    """List the question rows under their own id.
+
+    Gives ``qid, accepted_answer, question_score, tag``, repeats included.
+    """
     return threads.select_questions(Inputs(spark, folder).postings)
 
 
 def select_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """List the answer rows under their question's id."""
+    """List the answer rows under their question's id.
+
+    Gives ``qid, answer_id, answer_score``, repeats included. Answers without a parent are left out.
+    """
     return threads.select_answers(Inputs(spark, folder).postings)
 
 
 def split_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Store questions and answers apart, both keyed by question id."""
+    """Store questions and answers apart, both keyed by question id.
+
+    One row per stored post, with its ``kind``. Nothing is merged, and an answer's question need not
+    exist.
+    """
     inputs = Inputs(spark, folder)
     return ingest.split_postings(inputs.postings, inputs.scratch("split"))
 
 
 def join_question_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair every question row with each of its answer rows."""
+    """Pair every question row with each of its answer rows.
+
+    Repeated rows on either side multiply. Unanswered questions and answers without a question give
+    no pair.
+    """
     return threads.join_question_answers(Inputs(spark, folder).postings)
 
 
 def group_threads(spark: SparkSession, folder: str) -> DataFrame:
-    """Gather each answered question with all its answers, in pages of 1000."""
+    """Gather each answered question with all its answers, in pages of 1000.
+
+    One row per question and ``page``, with parallel arrays of answer ids and scores. Paging keeps a
+    row small however long its thread is.
+    """
     return paging.group_threads(Inputs(spark, folder).postings)
 
 
 def high_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each answered question the score of its best answer, at least 0."""
+    """Give each answered question the score of its best answer, at least 0.
+
+    One row per question id, whatever its tag. Neither its own score nor which answer it accepted
+    plays a part.
+    """
     return threads.high_scores(Inputs(spark, folder).postings)
 
 
 def encode_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each question of a listed language, answered or not, that language's position."""
+    """Give each question of a listed language, answered or not, that language's position.
+
+    Gives ``qid, tag, lang_index``. Only a tag that is spelled exactly like the language counts.
+    """
     inputs = Inputs(spark, folder)
     questions = threads.distinct_questions(inputs.postings)
     return points.encode_language(questions, inputs.languages).select("qid", "tag", "lang_index")
 
 
 def question_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn each answered question of a listed language into a point (language, best score)."""
+    """Turn each answered question of a listed language into a point (language, best score).
+
+    Gives ``qid, language, x, y``, the input of every fit. Questions with equal values stay separate
+    rows.
+    """
     inputs = Inputs(spark, folder)
     return points.vectorize(inputs.points(), inputs.languages)
 
 
 def point_count_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the questions that give a point, and account for all that don't."""
+    """Count the questions that give a point, and account for all that don't.
+
+    Always four rows: ``point``, ``unanswered``, ``no_tag`` and ``unlisted_tag``. They add up to the
+    question ids.
+    """
     inputs = Inputs(spark, folder)
     return points.question_outcomes(inputs.postings, inputs.languages)
 
 
 def posting_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ids that are repeated, conflicting, of another type or badly linked."""
+    """List the ids that are repeated, conflicting, of another type or badly linked.
+
+    One row per ``id`` and ``fault``, with the number of its rows that are affected.
+    """
     return posting_faults(Inputs(spark, folder).postings)

@@ -14,21 +14,31 @@ _DRAW_COLUMNS = ("language", "draw", "qid", "x", "y")
 
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw 45 different questions from every language that has that many."""
+    """Draw 45 different questions from every language that has that many.
+
+    One row per language and ``draw``. All of a language's points have the same chance.
+    """
     inputs = Inputs(spark, folder)
     drawn = sampling.stratified_sample(inputs.points(), PER_LANGUAGE)
     return with_axis(drawn, inputs.languages).select(*_DRAW_COLUMNS)
 
 
 def stratified_oversample(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring each rare language up to the average size by drawing with replacement."""
+    """Bring each rare language up to the average size by drawing with replacement.
+
+    One row per language and ``draw``. A question may come several times or not at all; languages of
+    average size or more give no rows.
+    """
     inputs = Inputs(spark, folder)
     drawn = sampling.stratified_oversample(inputs.points(), len(inputs.languages))
     return with_axis(drawn, inputs.languages).select(*_DRAW_COLUMNS)
 
 
 def seed_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw 45 questions of every language as the starting centres of a fit."""
+    """Draw 45 questions of every language as the starting centres of a fit.
+
+    One row per ``slot``, naming the drawn question. Fails if a language has no point to draw.
+    """
     inputs = Inputs(spark, folder)
     total = PER_LANGUAGE * len(inputs.languages)
     seeds = seeding.seed_centroids(inputs.points(), inputs.languages, total)
@@ -38,22 +48,36 @@ def seed_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_cluster_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the median and upper score quantiles around each stored centre."""
+    """Estimate the median and upper score quantiles around each stored centre.
+
+    One row per cluster of the default model's unfitted centres: its exact ``size`` and ``p50, p90,
+    p99``.
+    """
     inputs = Inputs(spark, folder)
     return sketches.cluster_quantiles(inputs.label(inputs.points(), [inputs.default_start()]))
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the distinct posts, threads and tags of each kind of post."""
+    """Estimate the distinct posts, threads and tags of each kind of post.
+
+    One row per ``kind`` and one for ``all``. A cheap way to size up the input before a run.
+    """
     return sketches.distinct_counts(Inputs(spark, folder).postings)
 
 
 def approx_hot_threads(spark: SparkSession, folder: str) -> DataFrame:
-    """Spot the questions that hold a thousandth of all answers or more."""
+    """Spot the questions that hold a thousandth of all answers or more.
+
+    None of those is missed, though some slightly smaller ones may be listed too. These are the keys
+    that would skew a join.
+    """
     return sketches.hot_threads(Inputs(spark, folder).postings)
 
 
 def sampled_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Preview the sizes of the stored centres' clusters from one thread in ten."""
+    """Preview the sizes of the stored centres' clusters from one thread in ten.
+
+    One row per slot of the default model, with the points ``sampled`` and the ``estimated_size``.
+    """
     inputs = Inputs(spark, folder)
     return sketches.sampled_cluster_sizes(inputs.postings, inputs.languages, inputs.default_start())

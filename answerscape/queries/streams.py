@@ -16,7 +16,10 @@ from answerscape.streaming.replay import replay_dump, replay_feed, replay_shuffl
 
 
 def stream_ingest_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the dump's files exactly once as they land in a folder."""
+    """Ingest the dump's files exactly once as they land in a folder.
+
+    Ends with the rows of ``parse_postings``, however the files are batched.
+    """
     inputs = Inputs(spark, folder)
     job = IngestPostings(spark, inputs.scratch("ingest"))
     replay_dump(inputs.posting_lines, job)
@@ -24,7 +27,11 @@ def stream_ingest_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_merge_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the current state of every changed post, despite late and repeated changes."""
+    """Keep the current state of every changed post, despite late and repeated changes.
+
+    One row per id in the feed, from its latest change. A deleted post keeps a row that is marked
+    ``deleted``.
+    """
     inputs = Inputs(spark, folder)
     job = MergePostings(spark, inputs.scratch("merge"))
     replay_feed(inputs.posting_changes, job)
@@ -32,7 +39,10 @@ def stream_merge_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_high_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each question's best answer score current while posts arrive in any order."""
+    """Keep each question's best answer score current while posts arrive in any order.
+
+    Ends with ``qid, tag, high_score`` of each answered question, as ``high_score`` gives them.
+    """
     inputs = Inputs(spark, folder)
     job = HighScores(spark, inputs.scratch("scores"))
     replay_shuffled(inputs.postings, job)
@@ -40,7 +50,11 @@ def stream_high_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_question_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Match new questions with the answers that they get within seven days."""
+    """Match new questions with the answers that they get within seven days.
+
+    One row per pair of inserts, with the ``wait_seconds`` between them. Changes logged over a day
+    late are left out.
+    """
     inputs = Inputs(spark, folder)
     job = QuestionAnswers(spark, inputs.scratch("matches"))
     replay_feed(inputs.posting_changes, job)
@@ -48,7 +62,11 @@ def stream_question_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_language_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each language's new, edited and deleted questions per day, late changes apart."""
+    """Count each language's new, edited and deleted questions per day, late changes apart.
+
+    One row per UTC day and language with a change. Late means logged more than a day after it was
+    made.
+    """
     inputs = Inputs(spark, folder)
     job = LanguageActivity(spark, inputs.scratch("activity"), inputs.languages)
     replay_feed(inputs.posting_changes, job)
@@ -56,7 +74,10 @@ def stream_language_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the report of the stored default centres current while the posts change."""
+    """Keep the report of the stored default centres current while the posts change.
+
+    One row per cluster that has questions after the last change, with its profile.
+    """
     inputs = Inputs(spark, folder)
     job = ClusterReport(
         spark, inputs.scratch("report"), inputs.postings, inputs.languages, inputs.default_start()
@@ -66,7 +87,11 @@ def stream_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """Let the default centres follow the feed, by one k-means step for each month."""
+    """Let the default centres follow the feed, by one k-means step for each month.
+
+    One row per month and slot, with the centre after that month's step and the ``points`` that
+    existed then.
+    """
     inputs = Inputs(spark, folder)
     job = MonthlyKMeans(spark, inputs.scratch("kmeans"), inputs.languages, inputs.default_start())
     replay_feed(inputs.posting_changes, job)

@@ -13,13 +13,19 @@ from answerscape.queries.inputs import K_SWEEP, TUNING, Inputs
 
 
 def sse_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the stored model of each k, and give the curve of their squared errors."""
+    """Fit the stored model of each k, and give the curve of their squared errors.
+
+    One row per model. The error need not fall with k, since each fit ends in a local optimum.
+    """
     histogram, models = Inputs(spark, folder).study_fits(K_SWEEP)
     return model_errors(label_cells(histogram, models), models).drop("points")
 
 
 def select_k(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose k from that curve by each of the two elbow rules."""
+    """Choose k from the curve of squared errors by each of the two elbow rules.
+
+    One row per ``rule``, with the ``k`` that it picks and the error there.
+    """
     inputs = Inputs(spark, folder)
     starts = inputs.start_models(K_SWEEP)
     selection.require_curve(len(starts))
@@ -29,24 +35,39 @@ def select_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare spreads and stopping rules by error and by how well languages stay apart."""
+    """Compare spreads and stopping rules by error and by how well languages stay apart.
+
+    One row per model of the tuning study. ``purity`` is the share of questions that are of their
+    cluster's dominant language.
+    """
     histogram, models = Inputs(spark, folder).study_fits(TUNING)
     return model_purity(label_cells(histogram, models), models).drop("k")
 
 
 def silhouette_by_k(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each k by its exact mean silhouette over all questions."""
+    """Score each k by its exact mean silhouette over all questions.
+
+    One row per model. Near 1, questions are much closer to their own cluster than to any other.
+    """
     scores = evaluation.silhouettes(*Inputs(spark, folder).study_fits(K_SWEEP))
     return scores.select("model_name", "k", "clusters", "silhouette")
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how far the fits for different k agree on which questions belong together."""
+    """Measure how far the fits for different k agree on which questions belong together.
+
+    One row per two models, with their adjusted Rand index: 1 for the same grouping, about 0 for
+    unrelated ones.
+    """
     return evaluation.adjusted_rand(*Inputs(spark, folder).study_fits(K_SWEEP))
 
 
 def holdout_sse(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each k's error on the posts it was fitted to with its error on the raw dump."""
+    """Compare each k's error on the posts it was fitted to with its error on the raw dump.
+
+    One row per model, with the mean squared error on each. A wide gap means that the centres are
+    tailored to single questions.
+    """
     inputs = Inputs(spark, folder)
     histogram, models = inputs.study_fits(K_SWEEP)
     holdout = inputs.dump_cells()
@@ -57,6 +78,9 @@ def holdout_sse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bootstrap_cluster_stability(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit the default model on 30 resamples, to tell stable clusters from accidents."""
+    """Refit the default model on 30 resamples, to tell stable clusters from accidents.
+
+    One row per cluster, with how closely and how often the refits bring it back.
+    """
     inputs = Inputs(spark, folder)
     return cluster_stability(inputs.histogram(), inputs.default_start())

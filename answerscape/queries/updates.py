@@ -17,7 +17,10 @@ from answerscape.sources.model_store import ModelStore
 
 
 def merge_posting_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the posts, merge the feed of changes into them, and return the merged table."""
+    """Store the posts, merge the feed of changes into them, and return the merged table.
+
+    An id's latest change replaces or deletes all its stored rows; other ids stay as they are.
+    """
     inputs = Inputs(spark, folder)
     posts = maintenance.postings_table(spark, inputs.scratch("postings"))
     posts.replace(inputs.postings)
@@ -26,7 +29,10 @@ def merge_posting_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the points, update them from the feed, and list those added, removed or moved."""
+    """Store the points, update them from the feed, and list those added, removed or moved.
+
+    One row per question whose point is different now, with its old and new coordinates.
+    """
     inputs = Inputs(spark, folder)
     points = maintenance.points_table(spark, inputs.scratch("points"))
     points.replace(vectorize(inputs.points(), inputs.languages))
@@ -36,7 +42,10 @@ def refresh_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refit_after_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the default fit, refit it to the changed posts, and show how far its centres drift."""
+    """Save the default fit, refit it to the changed posts, and show how far its centres drift.
+
+    One row per slot, with the saved centre, the new one and their squared distance.
+    """
     inputs = Inputs(spark, folder)
     store = ModelStore(spark, inputs.scratch("model"))
     models.train(inputs.histogram(), inputs.default_start(), inputs.languages, store)
@@ -54,7 +63,11 @@ def refit_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """Count how the changes move questions between the clusters of the default fit."""
+    """Count how the changes move questions between the clusters of the default fit.
+
+    One row per ``old_slot`` and ``new_slot``, where -1 stands for having no point. The centres stay
+    put.
+    """
     inputs = Inputs(spark, folder)
     moves = checkpoint(changes.cell_moves(inputs.points(), inputs.changed_points()))
     model = fit(Histogram.of_cells(changes.cells_before(moves)), inputs.default_start())
@@ -62,7 +75,11 @@ def cluster_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the sweep over k after ten steps, then finish it from the saved progress alone."""
+    """Stop the sweep over k after ten steps, then finish it from the saved progress alone.
+
+    One row per model and slot, with the centre at the stop and at the end, which is that of an
+    unbroken fit.
+    """
     inputs = Inputs(spark, folder)
     sweep = (inputs.postings, inputs.start_models(K_SWEEP), inputs.languages)
     progress = inputs.scratch("sweep")
@@ -80,7 +97,10 @@ def resume_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_new_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the default fit, and label the raw dump's questions with the saved copy."""
+    """Save the default fit, and label the raw dump's questions with the saved copy.
+
+    One row per point of the dump, with its cluster and what that cluster looked like in training.
+    """
     inputs = Inputs(spark, folder)
     store = ModelStore(spark, inputs.scratch("model"))
     models.train(inputs.histogram(), inputs.default_start(), inputs.languages, store)
@@ -89,6 +109,10 @@ def label_new_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Test whether the dump's questions score like the stored ones, before a model is reused."""
+    """Test whether the dump's questions score like the stored ones, before a model is reused.
+
+    One row per language that has points, with the ``distance`` between the two distributions and
+    whether it has ``drifted``.
+    """
     inputs = Inputs(spark, folder)
     return inputs.by_language(drift.score_drift(inputs.cells(), inputs.dump_cells()))

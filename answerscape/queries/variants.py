@@ -30,7 +30,11 @@ _START_AND_END = ("start_x", "start_y", "cx", "cy")
 
 
 def best_of_restarts(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit from five random starts, and save the model with the least error."""
+    """Fit from five random starts, and save the model with the least error.
+
+    One row per ``run_no`` and slot, with the start, the fitted centre, the run's error and whether
+    it ``is_best``.
+    """
     inputs = Inputs(spark, folder)
     store = ModelStore(spark, inputs.scratch("model"))
     runs = models.best_of_restarts(inputs.histogram(), store, AnalysisSettings(inputs.languages))
@@ -38,7 +42,11 @@ def best_of_restarts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def well_spread_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit from 150 distinct starting centres, placed where they lower the error most."""
+    """Fit from 150 distinct starting centres, placed where they lower the error most.
+
+    One row per slot. A random start spends most centres on the same few low scores; this one gets a
+    smaller error from fewer.
+    """
     inputs = Inputs(spark, folder)
     histogram = inputs.histogram()
     model = fit(histogram, well_spread_start(histogram, "well_spread", WELL_SPREAD_CENTRES))
@@ -47,7 +55,11 @@ def well_spread_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_tag_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster by the twenty commonest tags in the data instead of the listed languages."""
+    """Cluster by the twenty commonest tags in the data instead of the listed languages.
+
+    One row per slot, with the tag that it was drawn from, its start, its fitted centre, size and
+    median score.
+    """
     cells = checkpoint(tag_cells(high_scores(Inputs(spark, folder).postings)))
     tags = commonest_tags(cells, TOP_TAGS)
     histogram = Histogram.of_cells(encode_language(cells, tags).drop("tag"))
@@ -58,14 +70,21 @@ def top_tag_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmedians_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the default model with medians, so that a few very high scores don't drag it."""
+    """Fit the default model with medians, so that a few very high scores don't drag it.
+
+    Gives the columns of ``kmeans_fit``. Nearness is by Manhattan distance.
+    """
     inputs = Inputs(spark, folder)
     model = fit(inputs.histogram(), inputs.start_model(DEFAULT_MODEL, FitSettings(medians=True)))
     return centre_table(spark, [model]).select("slot", "cx", "cy", "iterations", "converged")
 
 
 def minibatch_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the default model from small random batches of threads, and estimate its clusters."""
+    """Fit the default model from small random batches of threads, and estimate its clusters.
+
+    One row per slot, with its centre. Size and error are estimated for all questions from the
+    largest batch.
+    """
     inputs = Inputs(spark, folder)
     batches = list(nested_batches(inputs.postings, inputs.languages))
     model = fit_minibatch(batches, inputs.default_start())
@@ -75,18 +94,29 @@ def minibatch_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bisecting_score_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    """Split each language's scores into a hierarchy of up to sixteen tiers."""
+    """Split each language's scores into a hierarchy of up to sixteen tiers.
+
+    One row per language and ``node``. Node 1 holds all its questions, and node n splits into 2n and
+    2n + 1 where that lowers the error most.
+    """
     inputs = Inputs(spark, folder)
     return inputs.by_language(score_tiers(inputs.cells()))
 
 
 def score_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn soft low, middle and high score groups for each language, on the log scale."""
+    """Learn soft low, middle and high score groups for each language, on the log scale.
+
+    One row per language and ``component``: a normal distribution of ``ln(1 + y)`` and its weight.
+    Languages with under three points are left out.
+    """
     inputs = Inputs(spark, folder)
     return inputs.by_language(score_mixtures(inputs.histogram()))
 
 
 def thread_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Group questions of any tag by their score, best answer score and number of answers."""
+    """Group questions of any tag by their score, best answer score and number of answers.
+
+    One row per answered question, with those three figures and a ``cluster_no`` from 0 to 7.
+    """
     inputs = Inputs(spark, folder)
     return models.cluster_thread_shapes(inputs.postings, inputs.scratch("shapes"))

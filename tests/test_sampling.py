@@ -11,7 +11,7 @@ from answerscape.operators import sampling, seeding
 from answerscape.operators.points import Histogram
 from answerscape.queries import samples
 from tests import brute_force
-from tests.helpers import grouped, histogram_of, points_of, rows
+from tests.helpers import failing, grouped, histogram_of, points_of, rows
 
 
 def language_sizes(truth):
@@ -97,7 +97,7 @@ def test_starts_from_the_histogram_draw_points_not_values(spark, k):
     assert shares == pytest.approx({0: 0.7, 5: 0.2, 9: 0.1}, abs=0.02)
 
 
-def test_draws_depend_on_the_seed_but_not_on_the_order_of_the_rows(spark):
+def test_draws_depend_on_the_seed_but_not_on_row_order_or_retries(spark):
     def draws(points, seed):
         (start,) = seeding.draw_starts(Histogram.of_points(points), [seeding.Draw("a", 9, seed)])
         return (
@@ -110,4 +110,5 @@ def test_draws_depend_on_the_seed_but_not_on_the_order_of_the_rows(spark):
     points = points_of(spark, [*((0, y) for y in range(200)), *((1, y) for y in range(6))])
     first = draws(points, 1)
     assert draws(points.repartition(7).sortWithinPartitions(F.desc("qid")), 1) == first
+    assert draws(failing(points, attempts=1), 1) == first
     assert all(other != same for other, same in zip(draws(points, 2), first))
