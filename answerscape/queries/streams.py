@@ -7,12 +7,13 @@ is returned at the end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from answerscape.queries.inputs import Inputs
 from answerscape.streaming.activity import LanguageActivity, QuestionAnswers
 from answerscape.streaming.clusters import ClusterReport, MonthlyKMeans
 from answerscape.streaming.posts import HighScores, IngestPostings, MergePostings
-from answerscape.streaming.replay import replay_dump, replay_feed, replay_shuffled
+from answerscape.streaming.replay import replay, replay_dump, replay_feed
 
 
 def stream_ingest_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def stream_high_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = Inputs(spark, folder)
     job = HighScores(spark, inputs.scratch("scores"))
-    replay_shuffled(inputs.postings, job)
+    replay(inputs.postings, job, order=F.col("id"))
     return job.result()
 
 

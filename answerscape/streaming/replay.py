@@ -12,9 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.functions.draws import random_below
 from answerscape.session import scratch_folder
-from answerscape.settings import SEED
 from answerscape.sources.dump import stream_lines, write_lines
 from answerscape.sources.folders import Folder
 from answerscape.sources.tables import stream_table
@@ -22,7 +20,7 @@ from answerscape.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-# Deliveries of the feed differ in size by about a hundredth of its rows at most.
+# The border between two deliveries is off by at most a hundredth of the rows.
 _BORDER_ACCURACY = 100
 
 
@@ -36,20 +34,16 @@ def replay_dump(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES)
 
 
 def replay_feed(changes: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Deliver the change feed in the order of ``logged_at``, in parts of about equal size."""
-    logged = F.unix_micros("logged_at")
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    (ends,) = changes.agg(F.percentile_approx(logged, shares, _BORDER_ACCURACY)).first()
-    replay(changes, job, sum(((logged > end).cast("int") for end in ends or []), F.lit(0)))
-
+    """Deliver the change feed in the order of ``logged_at``."""
+    replay(changes, job, F.unix_micros("logged_at"), deliveries)
 
-def replay_shuffled(rows: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Deliver rows that have no order of their own in a random one."""
-    replay(rows, job, random_below(F.lit(deliveries), SEED, *rows.columns))
 
+def replay(rows: DataFrame, job: StreamJob, order: Column, deliveries: int = DELIVERIES) -> None:
+    """Deliver rows as Parquet files, by ascending ``order`` and in parts of about equal size."""
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    (ends,) = rows.agg(F.percentile_approx(order, shares, _BORDER_ACCURACY)).first()
+    delivery = sum(((order > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
 
-def replay(rows: DataFrame, job: StreamJob, delivery: Column) -> None:
-    """Deliver rows as Parquet files, in the order of ``delivery``, a number from 0."""
     staging = Folder(job.spark, scratch_folder(job.spark, "staging"))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging.path)
     parts = sorted(_partitions(staging), key=lambda part: int(part.path.rpartition("=")[2]))

@@ -5,6 +5,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from answerscape import schemas
 from answerscape.sources.dump import stream_lines
@@ -13,8 +14,10 @@ from answerscape.sources.tables import stream_table
 from answerscape.streaming.activity import LanguageActivity, QuestionAnswers
 from answerscape.streaming.clusters import ClusterReport, MonthlyKMeans
 from answerscape.streaming.posts import HighScores, IngestPostings, MergePostings
-from tests.helpers import changes_of, model_of, postings_of, rows, write_dump
-from tests.made_up import answer, change, question
+from answerscape.streaming.replay import replay
+from tests import brute_force
+from tests.helpers import changes_of, in_order, model_of, postings_of, rows, write_dump
+from tests.made_up import answer, awkward_tables, change, question
 
 LANGUAGES = ("Java", "Go")
 CENTRES = model_of([(0, 0), (0, 10), (50_000, 0)])
@@ -86,6 +89,26 @@ def test_an_answer_counts_however_early_it_comes(spark, tmp_path, folder):
     assert after(question(1, "Go", score=2), answer(6, 5, -4)) == [(1, "Go", 7), (5, "Java", 0)]
 
 
+def test_scores_and_reports_end_the_same_when_rows_come_in_random_order(spark, tmp_path):
+    tables = awkward_tables()
+    posts, changes = tables["postings"], tables["posting_changes"]
+    postings, at_random = postings_of(spark, posts), F.xxhash64("id", "score", "tag")
+
+    scores = HighScores(spark, str(tmp_path / "scores"))
+    replay(postings, scores, at_random, deliveries=4)
+    assert scores.table.latest() == 3
+    assert rows(scores.result()) == in_order(
+        (qid, thread.question.tag, brute_force.high_score(thread))
+        for qid, thread in brute_force.threads(posts).items()
+    )
+
+    report = ClusterReport(spark, str(tmp_path / "report"), postings, LANGUAGES, CENTRES)
+    replay(changes_of(spark, changes), report, at_random)
+    values = list(brute_force.points(brute_force.merged(posts, changes), LANGUAGES).values())
+    profiles = enumerate(brute_force.profiles(values, CENTRES.centres, LANGUAGES))
+    assert rows(report.result()) == [(slot, *profile) for slot, profile in profiles if profile[0]]
+
+
 def test_an_old_change_undoes_no_newer_one_even_after_a_crash(spark, folder, deliver, crash):
     newer = [change(3, "delete", question(1), day=9), change(4, "update", answer(2, 1, 8), day=9)]
     older = [change(1, "insert", question(1)), change(2, "update", answer(2, 1, 5), day=9)]
