@@ -1,7 +1,7 @@
 """The only ways in which small tables leave or enter Spark, each behind a size check.
 
-Settings, centres and per-language totals are small by nature. Posts, points and score histograms
-are not, and never pass through here.
+Settings, centres, hot keys and per-language totals are small by nature. Posts, points and score
+histograms are not, and are never collected.
 """
 
 from __future__ import annotations

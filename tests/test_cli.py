@@ -3,8 +3,9 @@
 import pytest
 
 from answerscape.cli import main
-from tests.helpers import changes_of, postings_of, rows, write_dump
-from tests.made_up import answer, as_line, change, question, threads_scoring
+from answerscape.schemas import POST_COLUMNS
+from tests.helpers import changes_of, in_order, postings_of, rows, write_dump
+from tests.made_up import answer, as_line, change, question, threads_scoring, write_tables
 
 POSTS = threads_scoring({"Java": [0, 2, 100], "Go": [7]})
 LANGUAGES = ("--languages", "Java", "Go")
@@ -33,6 +34,20 @@ def test_each_command_writes_its_tables(run, tmp_path, command, tables):
     assert {table.name for table in (tmp_path / "out").iterdir()} == tables
 
 
+def test_ingest_stores_every_post(spark, run, tmp_path):
+    assert run("ingest", "--strict") == 0
+    stored = spark.read.parquet(str(tmp_path / "out" / "ingested" / "status=post"))
+    assert rows(stored, *POST_COLUMNS) == in_order(POSTS)
+
+
+def test_a_replay_starts_from_the_named_centres(spark, run, tmp_path):
+    centres = [("mine", 4, 0, 0), ("mine", 9, 0, 90), ("mine", 7, 50_000, 0), ("other", 0, 0, 0)]
+    tables = write_tables(tmp_path, {"start_centres": centres})
+    assert run("replay", *LANGUAGES, "--tables", tables, "--start", "mine") == 0
+    report = spark.read.parquet(str(tmp_path / "out" / "report"))
+    assert rows(report, "report_rank", "slot", "cy") == [(1, 9, 100), (2, 7, 7), (3, 4, 1)]
+
+
 def test_a_dump_is_labelled_with_the_languages_and_spread_of_the_saved_model(spark, run, tmp_path):
     assert run("train", *LANGUAGES, "-k", 1, "--spread", 1000, "--model", tmp_path / "model") == 0
     assert run("label", "--model", tmp_path / "model") == 0

@@ -9,7 +9,7 @@ import pytest
 
 from answerscape.bounded import collect_small, local_table
 from answerscape.errors import DataQualityError, SizeLimitError
-from answerscape.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from answerscape.session import CHECKPOINT_SETTING, default_settings, scratch_folder, shared_folder
 from answerscape.sources.model_store import ModelStore
 from answerscape.sources.tables import Tables
 from answerscape.sources.versioned import VersionedTable
@@ -95,6 +95,13 @@ def test_a_table_that_should_be_small_is_never_cut_short(spark):
         collect_small(spark.range(6), "numbers", limit=5)
 
 
+def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {chosen: "3", left_open: "3"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "3")
+    assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("8", None)
+
+
 def test_scratch_folders_lie_in_the_shared_folder_that_the_session_names(spark, tmp_path):
     other = spark.newSession()
     other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
