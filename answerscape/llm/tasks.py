@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from answerscape.llm.arrays import offsets_of, run_starts
+from answerscape.llm.expressions import text_of
 from answerscape.llm.texts import Texts
 
 Value = TypeVar("Value")
@@ -26,11 +27,6 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 1 << 10
 
 
-def text_of(column: str = "text") -> Column:
-    """A column as valid text: null is empty, and a malformed byte is U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast a model of bounded size. A task gets it by calling the result."""
     payload = spark.sparkContext.broadcast(cloudpickle.dumps(value))

@@ -36,11 +36,11 @@ class Texts:
     @classmethod
     def of(cls, values: pa.Array | pa.ChunkedArray) -> Texts:
         """The texts of an Arrow column of strings or bytes. Nulls are empty."""
+        if not len(values):
+            return cls(b"", np.zeros(1, np.int64))
         values = values.cast(pa.large_binary()).fill_null(b"")
         if isinstance(values, pa.ChunkedArray):
             values = values.combine_chunks()
-        if not len(values):
-            return cls(b"", np.zeros(1, np.int64))
         _, offsets, data = values.buffers()
         offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
         return cls(data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0])

@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     load = share(docs.sparkSession, MergeRules.read(model_file))
 
     def prepare():
-        return _Counter(load())
+        return TokenCounter(load())
 
     counts = per_text(prepare, "n_bytes long, n_tokens long", slice_bytes=4 * SLICE_BYTES)
     return with_fields(docs, counts)
@@ -105,7 +105,7 @@ class MergeRules:
         return sum(len(char.encode()) - 1 for char in text if char not in self.ranks)
 
 
-class _Counter:
+class TokenCounter:
     """Cuts texts where no piece can reach across, and merges each distinct segment once."""
 
     def __init__(self, rules: MergeRules) -> None:

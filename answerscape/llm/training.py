@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerscape.bounded import broadcast_if_small
-from answerscape.llm.tasks import text_of
+from answerscape.llm.expressions import text_of
 
 
 def in_fold(folds: int, fold: int) -> Column:
