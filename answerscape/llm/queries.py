@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerscape.llm.decontamination import find_leaks
+from answerscape.llm.embedding_join import embedding_classes
 from answerscape.llm.inputs import read_table, tokenizer_file
+from answerscape.llm.jaccard_join import near_duplicate_classes
 from answerscape.llm.language_id import fit_language_model, identify_languages
 from answerscape.llm.main_text import extract_main_text
 from answerscape.llm.packing import cut_pieces, pack_pieces
 from answerscape.llm.quality import fit_quality_model, score_quality
+from answerscape.llm.repeats import remove_repeats
+from answerscape.llm.sanitisation import TERM, sanitise
+from answerscape.llm.spans import PERSONAL_DATA
 from answerscape.llm.token_counts import count_tokens
 from answerscape.llm.training import in_fold
 
@@ -19,18 +25,55 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 100 bytes that also starts earlier, and sum up each document."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, and which one matches best."""
+    docs = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    best = F.array_position("leaks.score", F.array_max("leaks.score")).cast("int") - 1
+    return docs.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.get("leaks", best).alias("best"),
+    ).select("doc_id", "contaminated", "n_items", "best.*")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page. One row per page."""
     pages = extract_main_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", "n_chars")
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the vectors with a cosine of 0.95 or more, and keep one of each class."""
+    return embedding_classes(read_table(spark, folder, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens. One row per piece of a document."""
     docs = read_table(spark, folder, "documents")
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_ID))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class the documents whose sets of five-word shingles overlap by 80% or more."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count every document's tokens, and mark those that exceed a context of 4096."""
     docs = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(COUNTING_TOKENIZER))
@@ -38,6 +81,25 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Locate every document's personal data, and the terms that would disclose it."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(places, ",")
+
+    base = F.filter("spans", lambda span: span["kind"] != TERM.name)
+    return sanitise(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in PERSONAL_DATA),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality. The labels of a third of the ids are held out."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
