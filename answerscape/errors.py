@@ -7,3 +7,7 @@ class DataQualityError(ValueError):
 
 class SizeLimitError(RuntimeError):
     """A table that has to be small, such as a list of centres, is not."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit that promises a settled result has used up its steps without settling."""

@@ -6,10 +6,16 @@ a key with a seed gives the same draw however the data is laid out.
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from answerscape.functions.constants import constant
+
 _MANTISSA_BITS = 53
+_TABULATED_MEANS = 32
 
 
 def random_bits(seed: int, *key: Column | str) -> Column:
@@ -25,3 +31,22 @@ def random_below(bound: Column, seed: int, *key: Column | str) -> Column:
 def random_fraction(seed: int, *key: Column | str) -> Column:
     """A uniformly distributed double in [0, 1) for each value of ``key``."""
     return F.shiftrightunsigned(random_bits(seed, *key), 64 - _MANTISSA_BITS) / 2.0**_MANTISSA_BITS
+
+
+def random_poisson(mean: Column, seed: int, *key: Column | str) -> Column:
+    """A Poisson-distributed bigint with a positive whole ``mean``, for each value of ``key``.
+
+    Small means invert their tabulated distribution. Larger ones take a normal deviate and correct it
+    for skew (Giles, 2016).
+    """
+    uniform, turn = (random_fraction(seed, *key, F.lit(draw)) for draw in range(2))
+    tables = constant(list(map(_cumulative_poisson, range(_TABULATED_MEANS))), "array<array<double>>")
+    tabulated = F.size(F.filter(F.get(tables, mean.cast("int")), lambda reach: reach <= uniform))
+    normal = F.sqrt(-2 * F.log1p(-uniform)) * F.cos(math.tau * turn)
+    expanded = F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6)
+    return F.when(mean < _TABULATED_MEANS, tabulated).otherwise(F.greatest(expanded, F.lit(0)))
+
+
+def _cumulative_poisson(mean: int) -> list[float]:
+    counts = range(2 * mean + 20)
+    return list(accumulate(math.exp(-mean) * mean**n / math.factorial(n) for n in counts))

@@ -62,7 +62,7 @@ def fit_all(
     while pending := [model for model in current.values() if model.steps_left(pause_after)]:
         separable = [m for m in pending if m.name in apart and lies_on_language_lines(m)]
         if separable and languages_fit_tasks:
-            advanced = advance_by_language(histogram.cells, separable, pause_after)
+            advanced = advance_by_language(histogram, separable, pause_after)
             # Whichever model is still unfinished has come to a step that needs all languages.
             apart = set()
         else:

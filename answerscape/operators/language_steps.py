@@ -1,4 +1,4 @@
-"""Many k-means steps in one Spark job, with the languages in parallel.
+"""Many k-means steps in one Spark job, with the models and their languages in parallel.
 
 Suppose every centre lies on a language's line, and every point is less than one spread from a
 centre of its own language. Then no other language's centre can win it, and the step falls apart
@@ -14,11 +14,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from answerscape.bounded import collect_small
+from answerscape.functions.constants import constant
 from answerscape.model import Model
+from answerscape.operators.points import Histogram
 
+_GROUP = ["model_name", "lang_index"]
 _PATHS = "model_name string, lang_index int, proven_steps int, heights binary"
 _ARROW_PATHS = pa.schema(
     {
@@ -36,33 +39,39 @@ def lies_on_language_lines(model: Model) -> bool:
 
 
 def advance_by_language(
-    cells: DataFrame, models: Sequence[Model], pause_after: int | None = None
+    histogram: Histogram, models: Sequence[Model], pause_after: int | None = None
 ) -> list[Model]:
     """Advance each model until it stops or its languages might interact, which may be at once.
 
     The caller checks that the models lie on language lines and that a language's cells fit a task.
     Cells that have a ``model_name`` are meant for that model alone.
     """
-    key = [name for name in ("model_name", "lang_index") if name in cells.columns]
     work = {
         m.name: (m.centres, m.settings.spread, m.settings.medians, m.steps_left(pause_after))
         for m in models
     }
 
     def walk_language(group: pa.Table) -> pa.Table:
-        owner = group.select(key).slice(0, 1).to_pylist()[0]
+        owner = group.select(_GROUP).slice(0, 1).to_pylist()[0]
+        centres, spread, medians, steps = work[owner["model_name"]]
+        start = centres[centres[:, 0] == owner["lang_index"] * spread, 1]
         line = _ScoreLine(group["y"].to_numpy(), group["weight"].to_numpy())
-        paths = []
-        for name, (centres, spread, medians, steps) in work.items():
-            if owner.get("model_name", name) == name:
-                start = centres[centres[:, 0] == owner["lang_index"] * spread, 1]
-                proven, path = line.walk(start, steps, spread, medians)
-                heights = np.array(path, dtype=np.int64).tobytes()
-                paths.append(dict(owner, model_name=name, proven_steps=proven, heights=heights))
-        return pa.Table.from_pylist(paths, _ARROW_PATHS)
-
+        proven, path = line.walk(start, steps, spread, medians)
+        walked = {"proven_steps": proven, "heights": np.array(path, dtype=np.int64).tobytes()}
+        return pa.Table.from_pylist([owner | walked], _ARROW_PATHS)
+
+    cells, names = histogram.cells, constant(list(work), "array<string>")
+    if "model_name" in cells.columns:
+        cells = cells.where(F.array_contains(names, F.col("model_name")))
+    else:
+        cells = cells.withColumn("model_name", F.explode(names))
+    # The work lies in the steps, not in the bytes. Spark merges no partitions whose number is given.
+    tasks = min(len(models) * len(histogram.sizes), histogram.spark.sparkContext.defaultParallelism)
+    groups = cells.repartition(max(tasks, 1), *_GROUP).groupBy(*_GROUP)
+
+    # One row for each model and language.
     paths = defaultdict(list)
-    for path in collect_small(cells.groupBy(*key).applyInArrow(walk_language, _PATHS), "paths"):
+    for path in groups.applyInArrow(walk_language, _PATHS).collect():
         paths[path.model_name].append(path)
     return [_follow(model, paths[model.name], pause_after) for model in models]
 

@@ -12,13 +12,12 @@ it stands in for.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.bounded import broadcast_if_small, collect_small
-from answerscape.functions.draws import random_below
+from answerscape.bounded import broadcast_if_small
+from answerscape.functions.draws import random_fraction
 from answerscape.functions.posts import thread_id
 from answerscape.model import Model
 from answerscape.operators.kmeans import fit
@@ -27,34 +26,49 @@ from answerscape.operators.threads import select_answers
 from answerscape.session import checkpoint
 from answerscape.settings import SEED
 
-# Threads are dealt at random into at least this many lots. A batch is the first so many of them.
-_MIN_LOTS = 128
-_LOTS_PER_BATCH = (1, 4, 16)
+BATCH_SHARE = 1 / 16
+OUTSTANDING_ANSWERS = 2000
+
+# Each batch as a share of the last one.
+_GROWTH = (1 / 4, 1)
 _OUTSTANDING = -1
 
 
 def nested_batches(
-    postings: DataFrame, languages: Sequence[str], lot_posts: int = 100_000, seed: int = SEED
+    postings: DataFrame,
+    languages: Sequence[str],
+    share: float = BATCH_SHARE,
+    outstanding_answers: int = OUTSTANDING_ANSWERS,
+    seed: int = SEED,
 ) -> Iterator[Histogram]:
     """Ever better estimates of the histogram, from random batches of which each holds the last.
 
-    The largest batch has an eighth of the threads, or about 16 times ``lot_posts`` posts if that is
-    less. So the work after the scan stops growing with the input.
+    Args:
+        share: The share of all threads in the largest batch, whatever the size of the input.
+        outstanding_answers: The threads of so many of the best answers are in every batch. Finding
+            them takes a scan of the answers' scores; with 0, the posts are read only once.
     """
-    post_count = postings.count()
-    lots = _MIN_LOTS * (post_count // (_MIN_LOTS * lot_posts) + 1)
-    outstanding = _outstanding_threads(postings, post_count // lots)
-    dealt = F.coalesce("lot", random_below(F.lit(lots), seed, thread_id()))
+    if not 0 < share <= 1:
+        raise ValueError("the batch share must be above 0 and at most 1")
+    best = select_answers(postings).orderBy(F.desc("answer_score"), "qid").limit(outstanding_answers)
+    outstanding = best.select("qid", F.lit(_OUTSTANDING).alias("first_batch")).distinct()
+
+    draw = random_fraction(seed, thread_id())
+    first_batch = sum((draw >= share * growth).cast("int") for growth in _GROWTH)
     sampled = (
-        postings.join(outstanding, thread_id() == F.col("qid"), "left")
-        .select(*postings.columns, dealt.alias("lot"))
-        .where(F.col("lot") < max(_LOTS_PER_BATCH))
+        postings.join(
+            broadcast_if_small(outstanding, outstanding_answers), thread_id() == F.col("qid"), "left"
+        )
+        .select(*postings.columns, F.coalesce("first_batch", first_batch).alias("first_batch"))
+        .where(F.col("first_batch") < len(_GROWTH))
     )
-    cells = checkpoint(count_cells(question_points(sampled, languages, by=["lot"]), "lot"))
-    for size in _LOTS_PER_BATCH:
-        stands_for = F.when(F.col("lot") == _OUTSTANDING, 1).otherwise(lots // size)
-        batch = cells.where(F.col("lot") < size).groupBy("lang_index", "y")
-        yield Histogram.of_cells(batch.agg(F.sum(F.col("weight") * stands_for).alias("weight")))
+    points = question_points(sampled, languages, by=["first_batch"])
+    cells = checkpoint(count_cells(points, "first_batch"))
+    for number, growth in enumerate(_GROWTH):
+        stands_for = F.when(F.col("first_batch") == _OUTSTANDING, 1).otherwise(1 / (share * growth))
+        weight = F.sum(F.round(F.col("weight") * stands_for).cast("bigint")).alias("weight")
+        batch = cells.where(F.col("first_batch") <= number).groupBy("lang_index", "y").agg(weight)
+        yield Histogram.of_cells(batch)
 
 
 def fit_minibatch(batches: Iterable[Histogram], model: Model) -> Model:
@@ -62,15 +76,3 @@ def fit_minibatch(batches: Iterable[Histogram], model: Model) -> Model:
     for batch in batches:
         model = fit(batch, model.restarted())
     return model
-
-
-def _outstanding_threads(postings: DataFrame, most_answers: int) -> DataFrame:
-    """``qid, lot`` of the threads with a score that at most ``most_answers`` answers reach."""
-    answers = select_answers(postings)
-    by_score = answers.groupBy("answer_score").agg(F.count("*").alias("answers"))
-    highest = collect_small(by_score.orderBy(F.desc("answer_score")).limit(most_answers), "scores")
-    reaching = accumulate(row.answers for row in highest)
-    rare = [row.answer_score for row, count in zip(highest, reaching) if count <= most_answers]
-    is_rare = F.col("answer_score") >= min(rare) if rare else F.lit(False)
-    threads = answers.where(is_rare).select("qid", F.lit(_OUTSTANDING).alias("lot")).distinct()
-    return broadcast_if_small(threads, most_answers)

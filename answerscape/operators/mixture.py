@@ -1,123 +1,159 @@
-"""Soft score groups per language: a mixture of normal distributions on the log scale."""
+"""Soft score groups per language: a mixture of normal distributions on the log scale.
+
+Expectation-maximisation needs only sums over the cells, so each pass is one Spark aggregation for
+all languages. A pass tries the plain update and several longer strides in its direction, and goes
+on from the likeliest (Salakhutdinov and Roweis, 2003). That takes far fewer passes than plain updates.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.bounded import broadcast_if_small
-from answerscape.functions.arithmetic import weighted_mean
+from answerscape.bounded import collect_small, local_table
+from answerscape.errors import ConvergenceError
+from answerscape.functions.arithmetic import truncated_div, weighted_mean
+from answerscape.functions.constants import constant
 from answerscape.operators.points import Histogram
+from answerscape.operators.quantiles import with_running_weight
 
-_BINS_PER_UNIT = 4096
 _TOLERANCE = 1e-6
-_MAX_UPDATES = 2000
+_STRIDES = (1, 2, 5, 16, 64)
+_LEAST_SHARE = 1e-12
+_COMPONENTS = (
+    "lang_index int, component int, weight double, mean double, variance double, "
+    "points bigint, log_likelihood double"
+)
+
+
+class _Assessed(NamedTuple):
+    """A mixture as rows of shares, means and variances, and the moments of its components' points."""
+
+    likelihood: float
+    mixture: np.ndarray
+    moments: np.ndarray
 
 
 def score_mixtures(
-    histogram: Histogram, components: int = 3, min_variance: float = 0.1
+    histogram: Histogram, components: int = 3, min_variance: float = 0.1, max_passes: int = 2000
 ) -> DataFrame:
     """Fit a mixture to ``ln(1 + y)`` for each language with at least ``components`` points.
 
-    Languages are fitted in parallel by expectation-maximisation, from equal runs of their sorted
-    values. A task sees the values in bins of 1/4096, which keeps all scores below 4096 apart and
-    gives fewer than 90,000 bins for any 32-bit scores. ``min_variance`` stops a component from
+    The fit starts from equal runs of the sorted values. ``min_variance`` stops a component from
     collapsing onto one very common score.
 
     Returns:
         ``lang_index, component, weight, mean, variance`` by ascending mean, with the language's
-        ``points`` and their mean ``log_likelihood``, which is computed from the unbinned values.
+        ``points`` and their mean ``log_likelihood``.
+
+    Raises:
+        ConvergenceError: If some language is still improving after ``max_passes``.
     """
+    assess = _assessor(histogram, components)
+    trials = {
+        index: [_estimate(moments, min_variance)]
+        for index, moments in _moments_of_equal_runs(histogram, components).items()
+    }
+    fitted: dict[int, _Assessed] = {}
+    for _ in range(max_passes):
+        improved = {
+            index: best
+            for index, best in assess(trials).items()
+            if index not in fitted or best.likelihood - fitted[index].likelihood >= _TOLERANCE
+        }
+        if not improved:
+            return _component_table(histogram, fitted)
+        fitted |= improved
+        trials = {index: _strides(best, min_variance) for index, best in improved.items()}
+    raise ConvergenceError(f"the mixtures have not settled after {max_passes} passes")
+
+
+def _component_table(histogram: Histogram, fitted: Mapping[int, _Assessed]) -> DataFrame:
+    rows = [
+        (index, number, *component, histogram.sizes[index], likelihood)
+        for index, (likelihood, mixture, _) in fitted.items()
+        for number, component in enumerate(sorted(mixture.T.tolist(), key=lambda part: part[1]))
+    ]
+    return local_table(histogram.spark, rows, _COMPONENTS)
+
+
+def _moments(membership: Column) -> Column:
+    """Aggregate: the mean of the membership times the value to the powers 0, 1 and 2."""
+    value = F.log1p("y")
+    return F.array(*map(weighted_mean, (membership, membership * value, membership * value * value)))
 
-    def fit_language(bins: pa.Table) -> pa.Table:
-        bins = bins.sort_by("value")
-        values, counts = bins["value"].to_numpy(), bins["points"].to_numpy()
-        fitted = _fit_mixture(values, counts, components, min_variance)
-        weights, means, variances = fitted[:, np.argsort(fitted[1], kind="stable")]
-        mixture = {"share": [weights], "mean": [means], "variance": [variances]}
-        return pa.table({"lang_index": bins["lang_index"][:1], **mixture})
 
-    large_enough = [index for index, size in histogram.sizes.items() if size >= components]
-    cells = histogram.cells.where(F.col("lang_index").isin(large_enough))
-    value = F.log1p("y")
-    mixtures = (
-        cells.groupBy("lang_index", F.floor(value * _BINS_PER_UNIT).alias("bin"))
-        .agg(weighted_mean(value).alias("value"), F.sum("weight").alias("points"))
-        .groupBy("lang_index")
-        .applyInArrow(
-            fit_language,
-            "lang_index int, share array<double>, mean array<double>, variance array<double>",
-        )
-        .select("lang_index", F.arrays_zip("share", "mean", "variance").alias("mixture"))
-    )
-    return (
-        cells.join(broadcast_if_small(mixtures, len(large_enough)), "lang_index")
-        .withColumn("terms", F.transform("mixture", lambda part: _log_density(value, part)))
-        .groupBy("lang_index", "mixture")
-        .agg(
-            F.sum("weight").alias("points"),
-            weighted_mean(_log_sum_exp(F.col("terms"))).alias("log_likelihood"),
-        )
-        .select("*", F.posexplode("mixture").alias("component", "part"))
-        .select(
-            "lang_index",
-            "component",
-            F.col("part.share").alias("weight"),
-            "part.mean",
-            "part.variance",
-            "points",
-            "log_likelihood",
-        )
-    )
+def _moments_of_equal_runs(histogram: Histogram, runs: int) -> dict[int, np.ndarray]:
+    """Cut each language's sorted points into runs of near-equal length, the longer ones first."""
+    size, run, weight, up_to = map(F.col, ("size", "run", "weight", "up_to_y"))
 
+    def start_of(run: Column) -> Column:
+        return run * truncated_div(size, F.lit(runs)) + F.least(run, size % runs)
 
-def _log_density(value: Column, part: Column) -> Column:
-    deviation = F.pow(value - part["mean"], 2) / part["variance"]
-    return F.log(part["share"]) - (F.log(math.tau * part["variance"]) + deviation) / 2
-
-
-def _log_sum_exp(terms: Column) -> Column:
-    top = F.array_max(terms)
-    scaled_sum = F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.exp(term - top))
-    return top + F.log(scaled_sum)
-
-
-def _fit_mixture(
-    values: np.ndarray, counts: np.ndarray, components: int, min_variance: float
-) -> np.ndarray:
-    """Rows of weights, means and variances at which an update has stopped paying."""
-
-    def estimate(members: np.ndarray) -> np.ndarray:
-        mass = np.maximum(members.sum(axis=1), np.finfo(float).tiny)
-        means = members @ values / mass
-        variances = (members * np.square(values - means[:, None])).sum(axis=1) / mass
-        return np.stack((mass / mass.sum(), means, np.maximum(variances, min_variance)))
-
-    def assess(mixture: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, means, variances = mixture[:, :, None]
-        deviation = np.square(values - means) / variances
-        terms = np.log(weights) - (np.log(math.tau * variances) + deviation) / 2
-        density = np.logaddexp.reduce(terms)
-        return density @ counts / counts.sum(), np.exp(terms - density) * counts
-
-    mixture = estimate(_equal_runs(counts, components))
-    likelihood, members = assess(mixture)
-    for _ in range(_MAX_UPDATES):
-        update = estimate(members)
-        improved, members = assess(update)
-        if improved - likelihood < _TOLERANCE:
-            break
-        mixture, likelihood = update, improved
-    return mixture
-
-
-def _equal_runs(counts: np.ndarray, runs: int) -> np.ndarray:
-    """How many points of each bin fall in each run when all are cut into near-equal runs."""
-    length, longer = divmod(int(counts.sum()), runs)
-    borders = np.array([run * length + min(run, longer) for run in range(runs + 1)])
-    before = np.cumsum(counts) - counts
-    return np.diff(np.clip(borders[:, None] - before, 0, counts), axis=0).astype(float)
+    in_run = F.least(up_to, start_of(run + 1)) - F.greatest(up_to - weight, start_of(run))
+    totals = (
+        with_running_weight(histogram.cells, ["lang_index"], "y")
+        .where(size >= runs)
+        .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
+        .groupBy("lang_index", "run")
+        .agg(_moments(F.greatest(in_run, F.lit(0)) / weight))
+    )
+    moments = defaultdict(list)
+    for index, _, of_run in sorted(collect_small(totals, "mixture moments")):
+        moments[index].append(of_run)
+    return {index: np.array(of_runs).T for index, of_runs in moments.items()}
+
+
+def _assessor(histogram: Histogram, components: int) -> Callable[[Mapping], dict[int, _Assessed]]:
+    """A function that finds the likeliest of each language's trial mixtures, in one aggregation."""
+
+    def log_density(component: int) -> Column:
+        share, mean, variance = (F.col("mixture")[row][component] for row in range(3))
+        deviation = F.pow(F.log1p("y") - mean, 2) / variance
+        return F.log(share) - (F.log(math.tau * variance) + deviation) / 2
+
+    terms, top = F.array(*map(log_density, range(components))), F.array_max("terms")
+    density = top + F.log(sum(F.exp(F.col("terms")[n] - top) for n in range(components)))
+    totals = weighted_mean(F.col("density")), _moments(F.exp(F.col("term") - F.col("density")))
+
+    def assess(trials: Mapping[int, Sequence[np.ndarray]]) -> dict[int, _Assessed]:
+        tried = [np.array(trials.get(n, [])).tolist() for n in range(histogram.language_count)]
+        of_language = F.get(constant(tried, "array<array<array<array<double>>>>"), "lang_index")
+        sums = (
+            histogram.cells.select("*", F.posexplode(of_language).alias("trial", "mixture"))
+            .withColumn("terms", terms)
+            .withColumn("density", density)
+            .select("*", F.posexplode("terms").alias("component", "term"))
+            .groupBy("lang_index", "trial", "component")
+            .agg(*totals)
+        )
+        rows, best = sorted(collect_small(sums, "mixture moments")), {}
+        for first in range(0, len(rows), components):
+            index, trial, _, likelihood, _ = rows[first]
+            if index not in best or likelihood > best[index].likelihood:
+                moments = np.array([row[-1] for row in rows[first : first + components]]).T
+                best[index] = _Assessed(likelihood, trials[index][trial], moments)
+        return best
+
+    return assess
+
+
+def _estimate(moments: np.ndarray, min_variance: float) -> np.ndarray:
+    mass = np.maximum(moments[0], _LEAST_SHARE)
+    means = moments[1] / mass
+    return np.stack((mass / mass.sum(), means, (moments[2] / mass - means**2).clip(min_variance)))
+
+
+def _strides(current: _Assessed, min_variance: float) -> list[np.ndarray]:
+    step = _estimate(current.moments, min_variance) - current.mixture
+    trials = [current.mixture + stride * step for stride in _STRIDES]
+    for trial in trials:
+        shares = trial[0].clip(_LEAST_SHARE)
+        trial[0], trial[2] = shares / shares.sum(), trial[2].clip(min_variance)
+    return trials

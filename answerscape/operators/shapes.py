@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscape.bounded import collect_small, fitted_partitions, local_table
+from answerscape.errors import ConvergenceError
 from answerscape.functions.arithmetic import weighted_mean
 from answerscape.operators.threads import answered, summarise_threads_with_counts
 from answerscape.session import checkpoint
@@ -63,7 +64,7 @@ def fit_shapes(shapes: DataFrame, settled_share: float = 0.005, max_iter: int =
 
     The fit starts from the eight combinations of above and below average, so it needs no random
     draw and can only improve on that grouping. It ends when a further step would move at most
-    ``settled_share`` of the questions to another cluster.
+    ``settled_share`` of the questions to another cluster, and fails after ``max_iter`` steps.
     """
     cells = checkpoint(_with_features(shapes.groupBy(*SHAPE).agg(F.count("*").alias("weight"))))
     cells = fitted_partitions(cells, cells.count())
@@ -89,9 +90,9 @@ def fit_shapes(shapes: DataFrame, settled_share: float = 0.005, max_iter: int =
     for _ in range(max_iter):
         after, settled = regroup(_nearest(model), _nearest(following))
         if settled:
-            break
+            return model
         model, following = following, after
-    return model
+    raise ConvergenceError(f"the shape clusters have not settled after {max_iter} steps")
 
 
 def _with_features(shapes: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscape.functions.arithmetic import weighted_mean
+from answerscape.functions.constants import constant
+from answerscape.functions.draws import random_poisson
 from answerscape.model import Model
 from answerscape.operators.evaluation import overlaps
 from answerscape.operators.kmeans import fit, fit_all
@@ -29,23 +29,12 @@ def resample_cells(cells: DataFrame, names: Sequence[str], seed: int = SEED) ->
     In the Poisson bootstrap each point is taken Poisson(1) times. A cell of ``w`` points is then
     taken Poisson(``w``) times, so resampling never has to go back to the points.
     """
-    resamples = len(names)
-
-    def draw_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = [
-                np.random.default_rng([seed % 2**64, index, y % 2**64]).poisson(weight, resamples)
-                for index, y, weight in zip(*batch.to_pydict().values())
-            ]
-            yield batch.set_column(2, "weights", pa.array(weights, pa.list_(pa.int64())))
-
+    resamples = F.posexplode(constant(list(names), "array<string>")).alias("resample", "model_name")
+    drawn = random_poisson(F.col("weight"), seed, "resample", "lang_index", "y")
     return (
-        cells.select("lang_index", "y", "weight")
-        .mapInArrow(draw_weights, "lang_index int, y bigint, weights array<bigint>")
-        .select("lang_index", "y", F.posexplode("weights").alias("resample", "weight"))
+        cells.select("*", resamples)
+        .select("model_name", "lang_index", "y", drawn.alias("weight"))
         .where(F.col("weight") > 0)
-        .withColumn("model_name", F.get(F.lit(list(names)), "resample"))
-        .drop("resample")
     )
 
 

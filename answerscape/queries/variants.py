@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from answerscape.functions.arithmetic import truncated_div
 from answerscape.functions.languages import language_name
 from answerscape.operators.kmeans import fit, fit_all
-from answerscape.operators.minibatch import fit_minibatch, nested_batches
+from answerscape.operators.minibatch import BATCH_SHARE, fit_minibatch, nested_batches
 from answerscape.operators.mixture import score_mixtures
 from answerscape.operators.model_tables import centre_table
 from answerscape.operators.points import Histogram, encode_language
 from answerscape.operators.profiles import slot_profiles
-from answerscape.operators.seeding import Draw, draw_starts, well_spread_start
+from answerscape.operators.seeding import Draw, draw_starts
+from answerscape.operators.spread_start import well_spread_start
 from answerscape.operators.statistics import commonest_tags, tag_cells
 from answerscape.operators.threads import high_scores
 from answerscape.operators.tiers import score_tiers
@@ -79,18 +80,19 @@ def kmedians_fit(spark: SparkSession, folder: str) -> DataFrame:
     return centre_table(spark, [model]).select("slot", "cx", "cy", "iterations", "converged")
 
 
-def minibatch_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+def minibatch_kmeans(spark: SparkSession, folder: str, share: float = BATCH_SHARE) -> DataFrame:
     """Fit the default model from small random batches of threads, and estimate its clusters.
 
     One row per slot, with its centre. Size and error are estimated for all questions from the
-    largest batch.
+    largest batch, which holds the ``batch_share`` of all threads.
     """
     inputs = Inputs(spark, folder)
-    batches = list(nested_batches(inputs.postings, inputs.languages))
+    batches = list(nested_batches(inputs.postings, inputs.languages, share))
     model = fit_minibatch(batches, inputs.default_start())
     slots = slot_profiles(batches[-1], [model], inputs.languages)
     estimates = {"size": "estimated_size", "error": "estimated_sse"}
-    return slots.select("slot", "cx", "cy", *estimates).withColumnsRenamed(estimates)
+    used = F.lit(float(share)).alias("batch_share")
+    return slots.select("slot", "cx", "cy", *estimates, used).withColumnsRenamed(estimates)
 
 
 def bisecting_score_tiers(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import io
 import math
+import uuid
 from collections import defaultdict
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 from pyspark import TaskContext
@@ -73,6 +74,22 @@ def plan_of(frame):
     return text.getvalue()
 
 
+@contextmanager
+def stage_sizes(spark):
+    """A list that, after the block, has the number of tasks of each stage that the block ran."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    for job in sorted(status.getJobIdsForGroup(group)):
+        stages = sorted(status.getJobInfo(job).stageIds)
+        sizes += [status.getStageInfo(stage).numTasks for stage in stages]
+
+
 def in_order(tuples):
     """Sort rows that may hold nulls. Doubles decide last, since they may differ slightly."""
 

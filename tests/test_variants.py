@@ -6,14 +6,20 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from answerscape import schemas
+from answerscape.bounded import local_table
+from answerscape.errors import ConvergenceError
+from answerscape.operators.kmeans import fit, fit_all
 from answerscape.operators.minibatch import fit_minibatch, nested_batches
-from answerscape.operators.seeding import well_spread_start
-from answerscape.operators.shapes import ShapeModel, thread_shapes
+from answerscape.operators.mixture import score_mixtures
+from answerscape.operators.points import Histogram
+from answerscape.operators.shapes import ShapeModel, fit_shapes, thread_shapes
+from answerscape.operators.spread_start import well_spread_start
 from answerscape.operators.stability import cluster_stability, resample_cells
 from answerscape.plans.models import cluster_thread_shapes
-from answerscape.queries import tuning, variants
+from answerscape.queries import clusters, tuning, variants
 from tests import brute_force
-from tests.helpers import grouped, histogram_of, model_of, postings_of, rows
+from tests.helpers import grouped, histogram_of, model_of, postings_of, rows, stage_sizes
 from tests.made_up import threads_scoring
 
 
@@ -57,6 +63,25 @@ def test_a_well_spread_start_gives_a_rare_high_score_its_own_centre(spark):
     assert start.centres.tolist() == [[0, 0], [0, 1], [0, 900], [50_000, 3]]
 
 
+def test_a_rare_score_stays_a_candidate_among_very_many_distinct_ones(spark):
+    cells = [*((0, y, 1000) for y in range(32_767)), (0, 2_000_000, 1)]
+    histogram = Histogram.of_cells(local_table(spark, cells, schemas.CELLS))
+    model = fit(histogram, well_spread_start(histogram, "start", 150))
+    assert model.centres[-1].tolist() == [0, 2_000_000]
+
+
+def test_each_starting_centre_is_the_value_that_lowers_the_error_most(spark):
+    scores = np.random.default_rng(3).pareto(0.8, 300).astype(int) % 5000
+    values = [(n % 3 * 50_000, y) for n, y in enumerate(scores.tolist())]
+    picks = []
+    for own in grouped(values, 0).values():
+        picks.append(min(sorted(own), key=lambda value: brute_force.sse(own, [value])))
+    while len(picks) < 25:
+        picks.append(min(sorted(set(values)), key=lambda v: brute_force.sse(values, [*picks, v])))
+    histogram = histogram_of(spark, [(x // 50_000, y) for x, y in values])
+    assert well_spread_start(histogram, "start", 25).centres.tolist() == sorted(map(list, picks))
+
+
 def test_the_commonest_tags_take_the_place_of_the_languages(spark, truth):
     counts = Counter(thread.question.tag for thread in brute_force.threads(truth.posts).values())
     tags = sorted(counts.keys() - {None}, key=lambda tag: (-counts[tag], tag))[:20]
@@ -113,6 +138,20 @@ def test_mixtures_have_settled_and_beat_three_equal_runs(spark, truth):
         assert likelihood >= log_likelihood(values, mixture_of(values, runs)) - 0.001
 
 
+def test_close_high_scores_are_not_merged_in_a_mixture(spark):
+    histogram = histogram_of(spark, [(0, y) for y in (10, 20_001, 20_002)])
+    (fitted,) = score_mixtures(histogram, components=1).collect()
+    assert fitted.variance == pytest.approx(np.log1p([10, 20_001, 20_002]).var(), abs=1e-10)
+
+
+def test_a_fit_that_has_not_settled_in_its_steps_fails(spark):
+    with pytest.raises(ConvergenceError, match="after 2 passes"):
+        score_mixtures(histogram_of(spark, [(0, y * y) for y in range(99)]), max_passes=2)
+    shapes = thread_shapes(postings_of(spark, threads_scoring({"Go": range(500)})))
+    with pytest.raises(ConvergenceError, match="after 1 steps"):
+        fit_shapes(shapes, max_iter=1)
+
+
 def shape_of(thread):
     answer_ids = {answer.id for answer in thread.answers}
     return thread.question.score, brute_force.high_score(thread), len(answer_ids)
@@ -147,8 +186,8 @@ def test_the_saved_shape_model_gives_the_same_labels(spark, tmp_path, groups):
     labelled = cluster_thread_shapes(postings, str(tmp_path))
     saved = ShapeModel.from_table(spark.read.parquet(str(tmp_path / "shape_model")))
     assert rows(saved.label(thread_shapes(postings))) == rows(labelled)
-    clusters = grouped(rows(labelled, "high_score", "cluster_no"), 1).values()
-    assert [[y for y, _ in cluster] for cluster in clusters] == groups
+    found = grouped(rows(labelled, "high_score", "cluster_no"), 1).values()
+    assert [[y for y, _ in cluster] for cluster in found] == groups
 
 
 def test_minibatches_fit_held_out_questions_nearly_as_well_as_a_full_fit(spark):
@@ -176,15 +215,25 @@ def test_the_minibatch_fit_is_a_plain_fit_to_each_batch_in_turn(spark, truth):
         centres = brute_force.fit(values, centres).centres
     members = defaultdict(list, brute_force.clusters(values, centres))
     assert rows(variants.minibatch_kmeans(spark, truth.folder)) == [
-        (slot, *centres[n], len(members[n]), brute_force.sse(members[n], centres))
+        (slot, *centres[n], len(members[n]), brute_force.sse(members[n], centres), 1 / 16)
         for n, slot in enumerate(truth.default_start)
     ]
 
 
-@pytest.mark.parametrize(("lot_posts", "one_in"), [(100_000, 8), (100, 32)])
-def test_batches_hold_all_outstanding_threads_and_stand_in_for_the_rest(spark, lot_posts, one_in):
+def test_minibatches_of_the_sample_tables_come_close_to_the_full_fit(spark, sample_tables):
+    folder = sample_tables.replace("sf0.001", "sf0.01")
+    values = brute_force.Truth(folder).values
+    estimated, full = (
+        brute_force.sse(values, list(set(rows(query(spark, folder), "cx", "cy"))))
+        for query in (variants.minibatch_kmeans, clusters.kmeans_fit)
+    )
+    assert estimated < 1.1 * full
+
+
+@pytest.mark.parametrize("one_in", [8, 32])
+def test_batches_hold_all_outstanding_threads_and_stand_in_for_the_rest(spark, one_in):
     postings = postings_of(spark, threads_scoring({"Go": range(20_000)}))
-    batches = list(nested_batches(postings, ["Go"], lot_posts))
+    batches = list(nested_batches(postings, ["Go"], 1 / one_in, outstanding_answers=50))
     weights = [dict(rows(batch.cells, "y", "weight")) for batch in batches]
     assert all(smaller.keys() < larger.keys() for smaller, larger in pairwise(weights))
     assert all(of_batch[y] == 1 for of_batch in weights for y in range(19_950, 20_000))
@@ -200,6 +249,15 @@ def test_a_resample_varies_as_a_bootstrap_of_the_points_would(spark):
     assert len(resampled[2]) / 2000 == pytest.approx(1 - 1 / np.e, abs=0.04)
 
 
+def test_the_fits_of_a_sweep_and_of_a_bootstrap_run_in_several_tasks(spark):
+    histogram = histogram_of(spark, [(n % 2, n) for n in range(60)])
+    models = [model_of([(0, 0), (0, 9), (50_000, 5)], name) for name in "abc"]
+    for cells in (histogram, Histogram.of_cells(resample_cells(histogram.cells, "abc"))):
+        with stage_sizes(spark) as tasks:
+            fit_all(cells, models)
+        assert tasks[-1] == min(6, spark.sparkContext.defaultParallelism)
+
+
 def test_stability_is_what_refitting_each_resample_by_brute_force_gives(spark):
     values = [(0, y) for y in (*[0] * 40, *range(50, 90, 3), 1000, 1300)]
     start, names = [(0, 0), (0, 55), (0, 80), (0, 700), (0, 1500)], list("abcdefgh")
