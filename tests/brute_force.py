@@ -14,6 +14,7 @@ SPREAD = 50_000
 
 Post = namedtuple("Post", POST_COLUMNS)
 Thread = namedtuple("Thread", "question answers")
+Settings = namedtuple("Settings", "model_name study per_language spread eta max_iter")
 Fit = namedtuple("Fit", "centres movements converged")
 
 
@@ -76,6 +77,8 @@ def merged(posts, changes):
 def nearest(values, centres, power=2):
     """The position of each value's nearest centre, and its distance, by trying every centre."""
     offsets = np.array(list(values)).reshape(-1, 1, 2) - np.array(centres)
+    if np.abs(offsets).max(initial=0) >= 2**31:
+        offsets = offsets.astype(object)
     distances = (np.abs(offsets) ** power).sum(axis=2)
     return distances.argmin(axis=1).tolist(), distances.min(axis=1).tolist()
 
@@ -101,7 +104,7 @@ def fit(values, centres, eta=20.0, max_iter=120, medians=False):
             for position, members in clusters(values, centres, 1 if medians else 2).items()
         }
         moved = [targets.get(centre, centre) for centre in centres]
-        movements.append(int(np.square(np.subtract(moved, centres)).sum()))
+        movements.append(int(np.square(np.subtract(moved, centres).astype(object)).sum()))
         centres = moved
     return Fit(centres, movements, movements[-1] < eta)
 
@@ -157,10 +160,22 @@ class Truth:
         return list(points(filter(None, posts), self.languages).values())
 
     @cached_property
-    def default_start(self):
-        """The stored centres of the default model, by ascending slot."""
+    def changes(self):
+        dated = ("change_id", "op", "changed_at", "logged_at")
+        return self._read("posting_changes", *dated, *POST_COLUMNS)
+
+    @cached_property
+    def settings(self):
+        return {row[0]: Settings(*row) for row in self._read("fit_settings", *Settings._fields)}
+
+    def start(self, model_name):
+        """The stored centres of a model, by ascending slot."""
         stored = sorted(self._read("start_centres", "model_name", "slot", "cx", "cy"))
-        return {slot: (cx, cy) for name, slot, cx, cy in stored if name == "k45"}
+        return {slot: (cx, cy) for name, slot, cx, cy in stored if name == model_name}
+
+    @cached_property
+    def default_start(self):
+        return self.start("k45")
 
     @cached_property
     def default_fit(self):
