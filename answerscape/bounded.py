@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from answerscape.errors import SizeLimitError
 
 SMALL_TABLE_ROWS = 1_000_000
+SMALL_TABLE_BYTES = 128 << 20
 
 _ROWS_PER_PARTITION = 100_000
 _BYTES_PER_TASK = 500_000
@@ -52,9 +53,18 @@ def fitted_partitions(stored: DataFrame, row_count: int) -> DataFrame:
     return stored.coalesce(row_count // _ROWS_PER_PARTITION + 1)
 
 
-def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark a table of ``at_most`` rows for broadcast, or leave a large one to a shuffle join."""
-    return F.broadcast(rows) if at_most <= SMALL_TABLE_ROWS else rows
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes their values take."""
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return count, size or 0
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int, size: int = 0) -> DataFrame:
+    """Mark a table of ``at_most`` rows for broadcast, or leave a large one to a shuffle join.
+
+    Rows that may be wide come with their ``size`` in bytes.
+    """
+    return F.broadcast(rows) if at_most <= SMALL_TABLE_ROWS and size <= SMALL_TABLE_BYTES else rows
 
 
 def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

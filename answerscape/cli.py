@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from answerscape import schemas
 from answerscape.errors import DataQualityError
 from answerscape.model import Model
+from answerscape.operators.minibatch import BATCH_SHARE
 from answerscape.plans.analysis import Analysis
+from answerscape.plans.export import export_dump
 from answerscape.plans.ingest import ingest_dump, prepare_points, validate_dump
 from answerscape.plans.models import label_dump
 from answerscape.queries.catalog import all_queries
+from answerscape.queries.variants import minibatch_kmeans
 from answerscape.session import build_session
 from answerscape.settings import ELBOW_RULES, AnalysisSettings, FitSettings
 from answerscape.sources.dump import stream_lines
@@ -105,6 +108,16 @@ def _points(spark: SparkSession, args: Namespace) -> None:
     prepare_points(spark, args.dump, args.output, args.settings)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write typed posts as a dump that a strict run accepts, with the other rows in quarantine."""
+    export_dump(spark.read.schema(schemas.POSTINGS).parquet(args.postings), args.output)
+
+
+def _minibatch(spark: SparkSession, args: Namespace) -> None:
+    """Fit the stored default centres from a random share of the threads."""
+    write_table(minibatch_kmeans(spark, args.tables, args.share), args.output, "centres")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -194,6 +207,8 @@ def _parser() -> ArgumentParser:
         "validate": (_validate, _add_dump),
         "ingest": (_ingest, _add_dump),
         "points": (_points, *analysis),
+        "export": (_export, _add_export),
+        "minibatch": (_minibatch, _add_minibatch),
         "query": (_query, _add_query),
         "stream-ingest": (_stream_ingest, _add_stream),
         "stream-scores": (_stream_scores, _add_stream),
@@ -253,6 +268,17 @@ def _add_postings(add: Callable) -> None:
     add("--postings", required=True, help="Parquet table of the posts before the feed began")
 
 
+def _add_export(add: Callable) -> None:
+    add("postings", help="Parquet table of typed posts")
+    add("output", help="folder for the dump and its quarantine")
+
+
+def _add_minibatch(add: Callable) -> None:
+    add("tables", help="folder of the input tables")
+    add("output", help="folder for the table of centres")
+    add("--share", type=float, default=BATCH_SHARE, help="share of threads in the largest batch")
+
+
 def _add_query(add: Callable) -> None:
     add("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     add("tables", help="folder of the input tables")

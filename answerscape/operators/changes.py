@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +17,20 @@ from answerscape.session import checkpoint
 NO_SLOT = -1
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each id's latest change: the post columns, ``change_id``, ``changed_at`` and ``deleted``.
 
     The latest is the one with the greatest ``changed_at``, then ``change_id``. As that is a
-    maximum, arrival order and redelivery cannot affect it. Works on streams too.
+    maximum, arrival order and redelivery cannot affect it. Works on streams too. Columns named in
+    ``by`` divide the changes into separate sets, and are kept.
     """
     deleted = (F.col("op") == "delete").alias("deleted")
     content = [name for name in POST_COLUMNS if name != "id"]
     return (
-        changes.groupBy("id")
+        changes.groupBy("id", *by)
         .agg(F.max(F.struct("changed_at", "change_id", deleted, *content)).alias("latest"))
-        .select("id", "latest.*")
-        .select(*POST_COLUMNS, "change_id", "changed_at", "deleted")
+        .select("id", *by, "latest.*")
+        .select(*POST_COLUMNS, "change_id", "changed_at", "deleted", *by)
     )
 
 
@@ -58,7 +61,7 @@ class ChangeSet:
     """Rows of ``latest_changes``, computed once and counted, ready to be applied to posts."""
 
     def __init__(self, latest: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
-        latest = checkpoint(latest)
+        self.latest = latest = checkpoint(latest)
         self._ids = KeySet(latest.select("id"), max_broadcast_keys)
         self.live_posts = live_posts(latest)
 

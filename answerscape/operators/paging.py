@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from answerscape.bounded import broadcast_if_small
 from answerscape.functions.arithmetic import truncated_div
 from answerscape.operators.skew import MIN_HOT_ROWS, hot_keys, split_hot
-from answerscape.operators.threads import distinct_questions, select_answers
+from answerscape.operators.threads import distinct_questions, high_score, select_answers
 from answerscape.session import checkpoint, shuffle_partitions
 
 PAGE_SIZE = 1000
@@ -39,6 +39,22 @@ def group_threads(
     return ordinary.unionByName(huge)
 
 
+def score_threads(pages: DataFrame) -> DataFrame:
+    """From rows of ``group_threads`` alone, each thread's ``high_score`` and number of ``pages``.
+
+    A page is reduced to its best score before the shuffle. Order and repeats of pages don't matter.
+    """
+    thread = ("qid", "accepted_answer", "question_score", "tag")
+    return (
+        pages.groupBy(*thread)
+        .agg(
+            F.count_distinct("page").alias("pages"),
+            F.max(F.array_max("answer_scores")).alias("best_score"),
+        )
+        .select(*thread, "pages", high_score().alias("high_score"))
+    )
+
+
 def _records(pages: DataFrame, questions: DataFrame) -> DataFrame:
     return pages.join(questions, "qid").select(
         "qid",

@@ -24,19 +24,22 @@ def cluster_sizes(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(*CLUSTER).agg(F.sum("weight").alias("size"))
 
 
-def cluster_profiles(labelled: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """Profile each cluster that has points, in one shuffle.
+def cluster_profiles(
+    labelled: DataFrame, languages: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Profile each cluster that has points, separately for the columns ``by``, in one shuffle.
 
     Returns:
         ``model_name, slot, size``; the most frequent ``language``, the first listed on a tie;
         ``language_pct``, its share in whole percent; the exact ``median_score``; and ``error``,
         the cluster's exact sum of squared distances.
     """
-    language_weight = F.sum("weight").over(Window.partitionBy(*CLUSTER, "lang_index"))
+    cluster = (*by, *CLUSTER)
+    language_weight = F.sum("weight").over(Window.partitionBy(*cluster, "lang_index"))
     return (
-        with_running_weight(labelled, CLUSTER, "y")
+        with_running_weight(labelled, cluster, "y")
         .withColumn("language_weight", language_weight)
-        .groupBy(*CLUSTER, "size")
+        .groupBy(*cluster, "size")
         .agg(
             F.min(F.struct(-F.col("language_weight"), "lang_index")).alias("leader"),
             F.max("language_weight").alias("leader_weight"),
@@ -44,7 +47,7 @@ def cluster_profiles(labelled: DataFrame, languages: Sequence[str]) -> DataFrame
             F.sum(cell_error()).alias("error"),
         )
         .select(
-            *CLUSTER,
+            *cluster,
             "size",
             language_name(languages, "leader.lang_index").alias("language"),
             whole_percent("leader_weight", "size").alias("language_pct"),

@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.bounded import broadcast_if_small, collect_small
+from answerscape.bounded import broadcast_if_small, collect_small, measure
 from answerscape.session import checkpoint, shuffle_partitions
 from answerscape.settings import SEED
 
@@ -87,17 +87,17 @@ def skew_join(
 def _join_in_place(
     many: DataFrame, few: DataFrame, on: list[str], how: str, key_count: int
 ) -> DataFrame:
-    """Join the rows of hot keys to their partners, which are counted before they are broadcast.
+    """Join the rows of hot keys to their partners, which are measured before they are broadcast.
 
     Should even the partners be too many, Spark's adaptive skew join cuts up both sides.
     """
     partners = checkpoint(few)
-    partner_count = partners.count()
+    partner_count, size = measure(partners)
     partitions = shuffle_partitions(many.sparkSession)
     if partner_count > key_count * partitions:
         # Each row yields so many pairs that it pays to deal the rows out evenly first.
         many = many.repartition(partitions)
-    return many.join(broadcast_if_small(partners, partner_count), on, how)
+    return many.join(broadcast_if_small(partners, partner_count, size), on, how)
 
 
 class KeySet:

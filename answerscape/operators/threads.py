@@ -61,6 +61,11 @@ def join_question_answers(postings: DataFrame, min_hot_rows: int = MIN_HOT_ROWS)
     return skew_join(questions, answers, ["qid"], min_hot_rows=min_hot_rows)
 
 
+def question_row() -> Column:
+    """A question's fields in the order that decides which of its rows counts. Null for others."""
+    return F.when(is_question(), F.struct("accepted_answer", "parent_id", "score", "tag"))
+
+
 def summarise_threads(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per question id: ``qid, accepted_answer, question_score, tag, best_score``.
 
@@ -71,12 +76,11 @@ def summarise_threads(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     and each task reduces its part of a thread to one row before the only shuffle, so the size of a
     thread doesn't matter. Works on streams too.
     """
-    question = F.when(is_question(), F.struct("accepted_answer", "parent_id", "score", "tag"))
     answer_score = F.when(is_answer(), F.col("score"))
     return (
         postings.where(in_thread())
         .groupBy(thread_id().alias("qid"), *by)
-        .agg(F.min(question).alias("question"), F.max(answer_score).alias("best_score"))
+        .agg(F.min(question_row()).alias("question"), F.max(answer_score).alias("best_score"))
         .where(F.col("question").isNotNull())
         .select(
             *by,

@@ -1,4 +1,4 @@
-"""Keeping stored posts and points current. Both jobs write only what changed and can be rerun."""
+"""Following a feed of changes in stored posts, points and reports. Every job can be rerun."""
 
 from __future__ import annotations
 
@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from answerscape import schemas
 from answerscape.functions.posts import thread_id
+from answerscape.model import Model
+from answerscape.operators.assignment import label
 from answerscape.operators.changes import ChangeSet, ThreadFilter, latest_changes, vector_changes
+from answerscape.operators.history import daily_cells
 from answerscape.operators.points import question_points, vectorize
+from answerscape.operators.profiles import PROFILE_COLUMNS, cluster_profiles
 from answerscape.session import checkpoint
 from answerscape.settings import FitSettings
+from answerscape.sources.outputs import write_table
 from answerscape.sources.versioned import VersionedTable
 
 
@@ -61,3 +66,16 @@ def refresh_points(
         deleted=F.col("change_kind") == "removed",
     )
     return moves.drop("new_language")
+
+
+def backfill_history(
+    postings: DataFrame, changes: DataFrame, languages: Sequence[str], model: Model, output: str
+) -> DataFrame:
+    """Store the table ``history``: the model's clusters at the end of each day of the feed.
+
+    Returns:
+        ``report_date, slot`` and the profile of each cluster that has points on that date.
+    """
+    cells = label(daily_cells(postings, changes, languages), [model], len(languages))
+    profiles = cluster_profiles(cells, languages, by=["report_date"])
+    return write_table(profiles.select("report_date", "slot", *PROFILE_COLUMNS), output, "history")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from answerscape.operators.profiles import PROFILE_COLUMNS
@@ -19,7 +22,8 @@ def language_clusters(spark: SparkSession, folder: str) -> DataFrame:
     One row per slot, with the centre that was drawn, where the fit left it, and the size, dominant
     language, share and median score of its cluster. Slots that repeat a lower one have size 0.
     """
-    return _analysis(Inputs(spark, folder)).cluster().select(*_SLOT_COLUMNS)
+    with _analysis(Inputs(spark, folder)) as analysis:
+        return analysis.cluster().select(*_SLOT_COLUMNS)
 
 
 def replay_language_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +33,8 @@ def replay_language_clusters(spark: SparkSession, folder: str) -> DataFrame:
     report.
     """
     inputs = Inputs(spark, folder)
-    return _analysis(inputs).replay(inputs.default_start()).select(*REPORT_COLUMNS)
+    with _analysis(inputs) as analysis:
+        return analysis.replay(inputs.default_start()).select(*REPORT_COLUMNS)
 
 
 def sweep_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +42,8 @@ def sweep_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     The rows of ``language_clusters`` for every ``k``, each with that fit's total ``sse``.
     """
-    return _analysis(Inputs(spark, folder)).sweep().select("k", *_SLOT_COLUMNS, "sse")
+    with _analysis(Inputs(spark, folder)) as analysis:
+        return analysis.sweep().select("k", *_SLOT_COLUMNS, "sse")
 
 
 def best_k_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +52,8 @@ def best_k_report(spark: SparkSession, folder: str) -> DataFrame:
     The rows of ``language_clusters`` for the chosen ``k``. ``sse_by_k`` is the curve that it was
     read from.
     """
-    return _analysis(Inputs(spark, folder)).best_k().select("k", *_SLOT_COLUMNS, "sse_by_k")
+    with _analysis(Inputs(spark, folder)) as analysis:
+        return analysis.best_k().select("k", *_SLOT_COLUMNS, "sse_by_k")
 
 
 def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +62,12 @@ def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     One row per written report. ``start_ys`` holds the drawn starting scores by slot, from which the
     fit can be repeated.
     """
-    return _analysis(Inputs(spark, folder)).full()
+    with _analysis(Inputs(spark, folder)) as analysis:
+        return analysis.full()
 
 
-def _analysis(inputs: Inputs) -> Analysis:
+@contextmanager
+def _analysis(inputs: Inputs) -> Iterator[Analysis]:
     settings = AnalysisSettings(inputs.languages)
-    return Analysis(inputs.spark, inputs.dump(), inputs.scratch("analysis"), settings)
+    with inputs.dump() as dump:
+        yield Analysis(inputs.spark, dump, inputs.scratch("analysis"), settings)

@@ -8,7 +8,7 @@ from answerscape.operators import validation
 from answerscape.plans import ingest
 from answerscape.queries.inputs import Inputs
 from answerscape.settings import AnalysisSettings
-from answerscape.sources.dump import read_lines
+from answerscape.sources.dump import read_lines, write_lines
 
 
 def scan_posting_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +16,9 @@ def scan_posting_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Gives ``file_name, line_text``; nothing is parsed or left out.
     """
-    return read_lines(spark, Inputs(spark, folder).dump())
+    inputs = Inputs(spark, folder)
+    write_lines(inputs.posting_lines, dump := inputs.scratch("dump"))
+    return read_lines(spark, dump)
 
 
 def validate_dump_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +44,8 @@ def parse_postings(spark: SparkSession, folder: str) -> DataFrame:
     One row per well-formed line, with its ``file_name``. Posts are not checked against each other.
     """
     inputs = Inputs(spark, folder)
-    return ingest.ingest_dump(spark, inputs.dump(), inputs.scratch("ingest"))
+    with inputs.dump() as dump:
+        return ingest.ingest_dump(spark, dump, inputs.scratch("ingest"))
 
 
 def prepare_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,4 +55,5 @@ def prepare_points(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = Inputs(spark, folder)
     settings = AnalysisSettings(inputs.languages)
-    return ingest.prepare_points(spark, inputs.dump(), inputs.scratch("points"), settings)
+    with inputs.dump() as dump:
+        return ingest.prepare_points(spark, dump, inputs.scratch("points"), settings)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from answerscape.operators.changes import ChangeSet, latest_changes
 from answerscape.operators.kmeans import fit, fit_all
 from answerscape.operators.parsing import parse_posts
 from answerscape.operators.points import Histogram, count_cells, question_points
-from answerscape.session import scratch_folder
+from answerscape.session import scratch_folder, temporary_folder
 from answerscape.sources.dump import write_lines
 from answerscape.sources.tables import Tables
 
@@ -41,10 +42,13 @@ class Inputs(Tables):
         """The cells of the raw dump, whose posts are not those of ``postings``."""
         return count_cells(question_points(parse_posts(self.posting_lines), self.languages))
 
+    def changed_postings(self) -> DataFrame:
+        """The posts after ``posting_changes`` is applied to ``postings``."""
+        return ChangeSet(latest_changes(self.posting_changes)).apply(self.postings)
+
     def changed_points(self) -> DataFrame:
-        """The points after ``posting_changes`` is applied to ``postings``."""
-        changes = ChangeSet(latest_changes(self.posting_changes))
-        return question_points(changes.apply(self.postings), self.languages)
+        """Their points."""
+        return question_points(self.changed_postings(), self.languages)
 
     def label(self, rows: DataFrame, models: Sequence[Model]) -> DataFrame:
         """Points or cells with their nearest centres."""
@@ -68,11 +72,12 @@ class Inputs(Tables):
         histogram = self.histogram()
         return histogram, fit_all(histogram, self.start_models(study))
 
-    def dump(self) -> str:
-        """Restore ``posting_lines`` as a folder of text files."""
-        folder = self.scratch("dump")
-        write_lines(self.posting_lines, folder)
-        return folder
+    @contextmanager
+    def dump(self) -> Iterator[str]:
+        """Restore ``posting_lines`` as a folder of text files, for the length of a ``with`` block."""
+        with temporary_folder(self.spark, "dump") as copy:
+            write_lines(self.posting_lines, folder := (copy / "files").path)
+            yield folder
 
     def scratch(self, purpose: str) -> str:
         """A new folder for a job to write in."""

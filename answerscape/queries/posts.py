@@ -8,6 +8,7 @@ from answerscape.operators import paging, points, threads
 from answerscape.operators.integrity import posting_faults
 from answerscape.plans import ingest
 from answerscape.queries.inputs import Inputs
+from answerscape.sources.outputs import write_table
 
 
 def select_questions(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +55,16 @@ def group_threads(spark: SparkSession, folder: str) -> DataFrame:
     return paging.group_threads(Inputs(spark, folder).postings)
 
 
+def score_stored_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the grouped threads, and score them from that table without going back to the posts.
+
+    The rows of ``high_score``, each with the number of its thread's ``pages``.
+    """
+    inputs = Inputs(spark, folder)
+    stored = write_table(paging.group_threads(inputs.postings), inputs.scratch("pages"), "threads")
+    return paging.score_threads(stored)
+
+
 def high_score(spark: SparkSession, folder: str) -> DataFrame:
     """Give each answered question the score of its best answer, at least 0.
 

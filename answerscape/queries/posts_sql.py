@@ -32,6 +32,12 @@ GROUP_THREADS_SQL = sql.statement(
     FROM questions JOIN paged USING (qid) GROUP BY ALL""",
 )
 
+SCORE_STORED_THREADS_SQL = sql.statement(
+    sql.points(),
+    """SELECT scored.*, (count(*) + 999) // 1000 AS pages
+    FROM scored JOIN answers USING (qid) GROUP BY ALL""",
+)
+
 HIGH_SCORE_SQL = sql.statement(sql.points(), "SELECT * FROM scored")
 
 ENCODE_LANGUAGE_SQL = sql.statement(

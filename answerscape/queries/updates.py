@@ -10,7 +10,7 @@ from answerscape.operators import changes, drift
 from answerscape.operators.kmeans import fit
 from answerscape.operators.model_tables import centre_table
 from answerscape.operators.points import Histogram, vectorize
-from answerscape.plans import maintenance, models
+from answerscape.plans import export, maintenance, models
 from answerscape.queries.inputs import K_SWEEP, Inputs
 from answerscape.session import checkpoint
 from answerscape.sources.model_store import ModelStore
@@ -28,6 +28,15 @@ def merge_posting_changes(spark: SparkSession, folder: str) -> DataFrame:
     return posts.read()
 
 
+def export_posting_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the up-to-date posts back as raw files that a strict run accepts.
+
+    One row per post: its ``id``, and its ``line_text`` or the ``reason`` why it was set aside.
+    """
+    inputs = Inputs(spark, folder)
+    return export.export_dump(inputs.changed_postings(), inputs.scratch("export"))
+
+
 def refresh_points(spark: SparkSession, folder: str) -> DataFrame:
     """Store the points, update them from the feed, and list those added, removed or moved.
 
@@ -74,6 +83,19 @@ def cluster_migration(spark: SparkSession, folder: str) -> DataFrame:
     return changes.cluster_migration(moves, model, len(inputs.languages))
 
 
+def backfill_cluster_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the default fit's clusters as they stood at the end of every day of the feed.
+
+    One row per UTC ``report_date`` and cluster with questions. A change counts from the day on which
+    it was made, however late it was logged. The centres stay put.
+    """
+    inputs = Inputs(spark, folder)
+    _, model = inputs.default_fit()
+    return maintenance.backfill_history(
+        inputs.postings, inputs.posting_changes, inputs.languages, model, inputs.scratch("history")
+    )
+
+
 def resume_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the sweep over k after ten steps, then finish it from the saved progress alone.
 
@@ -104,7 +126,8 @@ def label_new_dump(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = ModelStore(spark, inputs.scratch("model"))
     models.train(inputs.histogram(), inputs.default_start(), inputs.languages, store)
-    labels = models.label_dump(spark, inputs.dump(), inputs.scratch("labels"), store)
+    with inputs.dump() as dump:
+        labels = models.label_dump(spark, dump, inputs.scratch("labels"), store)
     return labels.drop("model_name")
 
 

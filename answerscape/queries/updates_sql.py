@@ -6,6 +6,17 @@ _CHANGED = ",".join([sql.MERGED, sql.points("merged", "new_")])
 
 MERGE_POSTING_CHANGES_SQL = sql.statement(sql.MERGED, "SELECT * FROM merged")
 
+EXPORT_POSTING_DUMP_SQL = sql.statement(
+    sql.MERGED,
+    r"""SELECT id,
+           CASE WHEN posting_type = 2 AND parent_id IS NULL THEN 'no_parent'
+                WHEN regexp_matches(tag, '[,\r\n]') THEN 'bad_tag' END AS reason,
+           CASE WHEN reason IS NULL THEN concat(
+               posting_type, ',', id, ',', accepted_answer, ',', parent_id, ',', score, ',', tag)
+           END AS line_text
+    FROM merged""",
+)
+
 REFRESH_POINTS_SQL = sql.statement(
     sql.points(),
     _CHANGED,
@@ -35,6 +46,38 @@ CLUSTER_MIGRATION_SQL = sql.statement(
     FROM labelled o FULL JOIN new_labelled n USING (qid) GROUP BY ALL""",
 )
 
+BACKFILL_CLUSTER_HISTORY_SQL = sql.statement(
+    sql.DEFAULT_FIT,
+    "days AS (SELECT DISTINCT changed_at::DATE AS report_date FROM posting_changes)",
+    """so_far AS (
+        SELECT * FROM days JOIN posting_changes ON changed_at::DATE <= report_date
+        QUALIFY row_number() OVER (
+            PARTITION BY report_date, id ORDER BY changed_at DESC, change_id DESC) = 1)""",
+    """daily AS MATERIALIZED (
+        SELECT * FROM (FROM days, postings) ANTI JOIN so_far USING (report_date, id)
+        UNION ALL BY NAME
+        SELECT * FROM so_far WHERE op <> 'delete')""",
+    f"""daily_points AS MATERIALIZED (
+        SELECT report_date, lang_index, tag, y
+        FROM (SELECT * FROM daily WHERE posting_type = 1 QUALIFY row_number() OVER (
+                  PARTITION BY report_date, id ORDER BY {sql.LEAST_ROW}) = 1)
+        JOIN (SELECT report_date, parent_id AS id, greatest(max(score), 0)::BIGINT AS y
+              FROM daily WHERE posting_type = 2 GROUP BY report_date, parent_id)
+            USING (report_date, id)
+        JOIN languages ON tag = lang_name)""",
+    f"""slots AS (
+        SELECT lang_index, y, first(slot ORDER BY {sql.SQUARED}, slot) AS slot
+        FROM (SELECT DISTINCT lang_index, y FROM daily_points), fitted, models GROUP BY ALL)""",
+    """members AS (
+        SELECT *, count(*) OVER (PARTITION BY report_date, slot, tag) AS alike
+        FROM daily_points JOIN slots USING (lang_index, y))""",
+    """SELECT report_date, slot, count(*) AS size,
+           first(tag ORDER BY alike DESC, lang_index) AS language,
+           (max(alike) * 100 // count(*))::DOUBLE AS language_pct,
+           trunc(median(y))::BIGINT AS median_score
+    FROM members GROUP BY report_date, slot""",
+)
+
 RESUME_SWEEP_SQL = sql.statement(
     sql.SWEEP_FITS,
     """SELECT model_name, slot, s.cx AS saved_cx, s.cy AS saved_cy,

@@ -5,13 +5,12 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answerscape.sources.folders import Folder
+from answerscape.sources.folders import Folder, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,9 +65,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    """A new folder in the shared folder, for the length of a ``with`` block."""
+    return ScratchFolder(spark, shared_folder(spark), purpose)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    return f"{temporary_folder(spark, purpose).path}/{purpose}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

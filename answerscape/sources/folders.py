@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,9 +20,13 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is anything at the folder's path."""
+        return self._files.exists(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
@@ -40,8 +46,30 @@ class Folder:
         """Create an empty file in the folder. Fails if it exists."""
         self._files.create((self / name)._location, False).close()
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder the path of ``target``, whose parent has to exist."""
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def move_into(self, target: Folder) -> None:
         """Move the folder into ``target``, under the same name."""
-        moved = target / self._location.getName()
-        if not self._files.rename(self._location, moved._location):
-            raise OSError(f"cannot move {self.path} to {moved.path}")
+        self.move_to(target / self._location.getName())
+
+
+class ScratchFolder(Folder):
+    """A new folder in ``parent`` that goes at the end of a ``with`` block, or else of the application.
+
+    It is the only kind of folder that can be removed, so nothing is removed that was there before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.sources.folders import Folder
+from answerscape.sources.folders import Folder, ScratchFolder
 
 _log = logging.getLogger(__name__)
 
+# The subfolder to which earlier outputs are moved. Nothing reads it, and no job empties it.
+REPLACED = "_replaced"
+
 # The layout of the text report: its heading, and a line of median score, language and size.
 REPORT_HEADING = ("CLUSTER INFORMATION:", "  Score  Language Questions", "=" * 48)
 REPORT_LINE = "%7d  %-17s %7d"
@@ -32,9 +36,15 @@ def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``<folder>/<name>`` as Parquet in place of an earlier one, and return it as stored."""
-    path = f"{folder}/{name}"
-    _replace(rows, path, "parquet", partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    _publish(rows, folder, name, "parquet", partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return stored.select(*rows.columns)
+
+
+def write_text(lines: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
+    """Write one column as the text files ``<folder>/<name>`` in place of earlier ones."""
+    _publish(lines, folder, name, "text", partition_by)
+    return f"{folder}/{name}"
 
 
 def write_reports(ranked: DataFrame, folder: str, report: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +62,7 @@ def write_reports(ranked: DataFrame, folder: str, report: Sequence[str] = ()) ->
     clusters = _one_file_each(ranked.select(*report, *REPORT_COLUMNS), report, "report_rank")
     lines = report_lines(write_table(clusters, folder, "report", report).coalesce(1), report)
     text = _one_file_each(lines, report, "line_no").drop("line_no")
-    _replace(text, f"{folder}/report_text", "text", report)
+    write_text(text, folder, "report_text", report)
     return lines
 
 
@@ -76,11 +86,18 @@ def _one_file_each(rows: DataFrame, report: Sequence[str], order: str) -> DataFr
     return rows.coalesce(1).sortWithinPartitions(*report, order)
 
 
-def _replace(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:
-    earlier = Folder(rows.sparkSession, path)
-    if earlier.has("*") and not earlier.has("{_SUCCESS,_temporary,part-*,*=*}"):
-        raise FileExistsError(f"{path} holds something other than an earlier output")
-    # Static mode, or partitions that only an earlier run had would survive.
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).save(path, file_format)
-    _log.info("wrote %s", path)
+def _publish(
+    rows: DataFrame, folder: str, name: str, file_format: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Write beside the earlier output and swap, so that a failed write leaves that as it was."""
+    output = Folder(rows.sparkSession, folder)
+    table = output / name
+    if table.has("*") and not table.has("{_SUCCESS,part-*,*=*}"):
+        raise FileExistsError(f"{table.path} holds something other than an earlier output")
+    with ScratchFolder(rows.sparkSession, output.path, "_writing") as staging:
+        rows.write.partitionBy(*partition_by).save((staging / name).path, file_format)
+        if table.exists():
+            (output / REPLACED).create()
+            table.move_to(output / REPLACED / f"{name}-{uuid.uuid4().hex}")
+        (staging / name).move_to(table)
+    _log.info("wrote %s", table.path)

@@ -1,7 +1,8 @@
 """Playing an archived table back through a streaming job, to backfill or to rehearse it.
 
 The rows land in a folder, unchanged, in a few deliveries. After each the job is started from its
-saved progress, catches up and stops, just as it does when a scheduler runs it now and then.
+saved progress, catches up and stops, just as it does when a scheduler runs it now and then. The
+copy is removed at the end.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscape.session import scratch_folder
+from answerscape.session import temporary_folder
 from answerscape.sources.dump import stream_lines, write_lines
 from answerscape.sources.folders import Folder
 from answerscape.sources.tables import stream_table
@@ -26,11 +27,11 @@ _BORDER_ACCURACY = 100
 
 def replay_dump(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
     """Deliver rows of ``file_name, line_text`` as text files, each file in one piece."""
-    staging = Folder(job.spark, scratch_folder(job.spark, "staging"))
-    write_lines(lines, staging.path)
-    files = _partitions(staging)
-    batches = [files[number::deliveries] for number in range(min(deliveries, len(files)))]
-    _deliver(batches, job, partial(stream_lines, job.spark))
+    with temporary_folder(job.spark, "replay") as copy:
+        write_lines(lines, (copy / "staging").path)
+        files = _partitions(copy / "staging")
+        batches = [files[number::deliveries] for number in range(min(deliveries, len(files)))]
+        _deliver(batches, copy / "landing", job, partial(stream_lines, job.spark))
 
 
 def replay_feed(changes: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
@@ -44,11 +45,12 @@ def replay(rows: DataFrame, job: StreamJob, order: Column, deliveries: int = DEL
     (ends,) = rows.agg(F.percentile_approx(order, shares, _BORDER_ACCURACY)).first()
     delivery = sum(((order > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
 
-    staging = Folder(job.spark, scratch_folder(job.spark, "staging"))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging.path)
-    parts = sorted(_partitions(staging), key=lambda part: int(part.path.rpartition("=")[2]))
-    source = partial(stream_table, job.spark, schema=rows.schema)
-    _deliver([[part] for part in parts], job, source)
+    with temporary_folder(job.spark, "replay") as copy:
+        staging = copy / "staging"
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging.path)
+        parts = sorted(_partitions(staging), key=lambda part: int(part.path.rpartition("=")[2]))
+        source = partial(stream_table, job.spark, schema=rows.schema)
+        _deliver([[part] for part in parts], copy / "landing", job, source)
 
 
 def _partitions(staging: Folder) -> list[Folder]:
@@ -56,9 +58,11 @@ def _partitions(staging: Folder) -> list[Folder]:
 
 
 def _deliver(
-    deliveries: Sequence[Sequence[Folder]], job: StreamJob, source: Callable[[str], DataFrame]
+    deliveries: Sequence[Sequence[Folder]],
+    landing: Folder,
+    job: StreamJob,
+    source: Callable[[str], DataFrame],
 ) -> None:
-    landing = Folder(job.spark, scratch_folder(job.spark, "landing"))
     landing.create()
     for delivery in deliveries or [[]]:
         for part in delivery:

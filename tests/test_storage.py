@@ -6,11 +6,14 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from answerscape.bounded import collect_small, local_table
+from answerscape.bounded import broadcast_if_small, collect_small, local_table, measure
 from answerscape.errors import DataQualityError, SizeLimitError
+from answerscape.queries import dumps, streams
 from answerscape.session import CHECKPOINT_SETTING, default_settings, scratch_folder, shared_folder
 from answerscape.sources.model_store import ModelStore
+from answerscape.sources.outputs import REPLACED, write_table
 from answerscape.sources.tables import Tables
 from answerscape.sources.versioned import VersionedTable
 from tests import made_up
@@ -61,6 +64,35 @@ def test_a_write_that_stops_midway_changes_nothing(spark, tmp_path, write):
     assert rows(table.read()) == [(1, "new")]
 
 
+def test_a_failed_write_leaves_the_earlier_output_and_no_debris(spark, tmp_path):
+    old, new = (local_table(spark, [(1, value)], SCHEMA) for value in ("old", "new"))
+    write_table(old, str(tmp_path), "points")
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(failing(new, attempts=99), str(tmp_path), "points")
+    assert [path.name for path in tmp_path.iterdir()] == ["points"]
+    assert rows(spark.read.parquet(str(tmp_path / "points"))) == [(1, "old")]
+    assert rows(write_table(new, str(tmp_path), "points")) == [(1, "new")]
+    (replaced,) = (tmp_path / REPLACED).iterdir()
+    assert rows(spark.read.parquet(str(replaced))) == [(1, "old")]
+
+
+@pytest.mark.parametrize("query", [dumps.prepare_points, streams.stream_ingest_postings])
+def test_copies_of_the_input_are_removed_once_they_are_consumed(spark, sample_tables, query):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.txt"))
+    assert query(spark, sample_tables).count() > 0
+    assert set(shared.rglob("*.txt")) == before
+
+
+def test_few_rows_are_not_broadcast_if_they_are_wide(spark):
+    def is_broadcast(width):
+        table = spark.range(2000).withColumn("tag", F.repeat(F.lit("x"), width))
+        return broadcast_if_small(table, *measure(table)) is not table
+
+    assert is_broadcast(10)
+    assert not is_broadcast(100_000)
+
+
 def test_saved_models_come_back_as_they_were(spark, tmp_path):
     def described(model):
         state = (model.name, model.k, model.settings, model.iterations, model.converged)
