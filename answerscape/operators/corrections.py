@@ -35,6 +35,26 @@ def corrections(entries: DataFrame, changes: ChangeSet) -> DataFrame:
     )
 
 
+def dated_corrections(entries: DataFrame, changes: ChangeSet) -> DataFrame:
+    """``corrections`` for a ledger whose entries are changes, with their ids and dates.
+
+    A change takes effect only if it is newer than the one that stands. A delete is an entry too, so
+    that it can outlast an older change that comes after it.
+    """
+    fields = ("changed_at", "change_id", "deleted", *POST_COLUMNS)
+    version = F.struct(*fields)
+    return (
+        changes.replaced(entries.where(F.col("copies") > 0))
+        .unionByName(changes.latest, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max(F.when(F.col("copies") > 0, version)).alias("old"), F.max(version).alias("new"))
+        .where(~F.col("old.change_id").eqNullSafe(F.col("new.change_id")))
+        .selectExpr("stack(2, -1L, old, 1L, new) AS (copies, version)")
+        .where(F.col("version").isNotNull())
+        .select("version.*", "copies")
+    )
+
+
 def corrected_cells(
     cells: DataFrame, entries: DataFrame, new_entries: DataFrame, languages: Sequence[str]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ POSTING_CHANGES = (
 ROUTED_LINES = f"file_name string, {POSTINGS}, line_text string, status string"
 LATEST_CHANGES = f"{POSTINGS}, change_id bigint, changed_at timestamp, deleted boolean"
 LEDGER_ENTRIES = f"{POSTINGS}, copies bigint"
+DATED_ENTRIES = f"{LATEST_CHANGES}, copies bigint"
 CELLS = "lang_index int, y bigint, weight bigint"
 VECTORS = "qid bigint, language string, x bigint, y bigint"
 

@@ -18,14 +18,18 @@ from answerscape.settings import FitSettings
 
 # The language list becomes a literal in query plans.
 MAX_LANGUAGES = 10_000
+BATCH_BYTES = 64 << 30
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that land in or below ``folder``, as a stream.
 
-    A batch takes all files that are new, since files that were written together have no order.
+    A backlog is worked off in batches of about ``batch_bytes``. No job depends on their order.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 class Tables:

@@ -1,8 +1,7 @@
 """Event-time views of the change feed.
 
-The feed arrives in the order of ``logged_at``, so that is the clock that watermarks follow. Whether
-a change is late is a property of the change alone. Results thus don't depend on batching, and a
-wrongly dated change cannot push the watermark ahead.
+Whether a change is late is a property of the change alone, and there is no watermark that could drop
+one. So the results are the same in whatever order and batches the feed is delivered.
 """
 
 from __future__ import annotations
@@ -14,20 +13,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from answerscape import schemas
+from answerscape.bounded import collect_small
 from answerscape.functions.arithmetic import truncated_div
 from answerscape.functions.dates import utc_date
-from answerscape.functions.draws import random_below
-from answerscape.functions.posts import is_answer, is_question
-from answerscape.settings import SEED
-from answerscape.streaming.job import AppendJob, UpsertJob
+from answerscape.functions.posts import in_thread, is_answer, is_question, thread_id
+from answerscape.operators.changes import ThreadFilter
+from answerscape.operators.skew import MIN_HOT_ROWS, skew_join
+from answerscape.session import checkpoint
+from answerscape.sources.folders import Folder
+from answerscape.sources.versioned import VersionedTable
+from answerscape.streaming.job import GROWING_STATE_SETTINGS, StreamJob, UpsertJob
 
 # A change that is logged longer than this after it was made is late.
 LATE_AFTER = timedelta(hours=24)
-# How far the feed may stray from the order of ``logged_at``.
-DISORDER = timedelta(hours=24)
 ANSWER_WINDOW = timedelta(days=7)
 
+_LOGGED_INSERTS = f"change_id bigint, changed_at timestamp, {schemas.POSTINGS}, batch_id bigint"
+_MATCHES = (
+    "question_change bigint, answer_change bigint, qid bigint, tag string, "
+    "answer_id bigint, answer_score int, wait_seconds bigint"
+)
+
 
 def is_late() -> Column:
     """Whether a change was logged more than ``LATE_AFTER`` after it was made."""
@@ -35,11 +44,8 @@ def is_late() -> Column:
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
-    """Drop redelivered changes. A copy that comes after its id was forgotten is dropped as old."""
-    delay = (LATE_AFTER + DISORDER).total_seconds()
-    thinned = changes.mapInArrow(_drop_nearby_copies, changes.schema)
-    watermarked = thinned.withWatermark("logged_at", f"{delay:.0f} seconds")
-    return watermarked.dropDuplicates(["change_id", "logged_at"])
+    """Drop redelivered changes, however much later a copy comes. The state is their ids."""
+    return changes.mapInArrow(_drop_nearby_copies, changes.schema).dropDuplicates(["change_id"])
 
 
 class LanguageActivity(UpsertJob):
@@ -54,6 +60,7 @@ class LanguageActivity(UpsertJob):
         "asked bigint, edited bigint, deleted bigint, late_changes bigint"
     )
     key = ("activity_date", "language")
+    settings = GROWING_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, languages: Sequence[str]) -> None:
         super().__init__(spark, folder)
@@ -76,74 +83,76 @@ class LanguageActivity(UpsertJob):
         )
 
 
-class QuestionAnswers(AppendJob):
+class QuestionAnswers(StreamJob):
     """Match new questions with the answers they get within ``ANSWER_WINDOW``, late ones left out.
 
-    This is an interval join of two streams. A row leaves the state once both have moved so far on
-    that no partner can come any more. Each question waits under ``salts`` keys and each answer
-    picks one, which spreads a question that draws a large share of all answers over that many
-    tasks. The number must stay the same for the life of the folder.
-    """
+    Inserts are kept in a log by the week in which they were made. A batch is matched against itself
+    and the weeks around its own, so a straggler still finds its partners. There is no other state,
+    and the answers of a huge thread stay spread over all tasks.
 
-    schema = (
-        "question_change bigint, answer_change bigint, qid bigint, tag string, "
-        "answer_id bigint, answer_score int, wait_seconds bigint"
-    )
+    Each logged insert has the number of its batch. A repeated batch thus sees the same earlier
+    inserts as before, and its matches are appended once.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, salts: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str, min_hot_rows: int = MIN_HOT_ROWS) -> None:
         super().__init__(spark, folder)
-        self._salts = salts
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        inserts = source.where((F.col("op") == "insert") & ~is_late())
-        questions = _in_event_time(inserts.where(is_question())).select(
-            F.col("change_id").alias("question_change"),
-            F.col("id").alias("qid"),
-            "tag",
-            F.col("changed_at").alias("asked_at"),
-            F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))).alias("question_salt"),
-        )
-        answers = _in_event_time(inserts.where(is_answer())).select(
-            F.col("change_id").alias("answer_change"),
-            "parent_id",
-            F.col("id").alias("answer_id"),
-            F.col("score").alias("answer_score"),
-            F.col("changed_at").alias("answered_at"),
-            random_below(F.lit(self._salts), SEED, "change_id").cast("int").alias("answer_salt"),
-        )
-        # The range of timestamps tells Spark when to drop state. It has a day to spare, because
-        # adding days follows the session's daylight saving time; the exact limit is on the wait.
-        horizon = F.col("asked_at") + F.lit(ANSWER_WINDOW + timedelta(days=1))
-        wait = _micros_between("asked_at", "answered_at")
-        matches = questions.join(
-            answers,
-            [
-                F.col("qid") == F.col("parent_id"),
-                F.col("question_salt") == F.col("answer_salt"),
-                F.col("answered_at").between(F.col("asked_at"), horizon),
-                wait <= ANSWER_WINDOW // timedelta(microseconds=1),
-            ],
+        self._min_hot_rows = min_hot_rows
+        self._log = Folder(spark, f"{folder}/inserts")
+        self._matches = VersionedTable(spark, f"{folder}/table", _MATCHES)
+
+    def result(self) -> DataFrame:
+        return self._matches.read()
+
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        inserts = source.where((F.col("op") == "insert") & ~is_late() & in_thread())
+        week = F.floor(F.unix_seconds("changed_at") / ANSWER_WINDOW.total_seconds()).alias("week")
+        kept = inserts.select("change_id", "changed_at", *schemas.POST_COLUMNS, week)
+        return kept.writeStream.foreachBatch(self._on_batch)
+
+    def _on_batch(self, inserts: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(inserts.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        batch.write.mode("append").partitionBy("week").parquet(self._log.path)
+        earlier = self._logged_around(batch).where(F.col("batch_id") < batch_id)
+        known = checkpoint(
+            ThreadFilter(batch)
+            .narrow(earlier, thread_id())
+            .unionByName(batch.drop("week"))
+            .groupBy("change_id", "changed_at", *schemas.POST_COLUMNS)
+            .agg((F.min("batch_id") == batch_id).alias("is_new"))
         )
-        return matches.select(
-            "question_change",
-            "answer_change",
-            "qid",
-            "tag",
-            "answer_id",
-            "answer_score",
-            truncated_div(wait, F.lit(1_000_000)).alias("wait_seconds"),
-        )
-
-
-def _in_event_time(on_time: DataFrame) -> DataFrame:
-    """First deliveries, with the watermark of ``logged_at`` applying to ``changed_at``.
-
-    The watermark trails the log by more than ``LATE_AFTER``, so no change that is on time is dated
-    before it. Spark knows its event-time column by the column's metadata.
-    """
-    delivered = first_deliveries(on_time)
-    event_time = delivered.schema["logged_at"].metadata
-    return delivered.withMetadata("changed_at", event_time).drop("logged_at")
+        self._matches.append(_new_matches(known, self._min_hot_rows), batch_id)
+
+    def _logged_around(self, batch: DataFrame) -> DataFrame:
+        weeks = collect_small(batch.select("week").distinct(), "weeks")
+        near = {f"week={week + step}" for (week,) in weeks for step in (-1, 0, 1)}
+        paths = [f"{self._log.path}/{name}" for name in self._log.names() if name in near]
+        return self.spark.read.schema(_LOGGED_INSERTS).parquet(*paths)
+
+
+def _new_matches(inserts: DataFrame, min_hot_rows: int) -> DataFrame:
+    """The pairs within the window of which at least one side ``is_new``."""
+    questions = inserts.where(is_question()).select(
+        F.col("change_id").alias("question_change"),
+        F.col("id").alias("qid"),
+        "tag",
+        F.col("changed_at").alias("asked_at"),
+        F.col("is_new").alias("newly_asked"),
+    )
+    answers = inserts.where(is_answer()).select(
+        F.col("change_id").alias("answer_change"),
+        F.col("parent_id").alias("qid"),
+        F.col("id").alias("answer_id"),
+        F.col("score").alias("answer_score"),
+        F.col("changed_at").alias("answered_at"),
+        "is_new",
+    )
+    wait = _micros_between("asked_at", "answered_at")
+    return (
+        skew_join(questions, answers, ["qid"], min_hot_rows=min_hot_rows)
+        .where(F.col("newly_asked") | F.col("is_new"))
+        .where(wait.between(0, ANSWER_WINDOW // timedelta(microseconds=1)))
+        .withColumn("wait_seconds", truncated_div(wait, F.lit(1_000_000)))
+    )
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

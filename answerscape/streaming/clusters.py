@@ -5,22 +5,29 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from answerscape import schemas
-from answerscape.bounded import collect_small
+from answerscape.bounded import collect_small, local_table
 from answerscape.functions.dates import utc_month
 from answerscape.model import Model
 from answerscape.operators.assignment import label
-from answerscape.operators.changes import ChangeSet, latest_changes, live_posts
-from answerscape.operators.corrections import as_entries, corrected_cells, corrections
+from answerscape.operators.changes import ChangeSet, latest_changes
+from answerscape.operators.corrections import (
+    as_entries,
+    corrected_cells,
+    corrections,
+    dated_corrections,
+)
 from answerscape.operators.kmeans import step
 from answerscape.operators.model_tables import centre_table
 from answerscape.operators.points import count_cells, question_points
 from answerscape.operators.profiles import cluster_profiles
+from answerscape.sources.bucketed import POSTS_PER_BUCKET, BucketedPosts
 from answerscape.sources.folders import Folder
 from answerscape.sources.versioned import VersionedTable
 from answerscape.streaming.job import GROWING_STATE_SETTINGS, StreamJob
@@ -33,8 +40,9 @@ class ClusterReport(StreamJob):
     """Keep the report of fixed centres current while ``postings`` are changed by the feed.
 
     The stream's state holds each id's latest change. The job stores the score histogram and a
-    ledger of corrections to ``postings``, which are never rewritten. A batch recomputes only the
-    threads that it touches, moves their points between cells, and profiles the cells anew.
+    ledger of corrections to ``postings``, which are copied into buckets once and never rewritten. A
+    batch reads only the buckets of the ids and threads that it touches, recomputes those threads,
+    moves their points between cells, and profiles the cells anew.
 
     Version ``n`` of each table is its state after ``n`` batches, so a repeated batch starts from
     the same state and skips what it has written already.
@@ -49,11 +57,14 @@ class ClusterReport(StreamJob):
         postings: DataFrame,
         languages: Sequence[str],
         model: Model,
+        posts_per_bucket: int = POSTS_PER_BUCKET,
     ) -> None:
         super().__init__(spark, folder)
         self._postings = postings
         self._languages = languages
         self._model = model
+        self._posts_per_bucket = posts_per_bucket
+        self._stored = BucketedPosts(spark, f"{folder}/posts")
         self._ledger = VersionedTable(spark, f"{folder}/ledger", schemas.LEDGER_ENTRIES)
         self._cells = VersionedTable(spark, f"{folder}/cells", schemas.CELLS)
         self._report = VersionedTable(spark, f"{folder}/report", _REPORT)
@@ -62,15 +73,19 @@ class ClusterReport(StreamJob):
         return self._report.read()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
+        self._stored.store_once(self._postings, self._posts_per_bucket)
         self._publish(count_cells(question_points(self._postings, self._languages)), 0)
         return latest_changes(source).writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def _on_batch(self, latest: DataFrame, batch_id: int) -> None:
         before, after = batch_id, batch_id + 1
-        entries = as_entries(self._postings).unionByName(self._ledger.read(as_of=before))
-        self._ledger.append(corrections(entries, ChangeSet(latest)), after)
+        changes, ledger = ChangeSet(latest), self._ledger.read(as_of=before)
+        of_ids = as_entries(self._stored.with_ids_of(changes.latest)).unionByName(ledger)
+        self._ledger.append(corrections(of_ids, changes), after)
+
         cells, new_entries = self._cells.read(as_of=before), self._ledger.delta(after)
-        self._publish(corrected_cells(cells, entries, new_entries, self._languages), after)
+        of_threads = as_entries(self._stored.in_threads_of(new_entries)).unionByName(ledger)
+        self._publish(corrected_cells(cells, of_threads, new_entries, self._languages), after)
 
     def _publish(self, cells: DataFrame, version: int) -> None:
         self._cells.replace(cells, version)
@@ -85,6 +100,9 @@ class MonthlyKMeans(StreamJob):
     Appending twice does no harm, as only each id's latest change counts. A month's step is made
     when a later month shows up, or by ``close_month``. Should a change arrive for a month whose
     step has been made, the steps from there on are made again.
+
+    A step reads its own month of the log. It stores the month's entries in a ledger of the posts,
+    and the cells at the month's end, which it gets from those before by the touched threads alone.
     """
 
     def __init__(
@@ -117,22 +135,36 @@ class MonthlyKMeans(StreamJob):
     def _make_steps(self, stale_from: date, include_newest: bool) -> None:
         months, saved = self._logged_months(), self._saved_centres()
         model = self._start
-        for month in months:
+        for number, month in enumerate(months):
             if month in saved and month < stale_from:
                 model = Model.of(model.name, saved[month], settings=model.settings)
             elif month in saved or month < months[-1] or include_newest:
-                model = self._make_step(model, month)
-
-    def _make_step(self, model: Model, month: date) -> Model:
-        schema = f"{schemas.POSTING_CHANGES}, log_month date"
-        log = self.spark.read.schema(schema).parquet(self._log.path)
-        posts = live_posts(latest_changes(log.where(F.col("log_month") <= month)))
-        cells = count_cells(question_points(posts, self._languages))
-        model, points = step(cells, model, len(self._languages))
+                model = self._make_step(model, month, months[:number])
+
+    def _make_step(self, model: Model, month: date, earlier: Sequence[date]) -> Model:
+        model, points = step(self._cells_after(month, earlier), model, len(self._languages))
         of_month = {"month_start": F.lit(month), "points": F.lit(points).cast("bigint")}
         self._centres.upsert(centre_table(self.spark, [model]).withColumns(of_month))
         return model
 
+    def _cells_after(self, month: date, earlier: Sequence[date]) -> DataFrame:
+        logged = self.spark.read.schema(schemas.POSTING_CHANGES)
+        changes = ChangeSet(latest_changes(logged.parquet(f"{self._log.path}/log_month={month}")))
+        nothing = local_table(self.spark, [], schemas.DATED_ENTRIES)
+        entries = reduce(DataFrame.union, (self._ledger(m).read() for m in earlier), nothing)
+        self._ledger(month).replace(dated_corrections(entries, changes))
+
+        old, new = (rows.where(~F.col("deleted")) for rows in (entries, self._ledger(month).read()))
+        cells = self._cells(max(earlier, default=date.min)).read()
+        self._cells(month).replace(corrected_cells(cells, old, new, self._languages))
+        return self._cells(month).read()
+
+    def _ledger(self, month: date) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/ledger/{month}", schemas.DATED_ENTRIES)
+
+    def _cells(self, month: date) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/cells/{month}", schemas.CELLS)
+
     def _logged_months(self) -> list[date]:
         partitions = (name.partition("log_month=") for name in self._log.names())
         return [date.fromisoformat(month) for _, _, month in partitions if month]

@@ -3,27 +3,50 @@
 from datetime import date, timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from answerscape import schemas
+from answerscape.queries.streams_sql import (
+    STREAM_LANGUAGE_ACTIVITY_SQL,
+    STREAM_QUESTION_ANSWERS_SQL,
+)
 from answerscape.sources.dump import stream_lines
 from answerscape.sources.folders import Folder
-from answerscape.sources.tables import stream_table
+from answerscape.sources.tables import Tables, stream_table
 from answerscape.streaming.activity import LanguageActivity, QuestionAnswers
 from answerscape.streaming.clusters import ClusterReport, MonthlyKMeans
 from answerscape.streaming.posts import HighScores, IngestPostings, MergePostings
 from answerscape.streaming.replay import replay
 from tests import brute_force
-from tests.helpers import changes_of, in_order, model_of, postings_of, rows, write_dump
-from tests.made_up import answer, awkward_tables, change, question
+from tests.helpers import (
+    assert_same_table,
+    changes_of,
+    in_order,
+    model_of,
+    postings_of,
+    rows,
+    run_sql,
+    write_dump,
+)
+from tests.made_up import LANGUAGES as ALL_LANGUAGES
+from tests.made_up import answer, awkward_tables, change, question, threads_scoring
 
 LANGUAGES = ("Java", "Go")
 CENTRES = model_of([(0, 0), (0, 10), (50_000, 0)])
 ON_THE_LIMIT, LATE = timedelta(hours=24), timedelta(hours=24, microseconds=1)
 
 
+def spoil(folders):
+    """Overwrite stored files with made-up bytes, so that a job which reads them fails."""
+    files = [file for folder in folders for file in folder.glob("*.parquet")]
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt")
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "job")
@@ -133,22 +156,37 @@ def test_activity_counts_each_change_once_and_late_ones_apart(spark, folder, del
     ]
 
 
-def test_rows_that_come_too_far_out_of_order_are_not_dropped_in_silence(
-    spark, tmp_path, folder, deliver, caplog
-):
-    job, landing = LanguageActivity(spark, folder, LANGUAGES), str(tmp_path / "landing")
-    for day in (60, 61):
-        deliver(job, change(day, "insert", question(day), day))
-    changes_of(spark, [change(1, "insert", question(1))]).write.mode("append").parquet(landing)
-    job.catch_up(stream_table(spark, landing, schemas.POSTING_CHANGES))
-    assert "dropped 1 rows" in caplog.text
+@pytest.mark.parametrize(
+    "order", ["unix_micros(logged_at)", "-unix_micros(logged_at)", "xxhash64(change_id, position)"]
+)
+def test_event_time_jobs_lose_nothing_in_any_order(spark, tmp_path, awkward_tables, order):
+    # By its position, a redelivered change falls into another delivery than its first copy.
+    feed = Tables(spark, awkward_tables).posting_changes
+    feed = feed.withColumn("position", F.monotonically_increasing_id())
+    for job, statement in (
+        (LanguageActivity(spark, str(tmp_path / "a"), ALL_LANGUAGES), STREAM_LANGUAGE_ACTIVITY_SQL),
+        (QuestionAnswers(spark, str(tmp_path / "b"), min_hot_rows=5), STREAM_QUESTION_ANSWERS_SQL),
+    ):
+        replay(feed, job, F.expr(order))
+        assert_same_table(job.result().toArrow(), run_sql(awkward_tables, statement))
+
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, folder):
+    landing, job = str(tmp_path / "landing"), MergePostings(spark, folder)
+    for n in range(3):
+        changes_of(spark, [change(n, "insert", question(n))]).write.mode("append").parquet(landing)
+    job.catch_up(stream_table(spark, landing, schemas.POSTING_CHANGES, batch_bytes=1))
+    assert (job.table.latest(), job.result().count()) == (2, 3)
 
-def test_answers_are_matched_for_seven_days_and_then_forgotten(spark, folder, deliver):
+
+def test_answers_are_matched_for_seven_days_without_reading_other_weeks(
+    spark, tmp_path, folder, deliver, crash
+):
     early, on_the_last_day = change(2, "insert", answer(2, 1)), change(3, "insert", answer(3, 1), 7)
-    job = QuestionAnswers(spark, folder, salts=2)
+    job = QuestionAnswers(spark, folder)
     deliver(job, early, change(4, "insert", answer(4, 1), day=-0.001))
-    deliver(job, early, change(1, "insert", question(1), delay=ON_THE_LIMIT))
+    with crash(1):
+        deliver(job, early, change(1, "insert", question(1), delay=ON_THE_LIMIT))
     deliver(
         job,
         on_the_last_day,
@@ -158,10 +196,37 @@ def test_answers_are_matched_for_seven_days_and_then_forgotten(spark, folder, de
         change(8, "insert", answer(8, 1), day=90),
         change(9, "insert", question(9), day=90),
     )
-    query = deliver(job, change(10, "update", question(9), day=90))
     assert rows(job.result(), "qid", "answer_id", "wait_seconds") == [(1, 2, 0), (1, 3, 604_800)]
-    kept = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
-    assert kept == 2 + 1 + 2, "of day 90 only: two change ids, the answer, the question per salt"
+    spoil(sorted((tmp_path / "job" / "inserts").glob("week=*"))[:-1])
+    deliver(job, change(10, "insert", answer(10, 9), day=91))
+    assert rows(job.result(), "qid", "answer_id") == [(1, 2), (1, 3), (9, 10)]
+
+
+def test_a_batch_of_one_change_reads_one_bucket_of_the_stored_posts(spark, tmp_path, folder, deliver):
+    postings = postings_of(spark, threads_scoring({"Go": [3] * 1000}))
+    job = ClusterReport(spark, folder, postings, LANGUAGES, CENTRES, posts_per_bucket=100)
+    deliver(job, change(1, "update", question(8)))
+    buckets = list((tmp_path / "job" / "posts").glob("*/by_*/bucket=*"))
+    others = [bucket for bucket in buckets if 9 not in pq.read_table(bucket)["id"].to_pylist()]
+    assert (len(buckets), len(others)) == (40, 38)
+    spoil(others)
+    deliver(job, change(2, "update", answer(9, 8, 12)))
+    assert rows(job.result()) == [(1, 1, "Java", 100.0, 12), (2, 999, "Go", 100.0, 3)]
+
+
+def test_a_step_reads_no_earlier_month_of_the_log(spark, tmp_path, folder, deliver):
+    job = MonthlyKMeans(spark, folder, LANGUAGES, CENTRES)
+    posts = threads_scoring({"Java": [20, 30, 99]})
+    january = [change(n, "insert", post) for n, post in enumerate(posts)]
+    outdated = change(7, "update", posts[5], day=1, delay=timedelta(days=40))
+    deliver(job, *january, change(8, "delete", posts[5], day=2), outdated)
+    spoil([tmp_path / "job" / "log" / "log_month=2025-01-01"])
+    deliver(job, change(9, "update", answer(1, 0, 50), day=45))
+    job.close_month()
+    assert rows(job.result().where("slot = 1"), "month_start", "cy", "points") == [
+        (date(2025, 1, 1), 25, 2),
+        (date(2025, 2, 1), 40, 2),
+    ]
 
 
 @pytest.mark.parametrize("commits", [1, 2, 3], ids=["ledger", "cells", "report"])
@@ -171,8 +236,8 @@ def test_the_report_follows_changes_through_a_crash(spark, folder, deliver, cras
     def job():
         return ClusterReport(spark, folder, postings_of(spark, stored), LANGUAGES, CENTRES)
 
-    # The first two commits are the cells and the report of the stored posts.
-    with crash(2 + commits):
+    # The first three commits are the buckets, the cells and the report of the stored posts.
+    with crash(3 + commits):
         deliver(job(), change(2, "update", answer(2, 4, 8), day=1))
     deliver(job(), change(1, "update", answer(2, 1, 30)), change(3, "update", question(4), day=2))
     assert rows(job().result()) == [(0, 1, "Java", 100.0, 1), (1, 1, "Java", 100.0, 8)]
