@@ -2,7 +2,8 @@
 
 Each block of ``subspaces`` is range-joined on its grid, and every candidate is verified in double
 precision on the original components. A pair counts in the first block that finds it. The filter has
-no false negatives, so the result is that of comparing all pairs.
+no false negatives, so the result is that of comparing all pairs. Within the ``cliques`` of large
+groups of near copies, links are counted without being tested.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ from pyspark.sql import functions as F
 
 from answerscape.bounded import local_table
 from answerscape.llm.arrays import run_starts
+from answerscape.llm.cliques import Cliques
 from answerscape.llm.components import connected_components, unite
 from answerscape.llm.subspaces import Grid, Subspaces
 from answerscape.llm.tasks import Columns, map_groups
-from answerscape.llm.tiles import assign_tiles
+from answerscape.llm.tiles import assign_tiles, spare_largest_class
 from answerscape.session import checkpoint
 
 MIN_COSINE = 0.95
 
+_PLACED = "node long, copies long, clique long, length long, block long, cell long, at_home boolean"
 _LINKED = "node long, other long, n_links long"
 _VALUES_AT_ONCE = 1 << 20
 _PLACED_AT_ONCE = 1024
@@ -99,24 +102,35 @@ def _linked_nodes(
         return local_table(nodes.sparkSession, [], _LINKED)
     subspaces = Subspaces(dimensions, min_cosine)
     usual = nodes.where(F.size("vector") == dimensions).orderBy(F.xxhash64("vector"))
-    sample = subspaces.project(_matrix(usual.limit(sample_rows).toArrow()["vector"]))
-    grids = [Grid.fit(points, math.ceil(count / cell_rows)) for points in sample]
-
-    placed = nodes.select("node", "vector").mapInArrow(
-        partial(_place, subspaces, grids),
-        "node long, length long, block long, cell long, at_home boolean",
+    sample = _matrix(usual.limit(sample_rows).toArrow()["vector"])
+    grids = [Grid.fit(points, math.ceil(count / cell_rows)) for points in subspaces.project(sample)]
+    cliques = Cliques.fit(sample, min_cosine)
+
+    placed = checkpoint(nodes.mapInArrow(partial(_place, subspaces, grids, cliques), _PLACED))
+    members = placed.drop("copies").withColumns(
+        {
+            "group": F.xxhash64("length", "block", "cell"),
+            "is_left": F.col("at_home"),
+            "is_right": F.lit(True),
+        }
     )
-    group = F.xxhash64("length", "block", "cell").alias("group")
-    members = checkpoint(placed.select(group, "node", "block", "at_home"))
-    sides = {"is_left": F.col("at_home"), "is_right": F.lit(True)}
-    tiles = assign_tiles(members.withColumns(sides), F.lit(1), 2 * cell_rows)
-    return map_groups(
-        tiles.join(nodes.drop("least"), "node"),
-        "tile",
+    tiles = assign_tiles(spare_largest_class(members, "clique"), F.lit(1), 2 * cell_rows)
+    tested = map_groups(
+        tiles.drop("length", "cell").join(nodes.drop("least"), "node"),
+        ["tile", "node"],
         partial(_search_tiles, subspaces),
         _LINKED,
         lambda rows: 8 * _lengths(rows["vector"]),
     )
+    return tested.union(_links_in_cliques(placed))
+
+
+def _links_in_cliques(placed: DataFrame) -> DataFrame:
+    """The same rows for the links that tiles skip. There are fewer cliques than sampled vectors."""
+    members = placed.where((F.col("block") == 0) & F.col("at_home")).dropna(subset="clique")
+    totals = members.groupBy("clique").agg(F.min("node"), F.sum("copies"))
+    joined = members.join(F.broadcast(totals.toDF("clique", "other", "total")), "clique")
+    return joined.select("node", "other", F.col("total") - F.col("copies"))
 
 
 def _lengths(vectors: pa.Array) -> np.ndarray:
@@ -131,20 +145,32 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _place(
-    subspaces: Subspaces, grids: Sequence[Grid], batches: Iterator[pa.RecordBatch]
+    subspaces: Subspaces, grids: Sequence[Grid], cliques: Cliques, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for nodes in _of_equal_length(batches):
+        vectors = _matrix(nodes["vector"])
+        clique = cliques.of(vectors)
+        for block, points in enumerate(subspaces.project(vectors)):
+            row, cell, at_home = grids[block].place(points, subspaces.budget)
+            yield pa.record_batch(
+                {
+                    "node": nodes["node"].take(row),
+                    "copies": nodes["copies"].take(row),
+                    "clique": pa.array(clique[row], mask=clique[row] < 0),
+                    "length": np.full_like(row, vectors.shape[1]),
+                    "block": np.full_like(row, block),
+                    "cell": cell,
+                    "at_home": at_home,
+                }
+            )
+
+
+def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = _lengths(batch["vector"])
-        for length in np.unique(lengths):
-            alike = batch.filter(lengths == length)
+        for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
             for start in range(0, len(alike), _PLACED_AT_ONCE):
-                some = alike[start : start + _PLACED_AT_ONCE]
-                for block, points in enumerate(subspaces.project(_matrix(some["vector"]))):
-                    row, cell, at_home = grids[block].place(points, subspaces.budget)
-                    where = {"length": np.full_like(row, length), "block": np.full_like(row, block)}
-                    yield pa.record_batch(
-                        {"node": some["node"].take(row), **where, "cell": cell, "at_home": at_home}
-                    )
+                yield alike[start : start + _PLACED_AT_ONCE]
 
 
 def _search_tiles(subspaces: Subspaces, rows: pa.RecordBatch) -> Iterator[Columns]:
@@ -164,14 +190,16 @@ def _search_tiles(subspaces: Subspaces, rows: pa.RecordBatch) -> Iterator[Column
 def _verified_pairs(
     subspaces: Subspaces, tile: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    vectors, nodes, block = _matrix(tile["vector"]), tile["node"].to_numpy(), tile["block"][0].as_py()
+    vectors, nodes = _matrix(tile["vector"]), tile["node"].to_numpy()
+    block = tile["block"][0].as_py()
     points, norms = subspaces.project(vectors), np.sqrt(np.square(vectors).sum(axis=1))
     is_left, is_right, at_home = (
         tile[flag].to_numpy(zero_copy_only=False) for flag in ("is_left", "is_right", "at_home")
     )
+    clique = tile["clique"].fill_null(-1).to_numpy()
     step = _VALUES_AT_ONCE // vectors.shape[1] + 1
     for pairs in subspaces.range_join(points[block], *map(np.flatnonzero, (is_left, is_right))):
-        pairs = np.array(pairs)
+        pairs = np.array(pairs)[:, (clique[pairs[0]] < 0) | (clique[pairs[0]] != clique[pairs[1]])]
         # Two points of the same cell meet in both roles.
         pairs = pairs[:, ~at_home[pairs[1]] | (nodes[pairs[0]] < nodes[pairs[1]])]
         for earlier in points[:block]:

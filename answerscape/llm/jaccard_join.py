@@ -25,7 +25,7 @@ from answerscape.llm.shingles import Similarity, block_members, measure_texts
 from answerscape.llm.signature_tree import similar_sets
 from answerscape.llm.tasks import Columns, byte_lengths, map_groups
 from answerscape.llm.texts import Texts
-from answerscape.llm.tiles import assign_tiles
+from answerscape.llm.tiles import assign_tiles, spare_largest_class
 from answerscape.session import checkpoint
 
 # A side of a tile holds about this many shingles, where each text counts for a thousand more than it
@@ -98,16 +98,17 @@ class _Search:
     def classified_rows(self) -> DataFrame:
         """The measured rows, with the ``root`` that names their class."""
         roots = connected_components(self._spanning_links(self._parts_with_leader()))
-        unsettled = checkpoint(self._pairs_across_parts(roots))
-        if not unsettled.where(~F.col("inside")).isEmpty():
+        oversized = self._members.where(F.col("parts") > 1)
+        if not oversized.isEmpty():
+            # Pairs across parts are left. A huge group of near copies is one class by now.
+            unsettled = spare_largest_class(checkpoint(_with_root(_sides(oversized), roots)), "root")
             links = self._spanning_links(assign_tiles(unsettled, _weight(), self._limit))
             roots = connected_components(links.union(roots))
-        return _with_root(self._rows, roots, "node", "root")
+        return _with_root(self._rows, roots)
 
     def pairs(self) -> DataFrame:
         """Search every tile of every block."""
-        sides = {"group": F.col("block"), "is_left": F.col("probes"), "is_right": F.lit(True)}
-        tiles = assign_tiles(self._members.withColumns(sides), _weight(), self._limit)
+        tiles = assign_tiles(_sides(self._members), _weight(), self._limit)
         found = self._search(tiles, _each_link, "node binary, other binary, overlap long")
         texts = self._rows.groupBy("node", "size").agg(F.min("doc_id").alias("doc_id"))
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
@@ -145,31 +146,8 @@ class _Search:
         own = F.array(F.pmod(F.xxhash64("node"), "parts"))
         every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
         part = F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own))
-        return self._members.withColumn("part", part).select(
-            F.xxhash64("block", "part").alias("tile"),
-            "node",
-            F.col("probes").alias("is_left"),
-            F.lit(True).alias("is_right"),
-        )
-
-    def _pairs_across_parts(self, roots: DataFrame) -> DataFrame:
-        """What is left to search in blocks of several parts, as groups with two sides.
-
-        Two members inside the leader's class need no comparison. That keeps a huge group of near
-        copies linear. Left are the probes outside against all, and those inside against the rest.
-        """
-        members = self._members.where(F.col("parts") > 1)
-        members = _with_root(_with_root(members, roots, "node", "root"), roots, "leader", "main")
-        inside, probes = F.col("root") == F.col("main"), F.col("probes")
-
-        def search(number: int, is_left: Column, is_right: Column) -> Column:
-            group = F.xxhash64("block", F.lit(number)).alias("group")
-            return F.struct(group, is_left.alias("is_left"), is_right.alias("is_right"))
-
-        searches = F.array(
-            search(0, probes & ~inside, F.lit(True)), search(1, probes & inside, ~probes & ~inside)
-        )
-        return members.select("node", "size", inside.alias("inside"), F.inline(searches))
+        in_parts = _sides(self._members).withColumn("part", part)
+        return in_parts.withColumn("tile", F.xxhash64("group", "part"))
 
     def _spanning_links(self, tiles: DataFrame) -> DataFrame:
         return self._search(tiles, _one_link_each, "node binary, other binary")
@@ -181,15 +159,22 @@ class _Search:
             return report(rows["node"], _search_tiles(rows, similarity))
 
         loaded = tiles.select("tile", "node", "is_left", "is_right").join(self._texts, "node")
-        return map_groups(loaded, "tile", search, schema, lambda rows: byte_lengths(rows["text"]))
+        return map_groups(
+            loaded, ["tile", "node"], search, schema, lambda rows: byte_lengths(rows["text"])
+        )
 
 
 def _weight() -> Column:
     return F.col("size") + _SHINGLES_PER_TEXT
 
 
-def _with_root(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
-    return rows.join(roots.toDF(node, root), node, "left").withColumn(root, F.coalesce(root, node))
+def _sides(members: DataFrame) -> DataFrame:
+    sides = {"group": F.col("block"), "is_left": F.col("probes"), "is_right": F.lit(True)}
+    return members.withColumns(sides)
+
+
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _search_tiles(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[Pairs]:

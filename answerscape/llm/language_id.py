@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerscape.bounded import collect_small, lookup_table
-from answerscape.llm.arrays import owners, ranges
+from answerscape.llm.arrays import owners, ranges, unit_rows
 from answerscape.llm.expressions import text_of
 from answerscape.llm.tasks import Columns, per_text, share, text_slices, with_fields
 from answerscape.llm.texts import Texts
-from answerscape.llm.training import count_features, fetch_texts, text_key, unit_rows
+from answerscape.llm.training import count_features, fetch_texts, text_key
 from answerscape.session import checkpoint
 
 UNDETERMINED = "und"

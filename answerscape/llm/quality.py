@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerscape.llm.arrays import unit_rows
 from answerscape.llm.tasks import Columns, per_text, share, with_fields
 from answerscape.llm.texts import Terms, Texts
-from answerscape.llm.training import count_features, fetch_texts, text_key, unit_rows
+from answerscape.llm.training import count_features, fetch_texts, text_key
 
 # Kinds of ASCII characters. Other symbols are one more kind, and so are all bytes beyond ASCII.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'\"()-")

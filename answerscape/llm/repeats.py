@@ -173,7 +173,7 @@ def _search(
     for level in range(_MERGE_LEVELS + 1):
         fan_in = sharding.fan_in if level < _MERGE_LEVELS - 1 else _LAST_POSITION
         scan = partial(_scan_shards, width=width, fan_in=fan_in, report=report)
-        transit = map_groups(transit, "shard", scan, _IN_TRANSIT, _passage_bytes)
+        transit = map_groups(transit, ["shard"], scan, _IN_TRANSIT, _passage_bytes)
     return transit.select(*_DOCUMENT, "start", "length", "repeat_id")
 
 
@@ -300,7 +300,7 @@ def _slices_of(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Arra
 
 
 def _passage_bytes(rows: pa.RecordBatch) -> np.ndarray:
-    return byte_lengths(rows["passage"]).astype(np.int64)
+    return byte_lengths(rows["passage"])
 
 
 def _columns(rows: pa.RecordBatch) -> Columns:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -25,6 +25,7 @@ Columns = dict[str, object]
 # Working arrays take some tens of bytes for each byte of text, or a feature vector for each row.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 1 << 10
+_KEY_BYTES = 64
 
 
 def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
@@ -96,43 +97,37 @@ def map_texts(
 
 def map_groups(
     rows: DataFrame,
-    key: str,
+    order: Sequence[str],
     compute: Callable[[pa.RecordBatch], Iterable[Columns]],
     schema: str,
     weigh: Callable[[pa.RecordBatch], np.ndarray],
 ) -> DataFrame:
-    """Shuffle by a numeric key, and compute new rows from slices that hold whole groups.
+    """Group by the number ``order[0]``, and compute new rows from slices that hold whole groups.
 
     Small groups share a slice, so millions of them cost no more than their bytes, which ``weigh``
-    gives for each row. The caller has to bound the size of a group.
+    gives for each row. The caller has to bound the size of a group. If ``order`` leaves no ties, a
+    retried task sees the same slices in the same order, and so gives the same rows.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, key):
-            starts = run_starts(batch[key].to_numpy())
-            edges = np.append(starts, len(batch))
-            for groups in slices(np.add.reduceat(weigh(batch), starts), SLICE_BYTES):
-                for columns in compute(batch[edges[groups.start] : edges[groups.stop]]):
-                    yield pa.record_batch(columns, fields)
+        for groups in _group_slices(batches, order[0], weigh):
+            for columns in compute(groups):
+                yield pa.record_batch(columns, fields)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(of_groups, schema)
+    return rows.repartition(order[0]).sortWithinPartitions(*order).mapInArrow(of_groups, schema)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Move the edges of batches that are sorted by ``key`` so that no group crosses one."""
+def _group_slices(
+    batches: Iterator[pa.RecordBatch], key: str, weigh: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """The last slice of a batch waits for the next batch, in which its last group may go on."""
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        head = np.searchsorted(keys, unfinished[0][key][0].as_py(), "right") if unfinished else 0
-        if head == len(batch):
-            unfinished.append(batch)
-            continue
-        if unfinished:
-            yield pa.concat_batches([*unfinished, batch[:head]])
-        tail = np.searchsorted(keys, keys[-1])
-        if head < tail:
-            yield batch[head:tail]
-        unfinished = [batch[tail:]]
-    if unfinished:
-        yield pa.concat_batches(unfinished)
+        rows = pa.concat_batches([*unfinished, batch])
+        edges = np.append(run_starts(rows[key].to_numpy()), len(rows))
+        weights = np.add.reduceat(weigh(rows).astype(np.int64) + _KEY_BYTES, edges[:-1])
+        parts = [rows[edges[some.start] : edges[some.stop]] for some in slices(weights, SLICE_BYTES)]
+        yield from parts[:-1]
+        unfinished = parts[-1:]
+    yield from unfinished

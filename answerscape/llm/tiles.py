@@ -8,10 +8,33 @@ from pyspark.sql import functions as F
 from answerscape.session import checkpoint
 
 
+def spare_largest_class(members: DataFrame, label: str) -> DataFrame:
+    """Regroup stored members so that two of the commonest ``label`` in a group no longer meet.
+
+    Each group becomes two: the lefts outside that class with all rights, and the lefts inside it
+    with the rights outside. The work on one huge class is then linear in its size.
+    """
+    classes = members.dropna(subset=label).groupBy("group", label).count()
+    largest = classes.groupBy("group").agg(F.max(F.struct("count", label))[label].alias("largest"))
+    inside = F.coalesce(F.col(label) == F.col("largest"), F.lit(False))
+    return (
+        members.join(checkpoint(largest), "group", "left")
+        .withColumn("lefts_inside", F.explode(F.lit([False, True])))
+        .withColumns(
+            {
+                "group": F.xxhash64("group", "lefts_inside"),
+                "is_left": F.col("is_left") & (inside == F.col("lefts_inside")),
+                "is_right": F.col("is_right") & ~(inside & F.col("lefts_inside")),
+            }
+        )
+        .drop("largest", "lefts_inside")
+    )
+
+
 def assign_tiles(members: DataFrame, weight: Column, limit: int) -> DataFrame:
     """Give ``node, tile, is_left, is_right`` such that each left meets each right of its group once.
 
-    ``members`` are stored rows of ``group, node, is_left, is_right``. Each side of a group is dealt
+    ``members`` are rows of ``group, node, is_left, is_right``. Each side of a group is dealt
     into parts that weigh about ``limit``, and a tile is a left part with a right part. Most groups
     are a single tile; one without a left or a right side has none. Other columns are passed on.
     """

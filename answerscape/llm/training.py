@@ -32,9 +32,3 @@ def count_features(rows: np.ndarray, features: np.ndarray, shape: tuple[int, int
     """A matrix of how often each (row, feature) pair occurs."""
     counts = np.bincount(rows * shape[1] + features, minlength=shape[0] * shape[1])
     return counts.reshape(shape).astype(np.float32)
-
-
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Scale each row to length 1. A row of zeros stays."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(lengths > 0, lengths, 1)[:, None]

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from answerscape.llm.arrays import unit_rows
 from answerscape.llm.language_id import fit_language_model, identify_languages, keep_identified
 from answerscape.llm.quality import QualityModel, fit_quality_model, score_quality
-from answerscape.llm.training import unit_rows
 from tests.llm.helpers import documents, in_any_order, plan_of, prose, vocabulary
 
 LABELLED = "doc_id long, text string, lang string"

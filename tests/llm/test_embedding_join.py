@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from answerscape.llm.cliques import Cliques
 from answerscape.llm.embedding_join import embedding_classes
 from tests.llm.helpers import documents, in_any_order, least_reachable
 
@@ -52,6 +53,16 @@ def test_links_and_classes_equal_brute_force(spark, dimensions, min_cosine, cell
     assert in_any_order(found.collect()) == by_brute_force(rows, min_cosine)
 
 
+def test_a_tight_group_with_a_loose_fringe_equals_brute_force(spark):
+    draw = np.random.default_rng(0)
+    noise = draw.normal(size=(400, 32)) * draw.uniform(0.02, 0.35, (400, 1))
+    vectors = draw.normal(size=(2, 32))[np.arange(400) % 3 // 2] + noise
+    assert 100 < (Cliques.fit(vectors, 0.95).of(vectors) >= 0).sum() < 300
+    rows = list(enumerate(vectors.tolist() * 2))
+    found = embedding_classes(documents(spark, rows, VECTORS), cell_rows=30)
+    assert in_any_order(found.collect()) == by_brute_force(rows, 0.95)
+
+
 def test_a_cosine_exactly_at_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0]), (3, [1.0, -1.0, -1.0, -1.001])]
     found = embedding_classes(documents(spark, rows, VECTORS), 0.5).collect()
