@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answerscape.bounded import broadcast_if_small, measure
 from answerscape.llm.expressions import text_digest, text_of
 from answerscape.llm.spans import PERSONAL_DATA, Kind, find_spans, personal_data, replace_spans
 from answerscape.session import checkpoint
@@ -33,13 +34,15 @@ class DisclosureLimits:
         generalise_from: From this share on, the term gives way to its first letters and a star,
             if those disclose less than that. Otherwise it is removed.
         remove_from: From this share on, the term is always removed.
-        min_texts: In so many different texts a term must stand with an entity before that is more
-            than chance. Exact copies are one text.
+        min_texts: In so many different texts a term must stand with an entity. Copies are one text.
+        max_chance: And a term that has nothing to do with the entity must be at most this likely to
+            meet it again so often. A very common entity thus needs more evidence.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 0.99
     min_texts: int = 2
+    max_chance: float = 0.01
 
 
 def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) -> DataFrame:
@@ -64,8 +67,8 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
             F.any_value("base").alias("base"),
         )
     )
-    words = checkpoint(_words_beside_entities(bearers, limits))
-    edits = _edited(bearers, words, _replacements(docs, words, limits))
+    contexts = checkpoint(_beside_recurring_entities(bearers, limits))
+    edits = _edited(bearers, contexts, checkpoint(_replacements(docs, contexts, limits)))
 
     whole = docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
     row = (
@@ -87,8 +90,8 @@ def sanitise_in_place(docs: DataFrame, limits: DisclosureLimits = DisclosureLimi
     return done.select(row.alias("row")).select("row.*")
 
 
-def _words_beside_entities(bearers: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """For each text with a recurring entity, those ``entities`` and the spans of its other words.
+def _beside_recurring_entities(bearers: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """For each text with a recurring entity, those ``entities`` and the ``rest`` of the text.
 
     Entities that stand in the same texts have the same statistics, and are counted as one. A list of
     a thousand addresses thus costs no more than a single address.
@@ -110,55 +113,59 @@ def _words_beside_entities(bearers: DataFrame, limits: DisclosureLimits) -> Data
         .agg(F.collect_set(F.struct("company", "documents")).alias("entities"))
     )
     blanked = replace_spans(F.col("text"), F.col("base"), lambda _, n: F.repeat(F.lit(" "), n))
-    return (
-        bearers.join(entities, "digest")
-        .withColumn("blanked", blanked)
-        .withColumn("spans", find_spans(F.col("blanked"), TERM, len(PERSONAL_DATA)))
-        .select("digest", "copies", "entities", "spans")
+    return bearers.join(entities, "digest").select(
+        "digest", "copies", "entities", blanked.alias("rest")
     )
 
 
-def _replacements(docs: DataFrame, words: DataFrame, limits: DisclosureLimits) -> DataFrame:
+def _replacements(docs: DataFrame, contexts: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """``digest, term, replacement`` for each term that discloses an entity of that text."""
-    terms = F.array_distinct(F.transform("spans", lambda span: F.lower(span["value"])))
-    meetings = words.select("digest", "copies", "entities", F.explode(terms).alias("term")).select(
+    meetings = contexts.withColumn("term", F.explode_outer(_terms(F.col("rest")))).select(
         "digest", "copies", "term", F.explode("entities").alias("entity")
     )
     together = (
         meetings.groupBy("entity", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
+        .agg(F.count("term").alias("texts"), F.sum("copies").alias("together"))
         .where(F.col("texts") >= limits.min_texts)
     )
-    total, with_entity = docs.count(), F.col("entity.documents")
+    risky = checkpoint(_risky_terms(docs, together, limits))
+    general = F.when(F.bool_and("mild"), F.concat(_stem(), F.lit("*"))).otherwise(REMOVED)
+    return (
+        meetings.join(broadcast_if_small(risky, *measure(risky)), ["entity", "term"])
+        .groupBy("digest", "term")
+        .agg(general.alias("replacement"))
+    )
+
 
-    def disclosure(both: Column, with_term: Column) -> Column:
-        # One more document than there are keeps the content of an ever-present entity above 0.
-        content = F.log((total + 1) / with_entity)
-        return 1 + F.log(both / F.greatest(with_term, both)) / content
+def _risky_terms(docs: DataFrame, together: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """The ``entity, term`` above the limit, and whether that is ``mild`` enough to keep the stem."""
+    # One more document than there are keeps the content of an ever-present entity above 0.
+    content = F.log((docs.count() + 1) / F.col("entity.documents"))
+
+    def disclosure(both: str, with_term: str) -> Column:
+        return 1 + F.log(F.col(both) / F.greatest(with_term, both)) / content
 
     counts = checkpoint(_document_frequencies(docs, limits.min_texts))
     # A stem is at least as common as its commonest term, and stands with an entity at most always.
     # So this overstates what a stem discloses, which errs towards removal.
     stems = counts.groupBy(_stem().alias("stem")).agg(F.max("with_term").alias("with_stem"))
-    stem_is_safe = disclosure(with_entity, F.col("with_stem")) < limits.generalise_from
-    risky = (
-        together.join(counts, "term", "left")
-        .withColumn("share", disclosure(F.col("together"), F.col("with_term")))
-        .where(F.col("share") >= limits.generalise_from)
-        .join(stems, _stem() == F.col("stem"), "left")
-        .select("entity", "term", ((F.col("share") < limits.remove_from) & stem_is_safe).alias("mild"))
-    )
-    general = F.when(F.bool_and("mild"), F.concat(_stem(), F.lit("*"))).otherwise(REMOVED)
+    share, of_stem = disclosure("together", "with_term"), disclosure("entity.documents", "with_stem")
+    mild = (share < limits.remove_from) & (of_stem < limits.generalise_from)
     return (
-        meetings.join(risky, ["entity", "term"])
-        .groupBy("digest", "term")
-        .agg(general.alias("replacement"))
+        together.where(F.exp((1 - F.col("texts")) * content) <= limits.max_chance)
+        .join(counts, "term", "left")
+        .where(share >= limits.generalise_from)
+        .join(stems, _stem() == F.col("stem"), "left")
+        .select("entity", "term", mild.alias("mild"))
     )
 
 
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM.pattern), 0))
+
+
 def _document_frequencies(docs: DataFrame, at_least: int) -> DataFrame:
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(text_of()), F.lit(TERM.pattern), 0))
-    counts = docs.select(F.explode_outer(terms).alias("term")).groupBy("term").count()
+    counts = docs.select(F.explode_outer(_terms(text_of())).alias("term")).groupBy("term").count()
     return counts.toDF("term", "with_term").where(F.col("with_term") >= at_least)
 
 
@@ -166,10 +173,11 @@ def _stem() -> Column:
     return F.substring("term", 1, _STEM_CHARS)
 
 
-def _edited(bearers: DataFrame, words: DataFrame, replacements: DataFrame) -> DataFrame:
+def _edited(bearers: DataFrame, contexts: DataFrame, replacements: DataFrame) -> DataFrame:
     """``digest, spans, sanitised`` of each text that holds personal data."""
     risky = (
-        words.select("digest", F.explode("spans").alias("span"))
+        contexts.join(replacements.select("digest").distinct(), "digest")
+        .withColumn("span", F.explode_outer(find_spans(F.col("rest"), TERM, len(PERSONAL_DATA))))
         .withColumn("term", F.lower("span.value"))
         .join(replacements, ["digest", "term"])
         .groupBy("digest")

@@ -63,7 +63,7 @@ def test_base_spans_and_masks_equal_plain_patterns(spark):
 def test_very_long_runs_and_very_many_spans(spark):
     many = "".join(f"é user{n}@example.org " for n in range(20_000))
     texts = ["7" * 300_000 + ".1", "a" * 300_000 + " @", "x@y" + ".z" * 100_000, many, many + "!"]
-    found = sanitise(documents(spark, enumerate(texts))).selectExpr(
+    found = sanitise(documents(spark, enumerate(texts)), DisclosureLimits(max_chance=1)).selectExpr(
         "doc_id", "size(filter(spans, span -> span.kind = 'email'))", "sanitised like '%example%'"
     )
     assert sorted(map(tuple, found.collect())) == [
@@ -83,6 +83,12 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     assert list(map(tuple, min(found).spans)) == [("term", 9, 21), ("term", 23, 31), ("email", 36, 49)]
 
 
+def test_a_word_that_meets_a_very_common_address_twice_is_left_alone(spark):
+    texts = [f"word{n // 2} page{n}" + " help@example.org" * (n < 30) for n in range(90)]
+    found = sanitise(documents(spark, enumerate(texts))).collect()
+    assert {span.kind for row in found for span in row.spans} == {"email"}
+
+
 def test_rows_keep_their_columns_and_get_their_new_length(spark):
     schema = "doc_id long, text string, n_chars long"
     rows = [(1, f"pay {CARD}", 23), (1, f"pay {CARD}", 23), (None, None, None), (2, "clean", 99)]
