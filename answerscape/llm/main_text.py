@@ -25,13 +25,15 @@ _FURNITURE_WORDS = frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# A name such as "has-sidebar" describes the layout, not the element.
+_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _LISTS = frozenset("div dl ol section table ul".split())
 
-# A part of the page that lies away from the heart needs this share of the heart's density sum.
-_MIN_SHARE_OF_HEART = 0.3
+# A second part of the content needs this share of the heart's density, and of its density sum.
+_MIN_SHARE_OF_HEART = 0.4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -88,10 +90,8 @@ def _main_text(nodes: list[Node]) -> str:
 def _content_roots(nodes: list[Node], density: list[float]) -> tuple[set[int], float]:
     """The nodes whose subtrees are content, and the threshold that chose them."""
     sums = [0.0] * len(nodes)
-    children: list[list[int]] = [[] for _ in nodes]
     for index, node in enumerate(nodes[1:], start=1):
         sums[node.parent] += density[index]
-        children[node.parent].append(index)
     best_below = sums.copy()
     for index in range(len(nodes) - 1, 0, -1):
         best_below[nodes[index].parent] = max(best_below[nodes[index].parent], best_below[index])
@@ -100,29 +100,45 @@ def _content_roots(nodes: list[Node], density: list[float]) -> tuple[set[int], f
     while path[-1]:
         path.append(nodes[path[-1]].parent)
     threshold = min(density[index] for index in path)
+    heart = _whole_text(nodes, path)
+    above = set(path[path.index(heart) + 1 :])
+
+    def is_second_part(index: int) -> bool:
+        return (
+            nodes[heart].tag != "article"
+            and nodes[index].tags - nodes[index].link_tags > 1
+            and density[index] >= max(threshold, _MIN_SHARE_OF_HEART * density[path[0]])
+            and best_below[index] >= _MIN_SHARE_OF_HEART * best_below[0]
+        )
+
+    return {heart} | {
+        index
+        for index, node in enumerate(nodes)
+        if node.parent in above and index not in above and not _is_link_list(node)
+        if is_second_part(index) or _continues(nodes[heart], node, index < heart)
+    }, threshold
+
+
+def _whole_text(nodes: list[Node], path: list[int]) -> int:
+    """The container on the path that the densest node is a part of, with its mere wrappers.
+
+    A paragraph, list or table is only part of a text, and an article element is one text.
+    """
+    containers = [index for index in path if nodes[index].tag in _CONTAINERS]
+    articles = [index for index in containers if nodes[index].tag == "article"]
+    wrappers = [index for index in containers if nodes[index].chars == nodes[containers[0]].chars]
+    return articles[0] if articles else wrappers[-1]
+
 
-    # A paragraph, list or table is only part of a text, and an article element is one text.
-    heart = next(index for index in path if nodes[index].tag in _CONTAINERS)
-    if article := next((index for index in path if nodes[index].tag == "article"), None):
-        heart = article
-    roots = {heart}
-    for own in path[path.index(heart) : -1]:
-        for other in children[nodes[own].parent]:
-            if other == own or _is_link_list(nodes[other]):
-                continue
-            large = best_below[other] >= _MIN_SHARE_OF_HEART * best_below[0]
-            if (large and density[other] >= threshold and not article) or (
-                own == heart and _continues(nodes[own], nodes[other], other < own)
-            ):
-                roots.add(other)
-    return roots, threshold
-
-
-def _continues(heart: Node, sibling: Node, comes_before: bool) -> bool:
-    """Whether a sibling of the heart is its title, or another section of the same make."""
-    if sibling.tag in HEADINGS:
+def _continues(heart: Node, other: Node, comes_before: bool) -> bool:
+    """Whether a node beside the path is the heart's title, or more text of the same make."""
+    if other.parent != heart.parent:
+        return other.tag == "h1" and other.parent > 0 and comes_before and not other.link_tags
+    if other.tag in HEADINGS:
         return comes_before
-    alike = (sibling.tag, sibling.names) == (heart.tag, heart.names)
+    if other.tag == "p":
+        return other.parent > 0 and heart.tag != "article" and not other.link_tags
+    alike = (other.tag, other.names) == (heart.tag, heart.names)
     return alike and (heart.tag == "section" or bool(heart.names))
 
 
@@ -144,7 +160,7 @@ def _declared_furniture(nodes: list[Node]) -> list[bool]:
 
     furniture, in_title = [False] * len(nodes), [False] * len(nodes)
     for index, node in enumerate(nodes[1:], start=1):
-        words = map(str.lower, _NAME_WORD.findall(node.names))
+        words = map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", node.names)))
         declared = node.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
         if furniture[node.parent]:
             furniture[index] = True

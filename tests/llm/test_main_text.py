@@ -13,6 +13,7 @@ BODY = f"<p>{A}</p><p>Yes.</p><p>{B}</p><p>{C}</p>"
 TEXT = f"{A}\nYes.\n{B}\n{C}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><b>reader{n}</b><p>{prose(n, 200)}</p></div>" for n in range(9))
+SHORT_REMARKS = "".join(f"<div><a href=u>reader</a><p>{prose(n, 30)}</p></div>" for n in range(12))
 
 CASES = {
     "declared furniture": (
@@ -41,6 +42,19 @@ CASES = {
         f"{LINKS}<div><section>{BODY}</section><section><h2>End</h2><p>Bye.</p></section></div>",
         f"{TEXT}\nEnd\nBye.",
     ),
+    "unnamed notice, comments and sidebar": (
+        f"<div>{prose(7, 40)}</div><div><div><h1>Title</h1>{BODY}</div><div>{SHORT_REMARKS}</div>"
+        f"</div><div><h3>About</h3><p>{prose(8, 25)}</p>{LINKS}</div>",
+        f"Title\n{TEXT}",
+    ),
+    "text in two parts": (
+        f'{LINKS}<div class="no-ads"><div>{BODY}</div><div>Buy now</div><div>{BODY}</div></div>',
+        f"{TEXT}\n{TEXT}",
+    ),
+    "deeply wrapped paragraphs": (
+        "".join(f'<div class="block"><div><div><p>{p}</p></div></div></div>' for p in ("Hi.", A)),
+        f"Hi.\n{A}",
+    ),
     "one long quotation": (
         f"{LINKS}<div><p>Said:</p><blockquote>{BODY}</blockquote></div>",
         f"Said:\n{TEXT}",
