@@ -72,9 +72,9 @@ def remove_repeats(
     Different texts under one id are ordered by a hash, and null ids come last.
 
     Returns:
-        One row per document: ``doc_id``; ``n_rows``, how many input rows it stands for; ``n_bytes``;
-        ``spans``, the maximal removed runs as ``start, end``; and ``kept``, the other bytes. Those
-        are binary, as a span may end inside a character. A null text has no bytes.
+        One row per document: ``doc_id``; ``n_bytes``; ``spans``, the maximal removed runs as
+        ``start, end``; and ``kept``, the other bytes. Those are binary, as a span may end inside a
+        character. A null text has no bytes.
     """
     rows = _named_rows(docs)
     texts, found = _documents(rows), _search(rows, min_bytes, sharding, _later_occurrences)
@@ -92,7 +92,6 @@ def remove_repeats(
     marked = texts.join(spans, _DOCUMENT, "left").withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select(
         "doc_id",
-        "n_rows",
         F.octet_length("text").cast("long").alias("n_bytes"),
         "spans",
         _without(F.col("text"), F.col("spans")).alias("kept"),
@@ -126,12 +125,12 @@ def _named_rows(docs: DataFrame) -> DataFrame:
 
 
 def _documents(rows: DataFrame) -> DataFrame:
-    """One row per document. This is the only shuffle of the texts, and both joins share it."""
-    return rows.groupBy(*_DOCUMENT).agg(
-        F.any_value("doc_id").alias("doc_id"),
-        F.count("*").alias("n_rows"),
-        F.any_value("text").alias("text"),
-    )
+    """One row per document. This is the only shuffle of the texts, and both joins share it.
+
+    They can because it carries a single struct, from which no reader's columns can be pruned.
+    """
+    once = rows.groupBy(*_DOCUMENT).agg(F.any_value(F.struct("doc_id", "text")).alias("row"))
+    return once.select(*_DOCUMENT, "row.*")
 
 
 def _without(data: Column, spans: Column) -> Column:

@@ -1,7 +1,7 @@
 """Suffix-array deduplication against a set of all windows, and repeats against all substrings."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
@@ -19,8 +19,8 @@ small_texts = st.lists(st.text("ab\0", max_size=24).map(str.encode), min_size=1,
 
 def remove_by_brute_force(rows, width):
     seen, result = set(), []
-    copies = Counter((doc_id, (text or "").encode()) for doc_id, text in rows)
-    for doc_id, data in sorted(copies, key=lambda doc: (doc[0] is None, doc[0])):
+    distinct = {(doc_id, (text or "").encode()) for doc_id, text in rows}
+    for doc_id, data in sorted(distinct, key=lambda doc: (doc[0] is None, doc[0])):
         removed = [False] * (len(data) + 1)
         for start in range(len(data) - width + 1):
             if data[start : start + width] in seen:
@@ -29,13 +29,13 @@ def remove_by_brute_force(rows, width):
         edges = [at for at in range(len(removed)) if removed[at] != removed[at - 1]]
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
         spans = list(zip(edges[::2], edges[1::2]))
-        result.append((doc_id, copies[doc_id, data], len(data), spans, kept))
+        result.append((doc_id, len(data), spans, kept))
     return in_any_order(result)
 
 
 def removed(spark, rows, *arguments):
     cleaned = remove_repeats(documents(spark, rows), *arguments).collect()
-    return in_any_order((*row[:3], list(map(tuple, row.spans)), bytes(row.kept)) for row in cleaned)
+    return in_any_order((*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in cleaned)
 
 
 def maximal_repeats(texts, width):
@@ -121,8 +121,9 @@ def test_a_group_lists_all_its_occurrences_and_nested_groups_their_own(spark):
     assert any({doc_id for doc_id, _ in places} == {1, 2} for places in groups.values())
 
 
-def test_the_texts_are_shuffled_once(spark, sample_tables):
-    cleaned = remove_repeats(spark.read.parquet(f"{sample_tables}/documents.parquet"))
+def test_the_texts_are_shuffled_once_whichever_columns_are_read(spark, sample_tables):
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    cleaned = remove_repeats(docs).select("kept")
     cleaned.collect()
     assert "ReusedExchange" in plan_of(cleaned)
 
