@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerscape.bounded import collect_small, lookup_table
+from answerscape.functions.constants import constant
 from answerscape.llm.arrays import owners, ranges, unit_rows
 from answerscape.llm.expressions import text_of
 from answerscape.llm.tasks import Columns, per_text, share, text_slices, with_fields
@@ -41,8 +42,6 @@ _FEATURE_BITS = 12
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 4
 _EXCERPT_WORDS = 8
-# Up to this rank, Spark trims the groups of a window before it shuffles them.
-_MAX_PER_LANGUAGE = 1000
 # Turns a margin into a confidence: 0.5 on a machine's boundary, and 0.98 at its margin of 1.
 _MARGIN_SLOPE = 4.0
 
@@ -99,20 +98,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the languages in ``lang`` from at most ``sample_rows`` distinct texts.
 
-    The languages share the sample equally, with at most 1000 texts each. Rows without a language or
-    without a letter teach nothing. Each machine is fitted in a task; only weights reach the driver.
+    The languages share the sample equally. Rows without a language or without a letter teach
+    nothing. Each machine is fitted in a task, and only its weights are collected.
     """
     spark = docs.sparkSession
     usable = docs.where(F.col("lang").isNotNull() & text_of().rlike(r"\p{L}"))
     keys = checkpoint(usable.select(F.col("lang").cast("string"), text_key()).distinct())
-    found = collect_small(keys.select("lang").distinct(), "languages", sample_rows)
-    if not found:
+    sizes = dict(collect_small(keys.groupBy("lang").count(), "languages", sample_rows))
+    if not sizes:
         return LanguageModel(())
-    groups = _group_by_family(sorted(row.lang for row in found), families)
+    groups = _group_by_family(sorted(sizes), families)
 
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("text_key"))
-    quota = min(sample_rows // len(found), _MAX_PER_LANGUAGE)
-    sample = keys.withColumn("turn", turn).where(F.col("turn") <= quota)
+    sample = _least_keys(keys, sizes, sample_rows // len(sizes))
     roles = lookup_table(spark, _roles(groups), "family int, machine int, lang string, sign int")
     examples = fetch_texts(docs, sample, sample_rows).join(roles, "lang")
     fitted = examples.groupBy("family", "machine").applyInArrow(
@@ -155,6 +152,15 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     return per_text(lambda: load().predict, "lang_pred string, score double")
 
 
+def _least_keys(keys: DataFrame, sizes: Mapping[str, int], quota: int) -> DataFrame:
+    """The first ``quota`` keys of each language. As keys are uniform, few more have to be sorted."""
+    shares = {language: (2 * quota + 64) / size for language, size in sizes.items()}
+    quantile = F.col("text_key") / 2.0**64 + 0.5
+    early = keys.where(quantile <= constant(shares, "map<string, double>")[F.col("lang")])
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("text_key"))
+    return early.withColumn("turn", turn).where(F.col("turn") <= quota).drop("turn")
+
+
 def _group_by_family(
     languages: Sequence[str], families: Mapping[str, Sequence[str]]
 ) -> list[tuple[str, ...]]:
