@@ -22,7 +22,7 @@ _DROPPED_BITS = np.uint64(16)
 
 @dataclass(frozen=True)
 class AnchorRuns:
-    """Runs of windows with one anchor: the text, the first window's start in it, and their count."""
+    """Runs of windows with one anchor: their text, their start in it, and their count."""
 
     text: np.ndarray
     start: np.ndarray

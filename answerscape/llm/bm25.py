@@ -20,8 +20,8 @@ _UNITS = 1 << 20
 class Bm25Index:
     """Posting lists over entries, each a non-empty sequence of terms.
 
-    An entry's score for a query is the BM25 weight of the terms they share, as a share of the weight
-    of all its terms. So one threshold suits long and short entries.
+    An entry's score for a query is the BM25 weight of the terms they share, as a share of the
+    weight of all its terms. So one threshold suits long and short entries.
 
     Attributes:
         postings: ``term * entries + entry`` in ascending order, and one more that ends all lists.

@@ -1,7 +1,8 @@
 """Large groups of near copies whose links need not be tested one by one.
 
 Two vectors within half the linking angle of one centre are within the whole angle of each other. So
-all vectors in such a ball are linked, and each has as many links there as the ball has other members.
+all vectors in such a ball are linked, and each has as many links there as the ball has other
+members.
 """
 
 from __future__ import annotations

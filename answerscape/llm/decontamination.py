@@ -68,7 +68,7 @@ def find_leaks(
     rule: LeakRule = LeakRule(),
     max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
-    """Add ``leaks``: the ``item_id, score, question_overlap, answer_overlap`` of each item in a row.
+    """Add ``leaks``, an array of ``item_id, score, question_overlap, answer_overlap``.
 
     ``items`` has ``item_id`` and ``text``. An item's answer is what follows "Answer:" or else its
     last question mark; failing both, it is the last third of the words. Repeated items count once.

@@ -45,16 +45,18 @@ def embedding_classes(
     """Link the rows whose ``embedding`` have a cosine of ``min_cosine`` or more.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
-    Neither do vectors of different lengths link with each other. Every row counts, also if its id is
-    null or repeated; equal vectors are searched once.
+    Neither do vectors of different lengths link with each other. Every row counts, also if its id
+    is null or repeated; equal vectors are searched once.
 
     Args:
         cell_rows: The vectors that a cell of a grid is meant to hold. Fuller ones are cut in tiles.
-        sample_rows: So many vectors place the borders of the cells. Neither number changes a result.
+        sample_rows: So many vectors place the borders of the cells. Neither number changes a
+            result.
 
     Returns:
-        For each row ``vec_id``; ``n_links``, the other rows linked with it directly; ``component_id``,
-        the least id that links lead to from it; and ``kept``, whether that is its own.
+        For each row ``vec_id``; ``n_links``, the other rows linked with it directly;
+        ``component_id``, the least id that links lead to from it; and ``kept``, whether that is its
+        own.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
@@ -126,7 +128,7 @@ def _linked_nodes(
 
 
 def _links_in_cliques(placed: DataFrame) -> DataFrame:
-    """The same rows for the links that tiles skip. There are fewer cliques than sampled vectors."""
+    """The same rows for the links that tiles skip. The sample bounds the number of cliques."""
     members = placed.where((F.col("block") == 0) & F.col("at_home")).dropna(subset="clique")
     totals = members.groupBy("clique").agg(F.min("node"), F.sum("copies"))
     joined = members.join(F.broadcast(totals.toDF("clique", "other", "total")), "clique")

@@ -2,10 +2,11 @@
 
 Letters A to Z are lower-cased, and words are what stands between ASCII white space. Equal texts are
 searched once. ``shingles`` finds the blocks in which partners can lie, and a dual traversal of
-signature trees searches each block, in tiles of bounded size. Shingles are compared as 64-bit hashes.
+signature trees searches each block, in tiles of bounded size. Shingles are compared as 64-bit
+hashes.
 
-A text that is null or has no word is linked with nothing, not even with its like. Ids may be null or
-repeated: every row is judged by its own text.
+A text that is null or has no word is linked with nothing, not even with its like. Ids may be null
+or repeated: every row is judged by its own text.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from answerscape.llm.texts import Texts
 from answerscape.llm.tiles import assign_tiles, spare_largest_class
 from answerscape.session import checkpoint
 
-# A side of a tile holds about this many shingles, where each text counts for a thousand more than it
-# has. That bounds both the tile's memory and its number of texts.
+# A side of a tile holds about this many shingles, where each text counts for a thousand more than
+# it has. That bounds both the tile's memory and its number of texts.
 TILE_SHINGLES = 400_000
 _SHINGLES_PER_TEXT = 1000
 
@@ -101,7 +102,8 @@ class _Search:
         oversized = self._members.where(F.col("parts") > 1)
         if not oversized.isEmpty():
             # Pairs across parts are left. A huge group of near copies is one class by now.
-            unsettled = spare_largest_class(checkpoint(_with_root(_sides(oversized), roots)), "root")
+            classified = checkpoint(_with_root(_sides(oversized), roots))
+            unsettled = spare_largest_class(classified, "root")
             links = self._spanning_links(assign_tiles(unsettled, _weight(), self._limit))
             roots = connected_components(links.union(roots))
         return _with_root(self._rows, roots)
@@ -124,7 +126,7 @@ class _Search:
         )
 
     def _useful(self, members: DataFrame) -> DataFrame:
-        """The members whose size suits a probe of their block, with its ``parts`` and ``leader``."""
+        """The members whose size suits a probe, with their block's ``parts`` and ``leader``."""
         probe_size = F.when(F.col("probes"), F.col("size"))
         blocks = members.groupBy("block").agg(
             F.count("*").alias("members"),

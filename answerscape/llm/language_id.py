@@ -1,7 +1,8 @@
 """Identify languages in two steps: first the family, then the language within it.
 
 Linear support vector machines read hashed byte n-grams. One machine for each family tells it from
-the rest. Within a family, one machine for each pair of languages learns just what separates the two.
+the rest. Within a family, one machine for each pair of languages learns just what separates the
+two.
 """
 
 from __future__ import annotations
@@ -153,7 +154,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def _least_keys(keys: DataFrame, sizes: Mapping[str, int], quota: int) -> DataFrame:
-    """The first ``quota`` keys of each language. As keys are uniform, few more have to be sorted."""
+    """The first ``quota`` keys of each language. As keys are uniform, few more are sorted."""
     shares = {language: (2 * quota + 64) / size for language, size in sizes.items()}
     quantile = F.col("text_key") / 2.0**64 + 0.5
     early = keys.where(quantile <= constant(shares, "map<string, double>")[F.col("lang")])
@@ -209,7 +210,8 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
     for rows in text_slices(texts):
         features[rows] = _features(texts[rows])
     weights = _linear_svm(features, examples["sign"].to_pylist() * 2)
-    return examples.select(["family", "machine"])[:1].append_column("weights", [[weights.tobytes()]])
+    machine = examples.select(["family", "machine"])[:1]
+    return machine.append_column("weights", [[weights.tobytes()]])
 
 
 def _linear_svm(

@@ -39,10 +39,10 @@ _MIN_SHARE_OF_HEART = 0.4
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article in each row's ``html``, and ``n_chars``, its code points.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by line feeds in page order. A null page, or one of nothing but furniture, gives an empty text.
-    Of two equally dense nodes the earlier wins. Every row is read by itself, so other columns may be
-    null or repeated, and nothing is shuffled.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by line feeds in page order. A null page, or one of nothing but furniture, gives an empty
+    text. Of two equally dense nodes the earlier wins. Every row is read by itself, so other columns
+    may be null or repeated, and nothing is shuffled.
     """
     return with_fields(pages, per_text(lambda: _extract, "text string, n_chars long", "html"))
 

@@ -35,9 +35,10 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenise each text, append ``end_id``, and cut what exceeds ``capacity``.
 
-    Gives ``doc_id, piece, start, length, ids_crc32`` and, if asked for, the ``ids`` themselves. Only
-    a document's first piece may be shorter than the capacity. A null or empty text is one piece of
-    just the end id. Every row is a document, also if its id is null or the row is repeated.
+    Gives ``doc_id, piece, start, length, ids_crc32`` and, if asked for, the ``ids`` themselves.
+    Only a document's first piece may be shorter than the capacity. A null or empty text is one
+    piece of just the end id. Every row is a document, also if its id is null or the row is
+    repeated.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -58,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and ``offset`` to the rows of ``cut_pieces``.
 
     The whole corpus is packed as one problem. Only the number of pieces of each length, at most
-    ``capacity`` rows, reaches the driver. The plan says where the n-th piece of a length goes, and
+    ``capacity`` rows, is collected. The plan says where the n-th piece of a length goes, and
     pieces of equal length take their turns in the order in which they were read.
     """
     spark = pieces.sparkSession

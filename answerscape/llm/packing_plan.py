@@ -86,7 +86,7 @@ class _Stock:
 
 
 def _best_fit(available: np.ndarray, capacity: int) -> list[Pattern]:
-    """Longest first, put each piece into the narrowest gap that takes it. Equal ones go together."""
+    """Longest first, put each piece into the narrowest gap that takes it, equal ones at once."""
     by_gap: list[tuple[int, Pattern]] = []
     for length in np.flatnonzero(available)[::-1].tolist():
         left = int(available[length])

@@ -7,8 +7,8 @@ vectors are broadcast, and every document is compared with all of them, block by
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from answerscape.llm.texts import Terms, Texts
 from answerscape.llm.training import count_features, fetch_texts, text_key
 
 # Kinds of ASCII characters. Other symbols are one more kind, and so are all bytes beyond ASCII.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'\"()-")
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".,;:'\"()-")
 _KIND_OF_BYTE = bytes(
     next((kind for kind, chars in enumerate(_KINDS) if chr(byte) in chars), 6 + (byte > 127))
     for byte in range(256)
@@ -75,7 +75,7 @@ def fit_quality_model(
     """Learn from at most ``sample_rows`` distinct texts whose ``doc_id`` has a ``quality`` label.
 
     Labels other than 0 and 1 and those of null or unknown ids are ignored. A text that is labelled
-    both ways counts as half good. The driver holds one vector of fixed size for each sampled text.
+    both ways counts as half good. One vector of fixed size is collected for each sampled text.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     sample = (
@@ -105,8 +105,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
-    Both depend on the text alone. A null or empty text resembles nothing, and gets the share of good
-    examples. Ids may be null or repeated. Nothing is shuffled.
+    Both depend on the text alone. A null or empty text resembles nothing, and gets the share of
+    good examples. Ids may be null or repeated. Nothing is shuffled.
     """
     if neighbours < 1:
         raise ValueError("neighbours must be positive")

@@ -42,7 +42,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, and which one matches best."""
-    docs = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    items = read_table(spark, folder, "benchmark")
+    docs = find_leaks(read_table(spark, folder, "documents"), items)
     best = F.array_position("leaks.score", F.array_max("leaks.score")).cast("int") - 1
     return docs.select(
         "doc_id",

@@ -1,7 +1,7 @@
 """Find and remove long repeated byte strings, with suffix arrays over shards of the corpus.
 
-A *window* is a string of the least length that counts as a repeat. Equal windows have to meet in one
-suffix array, and a corpus is far too large for one, so windows are routed by their content:
+A *window* is a string of the least length that counts as a repeat. Equal windows have to meet in
+one suffix array, and a corpus is far too large for one, so windows are routed by their content:
 
 1. Anchors are counted over all documents. Windows whose anchor is unique are left alone.
 2. A shared anchor's *home* is one of the blocks of text that hold it. All windows of a copied
@@ -67,9 +67,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts earlier.
 
-    Earlier means under a smaller ``doc_id``, or before it in the same text. Strings are judged on the
-    input, may overlap, and never cross documents. Rows with the same id and text are one document.
-    Different texts under one id are ordered by a hash, and null ids come last.
+    Earlier means under a smaller ``doc_id``, or before it in the same text. Strings are judged on
+    the input, may overlap, and never cross documents. Rows with the same id and text are one
+    document. Different texts under one id are ordered by a hash, and null ids come last.
 
     Returns:
         One row per document: ``doc_id``; ``n_bytes``; ``spans``, the maximal removed runs as
@@ -89,8 +89,8 @@ def remove_repeats(
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
-    marked = texts.join(spans, _DOCUMENT, "left").withColumn("spans", F.coalesce("spans", F.array()))
-    return marked.select(
+    marked = texts.join(spans, _DOCUMENT, "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         "spans",
@@ -146,7 +146,7 @@ def _without(data: Column, spans: Column) -> Column:
 def _search(
     rows: DataFrame, width: int, sharding: Sharding, report: Callable[..., Findings]
 ) -> DataFrame:
-    """What ``report`` makes of each shard's repeats, as ``start, length, repeat_id`` in documents."""
+    """What ``report`` makes of each shard's repeats, as places in documents."""
     if width < 1:
         raise ValueError("min_bytes must be positive")
     anchors = map_texts(

@@ -1,9 +1,9 @@
 """Mask personal data, and the terms around it that would give it away.
 
 Masking an address is of little use if a rare name that always goes with it stays. After Sánchez and
-Batet (2016), a term ``t`` discloses an entity ``c`` by the share of the entity's information content
-that it carries: ``PMI(c; t) / IC(c)``, with probabilities counted over all documents. The share is 1
-if the term never occurs without the entity, and 0 if the two are independent.
+Batet (2016), a term ``t`` discloses an entity ``c`` by the share of the entity's information
+content that it carries: ``PMI(c; t) / IC(c)``, with probabilities counted over all documents. The
+share is 1 if the term never occurs without the entity, and 0 if the two are independent.
 
 Everything here is built-in DataFrame functions; no Python runs on the executors.
 """
@@ -86,15 +86,16 @@ def sanitise_in_place(docs: DataFrame, limits: DisclosureLimits = DisclosureLimi
     row = F.col("row").withField("text", F.col("sanitised"))
     if "n_chars" in docs.columns:
         length = F.length("sanitised").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.size("spans") > 0, length).otherwise(row["n_chars"]))
+        changed = F.size("spans") > 0
+        row = row.withField("n_chars", F.when(changed, length).otherwise(row["n_chars"]))
     return done.select(row.alias("row")).select("row.*")
 
 
 def _beside_recurring_entities(bearers: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """For each text with a recurring entity, those ``entities`` and the ``rest`` of the text.
 
-    Entities that stand in the same texts have the same statistics, and are counted as one. A list of
-    a thousand addresses thus costs no more than a single address.
+    Entities that stand in the same texts have the same statistics, and are counted as one. A list
+    of a thousand addresses thus costs no more than a single address.
     """
     values = F.array_distinct(F.transform("base", lambda span: F.lower(span["value"])))
     mentions = bearers.select("digest", "copies", F.explode(values).alias("value"))
@@ -138,7 +139,7 @@ def _replacements(docs: DataFrame, contexts: DataFrame, limits: DisclosureLimits
 
 
 def _risky_terms(docs: DataFrame, together: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """The ``entity, term`` above the limit, and whether that is ``mild`` enough to keep the stem."""
+    """The ``entity, term`` above the limit, and whether it is ``mild`` enough for a stem."""
     # One more document than there are keeps the content of an ever-present entity above 0.
     content = F.log((docs.count() + 1) / F.col("entity.documents"))
 
@@ -149,7 +150,8 @@ def _risky_terms(docs: DataFrame, together: DataFrame, limits: DisclosureLimits)
     # A stem is at least as common as its commonest term, and stands with an entity at most always.
     # So this overstates what a stem discloses, which errs towards removal.
     stems = counts.groupBy(_stem().alias("stem")).agg(F.max("with_term").alias("with_stem"))
-    share, of_stem = disclosure("together", "with_term"), disclosure("entity.documents", "with_stem")
+    share = disclosure("together", "with_term")
+    of_stem = disclosure("entity.documents", "with_stem")
     mild = (share < limits.remove_from) & (of_stem < limits.generalise_from)
     return (
         together.where(F.exp((1 - F.col("texts")) * content) <= limits.max_chance)
@@ -186,9 +188,8 @@ def _edited(bearers: DataFrame, contexts: DataFrame, replacements: DataFrame) ->
     masks = F.transform(
         "base", lambda span: span.withField("value", F.format_string("[%s]", F.upper(span["kind"])))
     )
-    places = F.transform(
-        "edits", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    fields = ("kind", "start", "end")
+    places = F.transform("edits", lambda at: F.struct(*(at[name].alias(name) for name in fields)))
     text = replace_spans(F.col("text"), F.col("edits"), lambda span, _: span["value"])
     return (
         bearers.join(risky, "digest", "left")

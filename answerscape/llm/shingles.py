@@ -2,9 +2,9 @@
 
 All shingles are put in one order, and a text's *prefix* is a little more than the share of its
 shingles that a partner may lack. Of two similar texts, take the one whose prefix ends first. If a
-partner may lack ``d`` of its shingles, it has one of any ``d + 1`` in that prefix, and has it in its
-own prefix too. So each text *probes* with just the ``d + 1`` rarest shingles of its prefix. Most
-texts have that many that no other text has, and are settled without being compared at all.
+partner may lack ``d`` of its shingles, it has one of any ``d + 1`` in that prefix, and has it in
+its own prefix too. So each text *probes* with just the ``d + 1`` rarest shingles of its prefix.
+Most texts have that many that no other text has, and are settled without being compared at all.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ class Similarity:
             more = words.counts[short] > place
             whole[more] = chain(whole[more], words.hashes[words.offsets[short[more]] + place])
         counts = np.maximum(runs.counts, words.counts > 0)
-        return Terms(np.insert(runs.hashes, runs.offsets[short], whole), offsets_of(counts)).distinct()
+        hashes = np.insert(runs.hashes, runs.offsets[short], whole)
+        return Terms(hashes, offsets_of(counts)).distinct()
 
     def probes(self, sizes: np.ndarray) -> np.ndarray:
         """One more than the number of its shingles that a set's partner may lack."""

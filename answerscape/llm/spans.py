@@ -18,7 +18,7 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 class Kind(NamedTuple):
-    """A kind of span: its pattern, a pattern that a text must hold at all, and a test of a match."""
+    """A kind of span. Only texts that match the cheap ``hint`` are searched for the pattern."""
 
     name: str
     pattern: str

@@ -1,8 +1,8 @@
 """The pigeonhole filter for near vectors, and a grid over each of its subspaces.
 
 Unit vectors with a cosine of at least ``c`` are at most ``2 - 2c`` apart in squared distance. That
-distance is the sum of the distances in ``m`` blocks of coordinates, so in some block it is at most an
-m-th of the budget. A rotation first spreads every vector evenly over the blocks.
+distance is the sum of the distances in ``m`` blocks of coordinates, so in some block it is at most
+an m-th of the budget. A rotation first spreads every vector evenly over the blocks.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ class Subspaces:
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """Normalise, rotate and round, giving an array of (block, vector, coordinate).
 
-        The rotation is a Hadamard transform with random signs. Shorter vectors are padded, and longer
-        ones are cut, which only brings them closer together.
+        The rotation is a Hadamard transform with random signs. Shorter vectors are padded, and
+        longer ones are cut, which only brings them closer together.
         """
         width = self.blocks * BLOCK_WIDTH
         rotated = np.zeros((width, len(vectors)))
@@ -74,7 +74,9 @@ class Subspaces:
             rows, columns = np.divmod(np.flatnonzero(closeness >= needed), max(stop - first, 1))
             yield left[start + rows], right[first + columns]
 
-    def within_budget(self, points: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def within_budget(
+        self, points: np.ndarray, first: np.ndarray, second: np.ndarray
+    ) -> np.ndarray:
         """Whether given pairs of one block's points are within the budget."""
         gaps = points[first] - points[second]
         return np.einsum("ij,ij->i", gaps, gaps) <= self.budget

@@ -95,9 +95,9 @@ def _left_diverse_starts(passages: Texts, lefts: np.ndarray, width: int) -> np.n
 def _sort_suffixes(data: bytes, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """The order of the suffixes at ``starts``, equal ones by position.
 
-    Whether a position is among the starts depends on its first ``width`` bytes alone. So the phrases
-    that run from each start to ``width`` bytes past the next one cut equal text alike, and suffixes
-    compare as their sequences of phrases do. Those are sorted by prefix doubling.
+    Whether a position is among the starts depends on its first ``width`` bytes alone. So the
+    phrases that run from each start to ``width`` bytes past the next one cut equal text alike, and
+    suffixes compare as their sequences of phrases do. Those are sorted by prefix doubling.
     """
     count = len(starts)
     continues = np.append(ends[1:] == ends[:-1], False)[:count]

@@ -127,7 +127,7 @@ def _group_slices(
         rows = pa.concat_batches([*unfinished, batch])
         edges = np.append(run_starts(rows[key].to_numpy()), len(rows))
         weights = np.add.reduceat(weigh(rows).astype(np.int64) + _KEY_BYTES, edges[:-1])
-        parts = [rows[edges[some.start] : edges[some.stop]] for some in slices(weights, SLICE_BYTES)]
+        parts = [rows[edges[at.start] : edges[at.stop]] for at in slices(weights, SLICE_BYTES)]
         yield from parts[:-1]
         unfinished = parts[-1:]
     yield from unfinished

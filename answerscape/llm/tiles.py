@@ -32,7 +32,7 @@ def spare_largest_class(members: DataFrame, label: str) -> DataFrame:
 
 
 def assign_tiles(members: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """Give ``node, tile, is_left, is_right`` such that each left meets each right of its group once.
+    """Put members in a ``tile`` or several, so that each left meets its group's rights once.
 
     ``members`` are rows of ``group, node, is_left, is_right``. Each side of a group is dealt
     into parts that weigh about ``limit``, and a tile is a left part with a right part. Most groups

@@ -28,7 +28,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     No begin or end token is counted, and strings such as ``<s>`` are ordinary text. A null or empty
     text has no tokens. Every row is counted by itself, so ids may be null or repeated. The model is
-    read on the driver and broadcast; nothing is shuffled.
+    read where the job is submitted, and broadcast; nothing is shuffled.
     """
     load = share(docs.sparkSession, MergeRules.read(model_file))
 

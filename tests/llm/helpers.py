@@ -50,7 +50,7 @@ def least_reachable(ids, links):
             joined = classes[first] | classes[second]
             for position in joined:
                 classes[position] = joined
-    return [min((ids[p] for p in members if ids[p] is not None), default=None) for members in classes]
+    return [min({ids[at] for at in members} - {None}, default=None) for members in classes]
 
 
 def in_any_order(rows):

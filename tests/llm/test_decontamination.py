@@ -34,7 +34,7 @@ PLANTED = {
     " ".join(prose(2, 400).split()[100:140]): [3],
     "他问：北方的河流在冬天结冰了吗？": [4],
     prose(3, 20): [None],
-    **{f"{prose(104, before)} {prose(1, 40)} {prose(105, 99)}": [2] for before in range(20, 135, 7)},
+    **{f"{prose(104, n)} {prose(1, 40)} {prose(105, 99)}": [2] for n in range(20, 135, 7)},
 }
 CLEAN = [
     None,
@@ -67,7 +67,7 @@ def exhaustive_scores(entries, query):
 
 @pytest.mark.parametrize("block_postings", [1, 3, 16])
 @pytest.mark.parametrize("min_score", [0.013, 0.31, 0.77])
-def test_block_max_wand_retrieves_exactly_the_entries_above_the_threshold(block_postings, min_score):
+def test_wand_retrieves_exactly_the_entries_above_the_threshold(block_postings, min_score):
     draw, zipf = random.Random(block_postings), [1 / rank for rank in range(1, 81)]
     entries = [draw.choices(range(80), zipf, k=draw.randint(1, 15)) for _ in range(120)]
     queries = [set(draw.choices(range(80), zipf, k=draw.randint(0, 40))) for _ in range(40)]

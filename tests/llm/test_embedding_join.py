@@ -26,7 +26,7 @@ def by_brute_force(rows, min_cosine):
     ]
     degrees = np.bincount(np.array(links, int).ravel(), minlength=len(rows)).tolist()
     classes = least_reachable(ids, links)
-    return in_any_order((own, n, least, own == least) for own, n, least in zip(ids, degrees, classes))
+    return in_any_order((*row, row[0] == row[2]) for row in zip(ids, degrees, classes))
 
 
 def made_up_vectors(dimensions):

@@ -15,6 +15,8 @@ from answerscape.llm.shingles import Similarity
 from answerscape.llm.signature_tree import similar_sets
 from tests.llm.helpers import documents, edited, in_any_order, least_reachable, prose
 
+small_sets = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=30)
+
 
 def shingles(text, size):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -44,7 +46,7 @@ def corpus():
     return [*rows, *rows[:5], (3, prose(7, 30)), (None, base), (None, prose(8, 9)), (None, None)]
 
 
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=30), st.integers(1, 100))
+@given(small_sets, st.integers(1, 100))
 @settings(deadline=None)
 def test_the_dual_traversal_prunes_no_similar_pair(sets, percent):
     everyone = np.arange(len(sets))
@@ -77,7 +79,8 @@ def test_every_link_between_different_texts_is_listed_once(spark):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     base, other = prose(1, 200), prose(2, 50)
-    staying = [(2, edited(base, 1, 1)), (4, other), (4, prose(3, 50)), (6, None), (7, ""), (None, "a")]
+    staying = [(2, edited(base, 1, 1)), (4, other), (4, prose(3, 50))]
+    staying += [(6, None), (7, ""), (None, "a")]
     leaving = [(5, base), (None, base), (4, other), (6, None), (9, other.upper())]
     docs = documents(spark, leaving + staying)
     kept = drop_near_duplicates(docs)

@@ -37,7 +37,7 @@ CASES = {
         f'<div class="ad-slot">{B}</div><div>{LINKS}</div><form>Sign up</form><p>{C}</p></article>',
         f"Title\n{A}\n{C}",
     ),
-    "title beside the text": (f"<div><h1>Title</h1><div>{BODY}</div>{LINKS}</div>", f"Title\n{TEXT}"),
+    "title outside": (f"<div><h1>Title</h1><div>{BODY}</div>{LINKS}</div>", f"Title\n{TEXT}"),
     "sections": (
         f"{LINKS}<div><section>{BODY}</section><section><h2>End</h2><p>Bye.</p></section></div>",
         f"{TEXT}\nEnd\nBye.",

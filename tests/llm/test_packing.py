@@ -78,4 +78,5 @@ def test_the_sequences_give_back_every_document(spark, capacity):
 
 
 def test_no_documents(spark):
-    assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file(TOKENIZER), END)).count() == 0
+    pieces = cut_pieces(documents(spark, []), tokenizer_file(TOKENIZER), END)
+    assert pack_pieces(pieces).count() == 0

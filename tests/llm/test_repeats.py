@@ -74,7 +74,8 @@ def test_the_interval_tree_holds_exactly_the_maximal_repeats(texts, width):
     for repeat in index.maximal_repeats():
         positions = index.suffixes[repeat.first : repeat.stop]
         numbers = passages.text_at(positions)
-        found.append((repeat.length, frozenset(zip(numbers, positions - passages.offsets[numbers]))))
+        places = zip(numbers, positions - passages.offsets[numbers])
+        found.append((repeat.length, frozenset(places)))
     assert len(found) == len(set(found))
     assert set(found) == maximal_repeats(texts, width)
 

@@ -16,14 +16,15 @@ def digits(match):
     return [int(char) for char in match if char.isdigit()]
 
 
-def passes_luhn(number):
-    return sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(number[::-1])) % 10 == 0
+def is_card(number):
+    checksum = sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(number[::-1]))
+    return 14 <= len(number) <= 19 and checksum % 10 == 0
 
 
 KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: all(int(part) <= 255 for part in m.split("."))),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card(digits(m))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
 }
 
@@ -63,7 +64,8 @@ def test_base_spans_and_masks_equal_plain_patterns(spark):
 def test_very_long_runs_and_very_many_spans(spark):
     many = "".join(f"é user{n}@example.org " for n in range(20_000))
     texts = ["7" * 300_000 + ".1", "a" * 300_000 + " @", "x@y" + ".z" * 100_000, many, many + "!"]
-    found = sanitise(documents(spark, enumerate(texts)), DisclosureLimits(max_chance=1)).selectExpr(
+    lax = DisclosureLimits(max_chance=1)
+    found = sanitise(documents(spark, enumerate(texts)), lax).selectExpr(
         "doc_id", "size(filter(spans, span -> span.kind = 'email'))", "sanitised like '%example%'"
     )
     assert sorted(map(tuple, found.collect())) == [
@@ -80,7 +82,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     texts = [row.sanitised for row in sorted(found)]
     assert texts[:4] == [f"Write to [REMOVED], mar*{end} at [EMAIL]" for end in ".!?:"]
     assert texts[4:] == ["write about zebrafinch from [IP]"] * 3 + clean
-    assert list(map(tuple, min(found).spans)) == [("term", 9, 21), ("term", 23, 31), ("email", 36, 49)]
+    assert min(found).spans == [("term", 9, 21), ("term", 23, 31), ("email", 36, 49)]
 
 
 def test_a_word_that_meets_a_very_common_address_twice_is_left_alone(spark):
@@ -93,8 +95,8 @@ def test_rows_keep_their_columns_and_get_their_new_length(spark):
     schema = "doc_id long, text string, n_chars long"
     rows = [(1, f"pay {CARD}", 23), (1, f"pay {CARD}", 23), (None, None, None), (2, "clean", 99)]
     expected = [(1, "pay [CARD]", 10), (1, "pay [CARD]", 10), *rows[2:]]
-    found = sanitise_in_place(documents(spark, rows, schema))
-    assert in_any_order(found.collect()) == in_any_order(documents(spark, expected, schema).collect())
+    found = sanitise_in_place(documents(spark, rows, schema)).collect()
+    assert in_any_order(found) == in_any_order(documents(spark, expected, schema).collect())
 
 
 def test_no_documents(spark):

@@ -55,8 +55,9 @@ def test_encoding_by_segments_gives_the_ids_of_whole_texts(name, texts):
 
 
 def test_every_row_is_counted_without_a_shuffle(spark):
-    texts = [None, "", " ", "a" * 100_000, " " * 1000, prose(1, 60_000), "𝔘 ünï <s>", "twice", "twice"]
-    counted = count_tokens(documents(spark, [(None, text) for text in texts]), tokenizer_file(MODEL))
+    texts = [None, "", " ", "a" * 100_000, " " * 1000, prose(1, 60_000), "𝔘 ünï <s>", "𝔘 ünï <s>"]
+    docs = documents(spark, [(None, text) for text in texts])
+    counted = count_tokens(docs, tokenizer_file(MODEL))
     assert in_any_order(counted.select("text", "n_bytes", "n_tokens").collect()) == in_any_order(
         (text, len((text or "").encode()), len(counters()[1].encode(text or ""))) for text in texts
     )
