@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder
-and read back, so a lost executor costs at most the stage at hand. All stages but the last return the
-columns that they were given, whatever their names, and an empty table stays empty.
+and read back, so a lost executor costs at most the stage at hand. All stages but the last return
+the columns that they were given, whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it. Every row stays, a null text as null."""
+    """Mask personal data and the terms that disclose it. Every row stays, a null text as null."""
     return sanitise_in_place(docs)
 
 
