@@ -55,7 +55,8 @@ def fitted_partitions(stored: DataFrame, row_count: int) -> DataFrame:
 
 def measure(rows: DataFrame) -> tuple[int, int]:
     """The number of rows, and about how many bytes their values take."""
-    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    width = F.octet_length(F.struct("*").cast("string"))
+    count, size = rows.agg(F.count("*"), F.sum(width)).first()
     return count, size or 0
 
 

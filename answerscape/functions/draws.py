@@ -36,11 +36,12 @@ def random_fraction(seed: int, *key: Column | str) -> Column:
 def random_poisson(mean: Column, seed: int, *key: Column | str) -> Column:
     """A Poisson-distributed bigint with a positive whole ``mean``, for each value of ``key``.
 
-    Small means invert their tabulated distribution. Larger ones take a normal deviate and correct it
-    for skew (Giles, 2016).
+    Small means invert their tabulated distribution. Larger ones take a normal deviate and correct
+    it for skew (Giles, 2016).
     """
     uniform, turn = (random_fraction(seed, *key, F.lit(draw)) for draw in range(2))
-    tables = constant(list(map(_cumulative_poisson, range(_TABULATED_MEANS))), "array<array<double>>")
+    small_means = range(_TABULATED_MEANS)
+    tables = constant(list(map(_cumulative_poisson, small_means)), "array<array<double>>")
     tabulated = F.size(F.filter(F.get(tables, mean.cast("int")), lambda reach: reach <= uniform))
     normal = F.sqrt(-2 * F.log1p(-uniform)) * F.cos(math.tau * turn)
     expanded = F.floor(mean + F.sqrt(mean) * normal + (normal * normal + 2) / 6)

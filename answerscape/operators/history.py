@@ -1,15 +1,15 @@
 """The cells as they stood at the end of every day of a change feed, in one pass over the posts.
 
-Each version of a post is valid for a span of days. A thread's point can change only where one of its
-spans begins or ends, so it is worked out there and not for every day. Only the cells are spread out
-over all days.
+Each version of a post is valid for a span of days. A thread's point can change only where one of
+its spans begins or ends, so it is worked out there and not for every day. Only the cells are spread
+out over all days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscape.bounded import collect_small, lookup_table

@@ -65,7 +65,8 @@ def advance_by_language(
         cells = cells.where(F.array_contains(names, F.col("model_name")))
     else:
         cells = cells.withColumn("model_name", F.explode(names))
-    # The work lies in the steps, not in the bytes. Spark merges no partitions whose number is given.
+    # The work lies in the steps, not in the bytes. Spark merges no partitions whose number is
+    # given.
     tasks = min(len(models) * len(histogram.sizes), histogram.spark.sparkContext.defaultParallelism)
     groups = cells.repartition(max(tasks, 1), *_GROUP).groupBy(*_GROUP)
 

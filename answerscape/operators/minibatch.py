@@ -50,15 +50,16 @@ def nested_batches(
     """
     if not 0 < share <= 1:
         raise ValueError("the batch share must be above 0 and at most 1")
-    best = select_answers(postings).orderBy(F.desc("answer_score"), "qid").limit(outstanding_answers)
-    outstanding = best.select("qid", F.lit(_OUTSTANDING).alias("first_batch")).distinct()
+    best_first = select_answers(postings).orderBy(F.desc("answer_score"), "qid")
+    threads = best_first.limit(outstanding_answers).select("qid").distinct()
+    outstanding = broadcast_if_small(
+        threads.withColumn("first_batch", F.lit(_OUTSTANDING)), outstanding_answers
+    )
 
     draw = random_fraction(seed, thread_id())
     first_batch = sum((draw >= share * growth).cast("int") for growth in _GROWTH)
     sampled = (
-        postings.join(
-            broadcast_if_small(outstanding, outstanding_answers), thread_id() == F.col("qid"), "left"
-        )
+        postings.join(outstanding, thread_id() == F.col("qid"), "left")
         .select(*postings.columns, F.coalesce("first_batch", first_batch).alias("first_batch"))
         .where(F.col("first_batch") < len(_GROWTH))
     )

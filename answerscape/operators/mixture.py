@@ -2,7 +2,8 @@
 
 Expectation-maximisation needs only sums over the cells, so each pass is one Spark aggregation for
 all languages. A pass tries the plain update and several longer strides in its direction, and goes
-on from the likeliest (Salakhutdinov and Roweis, 2003). That takes far fewer passes than plain updates.
+on from the likeliest (Salakhutdinov and Roweis, 2003). That takes far fewer passes than plain
+updates.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ _COMPONENTS = (
 
 
 class _Assessed(NamedTuple):
-    """A mixture as rows of shares, means and variances, and the moments of its components' points."""
+    """A mixture as rows of shares, means and variances, and the moments of its components."""
 
     likelihood: float
     mixture: np.ndarray
@@ -85,8 +86,7 @@ def _component_table(histogram: Histogram, fitted: Mapping[int, _Assessed]) -> D
 
 def _moments(membership: Column) -> Column:
     """Aggregate: the mean of the membership times the value to the powers 0, 1 and 2."""
-    value = F.log1p("y")
-    return F.array(*map(weighted_mean, (membership, membership * value, membership * value * value)))
+    return F.array(*(weighted_mean(membership * F.log1p("y") ** power) for power in range(3)))
 
 
 def _moments_of_equal_runs(histogram: Histogram, runs: int) -> dict[int, np.ndarray]:

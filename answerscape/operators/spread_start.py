@@ -1,8 +1,8 @@
 """Starting centres that are placed, one after the other, where they lower the error most.
 
-This is the greedy form of k-means++ (Arthur and Vassilvitskii, 2007), with every distinct value as a
-candidate and so without chance. What a candidate gains depends only on the picks next to it in its
-language. So one Spark pass finds the best candidate of many gaps between picks at once, and the
+This is the greedy form of k-means++ (Arthur and Vassilvitskii, 2007), with every distinct value as
+a candidate and so without chance. What a candidate gains depends only on the picks next to it in
+its language. So one Spark pass finds the best candidate of many gaps between picks at once, and the
 number of passes is the depth of the resulting tree, not the number of centres.
 """
 

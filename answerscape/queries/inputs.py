@@ -74,7 +74,7 @@ class Inputs(Tables):
 
     @contextmanager
     def dump(self) -> Iterator[str]:
-        """Restore ``posting_lines`` as a folder of text files, for the length of a ``with`` block."""
+        """Restore ``posting_lines`` as text files, for the length of a ``with`` block."""
         with temporary_folder(self.spark, "dump") as copy:
             write_lines(self.posting_lines, folder := (copy / "files").path)
             yield folder

@@ -86,8 +86,8 @@ def cluster_migration(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_cluster_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the default fit's clusters as they stood at the end of every day of the feed.
 
-    One row per UTC ``report_date`` and cluster with questions. A change counts from the day on which
-    it was made, however late it was logged. The centres stay put.
+    One row per UTC ``report_date`` and cluster with questions. A change counts from the day on
+    which it was made, however late it was logged. The centres stay put.
     """
     inputs = Inputs(spark, folder)
     _, model = inputs.default_fit()

@@ -71,7 +71,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    """An unused path in the shared folder, whose content lasts as long as the application."""
     return f"{temporary_folder(spark, purpose).path}/{purpose}"
 
 

@@ -17,7 +17,7 @@ _MIN_BUCKETS = 8
 
 
 class BucketedPosts:
-    """The unchanging copy in ``folder``. It counts once a marker with its number of buckets exists."""
+    """The copy in ``folder``. It counts once a marker with its number of buckets exists."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder

@@ -57,7 +57,7 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A new folder in ``parent`` that goes at the end of a ``with`` block, or else of the application.
+    """A new folder that goes at the end of a ``with`` block, or else of the application.
 
     It is the only kind of folder that can be removed, so nothing is removed that was there before.
     """

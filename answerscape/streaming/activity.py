@@ -1,7 +1,7 @@
 """Event-time views of the change feed.
 
-Whether a change is late is a property of the change alone, and there is no watermark that could drop
-one. So the results are the same in whatever order and batches the feed is delivered.
+Whether a change is late is a property of the change alone, and there is no watermark that could
+drop one. So the results are the same in whatever order and batches the feed is delivered.
 """
 
 from __future__ import annotations
@@ -110,7 +110,8 @@ class QuestionAnswers(StreamJob):
         return kept.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, inserts: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(inserts.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        number = F.lit(batch_id).cast("bigint")
+        batch = checkpoint(inserts.distinct().withColumn("batch_id", number))
         batch.write.mode("append").partitionBy("week").parquet(self._log.path)
         earlier = self._logged_around(batch).where(F.col("batch_id") < batch_id)
         known = checkpoint(

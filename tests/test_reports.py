@@ -181,7 +181,8 @@ def silhouette_by_k(known):
         return (outside - inside) / max(inside, outside)
 
     for name, _, k, *_ in known.study("k_sweep"):
-        clusters = [np.array([known.points[q] for q in own]) for own in known.members(name).values()]
+        members = known.members(name).values()
+        clusters = [np.array([known.points[qid] for qid in own]) for own in members]
         widths = [silhouette(point, own, clusters) for own in clusters for point in own]
         yield name, k, len(clusters), mean(widths)
 
@@ -189,7 +190,7 @@ def silhouette_by_k(known):
 @expected("model_a model_b adjusted_rand")
 def model_agreement(known):
     together = {
-        name: {pair for own in known.members(name).values() for pair in combinations(sorted(own), 2)}
+        name: {pair for own in known.members(name).values() for pair in combinations(own, 2)}
         for name, *_ in known.study("k_sweep")
     }
     for (one, a), (other, b) in combinations(together.items(), 2):
@@ -224,13 +225,14 @@ def posting_integrity(known):
     answers = {(post.id, post.parent_id) for post in known.posts if post.posting_type == 2}
     counts = Counter()
     for post_id, kind, accepted, parent, *_ in known.posts:
+        accepts_another = accepted is not None and (accepted, post_id) not in answers
         faults = {
             "repeated": len(versions[post_id]) > len(set(versions[post_id])) == 1,
             "conflicting": len(set(versions[post_id])) > 1,
             "other_type": kind not in (1, 2),
             "no_parent": kind == 2 and parent is None,
             "orphan": kind == 2 and parent not in questions | {None},
-            "bad_accepted": kind == 1 and accepted is not None and (accepted, post_id) not in answers,
+            "bad_accepted": kind == 1 and accepts_another,
         }
         counts.update((post_id, fault) for fault, found in faults.items() if found)
     return ((*fault, count) for fault, count in counts.items())
@@ -311,6 +313,6 @@ def test_query_matches_plain_python(spark, known, name):
     assert wanted
     found = rows(all_queries()[name](spark, known.folder), *columns)
     assert found == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
         for row in wanted
     ]

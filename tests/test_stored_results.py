@@ -45,6 +45,7 @@ def test_each_day_has_the_cells_of_merging_the_changes_made_by_then(spark):
     expected = Counter()
     for day in {row[2].date() for row in changes}:
         merged = brute_force.merged(posts, [row for row in changes if row[2].date() <= day])
-        expected.update((day, *value) for value in brute_force.points(merged, LANGUAGES, 1).values())
+        points = brute_force.points(merged, LANGUAGES, spread=1)
+        expected.update((day, *value) for value in points.values())
     found = daily_cells(postings_of(spark, posts), changes_of(spark, changes), LANGUAGES)
     assert rows(found) == sorted((*cell, weight) for cell, weight in expected.items())

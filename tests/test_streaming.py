@@ -202,7 +202,7 @@ def test_answers_are_matched_for_seven_days_without_reading_other_weeks(
     assert rows(job.result(), "qid", "answer_id") == [(1, 2), (1, 3), (9, 10)]
 
 
-def test_a_batch_of_one_change_reads_one_bucket_of_the_stored_posts(spark, tmp_path, folder, deliver):
+def test_a_single_change_reads_one_bucket_of_the_stored_posts(spark, tmp_path, folder, deliver):
     postings = postings_of(spark, threads_scoring({"Go": [3] * 1000}))
     job = ClusterReport(spark, folder, postings, LANGUAGES, CENTRES, posts_per_bucket=100)
     deliver(job, change(1, "update", question(8)))
