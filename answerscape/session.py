@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -76,9 +78,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Spark frees the shuffles that led to them at once, instead of at some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        # A plan takes the setting when it is made.
+        single_use = rows.select("*")
+    return single_use.checkpoint()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

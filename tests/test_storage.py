@@ -1,6 +1,7 @@
 """Tables and models that are written again and again, and the folder for what is in between."""
 
 import shutil
+import time
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 from answerscape.bounded import broadcast_if_small, collect_small, local_table, measure
 from answerscape.errors import DataQualityError, SizeLimitError
 from answerscape.queries import dumps, streams
-from answerscape.session import CHECKPOINT_SETTING, default_settings, scratch_folder, shared_folder
+from answerscape.session import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    default_settings,
+    scratch_folder,
+    shared_folder,
+)
 from answerscape.sources.model_store import ModelStore
 from answerscape.sources.outputs import REPLACED, write_table
 from answerscape.sources.tables import Tables
@@ -84,6 +91,22 @@ def test_copies_of_the_input_are_removed_once_they_are_consumed(spark, sample_ta
     assert set(shared.rglob("*.txt")) == before
 
 
+def test_a_checkpoint_frees_the_shuffles_that_led_to_it(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for top in manager.localDirs() for file in Path(str(top)).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    numbers = spark.range(1000).repartition(5)
+    stored = checkpoint(numbers)
+    deadline = time.monotonic() + 3
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= before
+    assert len(stored.collect()) == len(numbers.collect()) == 1000
+
+
 def test_few_rows_are_not_broadcast_if_they_are_wide(spark):
     def is_broadcast(width):
         table = spark.range(2000).withColumn("tag", F.repeat(F.lit("x"), width))
