@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 
 from answerscape.bounded import broadcast_if_small, measure
 from answerscape.llm.expressions import text_digest, text_of
-from answerscape.llm.spans import PERSONAL_DATA, Kind, find_spans, personal_data, replace_spans
+from answerscape.llm.spans import (
+    PERSONAL_DATA,
+    Kind,
+    find_spans,
+    may_hold_personal_data,
+    personal_data,
+    replace_spans,
+)
 from answerscape.session import checkpoint
 
-TERM = Kind("term", r"[\p{L}\p{N}\p{M}]++", "")
+TERM = Kind("term", r"[\p{L}\p{N}\p{M}]++")
 REMOVED = "[REMOVED]"
 
 _STEM_CHARS = 3
@@ -53,12 +60,14 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
     that disclose an entity of their own document, so a document without any is never changed. Each
     span has ``kind, start, end``, in code points and in order.
 
-    A null text has no spans and stays null. Ids are not used, and repeated rows fare alike.
+    A null text has no spans and stays null. Ids are not used, and repeated rows fare alike. Only
+    texts with an at sign or a long number are shuffled.
     """
-    base = personal_data(text_of())
+    suspect, base = may_hold_personal_data(text_of()), personal_data(text_of())
     bearers = checkpoint(
         # A generator keeps the filter from being pushed down, where it would search a second time.
-        docs.select("text", F.explode(F.array(base)).alias("base"))
+        docs.where(suspect)
+        .select("text", F.explode(F.array(base)).alias("base"))
         .where(F.size("base") > 0)
         .groupBy(text_digest().alias("digest"))
         .agg(
@@ -70,13 +79,15 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
     contexts = checkpoint(_beside_recurring_entities(bearers, limits))
     edits = _edited(bearers, contexts, checkpoint(_replacements(docs, contexts, limits)))
 
-    whole = docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
+    whole = docs.where(suspect).select(F.struct("*").alias("row"), text_digest().alias("digest"))
     row = (
         F.col("row")
         .withField("spans", F.coalesce("spans", F.array()))
         .withField("sanitised", F.coalesce("sanitised", "row.text"))
     )
-    return whole.join(checkpoint(edits), "digest", "left").select(row.alias("row")).select("row.*")
+    joined = whole.join(checkpoint(edits), "digest", "left").select(row.alias("row"))
+    untouched = docs.where(~suspect).withColumns({"spans": F.array(), "sanitised": F.col("text")})
+    return joined.select("row.*").union(untouched)
 
 
 def sanitise_in_place(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) -> DataFrame:

@@ -18,11 +18,10 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 class Kind(NamedTuple):
-    """A kind of span. Only texts that match the cheap ``hint`` are searched for the pattern."""
+    """A kind of span: its pattern, and a test that a match has to pass."""
 
     name: str
     pattern: str
-    hint: str
     is_valid: Callable[[Column], Column] = lambda match: F.lit(True)
 
 
@@ -58,11 +57,10 @@ PERSONAL_DATA = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        "@",
     ),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", _is_ip),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", _is_card),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+", _is_phone),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
+    Kind("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 )
 
 
@@ -85,7 +83,12 @@ def find_spans(text: Column, kind: Kind, priority: int) -> Column:
         )
 
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
-    return F.when(text.rlike(kind.hint), let(matches, locate)).otherwise(F.array())
+    return let(matches, lambda found: F.when(F.size(found) > 0, locate(found)).otherwise(F.array()))
+
+
+def may_hold_personal_data(text: Column) -> Column:
+    """A cheap test that every text passes in which ``personal_data`` finds anything."""
+    return text.contains("@") | text.rlike("[0-9][ ().0-9-]{6}")
 
 
 def personal_data(text: Column) -> Column:
