@@ -28,10 +28,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
+def data_folder():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_folder):
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_tables(data_folder):
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -220,11 +220,10 @@ def test_the_minibatch_fit_is_a_plain_fit_to_each_batch_in_turn(spark, truth):
     ]
 
 
-def test_minibatches_of_the_sample_tables_come_close_to_the_full_fit(spark, sample_tables):
-    folder = sample_tables.replace("sf0.001", "sf0.01")
-    values = brute_force.Truth(folder).values
+def test_minibatches_of_the_sample_tables_come_close_to_the_full_fit(spark, larger_tables):
+    values = brute_force.Truth(larger_tables).values
     estimated, full = (
-        brute_force.sse(values, list(set(rows(query(spark, folder), "cx", "cy"))))
+        brute_force.sse(values, list(set(rows(query(spark, larger_tables), "cx", "cy"))))
         for query in (variants.minibatch_kmeans, clusters.kmeans_fit)
     )
     assert estimated < 1.1 * full
