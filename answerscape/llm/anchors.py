@@ -1,7 +1,7 @@
 """Give every window of a text an anchor that depends on the window's bytes alone (winnowing).
 
 Equal windows have equal anchors wherever they stand, and neighbouring windows mostly share theirs.
-A text thus has one anchor for some forty bytes, and a window whose anchor occurs once is unique.
+A text thus has far fewer anchors than windows, and a window whose anchor occurs once is unique.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ class AnchorRuns:
     anchor: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, width: int) -> AnchorRuns:
-        """Anchor each window at its quarter with the least hash, the leftmost of equals."""
-        changes, anchors = _anchor_changes(texts.data, width, max(width // 4, 1))
+    def of(cls, texts: Texts, width: int, gram: int) -> AnchorRuns:
+        """Anchor each window at its ``gram`` bytes with the least hash, the leftmost of equals."""
+        changes, anchors = _anchor_changes(texts.data, width, gram)
         window_ends = np.maximum(texts.offsets[1:] - width + 1, texts.offsets[:-1])
         edges = np.sort(np.concatenate([changes, texts.offsets, window_ends]))
         starts, windows = edges[:-1], np.diff(edges)

@@ -8,7 +8,8 @@ one suffix array, and a corpus is far too large for one, so windows are routed b
    passage get the same home, so they travel there in one piece.
 3. Each home's passages are a shard, whose suffix array gives the maximal repeats.
 4. An oversized shard is cut into parts. The windows that come first in their part meet again in
-   further shards, by their own hash, so no repeat is lost between the parts.
+   further shards, by a much longer anchor and at last by all their bytes. So no repeat is lost
+   between the parts.
 """
 
 from __future__ import annotations
@@ -25,10 +26,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscape.llm.anchors import AnchorRuns
-from answerscape.llm.arrays import chain, mix, offsets_of, owners, ranges, run_starts, window_hashes
+from answerscape.llm.arrays import chain, mix, offsets_of, owners, ranges, run_starts
 from answerscape.llm.expressions import let, text_bytes
 from answerscape.llm.suffix_array import Interval, SuffixArray
-from answerscape.llm.tasks import Columns, byte_lengths, map_groups, map_texts, slices
+from answerscape.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    byte_lengths,
+    map_adjacent,
+    map_texts,
+    slices,
+)
 from answerscape.llm.texts import Texts
 
 MIN_REPEAT_BYTES = 100
@@ -36,8 +44,8 @@ MIN_REPEAT_BYTES = 100
 _DOCUMENT = ["position", "variant"]
 _BLOCK_BYTES = 1 << 14
 _ROWS_PER_BATCH = 1 << 16
-_MERGE_LEVELS = 2
-_LAST_POSITION = 2**63 - 1
+_CORPUS_ORDER = [*_DOCUMENT, "start"]
+_ALL = _LAST_POSITION = 2**63 - 1
 
 # A row on its way through the shards is either a passage still to be sorted or, without one, a
 # finding: ``length`` bytes from ``start``.
@@ -51,7 +59,7 @@ Findings = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Sharding:
-    """How work is divided. It changes no result.
+    """How work is divided. It does not change what is removed.
 
     Attributes:
         anchors: The most anchors in a part of a shard; each stands for about forty bytes.
@@ -59,7 +67,7 @@ class Sharding:
     """
 
     anchors: int = 1 << 15
-    fan_in: int = 1 << 15
+    fan_in: int = 1 << 10
 
 
 def remove_repeats(
@@ -104,8 +112,9 @@ def repeat_groups(
     """Every occurrence of every maximal repeat, as ``repeat_id, length, doc_id, start`` in bytes.
 
     Occurrences of equal bytes have the same ``repeat_id``. A repeat that runs from one shard into
-    another, as any does that is longer than 16 KiB, is given in overlapping pieces. Documents are
-    told apart as in ``remove_repeats``.
+    another, as any does that is longer than 16 KiB, is given in overlapping pieces. So is an
+    occurrence that is alone in its part of an oversized shard. Documents are told apart as in
+    ``remove_repeats``.
     """
     rows = _named_rows(docs)
     found = _search(rows, min_bytes, sharding, _all_occurrences).distinct()
@@ -169,16 +178,37 @@ def _search(
     )
     routed = _documents(rows).join(routes, _DOCUMENT)
     transit = map_texts(routed, partial(_passages, width=width), _IN_TRANSIT)
-    for level in range(_MERGE_LEVELS + 1):
-        fan_in = sharding.fan_in if level < _MERGE_LEVELS - 1 else _LAST_POSITION
-        scan = partial(_scan_shards, width=width, fan_in=fan_in, report=report)
-        transit = map_groups(transit, ["shard"], scan, _IN_TRANSIT, _passage_bytes)
-    return transit.select(*_DOCUMENT, "start", "length", "repeat_id")
+    # The anchor length and the fan-in with which each level passes its open windows on.
+    levels = [(width - width // 6, sharding.fan_in), (width, sharding.fan_in), (width, _ALL)]
+    for gram, fan_in in levels:
+        scan = partial(_scan_shards, width=width, gram=gram, fan_in=fan_in, report=report)
+        transit = _map_shards(transit, scan, sharding.anchors)
+    # By now a shard holds a single window, once for each of the few parts that are left.
+    return _map_shards(transit, scan, _ALL).select(*_CORPUS_ORDER, "length", "repeat_id")
+
+
+def _map_shards(transit: DataFrame, scan: Callable, most_passages: int) -> DataFrame:
+    """Bring each shard together in corpus order. A longer one is scanned a stretch at a time."""
+    shard = Window.partitionBy("shard").orderBy(*_CORPUS_ORDER)
+    whole = shard.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_partial = (F.col("parts") > 1) | (F.count("*").over(whole) > most_passages)
+    stretch = F.floor((F.row_number().over(shard) - 1) / most_passages)
+    stretches = (
+        transit.withColumns({"is_partial": is_partial, "stretch": stretch})
+        .sortWithinPartitions("shard", *_CORPUS_ORDER)
+        .withColumn("shard", F.xxhash64("shard", "stretch"))
+        .drop("stretch")
+    )
+    return map_adjacent(stretches, "shard", scan, _IN_TRANSIT, _passage_bytes)
+
+
+def _short_anchors(texts: Texts, width: int) -> AnchorRuns:
+    return AnchorRuns.of(texts, width, max(width // 4, 1))
 
 
 def _anchor_counts(rows: pa.RecordBatch, texts: Texts, width: int) -> Columns:
     """Each document's distinct anchors, with the block in which each first stands."""
-    runs = AnchorRuns.of(texts, width)
+    runs = _short_anchors(texts, width)
     _, first, uses = np.unique(_in_text(runs.text, runs.anchor), True, return_counts=True)
     owner = rows.select(_DOCUMENT).take(runs.text[first])
     block = (owner["variant"].to_numpy() >> 24) + runs.start[first] // _BLOCK_BYTES
@@ -187,7 +217,7 @@ def _anchor_counts(rows: pa.RecordBatch, texts: Texts, width: int) -> Columns:
 
 def _passages(rows: pa.RecordBatch, texts: Texts, width: int) -> Columns:
     """Cut out each stretch of windows that go to the same home."""
-    runs, routes = AnchorRuns.of(texts, width), pc.list_flatten(rows["routes"])
+    runs, routes = _short_anchors(texts, width), pc.list_flatten(rows["routes"])
     route_text = owners(pc.list_value_length(rows["routes"]).to_numpy())
     known = pa.array(_in_text(route_text, routes.field("anchor").to_numpy()))
     route = pc.index_in(_in_text(runs.text, runs.anchor), known).fill_null(-1).to_numpy()
@@ -205,15 +235,15 @@ def _passages(rows: pa.RecordBatch, texts: Texts, width: int) -> Columns:
 
 
 def _scan_shards(
-    rows: pa.RecordBatch, width: int, fan_in: int, report: Callable[..., Findings]
+    rows: pa.RecordBatch, width: int, gram: int, fan_in: int, report: Callable[..., Findings]
 ) -> Iterator[Columns]:
     """Report the repeats of whole shards, and pass on the windows that have more parts to meet."""
-    yield _columns(rows.filter(rows["passage"].is_null()))
+    yield _columns(rows.filter(rows["passage"].is_null()).drop_columns("is_partial"))
     rows = rows.filter(rows["passage"].is_valid())
     if not len(rows):
         return
     # In corpus order, the earlier of two windows is the one that comes first in the buffer.
-    rows = rows.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+    rows = rows.sort_by([(name, "ascending") for name in _CORPUS_ORDER])
     passages = Texts.of(rows["passage"])
     rows = rows.drop_columns("passage")
     index = SuffixArray(passages, width)
@@ -229,15 +259,19 @@ def _scan_shards(
         shard = _hash(owner["variant"].to_numpy(), start)
         yield _transit(owner, shard, start, length=lengths, repeat_id=repeat_ids)
 
-    unsettled = _first_windows(passages, rows["parts"].to_numpy() > 1, repeats, width)
-    hashes = window_hashes(passages.data if len(unsettled) else b"", width).view(np.int64)
-    for first in range(0, len(unsettled), _ROWS_PER_BATCH):
-        positions = unsettled[first : first + _ROWS_PER_BATCH]
-        owner, start = locate(positions)
-        part, parts = owner["part"].to_numpy() // fan_in, -(-owner["parts"].to_numpy() // fan_in)
-        windows = _slices_of(passages, positions, np.full(len(positions), width))
-        shard = _hash(hashes[positions], part)
-        yield _transit(owner, shard, start, part=part, parts=parts, passage=windows)
+    in_part = rows["is_partial"].to_numpy(zero_copy_only=False)
+    if len(unsettled := _first_windows(passages, in_part, repeats, width)):
+        runs = AnchorRuns.of(passages, width, gram)
+        run = np.searchsorted(passages.offsets[runs.text] + runs.start, unsettled, "right") - 1
+        firsts = run_starts(run, unsettled - np.arange(len(unsettled)))
+        lengths = np.diff(firsts, append=len(unsettled)) + width - 1
+        for some in slices(lengths, SLICE_BYTES):
+            positions = unsettled[firsts[some]]
+            owner, start = locate(positions)
+            part, parts = owner["part"].to_numpy() // fan_in, owner["parts"].to_numpy()
+            shard = _hash(runs.anchor[run[firsts[some]]], part)
+            text = _slices_of(passages, positions, lengths[some])
+            yield _transit(owner, shard, start, part=part, parts=-(-parts // fan_in), passage=text)
 
 
 def _later_leads(repeats: list[Interval]) -> tuple[np.ndarray, np.ndarray]:

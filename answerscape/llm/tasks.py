@@ -108,14 +108,26 @@ def map_groups(
     gives for each row. The caller has to bound the size of a group. If ``order`` leaves no ties, a
     retried task sees the same slices in the same order, and so gives the same rows.
     """
+    grouped = rows.repartition(order[0]).sortWithinPartitions(*order)
+    return map_adjacent(grouped, order[0], compute, schema, weigh)
+
+
+def map_adjacent(
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    weigh: Callable[[pa.RecordBatch], np.ndarray],
+) -> DataFrame:
+    """``map_groups`` for rows of which those with equal ``key`` stand together already."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _group_slices(batches, order[0], weigh):
+        for groups in _group_slices(batches, key, weigh):
             for columns in compute(groups):
                 yield pa.record_batch(columns, fields)
 
-    return rows.repartition(order[0]).sortWithinPartitions(*order).mapInArrow(of_groups, schema)
+    return rows.mapInArrow(of_groups, schema)
 
 
 def _group_slices(

@@ -80,10 +80,11 @@ def test_the_interval_tree_holds_exactly_the_maximal_repeats(texts, width):
     assert set(found) == maximal_repeats(texts, width)
 
 
-@given(small_texts, st.integers(1, 12))
+@given(small_texts, st.integers(1, 12), st.integers(1, 12))
 @settings(deadline=None)
-def test_every_window_has_one_anchor_and_equal_windows_the_same(texts, width):
-    runs, anchors, count = AnchorRuns.of(Texts.of(pa.array(texts)), width), {}, 0
+def test_every_window_has_one_anchor_and_equal_windows_the_same(texts, width, gram):
+    runs = AnchorRuns.of(Texts.of(pa.array(texts)), width, min(gram, width))
+    anchors, count = {}, 0
     for text, start, windows, anchor in zip(runs.text, runs.start, runs.windows, runs.anchor):
         for at in range(start, start + windows):
             assert anchors.setdefault(texts[text][at : at + width], anchor) == anchor
@@ -91,7 +92,7 @@ def test_every_window_has_one_anchor_and_equal_windows_the_same(texts, width):
     assert count == sum(max(len(text) - width + 1, 0) for text in texts)
 
 
-@pytest.mark.parametrize("sharding", [Sharding(), Sharding(anchors=40, fan_in=3)])
+@pytest.mark.parametrize("sharding", [Sharding(), Sharding(40, 3), Sharding(4, 1000)])
 def test_removal_equals_brute_force_however_shards_are_cut(spark, sharding):
     assert removed(spark, corpus(), 100, sharding) == remove_by_brute_force(corpus(), 100)
 
