@@ -68,7 +68,7 @@ def per_text(
 
     def of_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
-        for batch in batches:
+        for batch in _releasing(batches):
             for rows in text_slices(batch, slice_bytes):
                 yield pa.record_batch(compute(Texts.of(batch[rows])), fields).to_struct_array()
 
@@ -88,7 +88,7 @@ def map_texts(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _releasing(batches):
             for part in map(batch.__getitem__, text_slices(batch["text"])):
                 yield pa.record_batch(compute(part, Texts.of(part["text"])), fields)
 
@@ -123,13 +123,20 @@ def map_adjacent(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _group_slices(batches, key, weigh):
+        for groups in _group_slices(_releasing(batches), key, weigh):
             for columns in compute(groups):
                 yield pa.record_batch(columns, fields)
 
     return rows.mapInArrow(of_groups, schema)
 
 
+def _releasing(batches: Iterator[Value]) -> Iterator[Value]:
+    """Hand freed memory back after each batch. Workers outlive tasks, and Arrow would hoard it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _group_slices(
     batches: Iterator[pa.RecordBatch], key: str, weigh: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:

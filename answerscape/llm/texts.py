@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from answerscape.llm.arrays import (
     GOLDEN,
@@ -128,30 +129,32 @@ class Terms:
 class SegmentCache:
     """Remembers what a costly function gives for short segments of text, such as words.
 
-    It starts afresh when it is full and never keeps a long segment, so its memory is bounded.
+    Segments and values are kept as two Arrow arrays, which start afresh at ``MAX_BYTES``.
     """
 
-    MAX_ENTRIES = 500_000
-    MAX_SEGMENT_BYTES = 64
+    MAX_BYTES = 32 << 20
+    SEGMENTS_PER_CALL = 256
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence], kind: pa.DataType) -> None:
-        self._compute = compute
-        self._kind = kind
-        self._known: dict[bytes, object] = {}
+    def __init__(self, compute: Callable[[list[str]], Sequence], kind: pa.DataType) -> None:
+        self._compute, self._kind = compute, kind
+        self._segments, self._values = pa.array([], pa.large_string()), pa.array([], kind)
 
     def __call__(self, segments: Texts) -> pa.Array:
         """The function's value for each segment."""
-        if len(self._known) > self.MAX_ENTRIES:
-            self._known.clear()
-        encoded = segments.to_arrow().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        missing = [index for index, value in enumerate(values) if value is None]
-        for index, value in zip(missing, self._compute([distinct[index] for index in missing])):
-            values[index] = value
-            if len(distinct[index]) <= self.MAX_SEGMENT_BYTES:
-                self._known[distinct[index]] = value
-        return pa.array(values, self._kind).take(encoded.indices)
+        if self._segments.nbytes + self._values.nbytes > self.MAX_BYTES:
+            self._segments, self._values = self._segments[:0], self._values[:0]
+        encoded = segments.to_arrow(pa.large_string()).dictionary_encode()
+        asked = pc.index_in(self._segments, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+
+        new, step = encoded.dictionary.filter(places < 0), self.SEGMENTS_PER_CALL
+        places[places < 0] = len(self._segments) + np.arange(len(new))
+        calls = (np.asarray(new[at : at + step]).tolist() for at in range(0, len(new), step))
+        computed = (pa.array(self._compute(some), self._kind) for some in calls)
+        self._values = pa.concat_arrays([self._values, *computed])
+        self._segments = pa.concat_arrays([self._segments, new])
+        return self._values.take(places).take(encoded.indices)
 
 
 def _hash_slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

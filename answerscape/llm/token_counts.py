@@ -110,14 +110,12 @@ class TokenCounter:
 
     def __init__(self, rules: MergeRules) -> None:
         self._separable = rules.separable
-        self._counts = SegmentCache(
-            lambda segments: [rules.count(segment.decode()) for segment in segments], pa.int64()
-        )
+        self._counts = SegmentCache(lambda segments: list(map(rules.count, segments)), pa.int64())
 
     def __call__(self, texts: Texts) -> Columns:
         spaced = pc.replace_substring(texts.to_arrow(), _SPACE_MARK, " ")
         prefixed = Texts.of(pc.binary_replace_slice(spaced, 0, 0, " "))
-        pairs = prefixed.codes[:-1].astype(np.uint16) << 8 | prefixed.codes[1:]
-        segments, offsets = prefixed.cut(np.append(True, self._separable[pairs]))
+        pairs = np.roll(prefixed.codes, 1).astype(np.uint16) << 8 | prefixed.codes
+        segments, offsets = prefixed.cut(self._separable[pairs])
         totals = np.diff(offsets_of(self._counts(segments).to_numpy())[offsets])
         return {"n_bytes": texts.lengths, "n_tokens": np.where(texts.lengths > 0, totals, 0)}

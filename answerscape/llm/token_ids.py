@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,6 @@ _WHITE_SPACE_STARTS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
 _IS_LETTER = bytes(byte in _LETTERS for byte in range(256))
 _IS_SOLID = bytes(byte not in _WHITE_SPACE_STARTS for byte in range(256))
-_SEGMENTS_PER_CALL = 256
 
 
 class Encoder:
@@ -47,7 +46,7 @@ class Encoder:
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
         self._ends_word = bytes(byte < 128 and byte not in reserved for byte in range(256))
-        self._cache = SegmentCache(self._encode, pa.large_binary())
+        self._cache = SegmentCache(partial(_encode_each, tokenizer), pa.large_binary())
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them."""
@@ -66,13 +65,10 @@ class Encoder:
             before[1:] |= marked(_IS_LETTER)[:-1] & marked(self._ends_word)[1:]
         return before
 
-    def _encode(self, segments: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            words = [segment.decode() for segment in segments[start : start + _SEGMENTS_PER_CALL]]
-            result = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(result.ids, ID_TYPE).tobytes()
-            counts = np.bincount(np.array(result.word_ids, np.int64), minlength=len(words))
-            edges = (offsets_of(counts) * ID_TYPE.itemsize).tolist()
-            encoded += [ids[first:last] for first, last in pairwise(edges)]
-        return encoded
+
+def _encode_each(tokenizer: Tokenizer, segments: list[str]) -> pa.Array:
+    """The bytes of each segment's ids, from a single call of the tokenizer."""
+    result = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
+    counts = np.bincount(np.array(result.word_ids, np.int64), minlength=len(segments))
+    ids = np.array(result.ids, ID_TYPE).tobytes()
+    return Texts(ids, offsets_of(counts) * ID_TYPE.itemsize).to_arrow()
