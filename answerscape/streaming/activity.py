@@ -98,7 +98,8 @@ class QuestionAnswers(StreamJob):
         super().__init__(spark, folder)
         self._min_hot_rows = min_hot_rows
         self._log = Folder(spark, f"{folder}/inserts")
-        self._matches = VersionedTable(spark, f"{folder}/table", _MATCHES)
+        # Appended matches are read by a plain scan, so they seldom need to be rewritten as one.
+        self._matches = VersionedTable(spark, f"{folder}/table", _MATCHES, max_deltas=1024)
 
     def result(self) -> DataFrame:
         return self._matches.read()
