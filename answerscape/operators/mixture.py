@@ -1,9 +1,9 @@
 """Soft score groups per language: a mixture of normal distributions on the log scale.
 
 Expectation-maximisation needs only sums over the cells, so each pass is one Spark aggregation for
-all languages. A pass tries the plain update and several longer strides in its direction, and goes
-on from the likeliest (Salakhutdinov and Roweis, 2003). That takes far fewer passes than plain
-updates.
+all languages. A pass tries the plain update, longer strides in its direction (Salakhutdinov and
+Roweis, 2003) and extrapolations from the last few updates (Anderson, 1965), and goes on from the
+likeliest. That takes far fewer passes than plain updates, and never does worse than one.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from answerscape.operators.quantiles import with_running_weight
 
 _TOLERANCE = 1e-6
 _STRIDES = (1, 2, 5, 16, 64)
+_MEMORIES = (3, 5, 9)
 _LEAST_SHARE = 1e-12
+_MAX_VALUE = math.log(2**63)
 _COMPONENTS = (
     "lang_index int, component int, weight double, mean double, variance double, "
     "points bigint, log_likelihood double"
@@ -62,6 +64,7 @@ def score_mixtures(
         for index, moments in _moments_of_equal_runs(histogram, components).items()
     }
     fitted: dict[int, _Assessed] = {}
+    paths = defaultdict(list)
     for _ in range(max_passes):
         improved = {
             index: best
@@ -71,7 +74,9 @@ def score_mixtures(
         if not improved:
             return _component_table(histogram, fitted)
         fitted |= improved
-        trials = {index: _strides(best, min_variance) for index, best in improved.items()}
+        for index, best in improved.items():
+            paths[index].append(best)
+        trials = {index: _trials(paths[index], min_variance) for index in improved}
     raise ConvergenceError(f"the mixtures have not settled after {max_passes} passes")
 
 
@@ -150,10 +155,21 @@ def _estimate(moments: np.ndarray, min_variance: float) -> np.ndarray:
     return np.stack((mass / mass.sum(), means, (moments[2] / mass - means**2).clip(min_variance)))
 
 
-def _strides(current: _Assessed, min_variance: float) -> list[np.ndarray]:
-    step = _estimate(current.moments, min_variance) - current.mixture
-    trials = [current.mixture + stride * step for stride in _STRIDES]
-    for trial in trials:
-        shares = trial[0].clip(_LEAST_SHARE)
-        trial[0], trial[2] = shares / shares.sum(), trial[2].clip(min_variance)
-    return trials
+def _trials(path: Sequence[_Assessed], min_variance: float) -> list[np.ndarray]:
+    """Valid mixtures that might follow those which a language has gone through."""
+    recent = path[-max(_MEMORIES) :]
+    updates = np.array([_estimate(past.moments, min_variance).ravel() for past in recent])
+    steps = updates - [past.mixture.ravel() for past in recent]
+
+    def extrapolated(memory: int) -> np.ndarray:
+        blend, *_ = np.linalg.lstsq(np.diff(steps[-memory:], axis=0).T, steps[-1], rcond=1e-8)
+        return updates[-1] - blend @ np.diff(updates[-memory:], axis=0)
+
+    def valid(trial: np.ndarray) -> np.ndarray:
+        shares, means, variances = trial.reshape(3, -1)
+        shares = shares.clip(_LEAST_SHARE)
+        means, variances = means.clip(0, _MAX_VALUE), variances.clip(min_variance)
+        return np.stack((shares / shares.sum(), means, variances))
+
+    strides = [updates[-1] + (stride - 1) * steps[-1] for stride in _STRIDES]
+    return list(map(valid, [*strides, *map(extrapolated, _MEMORIES)]))
