@@ -7,7 +7,8 @@ import random
 import re
 
 from answerscape.llm.sanitisation import DisclosureLimits, sanitise, sanitise_in_place
-from tests.llm.helpers import documents, in_any_order, prose
+from answerscape.session import checkpoint
+from tests.llm.helpers import documents, in_any_order, plan_of, prose
 
 CARD = "4111 1111 1111 1111"
 
@@ -99,5 +100,18 @@ def test_rows_keep_their_columns_and_get_their_new_length(spark):
     assert in_any_order(found) == in_any_order(documents(spark, expected, schema).collect())
 
 
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr("answerscape.llm.sanitisation.checkpoint", recording)
+    recording(sanitise(documents(spark, [(1, "a@b.c")])))
+    assert len(plans) > 1
+    assert not re.search("Python|Pandas|InArrow", "".join(plans))
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).count() == 0

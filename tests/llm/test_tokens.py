@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from answerscape.llm.inputs import tokenizer_file
-from answerscape.llm.texts import Texts
+from answerscape.llm.texts import SegmentCache, Texts
 from answerscape.llm.token_counts import MergeRules, TokenCounter, count_tokens
 from answerscape.llm.token_ids import Encoder
 from tests.llm.helpers import documents, in_any_order, plan_of, prose
@@ -54,6 +54,20 @@ def test_encoding_by_segments_gives_the_ids_of_whole_texts(name, texts):
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_full_cache_starts_afresh_and_stays_right(monkeypatch):
+    monkeypatch.setattr(SegmentCache, "MAX_BYTES", 40)
+    computed = []
+
+    def lengths(segments):
+        computed.extend(segments)
+        return list(map(len, segments))
+
+    cached = SegmentCache(lengths, pa.int64())
+    for segments in (["a", "bb", "a"], ["bb", "ccc"], ["ccc", "a"]):
+        assert cached(Texts.of(pa.array(segments))).tolist() == list(map(len, segments))
+    assert computed == ["a", "bb", "ccc", "ccc", "a"]
+
+
 def test_every_row_is_counted_without_a_shuffle(spark):
     texts = [None, "", " ", "a" * 100_000, " " * 1000, prose(1, 60_000), "𝔘 ünï <s>", "𝔘 ünï <s>"]
     docs = documents(spark, [(None, text) for text in texts])
