@@ -40,6 +40,18 @@ def test_ingest_stores_every_post(spark, run, tmp_path):
     assert rows(stored, *POST_COLUMNS) == in_order(POSTS)
 
 
+def test_an_export_writes_the_lines_of_the_posts(spark, tmp_path):
+    tables = write_tables(tmp_path, {"postings": POSTS})
+    assert main(["export", f"{tables}/postings.parquet", str(tmp_path / "out")]) == 0
+    written = spark.read.text(str(tmp_path / "out" / "dump"))
+    assert rows(written) == sorted((as_line(post),) for post in POSTS)
+
+
+def test_minibatches_take_their_share_from_the_command_line(spark, awkward_tables, tmp_path):
+    assert main(["minibatch", awkward_tables, str(tmp_path), "--share", "0.5"]) == 0
+    assert set(rows(spark.read.parquet(str(tmp_path / "centres")), "batch_share")) == {(0.5,)}
+
+
 def test_a_replay_starts_from_the_named_centres(spark, run, tmp_path):
     centres = [("mine", 4, 0, 0), ("mine", 9, 0, 90), ("mine", 7, 50_000, 0), ("other", 0, 0, 0)]
     tables = write_tables(tmp_path, {"start_centres": centres})
