@@ -3,37 +3,26 @@
 Content has many characters for each tag and few links; the furniture around it is the reverse.
 Every node gets a density from those counts, and the node whose children's densities add up to most
 is the heart of the content. The least density on its path to the body is the threshold that other
-parts of the page have to reach.
+parts of the page have to reach. Where the page declares its content, the heart is sought in there.
 """
 
 from __future__ import annotations
 
 import math
-import re
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from answerscape.llm.page_tree import HEADINGS, TEXT, Node, read_page
+from answerscape.llm.page_outline import SHORT_LINE, Outline
+from answerscape.llm.page_tree import CONTAINERS, HEADINGS, TEXT, Node, read_page
 from answerscape.llm.tasks import Columns, per_text, with_fields
 from answerscape.llm.texts import Texts
 
-# Elements, and words in a class, id or role, by which a page declares its own furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-# A name such as "has-sidebar" describes the layout, not the element.
-_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-_CONTAINERS = frozenset("article body center div form main section td".split())
 _LISTS = frozenset("div dl ol section table ul".split())
 
 # A second part of the content needs this share of the heart's density, and of its density sum.
 _MIN_SHARE_OF_HEART = 0.4
+_MAX_BYLINES = 2
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -67,7 +56,8 @@ def _extract(pages: Texts) -> Columns:
 
 
 def _main_text(nodes: list[Node]) -> str:
-    furniture = _declared_furniture(nodes)
+    outline = Outline(nodes)
+    furniture, declared = outline.furniture, outline.declared_content()
     for index in range(len(nodes) - 1, 0, -1):
         if not furniture[index]:
             node, parent = nodes[index], nodes[nodes[index].parent]
@@ -77,17 +67,21 @@ def _main_text(nodes: list[Node]) -> str:
             parent.link_tags += node.link_tags
 
     density = [0 if out else composite_density(n, nodes[0]) for n, out in zip(nodes, furniture)]
-    roots, threshold = _content_roots(nodes, density)
+    roots, threshold = _content_roots(nodes, density, declared)
     kept = [0 in roots] + [False] * (len(nodes) - 1)
     for index, node in enumerate(nodes[1:], start=1):
         link_list = density[index] < threshold and _is_link_list(node)
         kept[index] = not furniture[index] and (
             index in roots or (kept[node.parent] and not link_list)
         )
-    return "\n".join(node.text for node, keep in zip(nodes, kept) if keep and node.text)
+    runs = [index for index, node in enumerate(nodes) if kept[index] and node.text]
+    title = _detached_title(nodes, furniture, runs[0]) if runs else []
+    return "\n".join(title + [nodes[index].text for index in runs])
 
 
-def _content_roots(nodes: list[Node], density: list[float]) -> tuple[set[int], float]:
+def _content_roots(
+    nodes: list[Node], density: list[float], declared: list[int]
+) -> tuple[set[int], float]:
     """The nodes whose subtrees are content, and the threshold that chose them."""
     sums = [0.0] * len(nodes)
     for index, node in enumerate(nodes[1:], start=1):
@@ -96,19 +90,20 @@ def _content_roots(nodes: list[Node], density: list[float]) -> tuple[set[int], f
     for index in range(len(nodes) - 1, 0, -1):
         best_below[nodes[index].parent] = max(best_below[nodes[index].parent], best_below[index])
 
-    path = [sums.index(best_below[0])]
+    scope = max(declared, key=best_below.__getitem__)
+    path = [sums.index(best_below[scope], scope)]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
     threshold = min(density[index] for index in path)
     heart = _whole_text(nodes, path)
-    above = set(path[path.index(heart) + 1 :])
+    above = {index for index in path if scope <= index < heart}
 
     def is_second_part(index: int) -> bool:
         return (
             nodes[heart].tag != "article"
             and nodes[index].tags - nodes[index].link_tags > 1
             and density[index] >= max(threshold, _MIN_SHARE_OF_HEART * density[path[0]])
-            and best_below[index] >= _MIN_SHARE_OF_HEART * best_below[0]
+            and best_below[index] >= _MIN_SHARE_OF_HEART * best_below[scope]
         )
 
     return {heart} | {
@@ -124,7 +119,7 @@ def _whole_text(nodes: list[Node], path: list[int]) -> int:
 
     A paragraph, list or table is only part of a text, and an article element is one text.
     """
-    containers = [index for index in path if nodes[index].tag in _CONTAINERS]
+    containers = [index for index in path if nodes[index].tag in CONTAINERS]
     articles = [index for index in containers if nodes[index].tag == "article"]
     wrappers = [index for index in containers if nodes[index].chars == nodes[containers[0]].chars]
     return articles[0] if articles else wrappers[-1]
@@ -143,32 +138,20 @@ def _continues(heart: Node, other: Node, comes_before: bool) -> bool:
 
 
 def _is_link_list(node: Node) -> bool:
+    """A list or box that is mostly links, or a paragraph of nothing but links and separators."""
+    if node.tag == "p":
+        return node.link_tags > 2 and node.chars - node.link_chars <= 3 * node.link_tags
     return node.tag in _LISTS and node.link_tags > 1 and 2 * node.link_chars > node.chars
 
 
-def _declared_furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes the markup itself declares not to be content. Density cannot tell long comments.
-
-    A wrapper around the headline and much of the text is never furniture, whatever its name, and
-    neither is the headline in an article's own header.
-    """
-    prose = [node.chars - node.link_chars for node in nodes]
-    has_headline = [node.tag in ("h1", "main") for node in nodes]
-    for index in range(len(nodes) - 1, 0, -1):
-        prose[nodes[index].parent] += prose[index] * (nodes[index].tag not in HEADINGS)
-        has_headline[nodes[index].parent] |= has_headline[index]
-
-    furniture, in_title = [False] * len(nodes), [False] * len(nodes)
-    for index, node in enumerate(nodes[1:], start=1):
-        words = map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", node.names)))
-        declared = node.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-        if furniture[node.parent]:
-            furniture[index] = True
-        elif in_title[node.parent] or (declared and nodes[node.parent].tag == "article"):
-            furniture[index] = not has_headline[index]
-            in_title[index] = node.tag != "h1" and 2 * prose[index] <= prose[0]
-        elif declared:
-            wrapper = node.tag in ("div", "form", "section") and has_headline[index]
-            whole = node.tag in ("article", "main")
-            furniture[index] = not ((wrapper or whole) and 3 * prose[index] > prose[0])
-    return furniture
+def _detached_title(nodes: list[Node], furniture: list[bool], first: int) -> list[str]:
+    """The heading, if any, from which only bylines part a text that opens without one."""
+    if nodes[nodes[first].parent].tag in HEADINGS:
+        return []
+    before = (nodes[at] for at in range(first - 1, 0, -1) if nodes[at].text and not furniture[at])
+    for line in islice(before, _MAX_BYLINES + 1):
+        if nodes[line.parent].tag in ("h1", "h2") and not line.link_chars:
+            return [line.text]
+        if line.chars > SHORT_LINE or line.link_chars == line.chars:
+            break
+    return []

@@ -7,6 +7,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
+from answerscape.llm.page_names import ADVERT_WORDS, furniture_words
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -19,6 +21,8 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+# Blocks that hold other blocks, as opposed to running text.
+CONTAINERS = frozenset("article body center div form main section td".split())
 # An element of this kind ends these, if one of them is the innermost open block.
 _ENDS = {
     "li": {"li"},
@@ -44,7 +48,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Node:
     """A block element or a run of text. ``names`` holds its class, id and role.
 
-    The counts start as the node's own. Links count as tags; other inline markup does not.
+    The counts start as the node's own. Of inline markup, only links and line breaks count as tags.
     """
 
     tag: str
@@ -55,6 +59,7 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    role: str = ""
 
 
 def read_page(html: str) -> list[Node]:
@@ -93,25 +98,30 @@ class _Reader:
     def open(self, tag: str, source: str) -> None:
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and source.endswith("/")):
             if tag in ("br", "hr") and not self._skipped_tag:
-                self.end_run()
+                self.end_run(breaks=1)
             return
         if self._skipped_tag:
             if self._skipped.total() > 1 or not _ends(tag, self._skipped_tag):
                 self._skipped[tag] += 1
                 return
             self._skipped_tag = ""
+        if tag in ("html", "body"):
+            return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-        if tag in _UNSEEN or (tag not in ("html", "body") and _is_hidden(attributes)):
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+        # A custom element, such as <cookie-banner>, is named by its tag.
+        names = f"{tag} {names}" if "-" in tag else names
+        is_block = tag in _BLOCKS or ("-" in tag and bool(furniture_words(names)))
+        if tag in _UNSEEN or _is_hidden(attributes) or (not is_block and self._interrupts(names)):
             self._skipped_tag, self._skipped = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
             self._links += self._in_link
-        elif tag in _BLOCKS:
+        elif is_block:
             self.end_run()
             while _ends(tag, self.nodes[self._path[-1]].tag):
                 self._pop()
-            names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-            self.nodes.append(Node(tag, self._path[-1], names))
+            self.nodes.append(Node(tag, self._path[-1], names, role=attributes.get("role", "")))
             self._path.append(len(self.nodes) - 1)
             self._open[tag] += 1
 
@@ -128,13 +138,22 @@ class _Reader:
             while self._pop() != tag:
                 pass
 
-    def end_run(self) -> None:
+    def end_run(self, breaks: int = 0) -> None:
         text = " ".join("".join(self._run).split())
         if text or self._links:
-            counts = (len(text), min(self._link_chars, len(text)), self._links, self._links)
+            link_chars = min(self._link_chars, len(text))
+            counts = (len(text), link_chars, self._links + breaks, self._links)
             self.nodes.append(Node(TEXT, self._path[-1], "", text, *counts))
         self._run, self._links, self._link_chars = [], 0, 0
 
+    def _interrupts(self, names: str) -> bool:
+        """Whether an inline element is an advert, or other furniture outside running text."""
+        if not (kinds := furniture_words(names)):
+            return False
+        between_blocks = self.nodes[self._path[-1]].tag in CONTAINERS
+        after_text = bool(self._run) and (len(self._run) > 1 or not self._run[0].isspace())
+        return bool(kinds & ADVERT_WORDS) or (between_blocks and not after_text)
+
     def _pop(self) -> str:
         tag = self.nodes[self._path.pop()].tag
         self._open[tag] -= 1

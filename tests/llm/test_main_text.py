@@ -14,6 +14,9 @@ TEXT = f"{A}\nYes.\n{B}\n{C}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><b>reader{n}</b><p>{prose(n, 200)}</p></div>" for n in range(9))
 SHORT_REMARKS = "".join(f"<div><a href=u>reader</a><p>{prose(n, 30)}</p></div>" for n in range(12))
+THREAD = "".join(f"<div><a href=u>reader</a> wrote:<p>{prose(n, 90)}</p></div>" for n in range(12))
+STORY, STORY_TEXT = f"<h1>Title</h1>{BODY}", f"Title\n{TEXT}"
+NOTICE = f"<div><p>{prose(4, 300)}</p></div>"
 
 CASES = {
     "declared furniture": (
@@ -63,6 +66,84 @@ CASES = {
         f'<form><div class="has-sidebar">{LINKS}<div><h1>Title</h1>{BODY}</div></div></form>',
         f"Title\n{TEXT}",
     ),
+    "title in a header of the post": (
+        f'{LINKS}<div class="post"><div class="post-header"><h1>Title</h1><p>By someone</p></div>'
+        f'<div class="post-body">{BODY}</div></div>',
+        STORY_TEXT,
+    ),
+    "title in a header of the main element": (
+        f"<header><h1>Site</h1></header><main><header><h2>Title</h2></header>{BODY}</main>",
+        STORY_TEXT,
+    ),
+    "header of a section": (
+        f"<article><h1>Title</h1><section><header><h2>One</h2></header>{BODY}</section></article>",
+        f"Title\nOne\n{TEXT}",
+    ),
+    "header never closed": (f"<article><header>{STORY}</article>", STORY_TEXT),
+    "title in a box of its own": (
+        f"{LINKS}<div><div><h1>Title</h1></div><div>By someone</div><div>{BODY}</div></div>",
+        STORY_TEXT,
+    ),
+    "name of the site above a menu": (f"<div><h1>Site</h1></div>{LINKS}<div>{BODY}</div>", TEXT),
+    "names that describe the layout": (
+        f'<div class="content-sidebar-wrap"><div class="entry share-enabled tag-social">{BODY}'
+        f'</div><div class="sidebar">{LINKS}<p>{A}</p></div></div>',
+        TEXT,
+    ),
+    "names run together": (
+        f'<div id="topnav">{B}</div>{STORY}<ol class="commentlist"><li><p>{A}</p></ol>',
+        STORY_TEXT,
+    ),
+    "ids that spell out a heading": (
+        f'<article>{STORY}<h2 id="related-work">Related work</h2><section id="social-history">'
+        f'<h2>Social history</h2><p>{A}</p></section><section id="comments"><h2>Comments</h2>'
+        f"<p>{B}</p></section></article>",
+        f"{STORY_TEXT}\nRelated work\nSocial history\n{A}",
+    ),
+    "custom elements": (
+        f"<site-nav>{B}</site-nav><cookie-banner>{A}</cookie-banner>{STORY}"
+        "<p>Said <relative-time>today</relative-time>.</p>",
+        f"{STORY_TEXT}\nSaid today.",
+    ),
+    "page within a form": (f"<form>{LINKS}<div><h2>Title</h2>{BODY}</div></form>", STORY_TEXT),
+    "comments known by their heading": (
+        f"{LINKS}<div><div>{STORY}</div><div><h3>9 Comments</h3>{REMARKS}</div></div>",
+        STORY_TEXT,
+    ),
+    "comments known by their bylines": (
+        f"{LINKS}<div><div>{STORY}</div><div>{THREAD}</div></div>",
+        STORY_TEXT,
+    ),
+    "dated list among the paragraphs": (
+        f"<div>{STORY}<ul>{f'<li>In 1999<p>{B}</p></li>' * 3}</ul></div>",
+        STORY_TEXT + f"\nIn 1999\n{B}" * 3,
+    ),
+    "short article beside long texts": (
+        f"{NOTICE}<article><h1>Title</h1><p>Yes.</p></article><section>{REMARKS}</section>",
+        "Title\nYes.",
+    ),
+    "short main part beside a long text": (
+        f'{LINKS}<div role="main"><h1>Title</h1><p>Yes.</p></div>{NOTICE}',
+        "Title\nYes.",
+    ),
+    "the only article is a teaser": (
+        f"<div><h2>Title</h2>{BODY}</div><div><article><h3><a href=x>More</a></h3>"
+        f"<p>{prose(5, 12)}</p></article>{LINKS}</div>",
+        STORY_TEXT,
+    ),
+    "inline furniture": (
+        f'<article><p>{A} <span class="ad">Buy</span></p><ins class="adsbygoogle">{C}</ins>'
+        '<pre>x <span class="comment"># y</span></pre><a class="share" href=x>Share</a></article>',
+        f"{A}\nx # y",
+    ),
+    "paragraph of links": (
+        f"{STORY}<p><a href=a>Home</a> | <a href=b>About</a> | <a href=c>Contact</a></p>",
+        STORY_TEXT,
+    ),
+    "paragraph with links": (
+        f"{STORY}<p><a href=a>Ants</a>, like <a href=b>wasps</a>, are <a href=c>insects</a>.</p>",
+        f"{STORY_TEXT}\nAnts, like wasps, are insects.",
+    ),
     "inline markup and references": (
         '<P title="a>b">un<B>break</B>able \n\t<a href=x>link</a> &lt;i&gt;&amp;amp;&#233;&#x1F600;'
         "&nbsp;1 < 2<br>next<p>unclosed",
