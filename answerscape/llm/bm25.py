@@ -6,6 +6,7 @@ Many queries advance in step, so each move of the algorithm is one operation on
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +18,17 @@ _K1, _B = 1.2, 0.75
 _UNITS = 1 << 20
 
 
+class Collection(NamedTuple):
+    """The statistics of a collection of entries, of which an index may hold just a part.
+
+    ``holders`` counts the entries with each of the index's terms, in the order of their hashes.
+    """
+
+    entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Posting lists over entries, each a non-empty sequence of terms.
 
@@ -28,15 +40,18 @@ class Bm25Index:
         weights: The weight of each posting.
     """
 
-    def __init__(self, entries: Terms, block_postings: int = 16) -> None:
+    def __init__(
+        self, entries: Terms, block_postings: int = 16, whole: Collection | None = None
+    ) -> None:
         self.terms, self.entries = HashSet(entries.hashes), len(entries.counts)
         _, term = self.terms.find(entries.hashes)
         postings, frequency = np.unique(term * self.entries + entries.owners, return_counts=True)
         term, entry = np.divmod(postings, self.entries)
 
         holders = np.bincount(term)
-        rarity = np.log1p((self.entries - holders + 0.5) / (holders + 0.5))
-        damping = _K1 * (1 - _B + _B * entries.counts / entries.counts.mean())
+        whole = whole or Collection(self.entries, entries.counts.mean(), holders)
+        rarity = np.log1p((whole.entries - whole.holders + 0.5) / (whole.holders + 0.5))
+        damping = _K1 * (1 - _B + _B * entries.counts / whole.mean_length)
         raw = rarity[term] * frequency * (_K1 + 1) / (frequency + damping[entry])
         self.weights = np.ceil(raw / np.bincount(entry, raw)[entry] * _UNITS).astype(np.int64)
         self.postings = np.append(postings, np.iinfo(np.int64).max)

@@ -10,19 +10,20 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscape.llm.arrays import offsets_of, owners, ranges
-from answerscape.llm.bm25 import Bm25Index
+from answerscape.llm.bm25 import Bm25Index, Collection
 from answerscape.llm.expressions import text_digest, text_of
-from answerscape.llm.tasks import Columns, per_text, share
+from answerscape.llm.tasks import Columns, map_texts, per_text, share
 from answerscape.llm.texts import SPACE, Terms, Texts
 from answerscape.session import checkpoint
 
@@ -75,7 +76,8 @@ def find_leaks(
     A null or empty text has no leaks, and ids may be null or repeated on both sides.
 
     The documents are only scanned. A benchmark beyond ``max_index_bytes`` is split into several
-    indexes, each with a scan and term statistics of its own, whose findings are joined back.
+    indexes, each with a scan of its own, whose findings are joined back. Term statistics are those
+    of the whole benchmark, so the split changes no score and no finding.
     """
     items = items.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text") + 8)).first()
@@ -83,11 +85,9 @@ def find_leaks(
     if shards == 1:
         return docs.withColumn("leaks", F.sort_array(_leaks_of(items, rule)))
 
-    items = checkpoint(items)
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
     scans = (
-        docs.select(text_digest(), F.explode_outer(_leaks_of(items.where(shard == number), rule)))
-        for number in range(shards)
+        docs.select(text_digest(), F.explode_outer(leaks))
+        for leaks in _leaks_by_shard(items, rule, shards)
     )
     found = reduce(DataFrame.union, scans).toDF("digest", "leak").dropna()
     leaks = checkpoint(found.groupBy("digest").agg(F.collect_set("leak").alias("leaks")))
@@ -102,23 +102,60 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return find_leaks(whole, items, rule).where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks_of(items: DataFrame, rule: LeakRule) -> Column:
-    table = items.toArrow()
-    parts = [_question_and_answer(text) for text in table["text"].to_pylist()]
-    table = pa.table(
-        {
-            "item_id": table["item_id"],
-            "question": pa.array([question for question, _ in parts], pa.string()),
-            "text": pa.array([" ".join(both) for both in parts], pa.string()),
-        }
-    )
-    table = table.filter(_words(table["text"]).counts >= max(rule.min_words, 2))
+def _leaks_of(items: DataFrame, rule: LeakRule, whole: Collection | None = None) -> Column:
+    table = _parsed(items.toArrow(), rule)
     if not len(table):
         return F.array().cast(_LEAKS)
-    load = share(items.sparkSession, _Benchmark(table, rule))
+    load = share(items.sparkSession, _Benchmark(table, rule, whole))
     return per_text(lambda: load().leaks, f"leaks {_LEAKS}")["leaks"]
 
 
+def _leaks_by_shard(items: DataFrame, rule: LeakRule, shards: int) -> Iterator[Column]:
+    """The search of each share of the items, with terms weighted as in a single index of all."""
+
+    def list_entries(rows: pa.RecordBatch, _: Texts) -> Columns:
+        table = _parsed(pa.table(rows), rule)
+        entries, item = _entries(_words(table["text"]))
+        terms = entries.distinct()
+        return {
+            "shard": table["shard"].to_numpy()[item],
+            "length": entries.counts,
+            "terms": pa.ListArray.from_arrays(terms.offsets, terms.hashes.view(np.int64)),
+        }
+
+    items = checkpoint(items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards)))
+    schema = "shard long, length long, terms array<long>"
+    entries = checkpoint(map_texts(items, list_entries, schema))
+    count, mean_length = entries.agg(F.count("*"), F.avg("length")).first()
+    in_shards = entries.select("shard", F.explode("terms").alias("term")).groupBy("shard", "term")
+    in_all = F.sum("count").over(Window.partitionBy("term"))
+    holders = checkpoint(in_shards.count().select("shard", "term", in_all.alias("holders")))
+    for number in range(shards):
+        own = F.col("shard") == number
+        terms = holders.where(own).toArrow()
+        order = np.argsort(terms["term"].to_numpy().view(np.uint64))
+        whole = Collection(count, mean_length, terms["holders"].to_numpy()[order])
+        yield _leaks_of(items.where(own), rule, whole)
+
+
+def _parsed(items: pa.Table, rule: LeakRule) -> pa.Table:
+    """The items that are long enough, with their ``question`` and without the answer's mark."""
+    parts = [_question_and_answer(text) for text in items["text"].to_pylist()]
+    questions = pa.array([question for question, _ in parts], pa.string())
+    texts = pa.array([" ".join(both) for both in parts], pa.string())
+    table = items.drop_columns("text").append_column("question", questions)
+    return table.append_column("text", texts).filter(_words(texts).counts >= max(rule.min_words, 2))
+
+
+def _entries(words: Terms) -> tuple[Terms, np.ndarray]:
+    """Each item's word pairs in entries of even length, and the item of each entry."""
+    pairs = words.ngrams(2)
+    entries = -(-pairs.counts // _ENTRY_TERMS)
+    item = owners(entries)
+    starts = pairs.offsets[item] + ranges(0, entries) * pairs.counts[item] // entries[item]
+    return Terms(pairs.hashes, np.append(starts, len(pairs.hashes))), item
+
+
 def _words(strings: pa.Array | pa.ChunkedArray) -> Terms:
     spaced = pc.replace_substring_regex(pc.utf8_lower(strings), _OWN_WORD_OR_SYMBOL, r" \1 ")
     return Terms.words(Texts.of(spaced), _WORD_BYTES)
@@ -127,18 +164,15 @@ def _words(strings: pa.Array | pa.ChunkedArray) -> Terms:
 class _Benchmark:
     """The index over some items, and their words for verification."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+    def __init__(self, items: pa.Table, rule: LeakRule, collection: Collection | None) -> None:
         self._rule, self._ids = rule, items["item_id"].to_pylist()
         self._words = _words(items["text"])
         marked = _words(items["question"]).counts
         whole = self._words.counts
         self._question_words = np.where((0 < marked) & (marked < whole), marked, whole * 2 // 3)
 
-        pairs = self._words.ngrams(2)
-        entries = -(-pairs.counts // _ENTRY_TERMS)
-        self._item_of_entry = item = owners(entries)
-        starts = pairs.offsets[item] + ranges(0, entries) * pairs.counts[item] // entries[item]
-        self._index = Bm25Index(Terms(pairs.hashes, np.append(starts, len(pairs.hashes))))
+        entries, self._item_of_entry = _entries(self._words)
+        self._index = Bm25Index(entries, whole=collection)
 
     def leaks(self, texts: Texts) -> Columns:
         """The verified items of each text."""

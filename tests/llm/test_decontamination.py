@@ -98,6 +98,19 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark, max_index_byt
     }
 
 
+@pytest.mark.parametrize("items, max_index_bytes", [(40, 3000), (2, 100)])
+def test_splitting_the_index_changes_no_score(spark, items, max_index_bytes):
+    template = "Choose the best of the following"
+    texts = [f"{template} {prose(n, 10 + 3 * n)}" for n in range(items)]
+    docs = documents(spark, [(n, edited(text, n, 1)) for n, text in enumerate(texts)])
+    table = benchmark(spark, [*enumerate(texts), (None, None), (99, "too short")])
+    whole, split = (
+        dict(find_leaks(docs, table, max_index_bytes=size).select("doc_id", "leaks").collect())
+        for size in (1 << 20, max_index_bytes)
+    )
+    assert all(whole.values()) and split == whole
+
+
 def test_question_and_answer_overlap_are_told_apart(spark):
     docs = documents(spark, [(1, f"{QUESTION} The Quill."), (2, f"{QUESTION} Nobody knows.")])
     found = find_leaks(docs, benchmark(spark))
