@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from answerscape.bounded import collect_small, lookup_table
 from answerscape.functions.constants import constant
 from answerscape.llm.arrays import owners, ranges, unit_rows
 from answerscape.llm.expressions import text_of
-from answerscape.llm.tasks import Columns, per_text, share, text_slices, with_fields
+from answerscape.llm.tasks import Columns, per_text, share, with_fields
 from answerscape.llm.texts import Texts
 from answerscape.llm.training import count_features, fetch_texts, text_key
 from answerscape.session import checkpoint
@@ -43,6 +43,7 @@ _FEATURE_BITS = 12
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 4
 _EXCERPT_WORDS = 8
+_SPARSE = np.dtype([("feature", "<u2"), ("value", "<f2")])
 # Turns a margin into a confidence: 0.5 on a machine's boundary, and 0.98 at its margin of 1.
 _MARGIN_SLOPE = 4.0
 
@@ -100,7 +101,8 @@ def fit_language_model(
     """Learn the languages in ``lang`` from at most ``sample_rows`` distinct texts.
 
     The languages share the sample equally. Rows without a language or without a letter teach
-    nothing. Each machine is fitted in a task, and only its weights are collected.
+    nothing. Each machine is fitted in a task, and only its weights are collected. That task gets
+    vectors of at most 16 KiB, however long the texts are.
     """
     spark = docs.sparkSession
     usable = docs.where(F.col("lang").isNotNull() & text_of().rlike(r"\p{L}"))
@@ -112,7 +114,9 @@ def fit_language_model(
 
     sample = _least_keys(keys, sizes, sample_rows // len(sizes))
     roles = lookup_table(spark, _roles(groups), "family int, machine int, lang string, sign int")
-    examples = fetch_texts(docs, sample, sample_rows).join(roles, "lang")
+    vectors = per_text(lambda: _training_vectors, "whole binary, excerpt binary")
+    texts = fetch_texts(docs, sample, sample_rows)
+    examples = with_fields(texts, vectors).drop("text").join(roles, "lang")
     fitted = examples.groupBy("family", "machine").applyInArrow(
         _fit_machine, "family int, machine int, weights binary"
     )
@@ -198,17 +202,29 @@ def _features(strings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(np.sqrt(counts[:-1]))
 
 
+def _training_vectors(texts: Texts) -> Columns:
+    """The features of each text, and of a few words from its middle, which teach short texts."""
+
+    def excerpt(text: pa.Scalar) -> str:
+        words = text.as_py().split()
+        return " ".join(words[len(words) // 2 :][: 1 + len(words) % _EXCERPT_WORDS])
+
+    def sparse(vector: np.ndarray) -> bytes:
+        used = np.flatnonzero(vector)
+        return np.rec.fromarrays([used, vector[used]], dtype=_SPARSE).tobytes()
+
+    strings = texts.to_arrow(pa.large_string())
+    views = {"whole": strings, "excerpt": pa.array(map(excerpt, strings), strings.type)}
+    return {name: list(map(sparse, _features(view))) for name, view in views.items()}
+
+
 def _fit_machine(examples: pa.Table) -> pa.Table:
-    """Fit one machine on each text and on a few words from its middle, which teach short texts."""
+    """Fit one machine on both vectors of each of its examples."""
     examples = examples.sort_by([("text_key", "ascending"), ("lang", "ascending")])
-    excerpts = [
-        " ".join(words[len(words) // 2 :][: 1 + index % _EXCERPT_WORDS])
-        for index, words in enumerate(text.as_py().split() for text in examples["text"])
-    ]
-    texts = pa.chunked_array([*examples["text"].chunks, pa.array(excerpts, examples["text"].type)])
-    features = np.empty((len(texts), _FEATURES), np.float16)
-    for rows in text_slices(texts):
-        features[rows] = _features(texts[rows])
+    features = np.zeros((2 * len(examples), _FEATURES), np.float16)
+    for row, packed in zip(features, chain(examples["whole"], examples["excerpt"])):
+        vector = np.frombuffer(packed.as_py(), _SPARSE)
+        row[vector["feature"]] = vector["value"]
     weights = _linear_svm(features, examples["sign"].to_pylist() * 2)
     machine = examples.select(["family", "machine"])[:1]
     return machine.append_column("weights", [[weights.tobytes()]])
