@@ -86,6 +86,17 @@ def similar_pairs(
     return _Search(docs, similarity, tile_shingles).pairs()
 
 
+def link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """For each row: ``doc_id``, ``text_id`` and ``n_links``, the other rows that it links with.
+
+    ``text_id`` is the id by which its text goes in ``similar_pairs``. Copies are counted without
+    being paired, but links between different texts cost as much as they do there.
+    """
+    return _Search(docs, similarity, tile_shingles).link_counts()
+
+
 class _Search:
     """The stored blocks of a corpus, and the texts of their members."""
 
@@ -109,22 +120,41 @@ class _Search:
         return _with_root(self._rows, roots)
 
     def pairs(self) -> DataFrame:
-        """Search every tile of every block."""
-        tiles = assign_tiles(_sides(self._members), _weight(), self._limit)
-        found = self._search(tiles, _each_link, "node binary, other binary, overlap long")
+        """The links, with each text named by its least id."""
         texts = self._rows.groupBy("node", "size").agg(F.min("doc_id").alias("doc_id"))
-        ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         ids = F.array_sort(F.array("doc_id", "other_id"))
         union = F.col("size") + F.col("other_size") - F.col("overlap")
         return (
-            found.select(*ends, "overlap")
-            .distinct()
+            self._all_links()
             .join(texts, "node")
             .join(texts.toDF("other", "other_size", "other_id"), "other")
             .select(ids[0], ids[1], F.col("overlap") / union)
             .toDF("doc_id", "other_id", "jaccard")
         )
 
+    def link_counts(self) -> DataFrame:
+        """Each link counts, at either end, for as many rows as have the text at the other."""
+        texts = checkpoint(
+            self._rows.groupBy("node").agg(
+                F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
+            )
+        )
+        turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+        ends = self._all_links().select(F.inline(F.array(F.struct("node", "other"), turned)))
+        weighted = ends.join(texts.withColumnRenamed("node", "other"), "other")
+        partners = weighted.groupBy("node").agg(F.sum("copies").alias("partners"))
+        n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
+        return self._rows.join(checkpoint(texts.join(partners, "node", "left")), "node").select(
+            "doc_id", "text_id", F.when(F.col("size") > 0, n_links).otherwise(0).alias("n_links")
+        )
+
+    def _all_links(self) -> DataFrame:
+        """Search every tile of every block, and give each link once."""
+        tiles = assign_tiles(_sides(self._members), _weight(), self._limit)
+        found = self._search(tiles, _each_link, "node binary, other binary, overlap long")
+        ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+        return found.select(*ends, "overlap").distinct()
+
     def _useful(self, members: DataFrame) -> DataFrame:
         """The members whose size suits a probe, with their block's ``parts`` and ``leader``."""
         probe_size = F.when(F.col("probes"), F.col("size"))

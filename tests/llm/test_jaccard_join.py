@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from answerscape.llm.components import connected_components
-from answerscape.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from answerscape.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from answerscape.llm.shingles import Similarity
 from answerscape.llm.signature_tree import similar_sets
 from tests.llm.helpers import documents, edited, in_any_order, least_reachable, prose
@@ -77,6 +83,21 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     ]
 
 
+def test_links_are_counted_for_every_row_copies_included(spark):
+    rows = corpus()
+    links = links_by_brute_force([shingles(text, 5) for _, text in rows], 80)
+    degrees = Counter(end for link in links for end in link)
+
+    def text_id(own):
+        return min({n for n, text in rows if (text or "") == (own or "")} - {None}, default=None)
+
+    found = link_counts(documents(spark, rows), tile_shingles=20_000).collect()
+    assert in_any_order(found) == in_any_order(
+        (doc_id, text_id(text), degrees[at]) for at, (doc_id, text) in enumerate(rows)
+    )
+    assert link_counts(documents(spark, [])).count() == 0
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     base, other = prose(1, 200), prose(2, 50)
     staying = [(2, edited(base, 1, 1)), (4, other), (4, prose(3, 50))]
