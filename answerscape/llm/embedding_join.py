@@ -29,6 +29,8 @@ from answerscape.llm.tiles import assign_tiles, spare_largest_class
 from answerscape.session import checkpoint
 
 MIN_COSINE = 0.95
+# The components that a cell is meant to hold. A tile holds up to four times as many.
+CELL_VALUES = 1 << 21
 
 _PLACED = "node long, copies long, clique long, length long, block long, cell long, at_home boolean"
 _LINKED = "node long, other long, n_links long"
@@ -39,7 +41,7 @@ _PLACED_AT_ONCE = 1024
 def embedding_classes(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
-    cell_rows: int = 8192,
+    cell_rows: int | None = None,
     sample_rows: int = 4096,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` have a cosine of ``min_cosine`` or more.
@@ -50,6 +52,7 @@ def embedding_classes(
 
     Args:
         cell_rows: The vectors that a cell of a grid is meant to hold. Fuller ones are cut in tiles.
+            By default they make ``CELL_VALUES``, so a task's memory is the same in any dimension.
         sample_rows: So many vectors place the borders of the cells. Neither number changes a
             result.
 
@@ -96,12 +99,13 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _linked_nodes(
-    nodes: DataFrame, min_cosine: float, cell_rows: int, sample_rows: int
+    nodes: DataFrame, min_cosine: float, cell_rows: int | None, sample_rows: int
 ) -> DataFrame:
     """For each tile and linked node in it, its links there and one ``other`` that it is tied to."""
     count, dimensions = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     if count < 2:
         return local_table(nodes.sparkSession, [], _LINKED)
+    cell_rows = cell_rows or math.ceil(CELL_VALUES / dimensions)
     subspaces = Subspaces(dimensions, min_cosine)
     usual = nodes.where(F.size("vector") == dimensions).orderBy(F.xxhash64("vector"))
     sample = _matrix(usual.limit(sample_rows).toArrow()["vector"])
@@ -142,8 +146,8 @@ def _lengths(vectors: pa.Array) -> np.ndarray:
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows, scaled by powers of two so that no square overflows."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponents)
+    _, exponents = np.frexp(np.maximum(matrix.max(axis=1), -matrix.min(axis=1)))
+    return np.ldexp(matrix, -exponents[:, None], out=matrix)
 
 
 def _place(
@@ -194,7 +198,9 @@ def _verified_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     vectors, nodes = _matrix(tile["vector"]), tile["node"].to_numpy()
     block = tile["block"][0].as_py()
-    points, norms = subspaces.project(vectors), np.sqrt(np.square(vectors).sum(axis=1))
+    parts = np.array_split(vectors, math.ceil(len(vectors) / _PLACED_AT_ONCE))
+    points = np.concatenate([subspaces.project(part) for part in parts], axis=1)
+    norms = np.sqrt(np.concatenate([np.square(part).sum(axis=1) for part in parts]))
     is_left, is_right, at_home = (
         tile[flag].to_numpy(zero_copy_only=False) for flag in ("is_left", "is_right", "at_home")
     )

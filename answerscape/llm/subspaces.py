@@ -20,7 +20,8 @@ BLOCK_WIDTH = 8
 # Coordinates are rounded to whole multiples of 1/1024. Squared distances are then integers that
 # single precision holds exactly, so every task comes to the same decision about a pair.
 _SCALE = 1024
-_ROWS_AT_ONCE = 128
+_LEAF_ROWS = 256
+_ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -61,18 +62,15 @@ class Subspaces:
     def range_join(
         self, points: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of one block's points that are within the budget, by a sweep along one axis."""
-        left, right = (side[np.argsort(points[side, -1])] for side in (left, right))
-        others, radius = points[right], math.sqrt(self.budget)
-        targets = np.column_stack([others, -np.square(others).sum(axis=1) / 2])
-        for start in range(0, len(left), _ROWS_AT_ONCE):
-            own = points[left[start : start + _ROWS_AT_ONCE]]
-            reach = own[0, -1] - radius - 1, own[-1, -1] + radius + 1
-            first, stop = np.searchsorted(others[:, -1], reach)
-            closeness = np.column_stack([own, np.ones_like(own[:, 0])]) @ targets[first:stop].T
-            needed = (np.square(own).sum(axis=1, keepdims=True) - self.budget) / 2
-            rows, columns = np.divmod(np.flatnonzero(closeness >= needed), max(stop - first, 1))
-            yield left[start + rows], right[first + columns]
+        """The pairs of one block's points that are within the budget."""
+        targets = np.column_stack([points, -np.square(points).sum(axis=1) / 2])
+        for leaf, near in self._leaves(points, left, right):
+            own = np.column_stack([points[leaf], np.ones(len(leaf), np.float32)])
+            needed = -targets[leaf, -1:] - self.budget / 2
+            for start in range(0, len(near), _ROWS_AT_ONCE):
+                others = near[start : start + _ROWS_AT_ONCE]
+                found = np.flatnonzero(own @ targets.take(others, axis=0).T >= needed)
+                yield leaf[found // len(others)], others[found % len(others)]
 
     def within_budget(
         self, points: np.ndarray, first: np.ndarray, second: np.ndarray
@@ -81,6 +79,21 @@ class Subspaces:
         gaps = points[first] - points[second]
         return np.einsum("ij,ij->i", gaps, gaps) <= self.budget
 
+    def _leaves(
+        self, points: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The leaves of a k-d tree over the lefts, each with the rights within reach of its box."""
+        if not len(left) or not len(right):
+            return
+        own, gaps = points.take(left, axis=0).T.copy(), points.take(right, axis=0).T.copy()
+        gaps -= gaps.clip(own.min(axis=1, keepdims=True), own.max(axis=1, keepdims=True))
+        near = right[np.einsum("ij,ij->j", gaps, gaps) <= self.budget]
+        if len(left) <= _LEAF_ROWS:
+            yield left, near
+        else:
+            for half in np.array_split(left[own[own.var(axis=1).argmax()].argsort()], 2):
+                yield from self._leaves(points, half, near)
+
 
 @dataclass(frozen=True)
 class Grid:

@@ -8,6 +8,7 @@ import pytest
 
 from answerscape.llm.cliques import Cliques
 from answerscape.llm.embedding_join import embedding_classes
+from answerscape.llm.subspaces import Subspaces
 from tests.llm.helpers import documents, in_any_order, least_reachable
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -53,6 +54,17 @@ def test_links_and_classes_equal_brute_force(spark, dimensions, min_cosine, cell
     assert in_any_order(found.collect()) == by_brute_force(rows, min_cosine)
 
 
+@pytest.mark.parametrize("min_cosine", [0.5, 0.95])
+def test_the_range_join_gives_each_pair_within_the_budget_once(min_cosine):
+    subspaces, draw = Subspaces(16, min_cosine), np.random.default_rng(0)
+    points = subspaces.project(draw.normal(size=(3500, 16))[[0] * 300 + list(range(3500))])[0]
+    left, right = np.arange(900), np.arange(200, len(points))
+    found = np.concatenate([*map(np.column_stack, subspaces.range_join(points, left, right))])
+    distances = (np.square(points[right] - points[row]).sum(axis=1) for row in left)
+    expected = np.argwhere([row <= subspaces.budget for row in distances]) + [0, right[0]]
+    assert sorted(found.tolist()) == expected.tolist()
+
+
 def test_a_tight_group_with_a_loose_fringe_equals_brute_force(spark):
     draw = np.random.default_rng(0)
     noise = draw.normal(size=(400, 32)) * draw.uniform(0.02, 0.35, (400, 1))
