@@ -120,7 +120,7 @@ def _linked_nodes(
             "is_right": F.lit(True),
         }
     )
-    tiles = assign_tiles(spare_largest_class(members, "clique"), F.lit(1), 2 * cell_rows)
+    tiles = assign_tiles(spare_largest_class(members, "clique", cell_rows), F.lit(1), 2 * cell_rows)
     tested = map_groups(
         tiles.drop("length", "cell").join(nodes.drop("least"), "node"),
         ["tile", "node"],
@@ -193,6 +193,17 @@ def _search_tiles(subspaces: Subspaces, rows: pa.RecordBatch) -> Iterator[Column
         yield {"node": nodes[linked], "other": nodes[roots[linked]], "n_links": links[linked]}
 
 
+def _candidates(
+    subspaces: Subspaces, points: np.ndarray, tile: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The range join of a tile, in which the members of a clique never meet each other."""
+    is_left, is_right = (np.array(tile[side]) for side in ("is_left", "is_right"))
+    cliques = tile["clique"].fill_null(-1).to_numpy()
+    for clique in np.unique(cliques[is_left]):
+        left, right = is_left & (cliques == clique), is_right & ((cliques != clique) | (clique < 0))
+        yield from subspaces.range_join(points, np.flatnonzero(left), np.flatnonzero(right))
+
+
 def _verified_pairs(
     subspaces: Subspaces, tile: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -201,13 +212,9 @@ def _verified_pairs(
     parts = np.array_split(vectors, math.ceil(len(vectors) / _PLACED_AT_ONCE))
     points = np.concatenate([subspaces.project(part) for part in parts], axis=1)
     norms = np.sqrt(np.concatenate([np.square(part).sum(axis=1) for part in parts]))
-    is_left, is_right, at_home = (
-        tile[flag].to_numpy(zero_copy_only=False) for flag in ("is_left", "is_right", "at_home")
-    )
-    clique = tile["clique"].fill_null(-1).to_numpy()
+    at_home = tile["at_home"].to_numpy(zero_copy_only=False)
     step = _VALUES_AT_ONCE // vectors.shape[1] + 1
-    for pairs in subspaces.range_join(points[block], *map(np.flatnonzero, (is_left, is_right))):
-        pairs = np.array(pairs)[:, (clique[pairs[0]] < 0) | (clique[pairs[0]] != clique[pairs[1]])]
+    for pairs in map(np.array, _candidates(subspaces, points[block], tile)):
         # Two points of the same cell meet in both roles.
         pairs = pairs[:, ~at_home[pairs[1]] | (nodes[pairs[0]] < nodes[pairs[1]])]
         for earlier in points[:block]:

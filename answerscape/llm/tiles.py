@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from answerscape.session import checkpoint
 
 
-def spare_largest_class(members: DataFrame, label: str) -> DataFrame:
+def spare_largest_class(members: DataFrame, label: str, at_least: int = 1) -> DataFrame:
     """Regroup stored members so that two of the commonest ``label`` in a group no longer meet.
 
     Each group becomes two: the lefts outside that class with all rights, and the lefts inside it
-    with the rights outside. The work on one huge class is then linear in its size.
+    with the rights outside. The work on one huge class is then linear in its size. As that doubles
+    the other rights, it is done only for a class of ``at_least`` members.
     """
     classes = members.dropna(subset=label).groupBy("group", label).count()
+    classes = classes.where(F.col("count") >= at_least)
     largest = classes.groupBy("group").agg(F.max(F.struct("count", label))[label].alias("largest"))
     inside = F.coalesce(F.col(label) == F.col("largest"), F.lit(False))
     return (
