@@ -1,4 +1,4 @@
-"""What the class, id and role of an element say about it."""
+"""What the class, id, role and label of an element say about it."""
 
 from __future__ import annotations
 
@@ -50,5 +50,11 @@ def names_story(names: str) -> bool:
     return not _STORY_WORDS.isdisjoint(_naming_words(names))
 
 
+def labels_furniture(label: str) -> bool:
+    """Whether a label has only words for furniture, unlike a title such as "Social history"."""
+    words = words_of(label)
+    return bool(words) and all(map(_FURNITURE_WORD.fullmatch, words))
+
+
 def _naming_words(names: str) -> list[str]:
     return [word for name in names.split() for word in words_of(_DESCRIPTION.sub("", name))]

@@ -7,7 +7,7 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-from answerscape.llm.page_names import ADVERT_WORDS, furniture_words
+from answerscape.llm.page_names import ADVERT_WORDS, furniture_words, labels_furniture
 
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -46,7 +46,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Node:
-    """A block element or a run of text. ``names`` holds its class, id and role.
+    """A block element or a run of text. ``names`` holds its class, id, role and telling label.
 
     The counts start as the node's own. Of inline markup, only links and line breaks count as tags.
     """
@@ -108,11 +108,9 @@ class _Reader:
         if tag in ("html", "body"):
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        # A custom element, such as <cookie-banner>, is named by its tag.
-        names = f"{tag} {names}" if "-" in tag else names
+        names = _names(tag, attributes)
         is_block = tag in _BLOCKS or ("-" in tag and bool(furniture_words(names)))
-        if tag in _UNSEEN or _is_hidden(attributes) or (not is_block and self._interrupts(names)):
+        if _is_hidden(tag, attributes) or (not is_block and self._interrupts(names)):
             self._skipped_tag, self._skipped = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in attributes
@@ -165,8 +163,22 @@ def _ends(tag: str, innermost: str) -> bool:
     return (innermost == "p" and tag in _BLOCKS) or innermost in _ENDS.get(tag, ())
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """What an element is called. A custom one, such as <cookie-banner>, goes by its tag too."""
+    names = [tag if "-" in tag else None, *map(attributes.get, ("class", "id", "role"))]
+    if (label := attributes.get("aria-label")) and labels_furniture(label):
+        names.append(label)
+    return " ".join(filter(None, names))
+
+
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    """Inline, ``aria-hidden`` marks an icon. On a block it may mark all that a dialog covers."""
+    return (
+        tag in _UNSEEN
+        or "hidden" in attributes
+        or (tag in ("a", "i", "span") and attributes.get("aria-hidden") == "true")
+        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+    )
 
 
 def _shorten_references(raw: str) -> str:

@@ -105,6 +105,25 @@ CASES = {
         "<p>Said <relative-time>today</relative-time>.</p>",
         f"{STORY_TEXT}\nSaid today.",
     ),
+    "furniture known by its label": (
+        f'<article>{STORY}<div aria-label="Advertisement"><p>{A}</p></div>'
+        f'<section aria-label="Cookie consent"><p>{B}</p></section></article>',
+        STORY_TEXT,
+    ),
+    "label that is a title": (
+        f'<article>{STORY}<section aria-label="Social history"><p>{A}</p></section></article>',
+        f"{STORY_TEXT}\n{A}",
+    ),
+    "icons": (
+        '<article><h1>Title<a href="#top" aria-hidden="true">#</a></h1>'
+        f'<p><i aria-hidden="true">star</i> <span aria-hidden="false">{A}</span></p></article>',
+        f"Title\n{A}",
+    ),
+    "page behind a dialog": (
+        f'<app-root aria-hidden="true"><div aria-hidden="true">{STORY}</div></app-root>'
+        f'<div role="dialog">{A}</div>',
+        STORY_TEXT,
+    ),
     "page within a form": (f"<form>{LINKS}<div><h2>Title</h2>{BODY}</div></form>", STORY_TEXT),
     "comments known by their heading": (
         f"{LINKS}<div><div>{STORY}</div><div><h3>9 Comments</h3>{REMARKS}</div></div>",
