@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 import uuid
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
@@ -23,6 +24,7 @@ TABLE_NAMES = (
     "fit_settings",
     "start_centres",
 )
+CORPUS_TABLE_NAMES = ("documents", "embeddings")
 
 
 def postings_of(spark, posts):
@@ -113,9 +115,10 @@ def grouped(items, key):
 
 def run_sql(folder, statement):
     """The result of a DuckDB statement over a folder of tables, as an Arrow table."""
+    corpus = [name for name in CORPUS_TABLE_NAMES if os.path.exists(f"{folder}/{name}.parquet")]
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_NAMES:
+        for name in (*TABLE_NAMES, *corpus):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
