@@ -48,7 +48,8 @@ class ThreadFilter:
 
     def __init__(self, posts: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
         threads = posts.where(in_thread()).select(thread_id().alias("thread")).distinct()
-        self._threads = KeySet(checkpoint(threads), max_broadcast_keys)
+        self._keys = checkpoint(threads)
+        self._threads = KeySet(self._keys, max_broadcast_keys)
 
     def narrow(self, rows: DataFrame, qid: Column) -> DataFrame:
         """At least the rows whose ``qid`` is one of the threads, and only whole threads."""
@@ -56,6 +57,15 @@ class ThreadFilter:
             return rows
         return self._threads.keep(rows.withColumn("thread", qid)).drop("thread")
 
+    def finish(self, rows: DataFrame, qid: Column) -> DataFrame:
+        """Drop the other threads that ``narrow`` let pass, once no thread has many rows left.
+
+        That takes a shuffle by ``qid``, which a following aggregation by it then does without.
+        """
+        if self._threads.is_small:
+            return rows
+        return rows.join(self._keys, qid == self._keys["thread"], "left_semi")
+
 
 class ChangeSet:
     """Rows of ``latest_changes``, computed once and counted, ready to be applied to posts."""

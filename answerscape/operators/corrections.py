@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from answerscape.functions.posts import in_thread, is_question, thread_id
 from answerscape.operators.changes import ChangeSet, ThreadFilter
 from answerscape.operators.points import question_points
+from answerscape.operators.skew import MAX_BROADCAST_KEYS
 from answerscape.schemas import POST_COLUMNS
 
 
@@ -56,25 +57,33 @@ def dated_corrections(entries: DataFrame, changes: ChangeSet) -> DataFrame:
 
 
 def corrected_cells(
-    cells: DataFrame, entries: DataFrame, new_entries: DataFrame, languages: Sequence[str]
+    cells: DataFrame,
+    entries: DataFrame,
+    new_entries: DataFrame,
+    languages: Sequence[str],
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Update ``cells``, those of ``entries``, by the stored ``new_entries``.
 
     Only the threads with a new entry are looked at: their old points leave the cells, with weight
     -1, and their new points enter.
     """
-    touched = ThreadFilter(new_entries).narrow(entries, thread_id())
+    threads = ThreadFilter(new_entries, max_broadcast_keys)
+    touched = threads.narrow(entries, thread_id())
     # Of an answer only the parent and the score matter, so a thread's answers sum to a few rows.
     of_questions = {
         name: F.when(is_question(), F.col(name)) for name in ("id", "accepted_answer", "tag")
     }
-    versions = (
+    sums = (
         touched.withColumn("copies_before", F.col("copies"))
         .unionByName(new_entries.withColumn("copies_before", F.lit(0)))
         .where(in_thread())
         .withColumns(of_questions)
         .groupBy(*POST_COLUMNS)
         .agg(F.sum("copies_before").alias("before"), F.sum("copies").alias("after"))
+    )
+    versions = (
+        threads.finish(sums, thread_id())
         .selectExpr(*POST_COLUMNS, "stack(2, -1, before, 1, after) AS (weight, copies)")
         .where(F.col("copies") > 0)
     )

@@ -1,60 +1,161 @@
-"""Posts stored twice, in buckets by id and by thread, so that a lookup reads only a few buckets."""
+"""Posts stored twice, in buckets by id and by thread, so that a lookup never shuffles them.
+
+Both layouts are bucketed Spark tables. A lookup reads only the buckets of its keys and sends the
+keys there, however many they are. As one task reads a bucket, the rows of hot keys are kept apart
+in plain files, which many tasks write and read.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscape import schemas
-from answerscape.bounded import collect_small
+from answerscape.bounded import collect_small, local_table
 from answerscape.functions.posts import in_thread, thread_id
+from answerscape.operators.skew import MAX_BROADCAST_KEYS, MIN_HOT_ROWS, hot_keys, split_hot
+from answerscape.session import default_settings
 from answerscape.sources.folders import Folder
 
-POSTS_PER_BUCKET = 8_000_000
+# As many as one task sorts without spilling: some 300 MB.
+POSTS_PER_BUCKET = 2_000_000
 _MIN_BUCKETS = 8
+# The most that Spark allows by default.
+_MAX_BUCKETS = 100_000
+
+# Posts take over ten times their stored size in memory, so a split of the usual size would spill.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+_SCHEMAS = {"id": schemas.POSTINGS, "thread": f"{schemas.POSTINGS}, thread bigint"}
 
 
 class BucketedPosts:
-    """The copy in ``folder``. It counts once a marker with its number of buckets exists."""
+    """The copy in ``folder``. It counts once a marker with its number of buckets exists.
+
+    What is read from it can be used for the length of a ``with`` block.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self._commits = Folder(spark, f"{folder}/_commits")
+        self._commits = Folder(spark, f"{folder}/_tables")
 
-    def store_once(self, postings: DataFrame, posts_per_bucket: int = POSTS_PER_BUCKET) -> None:
+    def store_once(
+        self,
+        postings: DataFrame,
+        posts_per_bucket: int = POSTS_PER_BUCKET,
+        min_hot_rows: int = MIN_HOT_ROWS,
+    ) -> None:
         """Write both layouts, unless that has been done. A huge thread is written by many tasks."""
         if self._commits.names():
             return
-        buckets = max(postings.count() // posts_per_bucket, _MIN_BUCKETS)
+        buckets = min(max(postings.count() // posts_per_bucket, _MIN_BUCKETS), _MAX_BUCKETS)
         name = f"{buckets}-{uuid.uuid4().hex}"
-        for layout, posts, key in (
-            ("by_id", postings, F.col("id")),
-            ("by_thread", postings.where(in_thread()), thread_id()),
-        ):
-            rows = posts.select(*schemas.POST_COLUMNS, _bucket(key, buckets))
-            writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
-            writer.parquet(f"{self._folder}/{name}/{layout}")
+        posts = postings.select(*schemas.POST_COLUMNS)
+        with default_settings(self._spark, _SMALL_SPLITS):
+            self._layout(name, "id").write(_by_id(posts), min_hot_rows)
+            self._layout(name, "thread").write(_by_thread(posts), min_hot_rows)
         self._commits.touch(name)
 
-    def with_ids_of(self, posts: DataFrame) -> DataFrame:
-        """At least the stored posts that have the id of one of ``posts``."""
-        return self._read("by_id", posts, F.col("id"))
+    def with_ids_of(self, posts: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The stored posts that have the id of one of ``posts``."""
+        return self._stored("id").matching(_by_id(posts))
+
+    def in_threads_of(self, posts: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The whole stored threads that one of ``posts`` is in."""
+        return self._stored("thread").matching(_by_thread(posts))
+
+    def threads(self) -> AbstractContextManager[list[DataFrame]]:
+        """The posts of all threads with their ``thread``, in parts that hold only whole threads.
 
-    def in_threads_of(self, posts: DataFrame) -> DataFrame:
-        """At least the stored threads that one of ``posts`` is in, and only whole threads."""
-        return self._read("by_thread", posts.where(in_thread()), thread_id())
+        The first part is grouped by ``thread`` without a shuffle. A second has any huge threads.
+        """
+        return self._stored("thread").parts()
 
-    def _read(self, layout: str, posts: DataFrame, key: Column) -> DataFrame:
+    def _stored(self, key: str) -> _Layout:
         (name,) = self._commits.names()
-        buckets = int(name.partition("-")[0])
-        touched = collect_small(posts.select(_bucket(key, buckets)).distinct(), "buckets", buckets)
-        stored = Folder(self._spark, f"{self._folder}/{name}/{layout}")
-        wanted = sorted({f"bucket={bucket}" for (bucket,) in touched} & set(stored.names()))
-        reader = self._spark.read.schema(schemas.POSTINGS)
-        return reader.parquet(*(f"{stored.path}/{bucket}" for bucket in wanted))
+        return self._layout(name, key)
+
+    def _layout(self, name: str, key: str) -> _Layout:
+        return _Layout(self._spark, f"{self._folder}/{name}", key, int(name.partition("-")[0]))
+
+
+class _Layout:
+    """The files in ``folder`` that hold the posts by the column ``key``."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int) -> None:
+        self._spark, self._key, self._buckets = spark, key, buckets
+        self._bucketed = Folder(spark, f"{folder}/by_{key}")
+        self._hot = Folder(spark, f"{folder}/hot_{key}")
+
+    def write(self, posts: DataFrame, min_hot_rows: int) -> None:
+        if hot := hot_keys(posts, self._key, min_hot_rows):
+            of_hot, posts = split_hot(posts, self._key, hot)
+            of_hot.write.parquet(f"{self._hot.path}/posts", compression="zstd")
+            keys = local_table(self._spark, zip(hot), f"{self._key} bigint")
+            keys.write.parquet(f"{self._hot.path}/keys")
+        rows = posts.repartition(self._buckets, self._key).select("*", self._bucket())
+        with self._table() as table:
+            rows.write.insertInto(table)
+
+    @contextmanager
+    def parts(self) -> Iterator[list[DataFrame]]:
+        """The posts in the buckets, then those of the hot keys if there are any."""
+        with self._table() as table:
+            self._spark.catalog.recoverPartitions(table)
+            parts = [self._spark.table(table)]
+            if self._hot.exists():
+                reader = self._spark.read.schema(_SCHEMAS[self._key])
+                parts.append(reader.parquet(f"{self._hot.path}/posts"))
+            yield parts
+
+    @contextmanager
+    def matching(self, posts: DataFrame) -> Iterator[DataFrame]:
+        keys = posts.select(self._key)
+        with self.parts() as (bucketed, *hot):
+            found = self._in_buckets(bucketed, keys)
+            for of_hot in hot:
+                found = found.unionByName(self._among_hot(of_hot, keys))
+            yield found.select(*schemas.POST_COLUMNS)
+
+    def _in_buckets(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        sizes = dict(collect_small(keys.groupBy(self._bucket()).count(), "buckets", self._buckets))
+        # A hash table of a bucket's keys saves sorting its posts, but cannot spill.
+        method = "shuffle_hash" if max(sizes.values(), default=0) <= MAX_BROADCAST_KEYS else "merge"
+        # In any other number of partitions, Spark might shuffle the posts to match the keys.
+        wanted = keys.distinct().repartition(self._buckets, self._key).hint(method)
+        touched = stored.where(F.col("bucket").isin(list(sizes))).drop("bucket")
+        return touched.join(wanted, self._key, "left_semi")
+
+    def _among_hot(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        hot = self._spark.read.schema(f"{self._key} bigint").parquet(f"{self._hot.path}/keys")
+        wanted = collect_small(keys.join(F.broadcast(hot), self._key).distinct(), "hot keys")
+        return stored.where(F.col(self._key).isin([key for (key,) in wanted]))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(self._buckets)).alias("bucket")
+
+    @contextmanager
+    def _table(self) -> Iterator[str]:
+        """Only the catalog can tell Spark of buckets. The table is external, so its files stay."""
+        name = f"answerscape_posts_{uuid.uuid4().hex}"
+        self._spark.sql(
+            f"CREATE TABLE {name} ({_SCHEMAS[self._key]}, bucket int) USING parquet "
+            "OPTIONS (compression 'zstd') PARTITIONED BY (bucket) "
+            f"CLUSTERED BY ({self._key}) INTO {self._buckets} BUCKETS LOCATION {{path}}",
+            path=self._bucketed.path,
+        )
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
+
+
+def _by_id(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("id", F.col("id").cast("bigint"))
 
 
-def _bucket(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(buckets)).alias("bucket")
+def _by_thread(posts: DataFrame) -> DataFrame:
+    return posts.where(in_thread()).withColumn("thread", thread_id().cast("bigint"))

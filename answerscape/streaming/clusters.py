@@ -27,6 +27,7 @@ from answerscape.operators.kmeans import step
 from answerscape.operators.model_tables import centre_table
 from answerscape.operators.points import count_cells, question_points
 from answerscape.operators.profiles import cluster_profiles
+from answerscape.operators.skew import MIN_HOT_ROWS
 from answerscape.sources.bucketed import POSTS_PER_BUCKET, BucketedPosts
 from answerscape.sources.folders import Folder
 from answerscape.sources.versioned import VersionedTable
@@ -41,8 +42,9 @@ class ClusterReport(StreamJob):
 
     The stream's state holds each id's latest change. The job stores the score histogram and a
     ledger of corrections to ``postings``, which are copied into buckets once and never rewritten. A
-    batch reads only the buckets of the ids and threads that it touches, recomputes those threads,
-    moves their points between cells, and profiles the cells anew.
+    batch reads only the buckets of the ids and threads that it touches, and shuffles only their
+    posts. It recomputes those threads, moves their points between cells, and profiles the cells
+    anew.
 
     Version ``n`` of each table is its state after ``n`` batches, so a repeated batch starts from
     the same state and skips what it has written already.
@@ -58,12 +60,14 @@ class ClusterReport(StreamJob):
         languages: Sequence[str],
         model: Model,
         posts_per_bucket: int = POSTS_PER_BUCKET,
+        min_hot_rows: int = MIN_HOT_ROWS,
     ) -> None:
         super().__init__(spark, folder)
         self._postings = postings
         self._languages = languages
         self._model = model
         self._posts_per_bucket = posts_per_bucket
+        self._min_hot_rows = min_hot_rows
         self._stored = BucketedPosts(spark, f"{folder}/posts")
         self._ledger = VersionedTable(spark, f"{folder}/ledger", schemas.LEDGER_ENTRIES)
         self._cells = VersionedTable(spark, f"{folder}/cells", schemas.CELLS)
@@ -73,19 +77,23 @@ class ClusterReport(StreamJob):
         return self._report.read()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        self._stored.store_once(self._postings, self._posts_per_bucket)
-        self._publish(count_cells(question_points(self._postings, self._languages)), 0)
+        self._stored.store_once(self._postings, self._posts_per_bucket, self._min_hot_rows)
+        with self._stored.threads() as parts:
+            points = (question_points(posts, self._languages, by=["thread"]) for posts in parts)
+            self._publish(count_cells(reduce(DataFrame.union, points)), 0)
         return latest_changes(source).writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def _on_batch(self, latest: DataFrame, batch_id: int) -> None:
         before, after = batch_id, batch_id + 1
         changes, ledger = ChangeSet(latest), self._ledger.read(as_of=before)
-        of_ids = as_entries(self._stored.with_ids_of(changes.latest)).unionByName(ledger)
-        self._ledger.append(corrections(of_ids, changes), after)
+        with self._stored.with_ids_of(changes.latest) as stored:
+            of_ids = as_entries(stored).unionByName(ledger)
+            self._ledger.append(corrections(of_ids, changes), after)
 
         cells, new_entries = self._cells.read(as_of=before), self._ledger.delta(after)
-        of_threads = as_entries(self._stored.in_threads_of(new_entries)).unionByName(ledger)
-        self._publish(corrected_cells(cells, of_threads, new_entries, self._languages), after)
+        with self._stored.in_threads_of(new_entries) as stored:
+            of_threads = as_entries(stored).unionByName(ledger)
+            self._publish(corrected_cells(cells, of_threads, new_entries, self._languages), after)
 
     def _publish(self, cells: DataFrame, version: int) -> None:
         self._cells.replace(cells, version)

@@ -6,6 +6,7 @@ import os
 import uuid
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 
 import duckdb
 from pyspark import TaskContext
@@ -76,6 +77,19 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def scan_stages(plan):
+    """For each file scan of a plan, its line and those of the steps up to the next shuffle."""
+    stages, path = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        path = [(depth, step), *(above for above in path if above[0] < depth)]
+        if "FileScan" in step:
+            steps = (text for _, text in path)
+            stages.append(list(takewhile(lambda text: not text.startswith("Exchange"), steps)))
+    return stages
+
+
 @contextmanager
 def stage_sizes(spark):
     """A list that, after the block, has the number of tasks of each stage that the block ran."""

@@ -1,6 +1,7 @@
 """Streaming jobs end with the same table however the rows arrive and wherever the job is lost."""
 
 from datetime import date, timedelta
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,13 +10,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from answerscape import schemas
+from answerscape.operators.changes import ChangeSet
 from answerscape.queries.streams_sql import (
     STREAM_LANGUAGE_ACTIVITY_SQL,
     STREAM_QUESTION_ANSWERS_SQL,
 )
+from answerscape.session import default_settings
+from answerscape.sources import bucketed
 from answerscape.sources.dump import stream_lines
 from answerscape.sources.folders import Folder
 from answerscape.sources.tables import Tables, stream_table
+from answerscape.sources.versioned import VersionedTable
+from answerscape.streaming import clusters
 from answerscape.streaming.activity import LanguageActivity, QuestionAnswers
 from answerscape.streaming.clusters import ClusterReport, MonthlyKMeans
 from answerscape.streaming.posts import HighScores, IngestPostings, MergePostings
@@ -26,9 +32,11 @@ from tests.helpers import (
     changes_of,
     in_order,
     model_of,
+    plan_of,
     postings_of,
     rows,
     run_sql,
+    scan_stages,
     write_dump,
 )
 from tests.made_up import LANGUAGES as ALL_LANGUAGES
@@ -37,6 +45,7 @@ from tests.made_up import answer, awkward_tables, change, question, threads_scor
 LANGUAGES = ("Java", "Go")
 CENTRES = model_of([(0, 0), (0, 10), (50_000, 0)])
 ON_THE_LIMIT, LATE = timedelta(hours=24), timedelta(hours=24, microseconds=1)
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def spoil(folders):
@@ -214,6 +223,61 @@ def test_a_single_change_reads_one_bucket_of_the_stored_posts(spark, tmp_path, f
     assert rows(job.result()) == [(1, 1, "Java", 100.0, 12), (2, 999, "Go", 100.0, 3)]
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_only_the_stored_posts_that_it_replaces(
+    spark, folder, deliver, monkeypatch
+):
+    append, stages = VersionedTable.append, []
+
+    def explain_and_append(table, entries, number):
+        stages.extend(scan_stages(plan_of(entries)))
+        return append(table, entries, number)
+
+    monkeypatch.setattr(VersionedTable, "append", explain_and_append)
+    monkeypatch.setattr(clusters, "ChangeSet", partial(ChangeSet, max_broadcast_keys=0))
+    postings = postings_of(spark, threads_scoring({"Go": [3] * 100}))
+    job = ClusterReport(spark, folder, postings, LANGUAGES, CENTRES)
+    with default_settings(spark, AS_IF_LARGE):
+        deliver(job, change(1, "update", question(8)), change(2, "update", answer(9, 8, 12)))
+    assert rows(job.result()) == [(1, 1, "Java", 100.0, 12), (2, 99, "Go", 100.0, 3)]
+    (of_stored_posts,) = stages
+    assert any("LeftSemi" in step for step in of_stored_posts)
+
+
+@pytest.mark.parametrize("hashed_keys", [0, 10_000], ids=["sorted", "hashed"])
+def test_stored_threads_are_found_and_grouped_in_their_buckets(
+    spark, tmp_path, monkeypatch, hashed_keys
+):
+    monkeypatch.setattr(bucketed, "MAX_BROADCAST_KEYS", hashed_keys)
+    stored = bucketed.BucketedPosts(spark, str(tmp_path / "the job's posts"))
+    stored.store_once(postings_of(spark, threads_scoring({"Go": [3] * 100})), posts_per_bucket=20)
+    touching = postings_of(spark, [answer(900, 8), answer(901, 8), answer(902, None), question(20)])
+    with default_settings(spark, AS_IF_LARGE), stored.in_threads_of(touching) as found:
+        (stage,) = scan_stages(plan_of(found))
+        assert any("LeftSemi" in step for step in stage)
+        assert rows(found, "id") == [(8,), (9,), (20,), (21,)]
+    with stored.threads() as (posts,):
+        assert "Exchange" not in plan_of(posts.groupBy("thread").count())
+        assert posts.count() == 200
+    assert not spark.catalog.listTables(pattern="answerscape_*")
+
+
+def test_hot_threads_and_ids_stay_out_of_the_buckets_and_still_count(
+    spark, tmp_path, folder, deliver
+):
+    huge_thread = [question(1), *(answer(n, 1, 1) for n in range(10, 100)), answer(2, 1, 9)]
+    postings = postings_of(spark, [*huge_thread, *[question(3)] * 90, question(4), answer(5, 4, 2)])
+    job = ClusterReport(spark, folder, postings, LANGUAGES, CENTRES, min_hot_rows=50)
+    deliver(job, change(1, "update", question(4, "Go")), change(2, "insert", answer(6, 3, 3)))
+    go = (2, 1, "Go", 100.0, 2)
+    assert rows(job.result()) == [(0, 1, "Java", 100.0, 3), (1, 1, "Java", 100.0, 9), go]
+    deliver(job, change(3, "delete", answer(2, 1, 9)), change(4, "delete", question(3)))
+    assert rows(job.result()) == [(0, 1, "Java", 100.0, 1), go]
+
+    layouts = sorted((tmp_path / "job" / "posts").glob("*/by_*"))
+    by_id, by_thread = (sorted(pq.read_table(layout)["id"].to_pylist()) for layout in layouts)
+    assert (by_id, by_thread) == ([1, 2, 4, 5, *range(10, 100)], [4, 5])
+
+
 def test_a_step_reads_no_earlier_month_of_the_log(spark, tmp_path, folder, deliver):
     job = MonthlyKMeans(spark, folder, LANGUAGES, CENTRES)
     posts = threads_scoring({"Java": [20, 30, 99]})

@@ -14,7 +14,16 @@ from answerscape.session import checkpoint
 from answerscape.settings import AnalysisSettings
 from answerscape.sources.model_store import ModelStore
 from tests import brute_force, made_up
-from tests.helpers import changes_of, failing, histogram_of, in_order, model_of, postings_of, rows
+from tests.helpers import (
+    changes_of,
+    failing,
+    histogram_of,
+    in_order,
+    model_of,
+    plan_of,
+    postings_of,
+    rows,
+)
 from tests.made_up import LANGUAGES, answer, change, question, threads_scoring
 
 POSTS, FEED = (made_up.awkward_tables()[name] for name in ("postings", "posting_changes"))
@@ -65,6 +74,17 @@ def test_corrections_bring_the_cells_up_to_date_and_are_needed_once(spark):
     assert corrections(entries.unionByName(new_entries), changes).isEmpty()
 
 
+def test_only_touched_threads_are_recomputed_even_if_too_many_to_broadcast(spark):
+    postings = postings_of(spark, POSTS)
+    changes = ChangeSet(latest_changes(changes_of(spark, FEED)))
+    entries, cells = as_entries(postings), count_cells(question_points(postings, LANGUAGES))
+    new_entries = checkpoint(corrections(entries, changes))
+    corrected = corrected_cells(cells, entries, new_entries, LANGUAGES, max_broadcast_keys=0)
+    assert "LeftSemi" in plan_of(corrected).partition("Generate stack")[2]
+    expected = Counter(brute_force.points(MERGED, LANGUAGES, spread=1).values())
+    assert rows(corrected) == sorted((*cell, weight) for cell, weight in expected.items())
+
+
 def test_moving_the_best_answer_away_changes_both_threads(spark, tmp_path):
     posts = [question(1), answer(2, 1, 9), answer(3, 1, 4), question(5, "C#")]
     postings = postings_of(spark, posts)
