@@ -44,12 +44,15 @@ class ThreadFilter:
 
     Use it to spare work whose result is known not to change. When the threads are too many to
     broadcast, filtering would cost more than it saves, and every row passes.
+
+    Attributes:
+        keys: Each ``thread`` once, stored.
     """
 
     def __init__(self, posts: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
         threads = posts.where(in_thread()).select(thread_id().alias("thread")).distinct()
-        self._keys = checkpoint(threads)
-        self._threads = KeySet(self._keys, max_broadcast_keys)
+        self.keys = checkpoint(threads)
+        self._threads = KeySet(self.keys, max_broadcast_keys)
 
     def narrow(self, rows: DataFrame, qid: Column) -> DataFrame:
         """At least the rows whose ``qid`` is one of the threads, and only whole threads."""
@@ -64,7 +67,7 @@ class ThreadFilter:
         """
         if self._threads.is_small:
             return rows
-        return rows.join(self._keys, qid == self._keys["thread"], "left_semi")
+        return rows.join(self.keys, qid == self.keys["thread"], "left_semi")
 
 
 class ChangeSet:

@@ -25,9 +25,17 @@ def as_entries(postings: DataFrame) -> DataFrame:
     return postings.select(*POST_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
 
 
-def corrections(entries: DataFrame, changes: ChangeSet) -> DataFrame:
-    """The further entries that make ``changes`` take effect. A repeated change needs none."""
-    taken_back = changes.replaced(entries).withColumn("copies", -F.col("copies"))
+def corrections(
+    entries: DataFrame, changes: ChangeSet, looked_up: DataFrame | None = None
+) -> DataFrame:
+    """The further entries that make ``changes`` take effect. A repeated change needs none.
+
+    ``looked_up`` are more entries, all known to have a changed id, which are not searched again.
+    """
+    replaced = changes.replaced(entries)
+    if looked_up is not None:
+        replaced = replaced.unionByName(looked_up)
+    taken_back = replaced.withColumn("copies", -F.col("copies"))
     return (
         taken_back.unionByName(as_entries(changes.live_posts))
         .groupBy(*POST_COLUMNS)
@@ -62,13 +70,14 @@ def corrected_cells(
     new_entries: DataFrame,
     languages: Sequence[str],
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    threads: ThreadFilter | None = None,
 ) -> DataFrame:
     """Update ``cells``, those of ``entries``, by the stored ``new_entries``.
 
     Only the threads with a new entry are looked at: their old points leave the cells, with weight
-    -1, and their new points enter.
+    -1, and their new points enter. A caller that has their filter already passes it as ``threads``.
     """
-    threads = ThreadFilter(new_entries, max_broadcast_keys)
+    threads = threads or ThreadFilter(new_entries, max_broadcast_keys)
     touched = threads.narrow(entries, thread_id())
     # Of an answer only the parent and the score matter, so a thread's answers sum to a few rows.
     of_questions = {

@@ -3,13 +3,18 @@
 Both layouts are bucketed Spark tables. A lookup reads only the buckets of its keys and sends the
 keys there, however many they are. As one task reads a bucket, the rows of hot keys are kept apart
 in plain files, which many tasks write and read.
+
+The buckets by id spread a hot thread already, so its posts are not copied a second time. Those of
+bucket ``n`` lie in a folder of their own, numbered ``-1 - n``, where both lookups find them.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +22,10 @@ from pyspark.sql import functions as F
 from answerscape import schemas
 from answerscape.bounded import collect_small, local_table
 from answerscape.functions.posts import in_thread, thread_id
+from answerscape.operators.changes import ThreadFilter
 from answerscape.operators.skew import MAX_BROADCAST_KEYS, MIN_HOT_ROWS, hot_keys, split_hot
-from answerscape.session import default_settings
+from answerscape.session import checkpoint, default_settings
+from answerscape.settings import SEED
 from answerscape.sources.folders import Folder
 
 # As many as one task sorts without spilling: some 300 MB.
@@ -26,9 +33,13 @@ POSTS_PER_BUCKET = 2_000_000
 _MIN_BUCKETS = 8
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
+# The least that a sample holds of a full bucket or of a hot key.
+_SAMPLED_POSTS = 100
 
 # Posts take over ten times their stored size in memory, so a split of the usual size would spill.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+# A task fills at most two folders. While it has a writer to spare, it does not sort its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 _SCHEMAS = {"id": schemas.POSTINGS, "thread": f"{schemas.POSTINGS}, thread bigint"}
 
 
@@ -51,21 +62,29 @@ class BucketedPosts:
         """Write both layouts, unless that has been done. A huge thread is written by many tasks."""
         if self._commits.names():
             return
-        buckets = min(max(postings.count() // posts_per_bucket, _MIN_BUCKETS), _MAX_BUCKETS)
-        name = f"{buckets}-{uuid.uuid4().hex}"
         posts = postings.select(*schemas.POST_COLUMNS)
-        with default_settings(self._spark, _SMALL_SPLITS):
-            self._layout(name, "id").write(_by_id(posts), min_hot_rows)
-            self._layout(name, "thread").write(_by_thread(posts), min_hot_rows)
+        buckets, hot_ids, hot_threads = _estimate(posts, posts_per_bucket, min_hot_rows)
+        name = f"{buckets}-{uuid.uuid4().hex}"
+        by_id, by_thread = self._layout(name, "id"), self._layout(name, "thread")
+        with default_settings(self._spark, _SMALL_SPLITS | _UNSORTED_WRITES):
+            by_id.write(_by_id(posts), hot_ids, threads_apart=hot_threads)
+            by_thread.write(_by_thread(posts), hot_threads)
+            if hot_ids:
+                in_no_bucket = by_id.write_hot(_by_id(posts), hot_ids)
+                by_thread.write_hot(_by_thread(in_no_bucket), hot_threads)
         self._commits.touch(name)
 
     def with_ids_of(self, posts: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The stored posts that have the id of one of ``posts``."""
+        """The stored posts that have the id of one of ``posts``, which has one row per id."""
         return self._stored("id").matching(_by_id(posts))
 
-    def in_threads_of(self, posts: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The whole stored threads that one of ``posts`` is in."""
-        return self._stored("thread").matching(_by_thread(posts))
+    def in_threads_of(self, posts: DataFrame | ThreadFilter) -> AbstractContextManager[DataFrame]:
+        """The whole stored threads that one of ``posts`` is in.
+
+        A caller that has their ``ThreadFilter`` passes that, and the threads are not listed again.
+        """
+        threads = posts if isinstance(posts, ThreadFilter) else ThreadFilter(posts)
+        return self._stored("thread").matching(threads.keys)
 
     def threads(self) -> AbstractContextManager[list[DataFrame]]:
         """The posts of all threads with their ``thread``, in parts that hold only whole threads.
@@ -86,53 +105,89 @@ class _Layout:
     """The files in ``folder`` that hold the posts by the column ``key``."""
 
     def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int) -> None:
-        self._spark, self._key, self._buckets = spark, key, buckets
+        self._spark, self._folder, self._key, self._buckets = spark, folder, key, buckets
         self._bucketed = Folder(spark, f"{folder}/by_{key}")
         self._hot = Folder(spark, f"{folder}/hot_{key}")
 
-    def write(self, posts: DataFrame, min_hot_rows: int) -> None:
-        if hot := hot_keys(posts, self._key, min_hot_rows):
-            of_hot, posts = split_hot(posts, self._key, hot)
-            of_hot.write.parquet(f"{self._hot.path}/posts", compression="zstd")
+    def write(
+        self, posts: DataFrame, hot: Sequence[int], threads_apart: Sequence[int] = ()
+    ) -> None:
+        """Store the list of ``hot`` keys, and the posts of all others in their buckets."""
+        if hot:
+            _, posts = split_hot(posts, self._key, hot)
             keys = local_table(self._spark, zip(hot), f"{self._key} bigint")
             keys.write.parquet(f"{self._hot.path}/keys")
-        rows = posts.repartition(self._buckets, self._key).select("*", self._bucket())
+        bucket = self._bucket()
+        number = F.when(thread_id().isin(list(threads_apart)), -1 - bucket).otherwise(bucket)
+        rows = posts.repartition(self._buckets, self._key).withColumn("bucket", number)
         with self._table() as table:
             rows.write.insertInto(table)
 
+    def write_hot(self, posts: DataFrame, hot: Sequence[int]) -> DataFrame:
+        """Write those of ``posts`` that have a ``hot`` key, and return them as stored."""
+        of_hot, _ = split_hot(posts, self._key, hot)
+        of_hot.write.parquet(path := f"{self._hot.path}/posts", compression="zstd")
+        return self._spark.read.schema(of_hot.schema).parquet(path)
+
     @contextmanager
     def parts(self) -> Iterator[list[DataFrame]]:
         """The posts in the buckets, then those of the hot keys if there are any."""
         with self._table() as table:
             self._spark.catalog.recoverPartitions(table)
             parts = [self._spark.table(table)]
-            if self._hot.exists():
-                reader = self._spark.read.schema(_SCHEMAS[self._key])
-                parts.append(reader.parquet(f"{self._hot.path}/posts"))
+            if self._hot_keys:
+                parts.append(self._hot_posts())
             yield parts
 
     @contextmanager
     def matching(self, posts: DataFrame) -> Iterator[DataFrame]:
-        keys = posts.select(self._key)
+        keys = posts.select(F.col(self._key).cast("bigint"))
+        sizes, wanted_hot = self._locate(keys)
         with self.parts() as (bucketed, *hot):
-            found = self._in_buckets(bucketed, keys)
+            found = self._in_buckets(bucketed, keys, sizes)
             for of_hot in hot:
-                found = found.unionByName(self._among_hot(of_hot, keys))
+                found = found.unionByName(self._among_hot(of_hot, wanted_hot))
             yield found.select(*schemas.POST_COLUMNS)
 
-    def _in_buckets(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        sizes = dict(collect_small(keys.groupBy(self._bucket()).count(), "buckets", self._buckets))
+    def _locate(self, keys: DataFrame) -> tuple[Mapping[int, int], list[int]]:
+        """How many of ``keys`` fall in each bucket, and which of them are hot."""
+        key = F.col(self._key)
+        places = keys.groupBy(self._bucket(), F.when(key.isin(self._hot_keys), key)).count()
+        counted = collect_small(places, "buckets", self._buckets + len(self._hot_keys))
+        sizes = Counter()
+        for bucket, _, count in counted:
+            sizes[bucket] += count
+        return sizes, [hot_key for _, hot_key, _ in counted if hot_key is not None]
+
+    def _in_buckets(
+        self, stored: DataFrame, keys: DataFrame, sizes: Mapping[int, int]
+    ) -> DataFrame:
         # A hash table of a bucket's keys saves sorting its posts, but cannot spill.
         method = "shuffle_hash" if max(sizes.values(), default=0) <= MAX_BROADCAST_KEYS else "merge"
         # In any other number of partitions, Spark might shuffle the posts to match the keys.
-        wanted = keys.distinct().repartition(self._buckets, self._key).hint(method)
-        touched = stored.where(F.col("bucket").isin(list(sizes))).drop("bucket")
+        wanted = keys.repartition(self._buckets, self._key).hint(method)
+        folders = [number for bucket in sizes for number in (bucket, -1 - bucket)]
+        touched = stored.where(F.col("bucket").isin(folders)).drop("bucket")
         return touched.join(wanted, self._key, "left_semi")
 
-    def _among_hot(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        hot = self._spark.read.schema(f"{self._key} bigint").parquet(f"{self._hot.path}/keys")
-        wanted = collect_small(keys.join(F.broadcast(hot), self._key).distinct(), "hot keys")
-        return stored.where(F.col(self._key).isin([key for (key,) in wanted]))
+    def _among_hot(self, stored: DataFrame, wanted: list[int]) -> DataFrame:
+        return stored.where(F.col(self._key).isin(wanted))
+
+    @cached_property
+    def _hot_keys(self) -> list[int]:
+        if not self._hot.has("keys"):
+            return []
+        keys = self._spark.read.schema(f"{self._key} bigint").parquet(f"{self._hot.path}/keys")
+        return [key for (key,) in collect_small(keys, "hot keys")]
+
+    def _hot_posts(self) -> DataFrame:
+        reader = self._spark.read.schema(schemas.POSTINGS)
+        paths = [f"{self._hot.path}/posts"] if self._hot.has("posts") else []
+        if self._key == "id":
+            return reader.parquet(*paths)
+        by_id = Folder(self._spark, f"{self._folder}/by_id")
+        paths += [f"{by_id.path}/{name}" for name in by_id.names() if name.startswith("bucket=-")]
+        return _by_thread(reader.parquet(*paths))
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(self._key), F.lit(self._buckets)).alias("bucket")
@@ -153,6 +208,23 @@ class _Layout:
             self._spark.sql(f"DROP TABLE {name}")
 
 
+def _estimate(
+    posts: DataFrame, posts_per_bucket: int, min_hot_rows: int
+) -> tuple[int, list[int], list[int]]:
+    """The number of buckets, the hot ids and the hot threads, all from one sample of the keys.
+
+    They decide only where a post is stored, never whether it is.
+    """
+    fraction = min(1.0, _SAMPLED_POSTS / min(posts_per_bucket, min_hot_rows))
+    keys = posts.select("id", thread_id().alias("thread"))
+    sample = checkpoint(keys.sample(fraction=fraction, seed=SEED))
+    buckets = round(sample.count() / fraction) // posts_per_bucket
+    hot_ids, hot_threads = (
+        list(hot_keys(sample, key, round(min_hot_rows * fraction))) for key in keys.columns
+    )
+    return min(max(buckets, _MIN_BUCKETS), _MAX_BUCKETS), hot_ids, hot_threads
+
+
 def _by_id(posts: DataFrame) -> DataFrame:
     return posts.withColumn("id", F.col("id").cast("bigint"))
 

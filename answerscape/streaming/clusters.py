@@ -16,7 +16,7 @@ from answerscape.bounded import collect_small, local_table
 from answerscape.functions.dates import utc_month
 from answerscape.model import Model
 from answerscape.operators.assignment import label
-from answerscape.operators.changes import ChangeSet, latest_changes
+from answerscape.operators.changes import ChangeSet, ThreadFilter, latest_changes
 from answerscape.operators.corrections import (
     as_entries,
     corrected_cells,
@@ -78,22 +78,24 @@ class ClusterReport(StreamJob):
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         self._stored.store_once(self._postings, self._posts_per_bucket, self._min_hot_rows)
-        with self._stored.threads() as parts:
-            points = (question_points(posts, self._languages, by=["thread"]) for posts in parts)
-            self._publish(count_cells(reduce(DataFrame.union, points)), 0)
+        if self._report.latest() is None:
+            with self._stored.threads() as parts:
+                points = (question_points(posts, self._languages, by=["thread"]) for posts in parts)
+                self._publish(count_cells(reduce(DataFrame.union, points)), 0)
         return latest_changes(source).writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def _on_batch(self, latest: DataFrame, batch_id: int) -> None:
         before, after = batch_id, batch_id + 1
         changes, ledger = ChangeSet(latest), self._ledger.read(as_of=before)
         with self._stored.with_ids_of(changes.latest) as stored:
-            of_ids = as_entries(stored).unionByName(ledger)
-            self._ledger.append(corrections(of_ids, changes), after)
+            self._ledger.append(corrections(ledger, changes, looked_up=as_entries(stored)), after)
 
         cells, new_entries = self._cells.read(as_of=before), self._ledger.delta(after)
-        with self._stored.in_threads_of(new_entries) as stored:
-            of_threads = as_entries(stored).unionByName(ledger)
-            self._publish(corrected_cells(cells, of_threads, new_entries, self._languages), after)
+        touched = ThreadFilter(new_entries)
+        with self._stored.in_threads_of(touched) as stored:
+            entries = as_entries(stored).unionByName(ledger)
+            cells = corrected_cells(cells, entries, new_entries, self._languages, threads=touched)
+            self._publish(cells, after)
 
     def _publish(self, cells: DataFrame, version: int) -> None:
         self._cells.replace(cells, version)

@@ -70,6 +70,18 @@ def failing(frame, attempts):
     return frame.mapInArrow(emit_then_fail, frame.schema)
 
 
+def counting(frame):
+    """The same rows, and an accumulator of how many of them have been read."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count_and_emit(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count_and_emit, frame.schema), read
+
+
 def plan_of(frame):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

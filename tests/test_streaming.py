@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from answerscape import schemas
-from answerscape.operators.changes import ChangeSet
+from answerscape.operators import skew
+from answerscape.operators.changes import ChangeSet, ThreadFilter
 from answerscape.queries.streams_sql import (
     STREAM_LANGUAGE_ACTIVITY_SQL,
     STREAM_QUESTION_ANSWERS_SQL,
@@ -30,6 +31,7 @@ from tests import brute_force
 from tests.helpers import (
     assert_same_table,
     changes_of,
+    counting,
     in_order,
     model_of,
     plan_of,
@@ -243,6 +245,26 @@ def test_a_batch_too_large_to_broadcast_shuffles_only_the_stored_posts_that_it_r
     assert any("LeftSemi" in step for step in of_stored_posts)
 
 
+def test_a_batch_too_large_to_broadcast_does_not_sample_the_buckets(
+    spark, folder, deliver, monkeypatch
+):
+    hot_keys, sampled = skew.hot_keys, []
+
+    def explain_and_sample(entries, *args):
+        sampled.append(plan_of(entries))
+        return hot_keys(entries, *args)
+
+    monkeypatch.setattr(skew, "hot_keys", explain_and_sample)
+    monkeypatch.setattr(clusters, "ChangeSet", partial(ChangeSet, max_broadcast_keys=0))
+    postings = postings_of(spark, [question(1), *[answer(2, 1, 30)] * 2, answer(None, 1, 1)])
+    job = ClusterReport(spark, folder, postings, LANGUAGES, CENTRES)
+    deliver(job, change(1, "update", answer(2, 1, 12)))
+    assert rows(job.result()) == [(1, 1, "Java", 100.0, 12)]
+    deliver(job, change(2, "delete", answer(2, 1, 12)))
+    assert rows(job.result()) == [(0, 1, "Java", 100.0, 1)]
+    assert sampled and not any("answerscape_posts_" in plan for plan in sampled)
+
+
 @pytest.mark.parametrize("hashed_keys", [0, 10_000], ids=["sorted", "hashed"])
 def test_stored_threads_are_found_and_grouped_in_their_buckets(
     spark, tmp_path, monkeypatch, hashed_keys
@@ -278,6 +300,36 @@ def test_hot_threads_and_ids_stay_out_of_the_buckets_and_still_count(
     assert (by_id, by_thread) == ([1, 2, 4, 5, *range(10, 100)], [4, 5])
 
 
+@pytest.mark.parametrize(
+    "repeated, scans",
+    [([], 3), ([answer(7, 1)] * 60, 4), ([(7, 9, None, 1, 0, None)] * 60, 4)],
+    ids=["no hot id", "hot id in the hot thread", "hot id in no thread"],
+)
+def test_a_hot_thread_is_stored_without_a_scan_of_its_own(spark, tmp_path, repeated, scans):
+    huge_thread = [question(1, None), *(answer(n, 1) for n in range(10, 100)), answer(None, 1)]
+    others = [question(2), question(2), answer(10, 2, None), answer(3, None), question(None)]
+    posts = [*huge_thread, *others, *repeated]
+    postings, read = counting(postings_of(spark, posts))
+    stored = bucketed.BucketedPosts(spark, str(tmp_path))
+    stored.store_once(postings, min_hot_rows=50)
+    assert read.value == scans * len(posts)
+
+    with stored.with_ids_of(postings_of(spark, map(question, (1, 3, 7, 10, None)))) as found:
+        assert rows(found) == in_order(post for post in posts if post[0] in (1, 3, 7, 10))
+    with stored.in_threads_of(postings_of(spark, [answer(500, 1), question(None)])) as found:
+        assert rows(found) == in_order([*huge_thread, *(post for post in repeated if post[1] == 2)])
+
+
+def test_threads_that_are_listed_already_are_not_listed_again(spark, tmp_path):
+    stored = bucketed.BucketedPosts(spark, str(tmp_path))
+    posts = [question(1), *(answer(n, 1) for n in range(10, 100)), question(2), question(3)]
+    stored.store_once(postings_of(spark, posts), min_hot_rows=50)
+    touching, read = counting(postings_of(spark, [answer(500, 1), answer(501, 1), answer(502, 2)]))
+    with stored.in_threads_of(ThreadFilter(touching)) as found:
+        assert rows(found) == in_order(posts[:-1])
+    assert read.value == 3
+
+
 def test_a_step_reads_no_earlier_month_of_the_log(spark, tmp_path, folder, deliver):
     job = MonthlyKMeans(spark, folder, LANGUAGES, CENTRES)
     posts = threads_scoring({"Java": [20, 30, 99]})
