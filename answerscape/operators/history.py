backfill_cluster_history: shuffle only what a point needs

Symptom: The backfill shuffled 6.45 times its input and was projected to exceed its disk budget.
Evidence: Whole posts were shuffled by id (169 MB), then by thread and span with each question's full row (167 MB), then by thread as lists of those rows (134 MB).
Fix: Questions and answers take separate paths. A stored question is shuffled once, as its id is its thread's. Answers travel as ids and a score, and are still reduced per span before a thread meets in one task. No further table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 926 -> 975 s, shuffle 6.63 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.84 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 839 -> 772 MB; at 6 GB of input CPU 4362 -> 3838 s, shuffle 40.48 -> 24.79 GB, spill 0.00 -> 0.00 GB, read 12.05 -> 17.03 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 1057 -> 803 s, shuffle 6.64 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.80 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -1,4 +1,4 @@
-"""The cells as they stood at the end of every day of a change feed, in one pass over the posts.
+"""The cells as they stood at the end of every day of a change feed, without a pass per day.
 
 Each version of a post is valid for a span of days. A thread's point can change only where one of
 its spans begins or ends, so it is worked out there and not for every day. Only the cells are spread
@@ -9,20 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscape.bounded import collect_small, lookup_table
 from answerscape.functions.constants import constant
 from answerscape.functions.dates import utc_date
 from answerscape.functions.languages import language_index
-from answerscape.functions.posts import in_thread, is_answer, thread_id
+from answerscape.functions.posts import in_thread, is_answer, is_question, thread_id
 from answerscape.operators.changes import latest_changes
 from answerscape.operators.skew import skew_join
 from answerscape.operators.threads import high_score, question_row
-from answerscape.schemas import POST_COLUMNS
 from answerscape.session import checkpoint
 
+_BEFORE_THE_FEED = -1
+
 
 def daily_cells(postings: DataFrame, changes: DataFrame, languages: Sequence[str]) -> DataFrame:
     """``report_date, lang_index, y, weight`` for each UTC date on which anything was changed."""
@@ -30,13 +31,14 @@ def daily_cells(postings: DataFrame, changes: DataFrame, languages: Sequence[str
     daily = checkpoint(latest_changes(dated, by=["report_date"]))
     dates = sorted(day for (day,) in collect_small(daily.select("report_date").distinct(), "dates"))
     numbers = lookup_table(daily.sparkSession, enumerate(dates), "since int, report_date date")
-    versions = _versions(postings, daily.join(numbers, "report_date"), len(dates))
+    numbered = daily.join(numbers, "report_date")
+    questions, answers = _versions(postings, numbered, languages, len(dates))
 
     cell = Window.partitionBy("lang_index", "y").orderBy("day")
     calendar = constant([date.isoformat() for date in dates], "array<date>")
     unchanged = F.slice(calendar, F.col("day") + 1, F.col("next_day") - F.col("day"))
     return (
-        _point_spans(versions, languages)
+        _point_spans(questions, _best_scores(answers, len(dates)))
         .selectExpr("lang_index", "y", "stack(2, since, 1, until, -1) AS (day, change)")
         .groupBy("lang_index", "y", "day")
         .agg(F.sum("change").alias("change"))
@@ -47,52 +49,99 @@ def daily_cells(postings: DataFrame, changes: DataFrame, languages: Sequence[str
     )
 
 
-def _versions(postings: DataFrame, daily: DataFrame, days: int) -> DataFrame:
-    """Posts with the numbers of the day ``since`` which they hold and of that ``until`` which."""
-    first_changes = checkpoint(daily.groupBy("id").agg(F.min("since").alias("until")))
-    stored = skew_join(postings, first_changes, ["id"], "left").withColumn("since", F.lit(0))
-    following = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
-    changed = daily.withColumn("until", following).where(~F.col("deleted"))
-    columns = [*POST_COLUMNS, "since", F.coalesce("until", F.lit(days)).alias("until")]
-    return stored.select(columns).union(changed.select(columns)).where("since < until")
+def _versions(
+    postings: DataFrame, daily: DataFrame, languages: Sequence[str], days: int
+) -> tuple[DataFrame, DataFrame]:
+    """Questions and answers, with the numbers of the days ``since`` and ``until`` which they hold.
 
+    The two kinds are read apart. A question's id is its thread's, so one shuffle takes it to both
+    its changes and its answers. An answer has further to go, but needs only its thread and score.
+    """
+    questions = _question_versions(postings, daily, languages, days)
+    answers = _answer_versions(postings, daily, days)
+    return questions.where("since < until"), answers.where("since < until")
 
-def _point_spans(versions: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """``lang_index, y, since, until`` for each stretch of days in which a thread has one point."""
+
+def _question_versions(
+    postings: DataFrame, daily: DataFrame, languages: Sequence[str], days: int
+) -> DataFrame:
+    """``qid, lang_index, since, until`` for listed languages. An id's spans don't overlap."""
+    stored = (
+        postings.where(is_question())
+        .groupBy("id")
+        .agg(language_index(languages, F.min(question_row())["tag"]).alias("lang_index"))
+        .where(F.col("lang_index") >= 0)
+        .withColumn("since", F.lit(_BEFORE_THE_FEED))
+    )
+    lang_index = F.when(is_question() & ~F.col("deleted"), language_index(languages))
+    # A union of sides that are partitioned alike stays so, and the stored side moves no further.
+    changed = daily.select("id", lang_index.alias("lang_index"), "since").repartition("id")
+    return (
+        stored.unionByName(changed)
+        .withColumn("until", _next_version(days))
+        .where(F.col("lang_index") >= 0)
+        .selectExpr("id AS qid", "lang_index", "greatest(since, 0) AS since", "until")
+    )
+
+
+def _answer_versions(postings: DataFrame, daily: DataFrame, days: int) -> DataFrame:
+    """``qid, score, since, until`` of the answers that name a question."""
+    in_answers = is_answer() & in_thread()
+    answers = postings.where(in_answers).select("id", thread_id().alias("qid"), "score")
+    first_changes = daily.groupBy("id").agg(F.min("since").alias("until"))
+    stored = skew_join(answers, first_changes, ["id"], "left").withColumn("since", F.lit(0))
+    qid = F.when(in_answers & ~F.col("deleted"), thread_id())
+    changed = (
+        daily.select("id", qid.alias("qid"), "score", "since")
+        .withColumn("until", _next_version(days))
+        .where(F.col("qid").isNotNull())
+    )
+    return stored.fillna(days, ["until"]).unionByName(changed).drop("id")
+
+
+def _next_version(days: int) -> Column:
+    """The day on which a row's id changes next, to a post of any kind or to none."""
+    return F.lead("since", default=days).over(Window.partitionBy("id").orderBy("since"))
+
+
+def _best_scores(answers: DataFrame, days: int) -> DataFrame:
+    """``qid, since, until, best_score``: few spans that give each day's best score of a thread."""
     since, until = F.col("since"), F.col("until")
-    # A span is covered by two whose length is a power of two. However large a thread is, it then
-    # has at most days * log2(days) different ones.
+    # A span that reaches neither end of the feed is covered by two whose length is a power of two.
+    # However large a thread is, it then has only about days * log2(days) different ones.
     length = F.pow(2, F.floor(F.log2(until - since + 0.5))).cast("int")
     whole = F.array(F.struct(since, until))
     halves = F.array(
         F.struct(since, (since + length).alias("until")),
         F.struct((until - length).alias("since"), until),
     )
+    at_an_end = (since == 0) | (until == days)
+    return (
+        answers.withColumn("span", F.explode(F.when(at_an_end, whole).otherwise(halves)))
+        .groupBy("qid", "span.since", "span.until")
+        .agg(F.max("score").alias("best_score"))
+    )
+
+
+def _point_spans(questions: DataFrame, scores: DataFrame) -> DataFrame:
+    """``lang_index, y, since, until`` for each stretch of days in which a thread has one point."""
+    since, until = F.col("since"), F.col("until")
     threads = (
-        versions.where(in_thread())
-        .withColumn("span", F.explode(F.when(since == 0, whole).otherwise(halves)))
-        .groupBy(thread_id().alias("qid"), "span.since", "span.until")
-        .agg(
-            F.min(question_row()).alias("question"),
-            F.max(F.when(is_answer(), F.col("score"))).alias("best_score"),
-        )
-        .groupBy("qid")
-        .agg(F.collect_list(F.struct("since", "until", "question", "best_score")).alias("spans"))
+        questions.withColumnsRenamed({"since": "asked", "until": "replaced"})
+        .join(scores, "qid")
+        .withColumns({"since": F.greatest(since, "asked"), "until": F.least(until, "replaced")})
+        .where(since < until)
+        .groupBy("qid", "asked", "lang_index")
+        .agg(F.collect_list(F.struct(since, until, "best_score")).alias("spans"))
     )
     days = F.array_sort(F.array_union("spans.since", "spans.until"))
     stretches = F.arrays_zip(F.col("days").alias("since"), F.slice("days", 2, F.size("days")))
     valid = F.filter("spans", lambda span: (span["since"] <= since) & (since < span["until"]))
     return (
         threads.withColumn("days", days)
-        .select("spans", F.inline(stretches).alias("since", "until"))
+        .select("lang_index", "spans", F.inline(stretches).alias("since", "until"))
         .where(until.isNotNull())
-        .withColumn("valid", valid)
-        .withColumn("best_score", F.array_max("valid.best_score"))
-        .select(
-            language_index(languages, F.array_min("valid.question")["tag"]).alias("lang_index"),
-            high_score().cast("bigint").alias("y"),
-            since,
-            until,
-        )
-        .where((F.col("lang_index") >= 0) & F.col("y").isNotNull())
+        .withColumn("best_score", F.array_max(valid["best_score"]))
+        .select("lang_index", high_score().cast("bigint").alias("y"), since, until)
+        .where(F.col("y").isNotNull())
     )

@@ -2,6 +2,9 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import combinations
+
+import pytest
 
 from answerscape.operators.history import daily_cells
 from answerscape.operators.paging import group_threads, score_threads
@@ -9,10 +12,14 @@ from answerscape.operators.threads import high_scores
 from answerscape.plans.export import export_dump
 from answerscape.plans.ingest import ingest_dump
 from answerscape.schemas import POST_COLUMNS
+from answerscape.session import default_settings
+from answerscape.sources.tables import Tables
 from tests import brute_force
-from tests.helpers import changes_of, in_order, postings_of, rows
+from tests.helpers import changes_of, in_order, plan_of, postings_of, rows, scan_stages
 from tests.made_up import LANGUAGES, answer, awkward_tables, change, question
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def test_stored_pages_score_like_the_posts_even_if_repeated(spark):
     posts = awkward_tables()["postings"]
@@ -49,3 +56,60 @@ def test_each_day_has_the_cells_of_merging_the_changes_made_by_then(spark):
         expected.update((day, *value) for value in points.values())
     found = daily_cells(postings_of(spark, posts), changes_of(spark, changes), LANGUAGES)
     assert rows(found) == sorted((*cell, weight) for cell, weight in expected.items())
+
+
+def test_the_history_shuffles_questions_once_and_answers_without_tags(spark, sample_tables):
+    tables = Tables(spark, sample_tables)
+    with default_settings(spark, AS_IF_LARGE):
+        plan = plan_of(daily_cells(tables.postings, tables.posting_changes, tables.languages))
+    from_questions_to_threads = plan.partition("collect_list")[2].partition("FileScan")[0]
+    assert from_questions_to_threads.count("Exchange") == 1
+    _, (answer_scan, *_) = scan_stages(plan)
+    assert "tag" not in answer_scan.partition("]")[0]
+
+
+def cells_by_day(spark, posts, changes):
+    with default_settings(spark, AS_IF_LARGE):
+        cells = daily_cells(postings_of(spark, posts), changes_of(spark, changes), LANGUAGES)
+        return [(day.day - 1, *cell) for day, *cell in rows(cells)]
+
+
+def test_the_history_follows_repeated_ids_nulls_and_posts_that_change_their_kind(spark):
+    posts = [
+        *(question(1, "C#", 1), question(1, "Java", 2), answer(2, 1, 9), answer(None, 1, -4)),
+        *(question(3, None), question(3, "Java"), answer(2, 3, 7), answer(4, 3, 5)),
+        *(question(5), answer(6, 5, None), question(None), answer(7, None, 8)),
+    ]
+    changes = [
+        change(1, "update", question(3), day=0),
+        change(2, "update", question(2), day=1),
+        change(3, "update", answer(1, 2, 6), day=2),
+        change(4, "update", answer(4, None, 5), day=3),
+        change(5, None, answer(1, 2, 6), day=4),
+        change(6, "insert", answer(None, 5, 1), day=4),
+    ]
+    assert cells_by_day(spark, posts, changes * 2) == [
+        *((0, 0, 7, 1), (0, 1, 9, 1)),
+        *((1, 0, 5, 1), (1, 1, 0, 1)),
+        *((2, 0, 5, 1), (2, 0, 6, 1)),
+        (3, 0, 6, 1),
+        (4, 0, 1, 1),
+    ]
+    assert cells_by_day(spark, posts, changes[-1:]) == [(4, 0, 1, 1), (4, 1, 9, 1)]
+    assert cells_by_day(spark, [], changes[:3]) == [(2, 0, 6, 1)]
+    assert cells_by_day(spark, posts, []) == []
+
+
+@pytest.mark.parametrize("brief", ["question", "answer"])
+def test_a_post_counts_on_exactly_the_days_between_its_insert_and_delete(spark, brief):
+    days, posts, changes, expected = 9, [], [], []
+    for score, (since, until) in enumerate(combinations(range(days + 1), 2)):
+        qid = 2 * score
+        thread = {"question": question(qid), "answer": answer(qid + 1, qid, score)}
+        post = thread.pop(brief)
+        posts += thread.values()
+        changes.append(change(qid, "insert", post, since))
+        if until < days:
+            changes.append(change(qid + 1, "delete", post, until))
+        expected += [(day, 0, score, 1) for day in range(since, until)]
+    assert cells_by_day(spark, posts, changes) == sorted(expected)
