@@ -6,29 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerscape.functions.posts import is_parentless_answer
+from answerscape.session import default_settings
 from answerscape.sources.dump import read_lines
-from answerscape.sources.outputs import write_table, write_text
+from answerscape.sources.folders import Folder, ScratchFolder
+from answerscape.sources.outputs import publish_folder, write_table, write_text
 
 _LINE_FIELDS = ("posting_type", "id", "accepted_answer", "parent_id", "score", "tag")
 
+# A task fills two folders. While it has a writer to spare, it does not sort its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def export_dump(postings: DataFrame, output: str) -> DataFrame:
-    """Write the posts as the text files ``dump``, which a strict run accepts. Nothing is shuffled.
+    """Write the posts as the text files ``dump``, which a strict run accepts.
 
     Rows that would break it go to the table ``quarantine`` with a ``reason``: ``no_parent`` for an
-    answer without one, and ``bad_tag`` for a tag that holds a comma or a line break.
+    answer without one, and ``bad_tag`` for a tag that holds a comma or a line break. The posts are
+    read once, and nothing is shuffled.
 
     Returns:
         ``id, line_text, reason`` of every row, as read back from both.
     """
+    spark = postings.sparkSession
     bad_tag = F.col("tag").rlike(r"[,\r\n]")
     reason = F.when(is_parentless_answer(), "no_parent").when(bad_tag, "bad_tag")
-    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _LINE_FIELDS)
 
-    set_aside = postings.where(reason.isNotNull()).withColumn("reason", reason)
-    quarantine = write_table(set_aside, output, "quarantine").select("id", "reason")
-    sound = postings.where(reason.isNull()).select(F.concat_ws(",", *fields))
-    lines = read_lines(postings.sparkSession, write_text(sound, output, "dump"))
+    with ScratchFolder(spark, output, "_routing") as scratch:
+        sound, set_aside = _write_apart(postings.withColumn("reason", reason), scratch)
+        quarantine = write_table(set_aside, output, "quarantine").select("id", "reason")
+        lines = read_lines(spark, publish_folder(spark, sound, output, "dump"))
 
     post_id = F.split_part("line_text", F.lit(","), F.lit(2)).cast("bigint").alias("id")
     return lines.select(post_id, "line_text").unionByName(quarantine, allowMissingColumns=True)
+
+
+def _write_apart(posts: DataFrame, scratch: Folder) -> tuple[Folder, DataFrame]:
+    """In one pass, store the lines of the posts without a ``reason``, and the other posts.
+
+    A write has a single format, so those go into text too: as JSON, with the tag byte for byte.
+    """
+    spark, is_sound = posts.sparkSession, F.col("reason").isNull()
+    posts = posts.withColumn("tag", F.col("tag").cast("binary"))
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _LINE_FIELDS)
+    text = F.when(is_sound, F.concat_ws(",", *fields)).otherwise(F.to_json(F.struct("*")))
+    lines = posts.select(text.alias("text"), is_sound.alias("sound"))
+    with default_settings(spark, _UNSORTED_WRITES):
+        written = Folder(spark, write_text(lines, scratch.path, "lines", partition_by=["sound"]))
+
+    sound, set_aside = written / "sound=true", written / "sound=false"
+    for part in (sound, set_aside):
+        # This also makes a part that got no rows.
+        part.touch("_SUCCESS")
+    stored = spark.read.schema(posts.schema).json(set_aside.path, mode="FAILFAST")
+    return sound, stored.withColumn("tag", F.col("tag").cast("string"))

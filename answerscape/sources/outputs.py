@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscape.sources.folders import Folder, ScratchFolder
@@ -47,6 +47,14 @@ def write_text(lines: DataFrame, folder: str, name: str, partition_by: Sequence[
     return f"{folder}/{name}"
 
 
+def publish_folder(spark: SparkSession, written: Folder, folder: str, name: str) -> str:
+    """Move a finished folder to ``<folder>/<name>``, in place of an earlier output."""
+    output = Folder(spark, folder)
+    _require_replaceable(output / name)
+    _swap_in(written, output, name)
+    return f"{folder}/{name}"
+
+
 def write_reports(ranked: DataFrame, folder: str, report: Sequence[str] = ()) -> DataFrame:
     """Publish ranked clusters as the table ``report`` and the fixed-width text ``report_text``.
 
@@ -91,13 +99,21 @@ def _publish(
 ) -> None:
     """Write beside the earlier output and swap, so that a failed write leaves that as it was."""
     output = Folder(rows.sparkSession, folder)
-    table = output / name
-    if table.has("*") and not table.has("{_SUCCESS,part-*,*=*}"):
-        raise FileExistsError(f"{table.path} holds something other than an earlier output")
+    _require_replaceable(output / name)
     with ScratchFolder(rows.sparkSession, output.path, "_writing") as staging:
         rows.write.partitionBy(*partition_by).save((staging / name).path, file_format)
-        if table.exists():
-            (output / REPLACED).create()
-            table.move_to(output / REPLACED / f"{name}-{uuid.uuid4().hex}")
-        (staging / name).move_to(table)
+        _swap_in(staging / name, output, name)
+
+
+def _require_replaceable(table: Folder) -> None:
+    if table.has("*") and not table.has("{_SUCCESS,part-*,*=*}"):
+        raise FileExistsError(f"{table.path} holds something other than an earlier output")
+
+
+def _swap_in(written: Folder, output: Folder, name: str) -> None:
+    table = output / name
+    if table.exists():
+        (output / REPLACED).create()
+        table.move_to(output / REPLACED / f"{name}-{uuid.uuid4().hex}")
+    written.move_to(table)
     _log.info("wrote %s", table.path)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from answerscape.operators.history import daily_cells
 from answerscape.operators.paging import group_threads, score_threads
@@ -15,7 +16,16 @@ from answerscape.schemas import POST_COLUMNS
 from answerscape.session import default_settings
 from answerscape.sources.tables import Tables
 from tests import brute_force
-from tests.helpers import changes_of, in_order, plan_of, postings_of, rows, scan_stages
+from tests.helpers import (
+    changes_of,
+    counting,
+    failing,
+    in_order,
+    plan_of,
+    postings_of,
+    rows,
+    scan_stages,
+)
 from tests.made_up import LANGUAGES, answer, awkward_tables, change, question
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -45,6 +55,51 @@ def test_a_strict_run_reads_an_export_back_and_sees_no_earlier_one(spark, tmp_pa
     assert rows(back, *POST_COLUMNS) == in_order([*sound, question(4, None)])
 
 
+def test_an_export_reads_the_posts_once(spark, tmp_path):
+    postings, read = counting(postings_of(spark, [question(1), answer(2, 1), answer(3, None)]))
+    assert rows(export_dump(postings, str(tmp_path)), "id") == [(1,), (2,), (3,)]
+    assert read.value == 3
+
+
+def test_the_quarantine_keeps_whole_rows_with_their_nulls_and_repeats(spark, tmp_path):
+    # The corrupt tags are made up for the test.
+    no_parent = [(None, 2, None, None, None, None), *[(2**63 - 1, 2, -1, None, 0, "")] * 2]
+    bad_tag = [question(1, ' "a",\\\r\n\0🐛 '), (2, None, 3, 4, -5, ",")]
+    postings = postings_of(spark, [*no_parent, *bad_tag, (7, None, None, None, None, None)])
+    exported = export_dump(postings.withColumn("file_name", F.lit("a")), str(tmp_path))
+    assert rows(exported.where("reason IS NULL")) == [(7, ",7,,,,", None)]
+    assert rows(spark.read.parquet(str(tmp_path / "quarantine"))) == in_order(
+        [(*post, "a", "no_parent") for post in no_parent]
+        + [(*post, "a", "bad_tag") for post in bad_tag]
+    )
+
+    export_dump(postings.withColumn("tag", F.lit(b"\xff,").cast("string")), str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert rows(quarantine, F.hex("tag")) == [("FF2C",)] * 6
+
+
+@pytest.mark.parametrize("sound, broken", [(0, 0), (0, 2), (2, 0)])
+def test_an_export_replaces_both_outputs_even_by_nothing(spark, tmp_path, sound, broken):
+    export_dump(postings_of(spark, [question(8), answer(9, None)]), str(tmp_path))
+    posts = [question(1)] * sound + [answer(2, None)] * broken
+    assert rows(export_dump(postings_of(spark, posts), str(tmp_path))) == in_order(
+        [(1, "1,1,,,0,Java", None)] * sound + [(2, None, "no_parent")] * broken
+    )
+    assert {path.name for path in tmp_path.iterdir()} == {"dump", "quarantine", "_replaced"}
+    assert (tmp_path / "dump" / "_SUCCESS").exists()
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == broken
+    back = ingest_dump(spark, str(tmp_path / "dump"), str(tmp_path / "back"), strict=True)
+    assert back.count() == sound
+
+
+def test_a_failed_export_leaves_the_earlier_one_and_no_debris(spark, tmp_path):
+    earlier = export_dump(postings_of(spark, [question(1), answer(2, None)]), str(tmp_path))
+    with pytest.raises(Exception, match="made to fail"):
+        export_dump(failing(postings_of(spark, [question(3)]), attempts=99), str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"dump", "quarantine"}
+    assert rows(earlier, "id") == [(1,), (2,)]
+
+
 def test_each_day_has_the_cells_of_merging_the_changes_made_by_then(spark):
     tables = awkward_tables()
     logged_much_later = change(5000, "delete", answer(2001, 2000), 60, timedelta(days=300))
